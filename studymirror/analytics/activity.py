@@ -93,14 +93,15 @@ def approx_changed_studies(log: DataFrame, days: int = 30) -> DataFrame:
         .groupBy(change_day())
         .agg(
             F.count("*").alias("changes"),
-            F.hll_sketch_agg(F.xxhash64(KEY), SKETCH_BITS).alias("sketch"),
+            F.theta_sketch_agg(F.xxhash64(KEY), SKETCH_BITS).alias("sketch"),
         )
     )
     recent = Window.orderBy(F.unix_date(DAY)).rangeBetween(1 - days, 0)
+    merged = F.theta_union_agg("sketch", SKETCH_BITS).over(recent)
     return daily.select(
         DAY,
         F.sum("changes").over(recent).alias("changes"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent)).alias("studies"),
+        F.theta_sketch_estimate(merged).alias("studies"),
     )
 
 

@@ -45,17 +45,17 @@ def derived_value(
 
 def stamp_of(document: Column | str, layout: DocumentLayout = STUDY_LAYOUT) -> Column:
     """The version stamp of a parsed document, as a variant."""
-    return derived_value(document, layout.stamp_path, layout)
+    return member(document, layout.full_stamp_path)
 
 
 def peek_stamp(text: Column, layout: DocumentLayout = STUDY_LAYOUT) -> Column:
     """The version stamp of a document that need not be parsed otherwise, as a variant."""
-    return peek(text, f"{layout.derived_member}.{layout.stamp_path}")
+    return peek(text, layout.full_stamp_path)
 
 
 def envelope(stamp: Column, layout: DocumentLayout = STUDY_LAYOUT) -> Column:
     """A stamp at its original path: the merge patch that puts it back into a document."""
-    return nest(f"{layout.derived_member}.{layout.stamp_path}", canonical(stamp))
+    return nest(layout.full_stamp_path, canonical(stamp))
 
 
 def codes(document: Column | str, array_path: str, layout: DocumentLayout = STUDY_LAYOUT) -> Column:

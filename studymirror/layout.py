@@ -28,6 +28,11 @@ class DocumentLayout:
     bucket_pattern: str = "[A-Za-z0-9]{2}"
     key_pattern: str = ".+"
 
+    @property
+    def full_stamp_path(self) -> str:
+        """The path of the stamp from the root of the document."""
+        return f"{self.derived_member}.{self.stamp_path}"
+
 
 STUDY_LAYOUT = DocumentLayout(
     key_path="protocolSection.identificationModule.nctId",

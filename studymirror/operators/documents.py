@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.functions.columns import record, stack
-from studymirror.functions.json_edits import merge_patch
+from studymirror.functions.json_edits import NormalForm, merge_patch, normalize
 from studymirror.functions.json_values import (
     PARSED,
     as_text,
     canonical,
     elements,
     member,
+    peek,
     with_parsed,
 )
+from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.keys import one_row_per_key
 from studymirror.runtime import spread
 from studymirror.schema import DOCUMENT, KEY
@@ -27,6 +29,17 @@ def parsed_studies(rows: DataFrame, text_column: str) -> DataFrame:
     return studies.where(F.col(PARSED).isNotNull())
 
 
+def with_keys(documents: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
+    """A snapshot from a table of bare documents: each with its key, or null if it has none."""
+    return documents.select(as_text(peek(F.col(DOCUMENT), layout.key_path)).alias(KEY), DOCUMENT)
+
+
+def normalize_documents(snapshot: DataFrame, form: NormalForm) -> DataFrame:
+    """Every document as canonical text under ``form``; null for text that is no document."""
+    normal = normalize(F.col(PARSED), form).alias(DOCUMENT)
+    return with_parsed(spread(snapshot), DOCUMENT).select(KEY, normal)
+
+
 def extract_paths(snapshot: DataFrame, paths: Sequence[str]) -> DataFrame:
     """One row per document and path, with the value as JSON, as text and as array length."""
     found = (record(path=F.lit(path), value=member(PARSED, path)) for path in paths)

@@ -16,6 +16,7 @@ from studymirror.operators.diff import stored_digests
 from studymirror.operators.keys import greatest_per_key, keyed, prefilter
 from studymirror.operators.skew import shuffled
 from studymirror.schema import (
+    COLUMNS_TO_UPDATE,
     COMPONENT,
     COMPONENTS,
     CORE,
@@ -38,10 +39,16 @@ def for_each_component(rows_of: Callable[[Component], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def routed_upserts(upserts: DataFrame, component: Component) -> DataFrame:
+    """The upserts that name one table's column, with that column as ``payload``."""
+    payload = F.col(component.column).alias(PAYLOAD)
+    return upserts.where(names(component)).select(KEY, payload, OPERATION, COLUMNS_TO_UPDATE)
+
+
 def component_feed(upserts: DataFrame, deletions: DataFrame, component: Component) -> DataFrame:
-    """One table's feed: the upserts that name its column, and every deletion."""
-    routed = upserts.where(names(component)).select(
-        KEY, F.lit(UPSERT).alias("operation"), OPERATION, F.col(component.column).alias(PAYLOAD)
+    """One table's feed: its own upserts, and every deletion."""
+    routed = routed_upserts(upserts, component).select(
+        KEY, F.lit(UPSERT).alias("operation"), OPERATION, PAYLOAD
     )
     removed = deletions.select(KEY, F.lit(DELETE).alias("operation"), OPERATION)
     return routed.unionByName(removed, allowMissingColumns=True)

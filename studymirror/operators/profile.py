@@ -36,7 +36,8 @@ JSON_TYPES = {
     NoneType: "null",
 }
 
-# HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
+# Theta sketches keep the 2**14 least hashes. They are exact up to that many values, have a standard
+# error of 0.8% beyond, and do not depend on row order.
 SKETCH_BITS = 14
 
 
@@ -93,7 +94,7 @@ def path_cardinality(documents: DataFrame) -> DataFrame:
             rows = ((path, canonical_text(value), n) for (path, _, value), n in counts.items())
             yield from to_batches(rows, arrow_schema)
 
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS))
+    distinct = F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_BITS))
     return (
         spread(documents.select(DOCUMENT))
         .mapInArrow(count_batches, schema)

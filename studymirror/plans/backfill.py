@@ -58,7 +58,7 @@ def sync_downloads(
 
 def download_report(mirror: Mirror) -> DataFrame:
     """One row per finished download: whether it was accepted, and what it changed."""
-    return mirror.downloads.history_table(REPORT_SCHEMA)
+    return mirror.downloads.history_table(REPORT_SCHEMA).drop("commit_number")
 
 
 def _last_finished(mirror: Mirror) -> str:

@@ -10,7 +10,7 @@ from studymirror.functions.documents import bucket_of
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.runtime import cached
 from studymirror.schema import BUCKET, KEY
-from studymirror.sources.archives import ARCHIVE, list_archives, list_members, read_members
+from studymirror.sources.archives import ARCHIVE, read_archives
 from studymirror.sources.folders import FILE_PATH, list_files, read_files
 from studymirror.sources.json_files import (
     EMPTY,
@@ -38,8 +38,7 @@ def build_snapshot(
     A sync deletes every study that its snapshot lacks, so one malformed member fails the build and
     leaves the previous snapshot in place.
     """
-    members = list_members(list_archives(snapshots.spark, archive_folder), archive_folder)
-    contents = read_members(members.where(is_build_input(layout)), archive_folder)
+    contents = read_archives(snapshots.spark, archive_folder, is_build_input(layout))
     folders = snapshots.new_folders(ROWS)
     with cached(parse_files(contents, layout)) as files:
         _require_well_formed(files)

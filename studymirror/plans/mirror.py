@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.keys import losing_rows
+from studymirror.operators.merge import for_each_component
 from studymirror.operators.skew import shuffled
 from studymirror.runtime import run_together
-from studymirror.schema import COMPONENTS, CORE, DERIVED, KEY, PAYLOAD, STAMP
+from studymirror.schema import COMPONENTS, CORE, DERIVED, ENVELOPE, KEY, PAYLOAD, STAMP
 from studymirror.sources.stored import StoredTable
 from studymirror.sources.versioned import VersionedFolder
 
+PROVENANCE = (STAMP, ENVELOPE, "tables_updated")
 QUARANTINE_SCHEMA = f"source string, {KEY} string, {PAYLOAD} string, reason string, copies bigint"
 
 
@@ -81,6 +83,12 @@ class Mirror:
         rows = reduce(DataFrame.union, labelled).toDF("source", KEY, PAYLOAD)
         return losing_rows(rows, PAYLOAD, by=["source"])
 
+    def provenance(self) -> DataFrame:
+        """One row per change set committed to a table, with the version that it brought."""
+        schema = ", ".join(f"{name} string" for name in PROVENANCE)
+        commits = for_each_component(lambda part: self.tables[part].versions.history_table(schema))
+        return commits.where(F.col("tables_updated").isNotNull())
+
     def quarantined(self) -> DataFrame:
         """Everything that has been set aside so far."""
         return self.quarantine.read(QUARANTINE_SCHEMA)

@@ -12,22 +12,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from studymirror.errors import VersionError
-from studymirror.functions.changes import names
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators import reports
 from studymirror.operators.diff import detect_deletions, detect_upserts
-from studymirror.operators.merge import component_feed, merge_feed
+from studymirror.operators.merge import component_feed, merge_feed, routed_upserts
 from studymirror.operators.versions import stamp_summary
-from studymirror.plans.mirror import Mirror
+from studymirror.plans.mirror import PROVENANCE, Mirror
 from studymirror.plans.reporting import LOG, report
 from studymirror.runtime import run_together
-from studymirror.schema import COMPONENTS, DOCUMENT, ENVELOPE, KEY, STAMP, Component
+from studymirror.schema import COMPONENTS, DOCUMENT, ENVELOPE, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.stored import StoredTable, write_by_id
 from studymirror.sources.versioned import ROWS, Commit
 
-PROVENANCE = (STAMP, ENVELOPE, "tables_updated")
-
 
 @dataclass(frozen=True)
 class StagedMerge:
@@ -172,6 +169,6 @@ def _quarantine_inputs(mirror: Mirror, changes: ChangeSet) -> None:
         return
     inputs = {"deletions": changes.deletions.select(KEY, F.lit(None).cast("string"))}
     for part in COMPONENTS:
-        inputs[f"{part.name}_upserts"] = changes.upserts.where(names(part)).select(KEY, part.column)
+        inputs[f"{part.name}_upserts"] = routed_upserts(changes.upserts, part).select(KEY, PAYLOAD)
     losers = mirror.rows_to_quarantine(inputs)
     mirror.quarantine.publish(losers, append=True, change_set=changes.identity)

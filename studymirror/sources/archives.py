@@ -14,7 +14,7 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,6 +46,11 @@ _LOCAL_HEADER = "<26xHH"
 _BOOKKEEPING_FILE = r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\z"
 
 
+def read_archives(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """The members of all archives in ``folder`` whose ``file_path`` meets the condition."""
+    return read_members(list_members(list_archives(spark, folder), folder).where(wanted), folder)
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The archives of a download: every file below ``folder``, whatever its ending."""
     return list_files(spark, folder).where(~F.col(FILE_PATH).rlike(_BOOKKEEPING_FILE))

@@ -75,10 +75,10 @@ class VersionedFolder:
         return [self.get(number) for number in range(first, self.latest().number + 1)]
 
     def history_table(self, properties_schema: str) -> DataFrame:
-        """One row per commit, with the properties that ``properties_schema`` names."""
+        """One row per commit: its number and the properties that ``properties_schema`` names."""
         paths = [f"{self.path}/commits"] if self.latest().number else []
-        reader = self.spark.read.schema(f"properties struct<{properties_schema}>")
-        return reader.json(paths).select("properties.*")
+        reader = self.spark.read.schema(f"number bigint, properties struct<{properties_schema}>")
+        return reader.json(paths).selectExpr("number AS commit_number", "properties.*")
 
     def current_folders(self, part: str = ROWS) -> list[str]:
         """The folders that make up one part of the newest version, oldest first."""

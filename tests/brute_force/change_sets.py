@@ -49,12 +49,16 @@ def apply_summary(tables):
         yield label, "DELETIONS", len(tables["pending_deletions"])
 
 
-def pending_table_writes(tables):
-    picked = min(
-        (row["version_holder_json"] for row in tables["pending_versions"]),
+def least_envelope(rows):
+    return min(
+        (row["version_holder_json"] for row in rows),
         key=lambda text: (b.stamp(text) is None, b.stamp(text) or "", text),
         default=None,
     )
+
+
+def pending_table_writes(tables):
+    picked = least_envelope(tables["pending_versions"])
     for name in b.COLUMNS:
         counts = (len(routed(tables, name)), len(tables["pending_deletions"]))
         recorded = (b.stamp(picked), picked, f'["studies_{name}"]') if any(counts) else [None] * 3

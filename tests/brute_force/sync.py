@@ -96,7 +96,8 @@ def rekeyed_study_matches(tables):
         for key in studies.keys() - other.keys():
             if (document := b.parse(studies[key])) is not None:
                 found = b.leaves(b.without(document, "derivedSection"))
-                yield key, {(p, b.canonical(v)) for p, v in found.items() if p != b.KEY_PATH}
+                paths = (path for path in found if not f"{path}.".startswith(f"{b.KEY_PATH}."))
+                yield key, {(path, b.canonical(found[path])) for path in paths}
 
     core, listed = b.stored(tables, "core"), b.listed(tables)
     arrived = list(facts_of_absent(listed, core))

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from studymirror.errors import VersionError
 from studymirror.queries import catalog, sql_definitions
 from tests.support.tables import assert_same_rows, run_sql
 
@@ -18,6 +19,7 @@ INEXACT = {
     "suggest_condition_branch",
     "typed_nested_table",
 }
+BEHIND_THE_GATE = {"diff_snapshot", "sync_snapshot", "resume_sync_after_stop", "state_bootstrap"}
 
 
 @pytest.mark.parametrize("name", sorted(catalog().keys() - INEXACT))
@@ -25,6 +27,10 @@ def test_query_gives_the_exact_result(spark, data, name):
     query = catalog()[name]
     topic = query.__module__.rpartition(".")[2]
     brute_force = getattr(import_module(f"tests.brute_force.{topic}"), name)
+    if name in BEHIND_THE_GATE and not data.tables["study_snapshot"]:
+        with pytest.raises(VersionError):
+            query(spark, data.path)
+        return
 
     result = query(spark, data.path)
     rows = result.collect()
