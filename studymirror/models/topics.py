@@ -1,8 +1,10 @@
 """Group studies into topics by the condition and intervention terms that they are indexed under."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from studymirror.functions.columns import record
 from studymirror.functions.documents import derived_value
 from studymirror.functions.json_values import PARSED, elements, text_at
 from studymirror.operators.documents import parsed_studies
+from studymirror.runtime import cached, run_together, spread
 from studymirror.schema import DERIVED, KEY
 
 # Ancestors are included so that studies of related conditions have terms in common.
@@ -39,19 +42,26 @@ def study_terms(derived: DataFrame) -> DataFrame:
 
 
 def train_topic_model(
-    studies: DataFrame, topics: int = TOPICS, seed: int = 1
+    studies: DataFrame, topics: int = TOPICS, starts: int = 3
 ) -> PipelineModel | None:
-    """K-means over unit-length TF-IDF vectors of ``study_terms``; ``None`` if there are no terms."""
-    indexed = studies.where(F.size("codes") > 0).select("codes")
+    """K-means over TF-IDF vectors of ``study_terms``, or ``None`` if no study has terms.
+
+    Distances are by cosine, as Euclidean ones sweep most sparse vectors into a single topic. The
+    outcome depends on the first centres, so the best of several seeded ``starts`` is kept.
+    """
+    spark, indexed = studies.sparkSession, studies.where(F.size("codes") > 0).select("codes")
     if indexed.isEmpty():
         return None
-    stages = [
-        HashingTF(inputCol="codes", outputCol="counts", numFeatures=TERM_SLOTS, binary=True),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=15, tol=1e-2, predictionCol="topic"),
-    ]
-    return Pipeline(stages=stages).fit(indexed)
+    hashing = HashingTF(inputCol="codes", outputCol="counts", numFeatures=TERM_SLOTS, binary=True)
+    # With one study that lacks every term, no term weighs zero and every vector has a direction.
+    corpus = indexed.union(spark.range(1).select(F.array()))
+    weighting = Pipeline(stages=[hashing, IDF(inputCol="counts", outputCol="features")]).fit(corpus)
+
+    k_means = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, tol=1e-2, predictionCol="topic")
+    with cached(weighting.transform(spread(indexed)).select("features")) as vectors:
+        fits = (partial(k_means.fit, vectors, {k_means.seed: seed}) for seed in range(starts))
+        best = min(run_together(spark, *fits), key=lambda model: model.summary.trainingCost)
+    return PipelineModel([*weighting.stages, best])
 
 
 def assign_topics(model: PipelineModel | None, studies: DataFrame) -> DataFrame:

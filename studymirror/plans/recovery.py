@@ -6,7 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.errors import MirrorError, VerificationError
+from studymirror.errors import (
+    CommitConflictError,
+    MirrorError,
+    MissingInputError,
+    VerificationError,
+)
 from studymirror.functions.changes import names
 from studymirror.operators.merge import component_feed, for_each_component, inverse_feed
 from studymirror.plans.mirror import Mirror
@@ -35,8 +40,10 @@ def apply_reversibly(mirror: Mirror, changes: ChangeSet) -> DataFrame:
         feed = component_feed(changes.upserts, changes.deletions, part)
         return inverse_feed(mirror.tables[part].raw_rows(), feed, part)
 
-    if mirror.undo.latest().properties.get("change_set") != changes.identity:
-        mirror.undo.publish(for_each_component(inverse), change_set=changes.identity)
+    saved_for = mirror.undo.latest().properties.get("change_set")
+    if saved_for != changes.identity or _has_moved_on(mirror):
+        bases = {part.name: table.versions.latest().number for part, table in mirror.tables.items()}
+        mirror.undo.publish(for_each_component(inverse), change_set=changes.identity, bases=bases)
     apply_change_set(mirror, changes)
     return mirror.undo.read(INVERSE_SCHEMA)
 
@@ -44,16 +51,16 @@ def apply_reversibly(mirror: Mirror, changes: ChangeSet) -> DataFrame:
 def roll_back(mirror: Mirror) -> list[Component]:
     """Undo the change set last given to ``apply_reversibly``. Returns the restored components.
 
-    A table is restored only while that change set is its newest commit, so later work is never
-    overwritten and a second try does no harm.
+    This is refused if anything else has been committed to either table since. A second try restores
+    only what the first did not.
     """
     undone = mirror.undo.latest().properties.get("change_set")
+    if undone is None:
+        raise MissingInputError("No change set has been applied reversibly")
+    if _has_moved_on(mirror):
+        raise CommitConflictError("The tables have changed since; a rollback would lose that work")
     inverse = mirror.undo.read(INVERSE_SCHEMA)
-    due = [
-        part
-        for part, table in mirror.tables.items()
-        if undone and table.versions.latest().properties.get("change_set") == undone
-    ]
+    due = [part for part, table in mirror.tables.items() if table.last_change_set() == undone]
     merges = (
         partial(stage_merge, mirror.tables[part], inverse.where(F.col(COMPONENT) == part.name))
         for part in due
@@ -105,10 +112,20 @@ def rehearse_interrupted_sync(mirror: Mirror, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _has_moved_on(mirror: Mirror) -> bool:
+    """Whether a table has a commit since the saved inverse, other than applying or undoing it."""
+    saved = mirror.undo.latest().properties
+    return any(
+        saved["change_set"] not in (later.properties.get(name) for name in ("change_set", "undoes"))
+        for part, table in mirror.tables.items()
+        for later in table.versions.history(first=saved["bases"][part.name] + 1)
+    )
+
+
 def _evidence_of_run(mirror: Mirror, changes: ChangeSet, part: Component) -> DataFrame:
     """What a run left on disk for one table, as one row of some ``kind`` per thing to count."""
     table = mirror.tables[part]
-    written = table.versions.latest().properties.get("change_set") == changes.identity
+    written = table.last_change_set() == changes.identity
     kinds = {
         "upsert": changes.upserts.where(names(part)),
         "deletion": changes.deletions,

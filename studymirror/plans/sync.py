@@ -111,8 +111,8 @@ def apply_change_set(
     writes = {row["table_name"]: row for row in summary["table_writes"]}
 
     def is_due(part: Component) -> bool:
-        applied = mirror.tables[part].versions.latest().properties.get("change_set")
-        return writes[part.table]["should_apply"] and applied != changes.identity
+        applied = mirror.tables[part].last_change_set() == changes.identity
+        return writes[part.table]["should_apply"] and not applied
 
     def stage(part: Component) -> StagedMerge:
         feed = component_feed(changes.upserts, changes.deletions, part)

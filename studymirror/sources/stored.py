@@ -37,6 +37,10 @@ class StoredTable:
         """Whether the newest version is known to have no null or repeated ids."""
         return bool(self.versions.latest().properties.get("settled"))
 
+    def last_change_set(self) -> str | None:
+        """The identity of the change set that made the newest version, if one did."""
+        return self.versions.latest().properties.get("change_set")
+
     def raw_rows(self, commit: Commit | None = None) -> DataFrame:
         """Every row in the files of a version, by default the newest."""
         commit = commit or self.versions.latest()
