@@ -83,7 +83,7 @@ def most_changed_studies(log: DataFrame, per_month: int = 10) -> DataFrame:
 
 
 def approx_changed_studies(log: DataFrame, days: int = 30) -> DataFrame:
-    """For each day with a change: the changes of the last ``days`` days, and about how many studies.
+    """Per day with a change: the changes of the last ``days`` days, and about how many studies.
 
     One sketch is built per day and windows merge sketches, so the log is aggregated once rather
     than once per window.

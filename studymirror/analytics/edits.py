@@ -99,7 +99,7 @@ def reinstated_studies(log: DataFrame) -> DataFrame:
 def status_transitions(log: DataFrame, status_path: str = STATUS_PATH) -> DataFrame:
     """Moves from one recruitment status to another, and how long the first had lasted."""
     written = keyed(log).where(~is_operation(DELETE))
-    cores = with_parsed(spread(written.select(CHANGE_ID, KEY, CHANGED_AT, CORE.column)), CORE.column)
+    cores = with_parsed(spread(written), CORE.column)
     status = F.col("status")
     statuses = distinct_changes(cores, text_at(PARSED, status_path).alias("status"))
     spells = (

@@ -43,13 +43,16 @@ def resolve_alias_chains(snapshot: DataFrame, core: DataFrame) -> DataFrame:
         .agg(F.max(KEY).alias("target"))
     )
     ways = follow_pointers(pointers)
-    listed = shuffled(snapshot.select(F.col(KEY).alias("listed_id")))
-    is_listed = listed.where(F.col("listed_id") == F.col("root").outer()).exists()
-    return ways.select(
+    # Very many aliases can end in one study, so listed ids are looked up by group, not joined.
+    listed = keyed(snapshot).select(F.col(KEY).alias("root"))
+    is_listing = F.col("node").isNull()
+    ends = ways.unionByName(listed, allowMissingColumns=True)
+    marked = with_group_values(ends, ["root"], "node", is_listed=F.bool_or(is_listing))
+    return marked.where(~is_listing).select(
         F.col("node").alias("alias_id"),
         F.col("root").alias("final_id"),
         F.col("hops").cast("int"),
-        is_listed.alias("is_listed"),
+        "is_listed",
     )
 
 

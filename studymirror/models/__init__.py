@@ -1,5 +1 @@
-"""Models learned from the registry with MLlib.
-
-Each ``train_*`` function returns a ``PipelineModel``. Save it with ``model.save(path)``, and pass
-``PipelineModel.load(path)`` to the scoring function to score again without training.
-"""
+"""Models learned from the registry with MLlib."""

@@ -61,8 +61,8 @@ def score_amendments(
 
     ``changed`` tells whether the log, as far as it goes, shows one within the horizon.
     """
-    scored = model.transform(describe_studies(log, [cutoff], horizon))
-    return scored.select(KEY, "changed", vector_to_array(F.col("probability"))[1].alias("probability"))
+    chance = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(describe_studies(log, [cutoff], horizon)).select(KEY, "changed", chance)
 
 
 def describe_studies(log: DataFrame, moments: Sequence[datetime], horizon: timedelta) -> DataFrame:

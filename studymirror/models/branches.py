@@ -46,7 +46,7 @@ def train_branch_model(examples: DataFrame) -> PipelineModel | None:
 
     It takes one pass and only adds up whole numbers, so the same studies give the same model.
     """
-    lessons = examples.where(~F.col("held_out")).select("words", F.explode("branches").alias("name"))
+    lessons = examples.where(~F.col("held_out")).withColumn("name", F.explode("branches"))
     found = lessons.select("name").distinct().orderBy("name").take(MAX_BRANCHES + 1)
     branches = [row["name"] for row in found]
     if not branches:

@@ -57,7 +57,9 @@ def train_topic_model(
     corpus = indexed.union(spark.range(1).select(F.array()))
     weighting = Pipeline(stages=[hashing, IDF(inputCol="counts", outputCol="features")]).fit(corpus)
 
-    k_means = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, tol=1e-2, predictionCol="topic")
+    k_means = KMeans(
+        k=topics, distanceMeasure="cosine", maxIter=15, tol=1e-2, predictionCol="topic"
+    )
     with cached(weighting.transform(spread(indexed)).select("features")) as vectors:
         fits = (partial(k_means.fit, vectors, {k_means.seed: seed}) for seed in range(starts))
         best = min(run_together(spark, *fits), key=lambda model: model.summary.trainingCost)

@@ -89,12 +89,12 @@ def _arrays(rows: DataFrame, text_column: str, layout: DocumentLayout) -> DataFr
         record(array_path=F.lit(path), array=derived_value(PARSED, path, layout))
         for path in layout.unordered_arrays
     )
-    return with_parsed(rows, text_column).select(KEY, stack(found))
+    return with_parsed(spread(rows), text_column).select(KEY, stack(found))
 
 
 def _sortable_arrays(snapshot: DataFrame, data_source: str, layout: DocumentLayout) -> DataFrame:
     has_second_element = F.try_variant_get("array", "$[1]", "variant").isNotNull()
-    arrays = _arrays(spread(snapshot), DOCUMENT, layout).where(has_second_element)
+    arrays = _arrays(snapshot, DOCUMENT, layout).where(has_second_element)
     return arrays.select(F.lit(data_source).alias("data_source"), "*")
 
 

@@ -64,7 +64,7 @@ def outdated_texts(
 ) -> DataFrame:
     """Stored documents that are not in normal form, with the normal form as ``payload``."""
     normal = {PAYLOAD: component_text(F.col(PARSED), component, layout)}
-    rewritten = evaluate_once(with_parsed(stored, component.column), **normal)
+    rewritten = evaluate_once(with_parsed(spread(stored), component.column), **normal)
     return rewritten.where(F.col(PAYLOAD) != F.col(component.column)).drop(PARSED, component.column)
 
 

@@ -1,6 +1,7 @@
 """Compare a full snapshot with what is stored, or with another snapshot."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,19 +98,17 @@ def detect_upserts(
 
 def detect_deletions(snapshot: DataFrame, core: DataFrame, derived: DataFrame) -> DataFrame:
     """Stored ids that the snapshot lacks, naming the tables that hold them. Reads only keys."""
-
-    def ids(rows: DataFrame, place: str) -> DataFrame:
-        return keyed(rows).select(KEY, F.lit(place).alias("place"))
-
-    sightings = ids(snapshot, "listed").union(ids(core, CORE.held)).union(ids(derived, DERIVED.held))
-    places = ("listed", CORE.held, DERIVED.held)
+    places = {"listed": snapshot, CORE.held: core, DERIVED.held: derived}
+    ids = (keyed(rows).select(KEY, F.lit(name).alias("place")) for name, rows in places.items())
+    sightings = reduce(DataFrame.union, ids)
     found = sightings.groupBy(KEY).agg(*(F.bool_or(F.col("place") == p).alias(p) for p in places))
     return as_deletions(found.where(~F.col("listed")))
 
 
 def combine_state(core: DataFrame, derived: DataFrame) -> DataFrame:
     """The two stored tables side by side as they stand, with the MD5 of each text."""
-    pairs = salted_full_join(core.select(KEY, CORE.column), derived.select(KEY, DERIVED.column), KEY)
+    sides = core.select(KEY, CORE.column), derived.select(KEY, DERIVED.column)
+    pairs = salted_full_join(*sides, KEY)
     return pairs.withColumns({f"{part.name}_hash": F.md5(part.column) for part in COMPONENTS})
 
 
@@ -119,9 +118,9 @@ def diff_documents(
     """Keys whose documents differ between any two tables under ``form``, with the operation."""
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
-        documents = with_parsed(one_row_per_key(rows.select(key, document), [key]), document)
+        documents = spread(one_row_per_key(rows.select(key, document), [key]))
         text = F.coalesce(normalize(F.col(PARSED), form), document, F.lit(""))
-        return documents.select(key, digest(text).alias(side))
+        return with_parsed(documents, document).select(key, digest(text).alias(side))
 
     before, after = F.col("old_digest"), F.col("new_digest")
     operation = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)

@@ -25,7 +25,7 @@ from studymirror.schema import DOCUMENT, KEY
 
 def parsed_studies(rows: DataFrame, text_column: str) -> DataFrame:
     """One row per id whose text is a document, with that document parsed."""
-    studies = with_parsed(one_row_per_key(rows.select(KEY, text_column)), text_column)
+    studies = with_parsed(spread(one_row_per_key(rows.select(KEY, text_column))), text_column)
     return studies.where(F.col(PARSED).isNotNull())
 
 

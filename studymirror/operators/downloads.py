@@ -22,6 +22,7 @@ from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.components import with_components, with_digests
 from studymirror.operators.keys import keyed, one_row_per_key
 from studymirror.operators.versions import stamp_summary
+from studymirror.runtime import spread
 from studymirror.schema import (
     BUCKET,
     COMPONENT,
@@ -69,7 +70,7 @@ def as_before(window: WindowSpec, *columns: str) -> Column:
 
 def download_documents(history: DataFrame) -> DataFrame:
     """One document per download and non-null id."""
-    return one_row_per_key(history.select(DOWNLOAD, KEY, DOCUMENT), [DOWNLOAD, KEY])
+    return spread(one_row_per_key(history.select(DOWNLOAD, KEY, DOCUMENT), [DOWNLOAD, KEY]))
 
 
 def accepted_documents(history: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:

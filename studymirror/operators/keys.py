@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.operators.skew import with_group_values
-from studymirror.runtime import is_small, spread
-from studymirror.schema import KEY, PAYLOAD
+from studymirror.runtime import is_small
+from studymirror.schema import KEY
 
 # A key filter has at most this many 64-bit words, however many keys it is built from.
 FILTER_WORDS = 1 << 22
@@ -42,7 +42,7 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     ``rows`` is read more than once, so it should be a plain scan.
     """
     if is_small(rows):
-        return spread(greatest_per_key(rows, keys))
+        return greatest_per_key(rows, keys)
     rows = keyed(rows, keys)
     suspects, alone = split_by_keys(rows, repeated_keys(rows, keys))
     return alone.unionByName(greatest_per_key(suspects, keys))

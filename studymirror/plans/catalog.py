@@ -1,0 +1,32 @@
+"""Apply a change set to catalog tables that support ``MERGE INTO``, such as Iceberg or Delta.
+
+Such a table takes the changed rows alone, where a mirror writes a new version of the whole table.
+Spark ships no provider with row-level writes, so the tests show only that the statement resolves.
+"""
+
+from pyspark.sql import functions as F
+
+from studymirror.operators.merge import component_feed, net_requests
+from studymirror.schema import KEY, PAYLOAD, Component
+from studymirror.sources.change_sets import ChangeSet
+
+
+def merge_into_table(changes: ChangeSet, component: Component, table: str) -> bool:
+    """Merge one component's changes into a table of id and text. False if there are none."""
+    feed = component_feed(changes.upserts, changes.deletions, component)
+    if feed.isEmpty():
+        return False
+    requested_id, deletes, text = F.col("requested_id"), F.col("deletes"), F.col(PAYLOAD)
+    (
+        net_requests(feed)
+        .withColumnRenamed(KEY, "requested_id")
+        .mergeInto(table, F.col(KEY) == requested_id)
+        .whenMatched(deletes)
+        .delete()
+        .whenMatched()
+        .update({component.column: text})
+        .whenNotMatched(~deletes)
+        .insert({KEY: requested_id, component.column: text})
+        .merge()
+    )
+    return True

@@ -80,8 +80,8 @@ def rows_in_file_order(table: StoredTable) -> DataFrame:
     # Only one row per file is windowed and broadcast.
     rows_before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
     offsets = placed.groupBy("file").count().select("file", rows_before.alias("rows_before"))
-    position = F.col("rows_before") + F.col("row_index") + 1
-    return placed.join(F.broadcast(offsets), "file").select(position.alias("position"), *rows.columns)
+    position = (F.col("rows_before") + F.col("row_index") + 1).alias("position")
+    return placed.join(F.broadcast(offsets), "file").select(position, *rows.columns)
 
 
 def expire_change_log(log: VersionedFolder, horizon: datetime) -> Commit:

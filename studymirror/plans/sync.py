@@ -15,6 +15,7 @@ from studymirror.errors import VersionError
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators import reports
 from studymirror.operators.diff import detect_deletions, detect_upserts
+from studymirror.operators.keys import greatest_per_key
 from studymirror.operators.merge import component_feed, merge_feed, routed_upserts
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import PROVENANCE, Mirror
@@ -44,7 +45,8 @@ class StagedMerge:
 def stage_merge(table: StoredTable, feed: DataFrame) -> StagedMerge:
     """Write a stored table as it is after ``feed``."""
     base, folders = table.versions.latest(), table.versions.new_folders(ROWS)
-    merged = merge_feed(table.rows(base), feed, table.component)
+    stored = table.rows(base, settle=greatest_per_key)
+    merged = merge_feed(stored, feed, table.component)
     return StagedMerge(table, base, folders, write_by_id(merged, folders[ROWS]))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studymirror.analytics import activity, edits
 from studymirror.functions.columns import instant
 from studymirror.models import amendments
+from studymirror.models.saved import load_or_train
 from studymirror.operators import audits, change_log
 from studymirror.plans import maintenance
 from studymirror.schema import CHANGE_ID, CHANGE_LOG_SCHEMA, CHANGED_AT, KEY
@@ -89,10 +90,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_core_change(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01", model_path: str | None = None
 ) -> DataFrame:
-    """Each live study's chance of a core amendment within 90 days. The model is saved."""
+    """Each live study's chance of a core amendment within 90 days of the cutoff.
+
+    A model at ``model_path`` is used as it is; otherwise one is trained and saved there.
+    """
     log, moment = _log(spark, data_dir), datetime.fromisoformat(cutoff)
-    model = amendments.train_amendment_model(log, moment)
-    model.save(model_path or scratch_folder(spark, "amendment_model"))
+    model = load_or_train(spark, model_path, lambda: amendments.train_amendment_model(log, moment))
     return amendments.score_amendments(model, log, moment)
 
 

@@ -5,5 +5,8 @@ SELECT printf(
     ) AS version_holder_json,
     stamp ->> '$' AS version_holder,
     count(*) AS documents
-FROM (SELECT study_record -> '$.derivedSection.miscInfoModule.versionHolder' AS stamp FROM study_snapshot)
+FROM (
+    SELECT study_record -> '$.derivedSection.miscInfoModule.versionHolder' AS stamp
+    FROM study_snapshot
+)
 GROUP BY ALL

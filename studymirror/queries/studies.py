@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studymirror.analytics import identity, studies, terms
 from studymirror.models import branches, topics
+from studymirror.models.saved import load_or_train
 from studymirror.schema import CORE, DERIVED
-from studymirror.sources.scratch import materialize, scratch_folder
+from studymirror.sources.scratch import materialize
 from studymirror.sources.tables import in_key_order, read_table, read_tables
 
 
@@ -35,18 +36,22 @@ def linked_study_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_condition_branch(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """A condition branch for each unindexed or held-out study. The model is saved."""
+    """A condition branch for each unindexed or held-out study.
+
+    A model at ``model_path`` is used as it is; otherwise one is trained and saved there.
+    """
     examples = materialize(branches.branch_examples(read_table(spark, data_dir, "study_snapshot")))
-    if model := branches.train_branch_model(examples):
-        model.save(model_path or scratch_folder(spark, "branch_model"))
+    model = load_or_train(spark, model_path, lambda: branches.train_branch_model(examples))
     return branches.suggest_branches(model, examples)
 
 
 def cluster_studies_by_terms(
     spark: SparkSession, data_dir: str, count: int = topics.TOPICS, model_path: str | None = None
 ) -> DataFrame:
-    """Each stored study's topic, with the topic's size and label. The model is saved."""
+    """Each stored study's topic, with the topic's size and label.
+
+    A model at ``model_path`` is used as it is; otherwise one is trained and saved there.
+    """
     indexed = materialize(topics.study_terms(read_table(spark, data_dir, DERIVED.table)))
-    if model := topics.train_topic_model(indexed, count):
-        model.save(model_path or scratch_folder(spark, "topic_model"))
+    model = load_or_train(spark, model_path, lambda: topics.train_topic_model(indexed, count))
     return topics.label_topics(materialize(topics.assign_topics(model, indexed), "topics"))

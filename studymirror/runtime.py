@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_SETTING = "spark.studymirror.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column doubles the time to build the JSON expressions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Streaming state can outgrow the executors' memory, so by default it is kept on their disks.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +29,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Sizing is left to ``settings`` or to ``spark-submit``."""
-    builder = SparkSession.builder.appName("studymirror").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("studymirror").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

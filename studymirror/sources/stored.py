@@ -1,12 +1,11 @@
 """The stored tables: one component of every study, and the stamp that last wrote it."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studymirror.operators.keys import one_row_per_key
 from studymirror.runtime import is_small, shuffle_partitions
@@ -55,11 +54,15 @@ class StoredTable:
             )
             return self.spark.table(name)
 
-    def rows(self, commit: Commit | None = None) -> DataFrame:
-        """One row per id. In adopted files, null ids are ignored and the greatest text counts."""
+    def rows(
+        self,
+        commit: Commit | None = None,
+        settle: Callable[[DataFrame], DataFrame] = one_row_per_key,
+    ) -> DataFrame:
+        """One row per id. Adopted files, which may hold null and repeated ids, pass ``settle``."""
         commit = commit or self.versions.latest()
         rows = self.raw_rows(commit)
-        return rows if commit.properties.get("settled") else one_row_per_key(rows)
+        return rows if commit.properties.get("settled") else settle(rows)
 
 
 def write_by_id(rows: DataFrame, folder: str, *partition_by: str) -> Mapping[str, Any]:
@@ -71,7 +74,7 @@ def write_by_id(rows: DataFrame, folder: str, *partition_by: str) -> Mapping[str
     """
     spark = rows.sparkSession
     if is_small(rows):
-        ordered = rows.sortWithinPartitions(*partition_by, F.col(KEY))
+        ordered = rows.sortWithinPartitions(*partition_by, KEY)
         ordered.write.parquet(folder, partitionBy=list(partition_by))
         return {"settled": True}
     buckets = shuffle_partitions(spark)

@@ -43,7 +43,7 @@ def in_key_order(rows: DataFrame) -> DataFrame:
 
     Spark samples its input to choose the ranges, so ``rows`` should be cheap to compute twice.
     """
-    return rows.repartitionByRange(F.asc_nulls_last(KEY)).sortWithinPartitions(F.asc_nulls_last(KEY))
+    return rows.repartitionByRange(KEY).sortWithinPartitions(KEY)
 
 
 def file_count(

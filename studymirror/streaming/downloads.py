@@ -55,5 +55,6 @@ def start_download_sync(
         sync_downloads(mirror, history, downloads_per_batch)
 
     Location(spark, f"{inbox}/notices").make_folder()
-    reader = spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", downloads_per_batch)
-    return start_batches(reader.json(f"{inbox}/notices", mode="FAILFAST"), sync, mirror.path, every)
+    watcher = spark.readStream.option("maxFilesPerTrigger", downloads_per_batch)
+    notices = watcher.json(f"{inbox}/notices", NOTICE_SCHEMA, mode="FAILFAST")
+    return start_batches(notices, sync, mirror.path, every)

@@ -60,7 +60,8 @@ def ingested_records(spark: SparkSession, output: str) -> DataFrame:
 
 def quarantined_files(spark: SparkSession, output: str) -> DataFrame:
     """The files rejected so far, each with the reason."""
-    return _with_outcome(spark, output, "rejected").select(FILE_PATH, F.col("layout").alias("reason"))
+    rejected = _with_outcome(spark, output, "rejected")
+    return rejected.select(FILE_PATH, F.col("layout").alias("reason"))
 
 
 def _with_outcome(spark: SparkSession, output: str, outcome: str) -> DataFrame:

@@ -69,15 +69,13 @@ class Replica:
 
     def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Merge change rows into each table that has not committed this batch yet."""
-        actions = [
-            partial(self._merge, part, changes, batch_id)
-            for part, table in self.tables.items()
-            if not has_batch(table, batch_id)
-        ]
-        if not has_batch(self.quarantine, batch_id):
-            keyless = changes.where(F.col(KEY).isNull())
-            actions.append(partial(self.quarantine.publish, keyless, append=True, batch_id=batch_id))
-        run_together(self.spark, *actions)
+        actions = {table: partial(self._merge, part) for part, table in self.tables.items()}
+        actions[self.quarantine] = self._set_aside
+        due = (action for table, action in actions.items() if not has_batch(table, batch_id))
+        run_together(self.spark, *(partial(action, changes, batch_id) for action in due))
+
+    def _set_aside(self, changes: DataFrame, batch_id: int) -> None:
+        self.quarantine.publish(changes.where(F.col(KEY).isNull()), append=True, batch_id=batch_id)
 
     def _merge(self, part: Component, changes: DataFrame, batch_id: int) -> None:
         """Append the batch's last events, or merge everything if enough has been appended.

@@ -80,7 +80,8 @@ class OddRegistry:
 
     def term(self):
         code = self.pick(["D1", "D2", "d2", "D10", "All", "é", "😀", "￿", "<10>", "<9>", "9"])
-        return {"id": code, "abbrev": self.pick("ABC"), self.pick(["term", "name"]): self.pick("xy")}
+        abbrev, label = self.pick("ABC"), self.pick(["term", "name"])
+        return {"id": code, "abbrev": abbrev, label: self.pick("xy")}
 
     def document(self, key):
         number = self.random.randrange

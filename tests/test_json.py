@@ -88,7 +88,8 @@ def test_a_patch_may_name_members_with_dots_and_quotes(spark):
 
 
 def test_peeking_tells_strings_from_values_that_look_like_them(spark):
-    values = ['"7"', "7", "1e2", '"true"', "true", r'"{\"b\": 1}"', '{"c":1, "b":2}', '"null"', '""']
+    values = ['"7"', "7", "1e2", '"true"', "true", r'"{\"b\": 1}"', '{"c":1, "b":2}']
+    values += ['"null"', '""']
     texts = [f'{{"x":{{"a":0}},"a":{value}}}' for value in values] + ['{"x":{"a":1}}']
     peeked = evaluate(spark, texts, lambda text: canonical(peek(text, "a")))
     assert peeked == [b.canonical(b.at(b.parse(text), "a")) for text in texts]

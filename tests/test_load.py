@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from studymirror.errors import MalformedInputError, MissingInputError
 from studymirror.plans import load
@@ -89,7 +88,7 @@ def test_one_archive_is_read_by_many_tasks(spark, tmp_path):
     entries = archives.list_members(archives.list_archives(spark, folder), folder)
     read = archives.read_members(entries, folder, run_bytes=1000)
 
-    rows = read.select("file_path", F.col("content").cast("string"), F.spark_partition_id()).collect()
+    rows = read.selectExpr("file_path", "string(content)", "spark_partition_id()").collect()
     assert_same_rows([row[:2] for row in rows], members.items())
     assert len({row[2] for row in rows}) >= 4
 

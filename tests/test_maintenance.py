@@ -79,5 +79,6 @@ def test_a_change_set_is_never_counted_twice(spark, data_folder, tmp_path):
 
 
 def test_reassembled_documents_split_into_the_same_parts(spark):
-    parts = split_components(snapshot_of(spark, study("A", "v7", conditions="ZYX"), study("B", "v7")))
+    snapshot = snapshot_of(spark, study("A", "v7", conditions="ZYX"), study("B", "v7"))
+    parts = split_components(snapshot)
     assert_same_rows(split_components(reassemble_documents(parts, parts, "v7")), parts)

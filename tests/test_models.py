@@ -3,10 +3,11 @@
 import json
 
 import pandas as pd
-from pyspark.ml import PipelineModel
+import pytest
 from pyspark.sql import functions as F
 
 from studymirror.models import amendments, branches
+from studymirror.models.saved import load_or_train
 from studymirror.queries.change_log import predict_core_change
 from studymirror.queries.studies import cluster_studies_by_terms, suggest_condition_branch
 from studymirror.sources.tables import read_table
@@ -20,6 +21,10 @@ def area_under_curve(outcomes, scores):
     return (ranks.sum() - positives * (positives + 1) / 2) / positives / (len(scores) - positives)
 
 
+def loaded(spark, path):
+    return load_or_train(spark, path, lambda: pytest.fail("The saved model was not used"))
+
+
 def known_branches(tables):
     path = "conditionBrowseModule.browseBranches"
     return {key: b.codes(b.parse(text), path) - {"All"} for key, text in b.listed(tables).items()}
@@ -38,7 +43,7 @@ def test_amendments_are_predicted_well_and_from_the_past_alone(spark, data_folde
 
     log = read_table(spark, path, "change_log")
     past = log.where(F.col("changed_at").cast("string") < str(HORIZON)).repartition(7)
-    for model in (PipelineModel.load(saved), amendments.train_amendment_model(past, HORIZON)):
+    for model in (loaded(spark, saved), amendments.train_amendment_model(past, HORIZON)):
         again = amendments.score_amendments(model, past, HORIZON).drop("changed")
         assert dict(again.collect()) == {row["nct_id"]: row["probability"] for row in rows}
 
@@ -62,7 +67,7 @@ def test_branches_are_mostly_right_and_come_from_the_core_alone(spark, data_fold
 
     cores = [(key, b.component(text, "core")) for key, text in b.listed(data.tables).items()]
     examples = branches.branch_examples(spark.createDataFrame(cores, ["nct_id", "study_record"]))
-    again = branches.suggest_branches(PipelineModel.load(saved), examples).drop("held_out")
+    again = branches.suggest_branches(loaded(spark, saved), examples).drop("held_out")
     assert {(row["nct_id"], row["suggested_branch"]) for row in rows} <= set(again.collect())
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from studymirror.errors import CommitConflictError, MissingInputError, VersionError
 from studymirror.layout import DocumentLayout
 from studymirror.plans import recovery
+from studymirror.plans.catalog import merge_into_table
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.stages import run_stages
 from studymirror.plans.sync import apply_change_set, diff_snapshot, sync_snapshot
@@ -56,8 +57,8 @@ def test_each_table_takes_only_its_own_changes_and_records_their_version(spark,
 def test_a_new_stamp_layout_or_term_order_commits_nothing(spark, mirror):
     sync_snapshot(mirror, snapshot_of(spark, study("A", "v1", conditions=["D1", "D2"])))
     before = commits(mirror)
-    resent = json.loads(study("A", "v2", conditions=["D2", "D1"]))
-    changes = sync_snapshot(mirror, snapshot_of(spark, json.dumps(resent, indent=3, sort_keys=True)))
+    resent = b.canonical(b.parse(study("A", "v2", conditions=["D2", "D1"])))
+    changes = sync_snapshot(mirror, snapshot_of(spark, resent))
 
     assert commits(mirror) == before
     assert [spark.read.parquet(changes.folders[part]).count() for part in PART_SCHEMAS] == [0, 0, 1]
@@ -130,6 +131,19 @@ def test_a_rollback_leaves_later_work_alone(spark, mirror):
     assert_same_rows(versions(mirror), [("B", "v4", "v3")])
 
 
+def test_a_catalog_merge_lacks_only_a_provider_with_row_level_writes(spark, data_folder, tmp_path):
+    stored = read_table(spark, data_folder("odd").path, CORE.table)
+    stored.write.saveAsTable("plain_core", format="parquet", path=f"{tmp_path}/core")
+
+    def merge(name):
+        changes = pending_change_set(spark, data_folder(name).path)
+        return merge_into_table(changes, CORE, "plain_core")
+
+    assert merge("empty") is False
+    with pytest.raises(PySparkException, match="does not support MERGE INTO"):
+        merge("odd")
+
+
 def test_the_audit_table_gets_no_row_for_a_skipped_table(spark, tmp_path):
     tables = {
         "pending_upserts": [{"nct_id": "A", "columns_to_update": [CORE.column]}],

@@ -33,14 +33,15 @@ def test_typed_rows_hold_the_core_of_their_documents(spark, data_folder):
     rows = typed_nested_table(spark, data.path).toArrow().to_pylist()
     assert sum(row["misfit_record"] is not None for row in rows) < len(rows) / 10
     assert_same_rows(
-        [comparable(row.pop("nct_id"), row.pop("misfit_record") or json.dumps(row)) for row in rows],
+        [comparable(r.pop("nct_id"), r.pop("misfit_record") or json.dumps(r)) for r in rows],
         [comparable(*row.values()) for row in data.tables["study_snapshot"]],
     )
 
 
 def test_the_commonest_type_wins_and_misfits_keep_their_text(spark):
     odd = '{"n":"3","list":"none","rate":1}'
-    snapshot = snapshot_of(spark, '{"n":1,"list":[{"x":true}]}', '{"n":2,"list":[],"rate":0.5}', odd)
+    usual = ['{"n":1,"list":[{"x":true}]}', '{"n":2,"list":[],"rate":0.5}']
+    snapshot = snapshot_of(spark, *usual, odd)
     schema = infer_schema(snapshot)
 
     assert schema.simpleString() == "struct<list:array<struct<x:boolean>>,n:bigint,rate:double>"
