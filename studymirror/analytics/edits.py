@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from studymirror.functions.changes import is_operation
 from studymirror.functions.columns import digest, seconds_between
+from studymirror.functions.json_trees import changed_leaves
 from studymirror.functions.json_values import PARSED, text_at, with_parsed
 from studymirror.layout import STATUS_PATH
 from studymirror.operators.change_log import component_events
-from studymirror.operators.fields import changed_leaves
 from studymirror.operators.keys import greatest_per_key, keyed
-from studymirror.operators.sequences import Earlier, distinct_changes, with_earlier
+from studymirror.operators.sequences import Earlier, distinct_changes, slice_number, with_earlier
 from studymirror.operators.skew import shuffled
 from studymirror.runtime import spread
 from studymirror.schema import (
@@ -35,10 +35,9 @@ def changed_field_ranking(log: DataFrame) -> DataFrame:
     Changes are paired by their digests. Texts are fetched only for the pairs that differ.
     """
     changes = distinct_changes(log, OPERATION, digest(CORE.column).alias("core"))
+    changes = changes.withColumn("change", F.struct(CHANGE_ID, "core"))
     pairs = (
-        with_earlier(
-            changes.withColumn("change", F.struct(CHANGE_ID, "core")), previous=Earlier("change")
-        )
+        with_earlier(changes, slice_number(log), previous=Earlier("change"))
         .where(is_operation(UPDATE) & (F.col("core") != F.col("previous.core")))
         .select(KEY, F.col("previous.change_id").alias("old_id"), F.col(CHANGE_ID).alias("new_id"))
     )
@@ -60,6 +59,7 @@ def reverted_changes(log: DataFrame) -> DataFrame:
     events = component_events(log, digest).drop(STAMP).distinct()
     sequence = with_earlier(
         events.withColumn("event", F.struct(CHANGE_ID, CHANGED_AT, text)).drop(PAYLOAD),
+        slice_number(log),
         by=[COMPONENT, KEY],
         undone=Earlier("event"),
         restored=Earlier("event", steps=2),
@@ -84,7 +84,9 @@ def reinstated_studies(log: DataFrame) -> DataFrame:
             "alive": F.when(~is_operation(DELETE), F.struct("core")),
         }
     )
-    sequence = with_earlier(changes, previous=Earlier("change"), last_alive=Earlier("alive"))
+    sequence = with_earlier(
+        changes, slice_number(log), previous=Earlier("change"), last_alive=Earlier("alive")
+    )
     returns = ~is_operation(DELETE) & (F.col("previous.operation_type") == DELETE)
     absent = F.datediff(F.col(CHANGED_AT).cast("date"), F.col("previous.changed_at").cast("date"))
     return sequence.where(returns).select(
@@ -100,12 +102,12 @@ def status_transitions(log: DataFrame, status_path: str = STATUS_PATH) -> DataFr
     """Moves from one recruitment status to another, and how long the first had lasted."""
     written = keyed(log).where(~is_operation(DELETE))
     cores = with_parsed(spread(written), CORE.column)
-    status = F.col("status")
+    status, slices = F.col("status"), slice_number(log)
     statuses = distinct_changes(cores, text_at(PARSED, status_path).alias("status"))
     spells = (
-        with_earlier(statuses.where(status.isNotNull()), from_status=Earlier("status"))
+        with_earlier(statuses.where(status.isNotNull()), slices, from_status=Earlier("status"))
         .where(~status.eqNullSafe(F.col("from_status")))
-        .transform(with_earlier, since=Earlier(CHANGED_AT))
+        .transform(with_earlier, slices, since=Earlier(CHANGED_AT))
     )
     lasted = seconds_between(F.col("since"), F.col(CHANGED_AT))
     return (

@@ -6,22 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.functions.json_trees import leaves
-from studymirror.functions.json_values import (
-    PARSED,
-    as_text,
-    distinct_texts,
-    elements,
-    is_of_type,
-    member,
-    with_parsed,
-)
+from studymirror.functions.json_values import as_text, distinct_texts, elements, is_of_type, peek
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.graphs import connected_components, follow_pointers
 from studymirror.operators.keys import greatest_per_key, keyed, prefilter
 from studymirror.operators.similarity import similar_sets
 from studymirror.operators.skew import shuffled, with_group_values
-from studymirror.runtime import spread
 from studymirror.schema import CORE, DOCUMENT, KEY
+from studymirror.sources.scratch import materialize
 
 ALIASES_PATH = "protocolSection.identificationModule.nctIdAliases"
 SECONDARY_IDS_PATH = "protocolSection.identificationModule.secondaryIdInfos"
@@ -36,8 +28,7 @@ def resolve_alias_chains(snapshot: DataFrame, core: DataFrame) -> DataFrame:
     records = keyed(snapshot.select(KEY, DOCUMENT).union(core.select(KEY, CORE.column)))
     alias = F.col("alias")
     pointers = (
-        with_parsed(spread(records), DOCUMENT)
-        .select(KEY, F.explode(elements(member(PARSED, ALIASES_PATH))).alias("alias"))
+        records.select(KEY, F.explode(elements(peek(F.col(DOCUMENT), ALIASES_PATH))).alias("alias"))
         .where(is_of_type(alias, "STRING") & (as_text(alias) != F.col(KEY)))
         .groupBy(as_text(alias).alias("node"))
         .agg(F.max(KEY).alias("target"))
@@ -62,11 +53,10 @@ def linked_study_groups(snapshot: DataFrame) -> DataFrame:
     A study is linked only to the least study of each of its secondary ids. That connects the same
     groups as linking all pairs, with one link per mention.
     """
-    secondary_ids = distinct_texts(member(PARSED, SECONDARY_IDS_PATH), "id")
-    mentions = with_parsed(spread(keyed(snapshot)), DOCUMENT).select(
-        KEY, F.explode(F.array_remove(secondary_ids, "")).alias("secondary_id")
-    )
-    links = with_group_values(mentions.distinct(), ["secondary_id"], KEY, least=F.min(KEY))
+    secondary_ids = distinct_texts(peek(F.col(DOCUMENT), SECONDARY_IDS_PATH), "id")
+    mention = F.explode(F.array_remove(secondary_ids, "")).alias("secondary_id")
+    mentions = materialize(keyed(snapshot).select(KEY, mention).distinct())
+    links = with_group_values(mentions, ["secondary_id"], KEY, least=F.min(KEY))
     roots = connected_components(links.where(F.col(KEY) != F.col("least")).select(KEY, "least"))
 
     alone = keyed(snapshot).select(KEY, F.col(KEY).alias("root"))

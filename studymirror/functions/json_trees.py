@@ -1,7 +1,7 @@
-"""Walk one JSON document to any depth.
+"""Walk a JSON document, or a pair of them, to any depth.
 
-Spark expressions cannot recurse, so these walks run in Python workers on Arrow batches. They only
-take a document apart; pairing, comparing and counting the parts is left to Spark.
+Spark expressions cannot recurse, so these walks run in Python workers on Arrow batches. Choosing,
+pairing and counting the documents is left to Spark.
 """
 
 import hashlib
@@ -35,6 +35,23 @@ def leaves(document: Column, skipped: tuple[str, ...] = ()) -> Column:
     return _on_documents(texts, pa.map_(pa.string(), pa.string()), document)
 
 
+def changed_leaves(old: Column, new: Column) -> Column:
+    """``path``, ``old_value`` and ``new_value`` of each leaf that differs between two documents."""
+
+    def changes(*trees: dict) -> list[tuple[str, str | None, str | None]]:
+        sides = [dict(walk_leaves(tree)) for tree in trees]
+        # Most leaves are unchanged, and ``repr`` shows that faster than canonical text does.
+        before, after = ({(path, repr(value)) for path, value in side.items()} for side in sides)
+        suspects = (
+            (path, *(canonical_text(side[path]) if path in side else None for side in sides))
+            for path in sorted({path for path, _ in before ^ after})
+        )
+        return [(path, was, now) for path, was, now in suspects if was != now]
+
+    entry = pa.struct({"path": pa.string(), "old_value": pa.string(), "new_value": pa.string()})
+    return _on_documents(changes, pa.list_(entry), old, new)
+
+
 def array_digests(document: Column) -> Column:
     """For each array among a document's leaves: its path and two digests of its elements.
 

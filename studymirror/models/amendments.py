@@ -40,7 +40,7 @@ def train_amendment_model(
     past = log.where(F.col(CHANGED_AT) < instant(cutoff))
     examples = describe_studies(past, [cutoff - horizon, cutoff - 2 * horizon], horizon)
     counts = examples.groupBy(*FEATURES, F.col("changed").cast("long").alias("label")).count()
-    # One made-up study of each outcome keeps the fit defined for a short or empty log.
+    # A prior count of one per outcome keeps the fit defined for a short or empty log.
     prior = log.sparkSession.range(2).select(*(F.lit(0) for _ in FEATURES), "id", F.lit(1))
     hasher = FeatureHasher(
         inputCols=FEATURES,

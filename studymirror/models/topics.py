@@ -1,10 +1,12 @@
 """Group studies into topics by the condition and intervention terms that they are indexed under."""
 
-from functools import partial
+from functools import cache
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from studymirror.functions.columns import record
 from studymirror.functions.documents import derived_value
 from studymirror.functions.json_values import PARSED, elements, text_at
 from studymirror.operators.documents import parsed_studies
-from studymirror.runtime import cached, run_together, spread
+from studymirror.runtime import task_count
 from studymirror.schema import DERIVED, KEY
 
 # Ancestors are included so that studies of related conditions have terms in common.
@@ -22,8 +24,9 @@ TERM_ARRAYS = (
     "interventionBrowseModule.meshes",
     "interventionBrowseModule.ancestors",
 )
-TERM_SLOTS = 1 << 15
+TERM_SLOTS = 1 << 14
 TOPICS = 16
+CLUSTERS_PER_TOPIC = 4
 LABEL_TERMS = 3
 
 
@@ -42,28 +45,31 @@ def study_terms(derived: DataFrame) -> DataFrame:
 
 
 def train_topic_model(
-    studies: DataFrame, topics: int = TOPICS, starts: int = 3
+    studies: DataFrame, topics: int = TOPICS, seed: int = 0
 ) -> PipelineModel | None:
     """K-means over TF-IDF vectors of ``study_terms``, or ``None`` if no study has terms.
 
-    Distances are by cosine, as Euclidean ones sweep most sparse vectors into a single topic. The
-    outcome depends on the first centres, so the best of several seeded ``starts`` is kept.
+    Distances are by cosine, as Euclidean ones sweep most sparse vectors into a single topic. With
+    one centre per topic an unlucky start often joins two topics for good, so several times as many
+    clusters are found and the closest are then merged.
     """
-    spark, indexed = studies.sparkSession, studies.where(F.size("codes") > 0).select("codes")
+    spark, indexed = studies.sparkSession, studies.where(F.size("codes") > 0)
     if indexed.isEmpty():
         return None
     hashing = HashingTF(inputCol="codes", outputCol="counts", numFeatures=TERM_SLOTS, binary=True)
     # With one study that lacks every term, no term weighs zero and every vector has a direction.
-    corpus = indexed.union(spark.range(1).select(F.array()))
+    corpus = indexed.select("codes").union(spark.range(1).select(F.array()))
     weighting = Pipeline(stages=[hashing, IDF(inputCol="counts", outputCol="features")]).fit(corpus)
 
-    k_means = KMeans(
-        k=topics, distanceMeasure="cosine", maxIter=15, tol=1e-2, predictionCol="topic"
-    )
-    with cached(weighting.transform(spread(indexed)).select("features")) as vectors:
-        fits = (partial(k_means.fit, vectors, {k_means.seed: seed}) for seed in range(starts))
-        best = min(run_together(spark, *fits), key=lambda model: model.summary.trainingCost)
-    return PipelineModel([*weighting.stages, best])
+    # The first centres are drawn by position, so a fixed row order makes the model repeatable.
+    ordered = indexed.select(KEY, "codes").repartition(task_count(spark), KEY)
+    k_means = KMeans(k=topics * CLUSTERS_PER_TOPIC, distanceMeasure="cosine", maxIter=10, seed=seed)
+    clusters = k_means.fit(weighting.transform(ordered.sortWithinPartitions(KEY)))
+
+    merged = _merge_clusters(clusters.clusterCenters(), clusters.summary.clusterSizes, topics)
+    topic = f"array({', '.join(map(str, merged))})[prediction]"
+    naming = SQLTransformer(statement=f"SELECT *, {topic} AS topic FROM __THIS__")
+    return PipelineModel([*weighting.stages, clusters, naming])
 
 
 def assign_topics(model: PipelineModel | None, studies: DataFrame) -> DataFrame:
@@ -93,3 +99,23 @@ def label_topics(assigned: DataFrame) -> DataFrame:
     one_row_per_topic = F.broadcast(sizes.join(labels, "topic"))
     labelled = assigned.join(one_row_per_topic, "topic", "left")
     return labelled.select(KEY, "topic", "topic_size", "topic_label")
+
+
+def _merge_clusters(centres: list[np.ndarray], sizes: list[int], topics: int) -> list[int]:
+    """The topic of each cluster. Each merge is the one that adds least to the k-means cost."""
+    weighted = np.array([centre * size for centre, size in zip(centres, sizes)])
+    products = weighted @ weighted.T
+
+    @cache
+    def cohesion(group: tuple[int, ...]) -> float:
+        return np.sqrt(products[np.ix_(group, group)].sum())
+
+    def loss(pair: tuple[tuple[int, ...], ...]) -> float:
+        return cohesion(pair[0]) + cohesion(pair[1]) - cohesion(pair[0] + pair[1])
+
+    groups = [(cluster,) for cluster in range(len(centres))]
+    while len(groups) > topics:
+        pair = min(combinations(groups, 2), key=loss)
+        groups = [group for group in groups if group not in pair] + [pair[0] + pair[1]]
+    topic_of = {cluster: topic for topic, group in enumerate(groups) for cluster in group}
+    return [topic_of[cluster] for cluster in range(len(centres))]

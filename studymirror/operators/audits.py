@@ -9,7 +9,7 @@ from studymirror.functions.json_values import PARSED, canonical, text_at, with_p
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.keys import prefilter
 from studymirror.operators.merge import for_each_component
-from studymirror.operators.sequences import Earlier, distinct_changes, with_earlier
+from studymirror.operators.sequences import Earlier, distinct_changes, slice_number, with_earlier
 from studymirror.runtime import spread
 from studymirror.schema import (
     CHANGE_ID,
@@ -92,7 +92,9 @@ def state_integrity_audit(
 
 def change_log_sequence_audit(log: DataFrame) -> DataFrame:
     """INSERTs of a live study and other changes of one that is not: runs were lost or doubled."""
-    changes = with_earlier(distinct_changes(log, OPERATION), previous_operation=Earlier(OPERATION))
+    changes = with_earlier(
+        distinct_changes(log, OPERATION), slice_number(log), previous_operation=Earlier(OPERATION)
+    )
     live = F.coalesce(F.col("previous_operation") != DELETE, F.lit(False))
     impossible = changes.where(is_operation(INSERT) == live)
     return impossible.select(CHANGE_ID, KEY, OPERATION, "previous_operation")

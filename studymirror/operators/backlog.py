@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from studymirror.functions.columns import digest
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.components import with_components
-from studymirror.operators.diff import required_text, stored_digests
+from studymirror.operators.diff import as_deletions, as_upserts, required_text, stored_digests
 from studymirror.operators.downloads import download_documents
-from studymirror.schema import COMPONENTS, DOCUMENT, DOWNLOAD, KEY, STAMP
+from studymirror.schema import COMPONENTS, DOCUMENT, DOWNLOAD, ENVELOPE, KEY, STAMP, Component
 
 STEP = "step"
 
@@ -29,7 +29,7 @@ def trace_backlog(
 
     Args:
         history: The documents of the downloads.
-        steps: One row per download to sync: its date, its stamp and its ``step``, from 1.
+        steps: One row per download to sync: its date, stamp, envelopes and ``step``, from 1.
         core: The stored core rows, one per id.
         derived: The stored derived rows, one per id.
         layout: The layout of the documents.
@@ -38,7 +38,8 @@ def trace_backlog(
         The texts, and per component whether it ``changed``, is ``held`` and which ``version`` last
         wrote it; ``is_stored`` if the step before holds the study, ``leaves`` if the next does not.
     """
-    documents = download_documents(history).join(F.broadcast(steps), DOWNLOAD)
+    calendar = F.broadcast(steps.select(DOWNLOAD, STEP, STAMP))
+    documents = download_documents(history).join(calendar, DOWNLOAD)
     arrived = with_components(documents, layout).drop(DOCUMENT, DOWNLOAD)
     stored = []
     for rows, part in zip((core, derived), COMPONENTS):
@@ -63,3 +64,19 @@ def trace_backlog(
         written_by = F.when((step == 0) | F.col(part.changed), F.col(part.version))
         versions[part.version] = F.last(written_by, ignorenulls=True).over(study)
     return trace.withColumns(flags).withColumns(versions).drop(*(p.digest for p in COMPONENTS))
+
+
+def change_sets_of(trace: DataFrame, steps: DataFrame, last_step: int) -> dict[str, DataFrame]:
+    """The three parts of the change sets of all steps, each row with its step."""
+    gone = trace.where(F.col("leaves") & (F.col(STEP) < last_step))
+    return {
+        "upserts": as_upserts(trace, STEP),
+        "deletions": as_deletions(gone.withColumn(STEP, F.col(STEP) + 1), STEP),
+        "versions": steps.select(STEP, F.explode("envelopes").alias(ENVELOPE)),
+    }
+
+
+def table_versions_of(trace: DataFrame, component: Component) -> DataFrame:
+    """The rows of a stored table after each step."""
+    stamp = F.col(component.version).alias(STAMP)
+    return trace.where(F.col(STEP) > 0).select(STEP, KEY, component.column, stamp)

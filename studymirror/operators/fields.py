@@ -1,11 +1,11 @@
 """Explain core changes field by field."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.functions.columns import evaluate_once, record
+from studymirror.functions.columns import evaluate_once
 from studymirror.functions.documents import core_component
-from studymirror.functions.json_trees import leaves, patch_between
+from studymirror.functions.json_trees import changed_leaves, patch_between
 from studymirror.functions.json_values import PARSED, with_parsed
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.keys import greatest_per_key
@@ -14,19 +14,6 @@ from studymirror.runtime import spread
 from studymirror.schema import CORE, DOCUMENT, KEY
 
 
-def changed_leaves(old: Column, new: Column) -> Column:
-    """Path, ``old_value`` and ``new_value`` of each leaf that differs between two documents.
-
-    Null unless both texts are documents.
-    """
-
-    def pair(path: Column, before: Column, after: Column) -> Column:
-        return record(path=path, old_value=before, new_value=after)
-
-    pairs = F.map_values(F.map_zip_with(leaves(old), leaves(new), pair))
-    return F.filter(pairs, lambda leaf: ~leaf["old_value"].eqNullSafe(leaf["new_value"]))
-
-
 def field_level_diff(
     snapshot: DataFrame, core: DataFrame, layout: DocumentLayout = STUDY_LAYOUT
 ) -> DataFrame:

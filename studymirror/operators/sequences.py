@@ -1,19 +1,25 @@
-"""Look back along a study's changes without putting the whole study into one task."""
+"""Look back along a study's changes without putting the whole study into one task.
+
+Changes are ordered by time and then change id. One study can hold a third of the log, so that order
+is cut into slices, and a study's changes are looked at slice by slice. Only the rows at the ends of
+its slices are then lined up, and their number does not grow with the log.
+"""
 
 import operator
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from studymirror.functions.columns import instant, seconds_between
 from studymirror.operators.keys import keyed
 from studymirror.schema import CHANGE_ID, CHANGED_AT, KEY
 
-SLICE_SECONDS = 3600
+# The log is cut into 2**SLICE_BITS slices.
+SLICE_BITS = 12
+
+_CUTS_TYPE = f"array<struct<{CHANGED_AT}: timestamp_ntz, {CHANGE_ID}: bigint>>"
 
 
 class Earlier(NamedTuple):
@@ -31,19 +37,36 @@ def distinct_changes(log: DataFrame, *columns: Column | str) -> DataFrame:
     return keyed(log).select(CHANGE_ID, KEY, CHANGED_AT, *columns).distinct()
 
 
-def with_earlier(changes: DataFrame, by: Sequence[str] = (KEY,), **wanted: Earlier) -> DataFrame:
-    """Add values from earlier changes of the same sequence, ordered by time and then change id.
+def slice_number(log: DataFrame, bits: int = SLICE_BITS) -> Column:
+    """Which slice of ``log`` a change lies in.
+
+    The cuts are changes picked by hash, so slices hold similar numbers of changes even if a great
+    many share one moment. Where the cuts fall affects only the balance, never a result.
+    """
+    as_json = F.to_json(F.struct(F.col(CHANGED_AT).cast("string").alias(CHANGED_AT), CHANGE_ID))
+    places = log.select(CHANGED_AT, CHANGE_ID).distinct()
+    picked = places.orderBy(F.xxhash64(CHANGE_ID)).limit(2**bits - 1).orderBy(CHANGED_AT, CHANGE_ID)
+    texts = ",".join(text for (text,) in picked.select(as_json).collect())
+    cuts = F.from_json(F.lit(f"[{texts}]"), _CUTS_TYPE)
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        beyond = F.get(cuts, passed + stride - 1) <= F.struct(CHANGED_AT, CHANGE_ID)
+        return F.when(beyond, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), bisect)
+
+
+def with_earlier(
+    changes: DataFrame, slices: Column, by: Sequence[str] = (KEY,), **wanted: Earlier
+) -> DataFrame:
+    """Add values from earlier changes of the same sequence: ``lag(..) IGNORE NULLS`` per ``by``.
 
-    This equals ``lag(..) IGNORE NULLS`` over each sequence, but one study can hold a third of the
-    log. So sequences are cut into hours and looked at hour by hour. Only the rows at the ends of
-    each hour are then lined up per sequence, and their number depends on the time span of the log
-    rather than on its size.
+    ``slices`` is the ``slice_number`` of the log that the changes come from.
     """
 
     def offset(function: str, back: Earlier, window: WindowSpec) -> Column:
         return F.expr(f"{function}(`{back.column}`, {back.steps}) IGNORE NULLS").over(window)
 
-    seconds = seconds_between(instant(datetime(1970, 1, 1)), F.col(CHANGED_AT))
     in_slice = Window.partitionBy(*by, "slice").orderBy(CHANGED_AT, CHANGE_ID)
     in_lane = Window.partitionBy(*by, "lane").orderBy(CHANGED_AT, CHANGE_ID)
 
@@ -52,8 +75,9 @@ def with_earlier(changes: DataFrame, by: Sequence[str] = (KEY,), **wanted: Earli
         gives = F.col(back.column).isNotNull() & offset("lead", back, in_slice).isNull()
         return needs | gives
 
+    # The ends of all slices meet in the null lane. Other rows have their answer and stay apart.
     at_an_end = reduce(operator.or_, map(reaches_across, wanted.values()))
-    nearby = changes.withColumn("slice", F.floor(seconds / SLICE_SECONDS)).withColumns(
+    nearby = changes.withColumn("slice", slices).withColumns(
         {
             "lane": F.when(~at_an_end, F.col("slice")),
             **{name: offset("lag", back, in_slice) for name, back in wanted.items()},

@@ -22,17 +22,10 @@ ONE_STAMP_MESSAGE = "Single versionHolder found: %s"
 MANY_STAMPS_MESSAGE = "Multiple versionHolders found (%d distinct values)"
 
 
-def version_metadata(
-    snapshot: DataFrame, layout: DocumentLayout = STUDY_LAYOUT, by: Sequence[str] = ()
-) -> DataFrame:
+def version_metadata(snapshot: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
     """The distinct envelopes, each with its stamp and its number of documents."""
-    stamp = F.col("stamp")
-    return (
-        snapshot.select(*by, peek_stamp(F.col(DOCUMENT), layout).alias("stamp"))
-        .select(*by, envelope(stamp, layout).alias(ENVELOPE), as_text(stamp).alias(STAMP))
-        .groupBy(*by, ENVELOPE, STAMP)
-        .agg(F.count("*").alias("documents"))
-    )
+    stamps = _stamps(snapshot, layout)
+    return stamps.groupBy(ENVELOPE, STAMP).agg(F.count("*").alias("documents"))
 
 
 def stamp_summary(
@@ -40,20 +33,23 @@ def stamp_summary(
 ) -> DataFrame:
     """The gate's verdict on a snapshot, or on each group of ``by``.
 
-    Beside ``ok`` and ``message`` it has the number of distinct stamps, the least one with its
-    envelope, and the envelope of the unstamped documents if there are any.
+    Beside ``ok`` and ``message`` it has the number of distinct stamps, and the least one with its
+    envelope. If the verdict is ok, ``envelopes`` lists all distinct envelopes, which spares a sync
+    a second scan. There are at most three: one without a stamp, and the stamp with and without
+    quotes, as ``"7"`` and ``7`` are the same text.
     """
-    stamped = F.col(STAMP).isNotNull()
     per_stamp = (
-        version_metadata(snapshot, layout, by)
+        _stamps(snapshot, layout, by)
         .groupBy(*by, STAMP)
-        .agg(F.min(ENVELOPE).alias(ENVELOPE))
+        .agg(F.min(ENVELOPE).alias("first"), F.max(ENVELOPE).alias("last"))
     )
+    first, last = F.min_by("first", STAMP), F.min_by("last", STAMP)
+    unstamped = F.min(F.when(F.col(STAMP).isNull(), F.col("first")))
     summary = per_stamp.groupBy(*by).agg(
         F.count(STAMP).alias("distinct_versions"),
         F.min(STAMP).alias(STAMP),
-        F.min_by(ENVELOPE, STAMP).alias(ENVELOPE),
-        F.min(F.when(~stamped, F.col(ENVELOPE))).alias("unstamped_envelope"),
+        first.alias(ENVELOPE),
+        F.array_distinct(F.array_compact(F.array(first, last, unstamped))).alias("envelopes"),
     )
     count = F.col("distinct_versions")
     message = (
@@ -78,3 +74,9 @@ def pick_version(versions: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) ->
         .agg(F.min(candidate).alias("picked"))
         .select(f"picked.{STAMP}", f"picked.{ENVELOPE}")
     )
+
+
+def _stamps(snapshot: DataFrame, layout: DocumentLayout, by: Sequence[str] = ()) -> DataFrame:
+    stamp = F.col("stamp")
+    found = snapshot.select(*by, peek_stamp(F.col(DOCUMENT), layout).alias("stamp"))
+    return found.select(*by, envelope(stamp, layout).alias(ENVELOPE), as_text(stamp).alias(STAMP))

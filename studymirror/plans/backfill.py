@@ -7,21 +7,22 @@ so a run that stops among the commits is finished by the next without computing
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from studymirror.operators.backlog import STEP, trace_backlog
-from studymirror.operators.diff import as_deletions, as_upserts
+from studymirror.operators.backlog import STEP, change_sets_of, table_versions_of, trace_backlog
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.reporting import LOG
 from studymirror.runtime import run_together
-from studymirror.schema import COMPONENTS, DOWNLOAD, ENVELOPE, KEY, STAMP, Component
-from studymirror.sources.change_sets import PART_SCHEMAS
+from studymirror.schema import COMPONENTS, CORE, DOWNLOAD, ENVELOPE, STAMP, Component
 from studymirror.sources.filesystem import Location
 from studymirror.sources.scratch import materialize
 from studymirror.sources.stored import write_by_id
@@ -33,7 +34,34 @@ REPORT_SCHEMA = (
     f"{DOWNLOAD} date, accepted boolean, {STAMP} string, inserts bigint, deletions bigint, "
     "core_upserts bigint, derived_upserts bigint, commits int, total_records bigint"
 )
-_NO_CHANGES = {"inserts": 0, "deletions": 0, "core_upserts": 0, "derived_upserts": 0}
+
+
+@dataclass
+class Outcome:
+    """What one download does to the mirror, and where that lies written until it is committed.
+
+    Attributes:
+        change_set: The folder of each part of its change set.
+        tables: For each component that it writes, the folder and the properties of the files.
+    """
+
+    download_date: str = ""
+    accepted: bool = False
+    message: str = ""
+    version_holder: str | None = None
+    version_holder_json: str | None = None
+    inserts: int = 0
+    deletions: int = 0
+    core_upserts: int = 0
+    derived_upserts: int = 0
+    total_records: int = 0
+    change_set: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, tuple[str, Mapping[str, Any]]] = field(default_factory=dict)
+
+    def writes(self, component: Component) -> bool:
+        """Whether the download changes a component's table."""
+        upserts = self.core_upserts if component == CORE else self.derived_upserts
+        return bool(upserts or self.deletions)
 
 
 def sync_downloads(
@@ -45,17 +73,22 @@ def sync_downloads(
     """
     mirror.create_tables()
     _commit_prepared(mirror)
-    if finished := _last_finished(mirror):
-        history = history.where(F.col(DOWNLOAD) > F.lit(finished).cast("date"))
+    pending = history.where(is_pending(mirror))
     # One verdict per date, so the calendar bounds this list.
-    verdicts = stamp_summary(history, mirror.layout, [DOWNLOAD]).collect()
+    verdicts = stamp_summary(pending, mirror.layout, [DOWNLOAD]).collect()
     verdicts.sort(key=lambda verdict: verdict[DOWNLOAD])
     for first in range(0, len(verdicts), downloads_per_pass):
-        prepared = _prepare(mirror, history, verdicts[first : first + downloads_per_pass])
-        mirror.backlogs.commit({}, downloads=prepared)
+        outcomes = _prepare(mirror, pending, verdicts[first : first + downloads_per_pass])
+        mirror.backlogs.commit({}, outcomes=[asdict(outcome) for outcome in outcomes])
         _commit_prepared(mirror)
 
 
+def is_pending(mirror: Mirror) -> Column:
+    """Whether a row's download is later than the last one that the mirror finished."""
+    finished = _last_finished(mirror)
+    return F.col(DOWNLOAD) > date.fromisoformat(finished) if finished else F.lit(True)
+
+
 def download_report(mirror: Mirror) -> DataFrame:
     """One row per finished download: whether it was accepted, and what it changed."""
     return mirror.downloads.history_table(REPORT_SCHEMA).drop("commit_number")
@@ -65,125 +98,105 @@ def _last_finished(mirror: Mirror) -> str:
     return mirror.downloads.latest().properties.get(DOWNLOAD, "")
 
 
-def _prepare(mirror: Mirror, history: DataFrame, verdicts: Sequence[Row]) -> list[dict[str, Any]]:
-    """Write what some downloads change, and describe the commits that will publish it."""
-    accepted = [verdict for verdict in verdicts if verdict["ok"]]
-    if accepted:
-        counts, change_sets, tables = _write_steps(mirror, history, accepted)
+def _prepare(mirror: Mirror, history: DataFrame, verdicts: Sequence[Row]) -> list[Outcome]:
+    """Write what a group of downloads changes, without committing any of it."""
+    if accepted := [verdict for verdict in verdicts if verdict["ok"]]:
+        steps = iter(_write_steps(mirror, history, accepted))
     else:
-        counts, change_sets, tables = [{"total_records": mirror.rows()[0].count()}], {}, {}
+        steps = iter([Outcome(total_records=mirror.tables[CORE].rows().count())])
 
-    prepared, step = [], 0
+    outcomes = [next(steps)]
     for verdict in verdicts:
-        report = {DOWNLOAD: verdict[DOWNLOAD].isoformat(), "accepted": verdict["ok"]}
-        entry = {"report": report, "change_set": {}, "tables": {}}
         if verdict["ok"]:
-            step += 1
-            report.update(counts[step], **{STAMP: verdict[STAMP], ENVELOPE: verdict[ENVELOPE]})
-            entry["change_set"] = _of_step(mirror, change_sets, step)
-            for part, (folders, properties) in tables.items():
-                if report[f"{part.name}_upserts"] or report["deletions"]:
-                    entry["tables"][part.name] = [_of_step(mirror, folders, step), properties]
+            outcome = next(steps)
+            outcome.version_holder, outcome.version_holder_json = verdict[STAMP], verdict[ENVELOPE]
         else:
-            report.update(_NO_CHANGES, total_records=counts[step]["total_records"])
-        report.update(commits=len(entry["tables"]), message=verdict["message"])
-        prepared.append(entry)
-    return prepared
+            outcome = Outcome(total_records=outcomes[-1].total_records)
+        outcome.download_date = verdict[DOWNLOAD].isoformat()
+        outcome.accepted, outcome.message = verdict["ok"], verdict["message"]
+        outcomes.append(outcome)
+    return outcomes[1:]
 
 
-def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) -> tuple:
+def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) -> list[Outcome]:
     """Write the change sets and table versions of accepted downloads, partitioned by step.
 
-    Returns the counts of each step from 0, the folders of the change sets, and for each component
-    the folders and file properties of its table.
+    Returns the counts and folders of each step, after one outcome for the state before them.
     """
-    steps = _steps_table(mirror, accepted)
+    spark, steps = mirror.spark, _steps_table(mirror.spark, accepted)
     wanted = history.where(F.col(DOWNLOAD).isin([verdict[DOWNLOAD] for verdict in accepted]))
-    trace = materialize(
-        trace_backlog(wanted, steps.select(DOWNLOAD, STEP, STAMP), *mirror.rows(), mirror.layout)
-    )
-    gone = trace.where(F.col("leaves") & (F.col(STEP) < len(accepted)))
-    parts = {
-        "upserts": as_upserts(trace, STEP),
-        "deletions": as_deletions(gone.withColumn(STEP, F.col(STEP) + 1), STEP),
-        "versions": steps.select(STEP, F.explode(F.array_compact("envelopes")).alias(ENVELOPE)),
-    }
-    change_sets = mirror.change_sets.new_folders(*PART_SCHEMAS)
-
-    def write_table(part: Component) -> tuple[Mapping, Mapping]:
-        folders = mirror.tables[part].versions.new_folders(ROWS)
-        rows = trace.select(STEP, KEY, part.column, F.col(part.version).alias(STAMP))
-        return folders, write_by_id(rows.where(F.col(STEP) > 0), folders[ROWS], STEP)
-
-    counts, *written = run_together(
-        mirror.spark,
+    trace = materialize(trace_backlog(wanted, steps, *mirror.rows(), mirror.layout))
+
+    parts = change_sets_of(trace, steps, last_step=len(accepted))
+    part_folders = mirror.change_sets.new_folders(*parts)
+
+    def write_table(part: Component) -> tuple[str, Mapping[str, Any]]:
+        folder = mirror.tables[part].versions.new_folders(ROWS)[ROWS]
+        return folder, write_by_id(table_versions_of(trace, part), folder, STEP)
+
+    outcomes, *written = run_together(
+        spark,
         partial(_count_steps, trace, len(accepted)),
         *(partial(write_table, part) for part in COMPONENTS),
-        *(partial(parts[p].write.parquet, change_sets[p], partitionBy=STEP) for p in parts),
+        *(partial(parts[p].write.parquet, part_folders[p], partitionBy=STEP) for p in parts),
     )
-    return counts, change_sets, dict(zip(COMPONENTS, written))
+    for step, outcome in enumerate(outcomes[1:], start=1):
+        outcome.change_set = {p: _partition(spark, part_folders[p], step) for p in parts}
+        for part, (folder, properties) in zip(COMPONENTS, written):
+            if outcome.writes(part):
+                outcome.tables[part.name] = (_partition(spark, folder, step), properties)
+    return outcomes
 
 
-def _steps_table(mirror: Mirror, accepted: Sequence[Row]) -> DataFrame:
-    steps = [
-        {
-            STEP: step,
-            DOWNLOAD: verdict[DOWNLOAD],
-            STAMP: verdict[STAMP],
-            "envelopes": [verdict[ENVELOPE], verdict["unstamped_envelope"]],
-        }
-        for step, verdict in enumerate(accepted, start=1)
-    ]
-    return mirror.spark.createDataFrame(pa.Table.from_pylist(steps))
+def _steps_table(spark: SparkSession, accepted: Sequence[Row]) -> DataFrame:
+    columns = {name: [row[name] for row in accepted] for name in (DOWNLOAD, STAMP, "envelopes")}
+    return spark.createDataFrame(pa.table({STEP: range(1, len(accepted) + 1), **columns}))
 
 
-def _count_steps(trace: DataFrame, last_step: int) -> list[dict[str, int]]:
-    """The change counts and the number of studies at each step, from 0."""
+def _count_steps(trace: DataFrame, last_step: int) -> list[Outcome]:
     totals = trace.groupBy(STEP).agg(
         F.count("*").alias("total_records"),
         F.count_if(~F.col("is_stored")).alias("inserts"),
         *(F.count_if(part.changed).alias(f"{part.name}_upserts") for part in COMPONENTS),
     )
-    counts = [{**_NO_CHANGES, "total_records": 0} for _ in range(last_step + 1)]
-    for row in totals.collect():
-        found = row.asDict()
-        counts[found.pop(STEP)].update(found)
-    for before, after in zip(counts, counts[1:]):
-        after["deletions"] = before["total_records"] + after["inserts"] - after["total_records"]
-    return counts
+    outcomes = [Outcome() for _ in range(last_step + 1)]
+    for counts in (row.asDict() for row in totals.collect()):
+        step = counts.pop(STEP)
+        outcomes[step] = Outcome(**counts)
+    for before, after in pairwise(outcomes):
+        after.deletions = before.total_records + after.inserts - after.total_records
+    return outcomes
 
 
-def _of_step(mirror: Mirror, folders: Mapping[str, str], step: int) -> dict[str, str]:
-    """One step's partition of each folder. Spark makes none for a step without rows."""
-    partitions = {name: f"{folder}/{STEP}={step}" for name, folder in folders.items()}
-    for partition in partitions.values():
-        Location(mirror.spark, partition).make_folder()
-    return partitions
+def _partition(spark: SparkSession, folder: str, step: int) -> str:
+    """The folder of one step. It is made here if the step has no rows."""
+    partition = f"{folder}/{STEP}={step}"
+    Location(spark, partition).make_folder()
+    return partition
 
 
 def _commit_prepared(mirror: Mirror) -> None:
     """Make those commits of the last prepared group that have not been made yet, in order."""
     finished = _last_finished(mirror)
-    for entry in mirror.backlogs.latest().properties.get("downloads", []):
-        report = entry["report"]
-        if report[DOWNLOAD] > finished:
-            if report["accepted"]:
-                _commit_download(mirror, entry)
-            mirror.downloads.commit({}, **report)
-            LOG.info("Download of %s: %s", report[DOWNLOAD], report)
-
-
-def _commit_download(mirror: Mirror, entry: Mapping[str, Any]) -> None:
-    report, change_set = entry["report"], entry["change_set"]
-    if mirror.change_sets.latest().folders != change_set:
-        mirror.change_sets.commit(change_set, **report)
+    for saved in mirror.backlogs.latest().properties.get("outcomes", []):
+        outcome = Outcome(**saved)
+        if outcome.download_date > finished:
+            _commit_download(mirror, outcome)
+            mirror.downloads.commit({}, commits=len(outcome.tables), **saved)
+            LOG.info("Download of %s: %s", outcome.download_date, outcome.message)
+
+
+def _commit_download(mirror: Mirror, outcome: Outcome) -> None:
+    if outcome.accepted and mirror.change_sets.latest().folders != outcome.change_set:
+        mirror.change_sets.commit(outcome.change_set, version_holder=outcome.version_holder)
     for part, table in mirror.tables.items():
-        folders, properties = entry["tables"].get(part.name, (None, None))
-        if folders and table.versions.latest().folders != folders:
+        if outcome.writes(part) and table.last_change_set() != outcome.change_set["upserts"]:
+            folder, file_properties = outcome.tables[part.name]
             table.versions.commit(
-                folders,
-                change_set=change_set["upserts"],
+                {ROWS: folder},
+                change_set=outcome.change_set["upserts"],
+                version_holder=outcome.version_holder,
+                version_holder_json=outcome.version_holder_json,
                 tables_updated=json.dumps([part.table]),
-                **{STAMP: report[STAMP], ENVELOPE: report[ENVELOPE]},
-                **properties,
+                **file_properties,
             )

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from studymirror.errors import VersionError
@@ -72,7 +73,7 @@ def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> Cha
     parts = {
         "upserts": detect_upserts(snapshot, *mirror.rows(), mirror.layout),
         "deletions": detect_deletions(snapshot, *stored_as_is),
-        "versions": _envelopes(spark, version),
+        "versions": spark.createDataFrame(pa.table({ENVELOPE: version["envelopes"]})),
     }
     losers = mirror.rows_to_quarantine({"snapshot": snapshot.select(KEY, DOCUMENT)})
     folders, set_aside = run_together(
@@ -88,7 +89,7 @@ def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> Cha
         change_patterns=reports.change_patterns(changes.upserts),
     )
     mirror.quarantine.commit(set_aside, append=True, change_set=changes.identity)
-    mirror.change_sets.commit(folders, **{STAMP: version[STAMP]}, **summary, **properties)
+    mirror.change_sets.commit(folders, version_holder=version[STAMP], **summary, **properties)
     return changes
 
 
@@ -158,12 +159,6 @@ def append_to_audit(writes: DataFrame, audit_path: str) -> None:
     due.withColumn("recorded_at", F.current_timestamp()).write.parquet(audit_path, mode="append")
 
 
-def _envelopes(spark: SparkSession, version: Row) -> DataFrame:
-    """The distinct envelopes of a snapshot that passed the gate, without scanning it again."""
-    texts = [text for text in (version[ENVELOPE], version["unstamped_envelope"]) if text]
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(texts)).alias(ENVELOPE))
-
-
 def _quarantine_inputs(mirror: Mirror, changes: ChangeSet) -> None:
     """Set aside what a merge leaves out, unless the diff or an earlier try has done so."""
     done = mirror.quarantine.latest().properties.get("change_set")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studymirror.errors import MissingInputError
-from studymirror.plans.backfill import DOWNLOADS_PER_PASS, sync_downloads
+from studymirror.plans.backfill import DOWNLOADS_PER_PASS, is_pending, sync_downloads
 from studymirror.plans.mirror import Mirror
 from studymirror.schema import DOWNLOAD, HISTORY_SCHEMA
 from studymirror.sources.filesystem import Location
@@ -23,7 +23,10 @@ NOTICE_SCHEMA = f"{DOWNLOAD} date, documents bigint"
 
 
 def announce_download(spark: SparkSession, inbox: str, download: date, documents: int) -> None:
-    """Declare a download complete with this many rows. Announce downloads oldest first."""
+    """Declare a download complete with this many rows.
+
+    Announce downloads oldest first: one that is older than the last synced is never applied.
+    """
     notice = json.dumps({DOWNLOAD: download.isoformat(), "documents": documents})
     Location(spark, f"{inbox}/notices/{download.isoformat()}.json").create_text(notice)
 
@@ -39,22 +42,28 @@ def start_download_sync(
     Downloads that fail the version gate are recorded in ``mirror.downloads`` and passed over. The
     query fails, to try again when restarted, if a download has not the rows that were announced.
     """
-    spark = mirror.spark
+    spark, notices = mirror.spark, f"{inbox}/notices"
 
     def sync(batch: DataFrame, batch_id: int) -> None:
-        # One notice per file, so a batch has at most ``downloads_per_batch`` rows.
-        announced = dict(batch.collect())
-        if not announced:
-            return
-        folders = [f"{inbox}/documents/{DOWNLOAD}={download}" for download in announced]
-        reader = spark.read.schema(HISTORY_SCHEMA).option("basePath", f"{inbox}/documents")
-        history = reader.parquet(*folders)
-        arrived = dict(history.groupBy(DOWNLOAD).agg(F.count("*")).collect())
-        if partial := [str(day) for day, n in announced.items() if arrived.get(day, 0) != n]:
-            raise MissingInputError(f"Not as announced: the downloads of {', '.join(partial)}")
-        sync_downloads(mirror, history, downloads_per_batch)
-
-    Location(spark, f"{inbox}/notices").make_folder()
+        # Notices written at nearly the same time can be delivered in any order, so a batch stands
+        # for all announced downloads up to its latest. There is one notice per date.
+        (latest,) = batch.agg(F.max(DOWNLOAD)).first()
+        announced = spark.read.json(notices, NOTICE_SCHEMA)
+        due = dict(announced.where(is_pending(mirror) & (F.col(DOWNLOAD) <= latest)).collect())
+        if due:
+            sync_downloads(mirror, _complete_downloads(spark, inbox, due), downloads_per_batch)
+
+    Location(spark, notices).make_folder()
     watcher = spark.readStream.option("maxFilesPerTrigger", downloads_per_batch)
-    notices = watcher.json(f"{inbox}/notices", NOTICE_SCHEMA, mode="FAILFAST")
-    return start_batches(notices, sync, mirror.path, every)
+    arriving = watcher.json(notices, NOTICE_SCHEMA, mode="FAILFAST")
+    return start_batches(arriving, sync, mirror.path, every)
+
+
+def _complete_downloads(spark: SparkSession, inbox: str, sizes: dict[date, int]) -> DataFrame:
+    """The documents of some downloads, provided that each has its announced number of rows."""
+    reader = spark.read.schema(HISTORY_SCHEMA).option("basePath", f"{inbox}/documents")
+    history = reader.parquet(*(f"{inbox}/documents/{DOWNLOAD}={day}" for day in sizes))
+    arrived = dict(history.groupBy(DOWNLOAD).count().collect())
+    if partial := [str(day) for day, size in sizes.items() if arrived.get(day, 0) != size]:
+        raise MissingInputError(f"Not as announced: the downloads of {', '.join(partial)}")
+    return history

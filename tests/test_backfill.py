@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from studymirror.plans.backfill import download_report, sync_downloads
+from studymirror.plans.backfill import sync_downloads
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.sync import sync_snapshot
 from studymirror.plans.trial import empty_mirror, mirror_copy
@@ -11,18 +11,9 @@ from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.tables import read_table
 from tests.brute_force import downloads
 from tests.support.inputs import crash_at_commit
+from tests.support.mirrors import assert_fully_synced
 from tests.support.tables import assert_same_rows
 
-STUDY = "nct_id core_study_record derived_section_norm_json core_version derived_version".split()
-
-
-def assert_fully_synced(mirror, tables):
-    report = list(downloads.backfill_downloads(tables))
-    assert_same_rows(download_report(mirror), report)
-    assert_same_rows(mirror.studies().select(*STUDY), downloads.synced_studies(tables))
-    assert mirror.change_sets.latest().number == len(downloads.accepted(tables))
-    assert mirror.provenance().count() == sum(row[7] for row in report)
-
 
 @pytest.mark.parametrize(
     ("folder", "skipped", "per_pass"),

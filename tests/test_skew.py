@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from studymirror.operators import keys
-from studymirror.operators.sequences import Earlier, with_earlier
+from studymirror.operators.sequences import Earlier, slice_number, with_earlier
 from studymirror.operators.skew import salted_full_join, with_group_values
 from tests.brute_force import basics as b
 from tests.support.tables import assert_same_rows
@@ -62,21 +62,33 @@ def test_the_salted_full_join_equals_the_plain_one(spark, left_share, right_shar
     assert largest_task_share(joined.where("id = 'hot'")) < 0.6
 
 
-def test_looking_back_across_hours_equals_a_window_over_the_study(spark):
-    chance = random.Random(5)
-    start = datetime(2025, 3, 9)
+def log_of(spark, minutes):
+    chance, start = random.Random(5), datetime(2025, 3, 9, microsecond=7)
     rows = [
-        (number, key or "k", start + timedelta(minutes=10 * chance.randrange(200)), text)
+        (number, key or "k", start + timedelta(minutes=chance.randrange(minutes)), text)
         for number, (key, text) in enumerate(skewed_rows(6, 900))
     ]
-    changes = spark.createDataFrame(
-        rows, "change_id long, nct_id string, changed_at timestamp_ntz, text string"
-    )
-    found = with_earlier(
-        changes, one=Earlier("text"), three=Earlier("text", 3), change=Earlier("change_id")
-    )
+    schema = "change_id long, nct_id string, changed_at timestamp_ntz, text string"
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize(("minutes", "bits"), [(300, 1), (300, 5), (300, 12), (1, 5)])
+def test_looking_back_across_slices_equals_a_window_over_the_study(spark, minutes, bits):
+    changes = log_of(spark, minutes)
+    wanted = {"one": Earlier("text"), "three": Earlier("text", 3), "change": Earlier("change_id")}
+    found = with_earlier(changes, slice_number(changes, bits), **wanted)
 
     study = Window.partitionBy("nct_id").orderBy("changed_at", "change_id")
     lags = ("text, 1", "text, 3", "change_id, 1")
     plain = changes.select("*", *(F.expr(f"lag({lag}) IGNORE NULLS").over(study) for lag in lags))
     assert_same_rows(found, plain)
+
+
+@pytest.mark.parametrize("minutes", [1, 300])
+def test_slices_follow_the_order_of_changes_and_split_even_one_moment(spark, minutes):
+    changes = log_of(spark, minutes)
+    sliced = changes.withColumn("slice", slice_number(changes, bits=5))
+    numbers = [row["slice"] for row in sliced.orderBy("changed_at", "change_id").collect()]
+
+    assert numbers == sorted(numbers)
+    assert max(map(numbers.count, set(numbers))) < len(numbers) / 5

@@ -16,9 +16,9 @@ from studymirror.streaming.runner import watch_table
 from tests.brute_force import basics as b
 from tests.brute_force import change_log, documents, downloads
 from tests.support.inputs import crash_at_commit, write_files
+from tests.support.mirrors import assert_fully_synced
 from tests.support.registry import study
 from tests.support.tables import assert_same_rows, write_rows
-from tests.test_backfill import assert_fully_synced
 
 
 @pytest.fixture
