@@ -77,7 +77,6 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     },
     "--reversible": {"action": "store_true", "help": "first save what 'rollback' needs"},
     "--stamp": {"help": "version stamp to put in; by default the last one synced"},
-    "--splittable": {"action": "store_true", "help": "no cell holds a line break"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--set": {**_ASSIGNMENTS, "help": "an argument of the query, as JSON or plain text"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -189,10 +188,10 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
         print(f"{part}: {folder}")
 
 
-@command("csv", "source", "output", "--splittable")
+@command("csv", "source", "output")
 def _csv(spark: SparkSession, args: Namespace) -> None:
     """Convert CSV files with a header into one typed Parquet table."""
-    csv_to_parquet(spark, args.source, args.output, quoted_line_breaks=not args.splittable)
+    csv_to_parquet(spark, args.source, args.output)
 
 
 @command("stream-files", "source", "notices", "output", "--every")

@@ -11,16 +11,20 @@ from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.runtime import cached
 from studymirror.schema import BUCKET, KEY
 from studymirror.sources.archives import ARCHIVE, read_archives
-from studymirror.sources.folders import FILE_PATH, list_files, read_files
+from studymirror.sources.folders import FILE_PATH, list_files
 from studymirror.sources.json_files import (
     EMPTY,
     MALFORMED,
+    RECORD_NUMBER,
     file_name,
     file_records,
     is_build_input,
     is_json_file,
     parse_files,
+    read_in_pieces,
+    with_file_verdicts,
 )
+from studymirror.sources.pieces import PIECE_BYTES
 from studymirror.sources.snapshots import write_buckets
 from studymirror.sources.versioned import ROWS, Commit, VersionedFolder
 
@@ -48,19 +52,26 @@ def build_snapshot(
 
 
 def load_valid_records(
-    folder: str, snapshots: VersionedFolder, layout: DocumentLayout = STUDY_LAYOUT
+    folder: str,
+    snapshots: VersionedFolder,
+    layout: DocumentLayout = STUDY_LAYOUT,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Commit:
     """Publish the records of all sound ``.json`` files below a folder, bucketed by their keys.
 
     Empty and malformed files are listed in the same commit; see ``rejected_files``.
     """
-    contents = read_files(list_files(snapshots.spark, folder).where(is_json_file()), folder)
+    listing = list_files(snapshots.spark, folder).where(is_json_file())
     folders = snapshots.new_folders(ROWS, REJECTED)
-    with cached(parse_files(contents, layout)) as files:
+    with cached(parse_files(read_in_pieces(listing, folder, piece_bytes), layout)) as pieces:
+        files = with_file_verdicts(pieces)
         rejected = files.where(F.col("layout").isin(EMPTY, MALFORMED))
         rejected.select(FILE_PATH, F.col("layout").alias("reason")).write.parquet(folders[REJECTED])
-        records = file_records(files).withColumn(BUCKET, bucket_of(F.col(KEY), layout))
-        write_buckets(records, folders[ROWS])
+        placing = {
+            RECORD_NUMBER: F.col("records_before") + F.col(RECORD_NUMBER),
+            BUCKET: bucket_of(F.col(KEY), layout),
+        }
+        write_buckets(file_records(files).withColumns(placing), folders[ROWS])
     return snapshots.commit(folders)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from studymirror.runtime import task_count
 from studymirror.sources.arrow import to_batches
 from studymirror.sources.filesystem import Location
-from studymirror.sources.folders import CONTENT, FILE_PATH, by_path, list_files, task_filesystem
+from studymirror.sources.folders import CONTENT, FILE_PATH, list_files, map_files, task_filesystem
 
 ARCHIVE = "archive"
 RUN_BYTES = 1024 * 1024
@@ -61,21 +61,18 @@ def list_members(archives: DataFrame, folder: str) -> DataFrame:
 
     Filter these before ``read_members``; members that are left out are never read.
     """
-    uri = str(Location(archives.sparkSession, folder))
 
-    def directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = task_filesystem(uri)
-        for name in (name for batch in batches for name in batch[FILE_PATH].to_pylist()):
-            with filesystem.open_input_file(f"{root}/{name}") as file:
-                entries = _directory(file, name)
-            rows = (
-                (name, entry.filename, *(getattr(entry, field) for field in _ZIP_FIELDS))
-                for entry in entries
-                if not entry.is_dir()
-            )
-            yield from to_batches(rows, _MEMBER)
+    def directory(file: pa.NativeFile, archive: dict) -> Iterator[tuple]:
+        name = archive[FILE_PATH]
+        try:
+            entries = zipfile.ZipFile(file).infolist()
+        except zipfile.BadZipFile as error:
+            raise zipfile.BadZipFile(f"{name}: {error}") from error
+        for entry in entries:
+            if not entry.is_dir():
+                yield name, entry.filename, *(getattr(entry, field) for field in _ZIP_FIELDS)
 
-    return by_path(archives.select(FILE_PATH)).mapInArrow(directories, from_arrow_schema(_MEMBER))
+    return map_files(archives.select(FILE_PATH), folder, directory, _MEMBER)
 
 
 def read_members(members: DataFrame, folder: str, run_bytes: int = RUN_BYTES) -> DataFrame:
@@ -89,7 +86,7 @@ def read_members(members: DataFrame, folder: str, run_bytes: int = RUN_BYTES) ->
         for name, entries in groupby(wanted, itemgetter(ARCHIVE)):
             with io.BufferedReader(filesystem.open_input_file(f"{root}/{name}"), run_bytes) as file:
                 rows = ((name, entry[FILE_PATH], _extract(file, entry)) for entry in entries)
-                yield from to_batches(rows, _CONTENT, lambda row: len(row[2]))
+                yield from to_batches(rows, _CONTENT)
 
     run = F.floor(F.col("header_offset") / run_bytes)
     return (
@@ -99,13 +96,6 @@ def read_members(members: DataFrame, folder: str, run_bytes: int = RUN_BYTES) ->
     )
 
 
-def _directory(file: BinaryIO, name: str) -> list[zipfile.ZipInfo]:
-    try:
-        return zipfile.ZipFile(file).infolist()
-    except zipfile.BadZipFile as error:
-        raise zipfile.BadZipFile(f"{name}: {error}") from error
-
-
 def _extract(file: BinaryIO, entry: dict) -> bytes:
     """Read one member by its offset. Opening a ``ZipFile`` would read the directory again."""
     info = zipfile.ZipInfo(entry[FILE_PATH])

@@ -1,6 +1,6 @@
 """Hand rows from a Python worker back to Spark in batches of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
@@ -8,14 +8,14 @@ BATCH_ROWS = 10_000
 BATCH_BYTES = 16 * 1024 * 1024
 
 
-def to_batches(
-    rows: Iterable[tuple], schema: pa.Schema, row_bytes: Callable[[tuple], int] = lambda row: 0
-) -> Iterator[pa.RecordBatch]:
-    """Pack tuples into record batches. Give ``row_bytes`` where rows can be large."""
+def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack tuples into record batches. Binary columns, which hold files, count towards the size."""
+    binary = [index for index, field in enumerate(schema) if pa.types.is_binary(field.type)]
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += row_bytes(row)
+        for index in binary:
+            size += len(row[index])
         if len(pending) >= BATCH_ROWS or size >= BATCH_BYTES:
             yield _pack(pending, schema)
             pending, size = [], 0

@@ -1,9 +1,19 @@
 """Comma-separated files with a header line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import io
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studymirror.sources.tables import write_table
+from studymirror.runtime import input_bytes
+from studymirror.sources.filesystem import Location
+from studymirror.sources.folders import FILE_PATH, map_files, task_filesystem
+from studymirror.sources.pieces import byte_ranges, read_between, record_end
+from studymirror.sources.scratch import scratch_folder
+from studymirror.sources.tables import TARGET_FILE_BYTES, write_table
 
 # Types that a column can take, narrowest first, each with the form that all its cells must have.
 _CELL_FORMS = {
@@ -11,22 +21,41 @@ _CELL_FORMS = {
     "bigint": r"\A[-+]?[0-9]+\z",
     "double": r"\A[-+]?(?:[0-9]{1,18}|[0-9]+\.[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z",
 }
+_QUOTE_COUNT = pa.schema(
+    {FILE_PATH: pa.string(), "start": pa.int64(), "end": pa.int64(), "quotes": pa.int64()}
+)
+
 
+def csv_to_parquet(
+    spark: SparkSession, source: str, target: str, types_if_empty: dict[str, str] | None = None
+) -> DataFrame:
+    """Convert the CSV files at ``source`` into one typed Parquet table, returned as read back.
 
-def read_csv_text(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    A column without any value takes its type from ``types_if_empty``, or stays text.
+    """
+    cells = read_csv_text(spark, source)
+    types = {**(types_if_empty or {}), **infer_types(cells)}
+    typed = (cells[f"`{name}`"].cast(types.get(name, "string")) for name in cells.columns)
+    return write_table(cells.select(*typed), target)
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, piece_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """RFC 4180 files as columns of text, named by their common header. Empty cells are null.
 
-    A file whose cells may hold line breaks cannot be split, so one task streams it. Turn
-    ``quoted_line_breaks`` off for huge files that have none.
+    Cells may hold line breaks, and Spark gives such a file to a single task. Large ``.csv`` files
+    are therefore first cut into smaller ones in scratch space.
     """
-    return spark.read.csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        multiLine=quoted_line_breaks,
-        escape='"',
-        recursiveFileLookup=True,
-    )
+    cells = _read(spark, path)
+    if input_bytes(cells) <= piece_bytes:
+        return cells
+    file = F.col("_metadata")
+    is_large = (file["file_size"] > piece_bytes) & file["file_name"].ilike("%.csv")
+    large = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(is_large)
+    if large.select("path").isEmpty():
+        return cells
+    return cells.where(~is_large).unionByName(_read(spark, _cut_files(large, path, piece_bytes)))
 
 
 def infer_types(cells: DataFrame) -> dict[str, str]:
@@ -49,18 +78,47 @@ def infer_types(cells: DataFrame) -> dict[str, str]:
     return {name: found for name, found in zip(cells.columns, types) if found}
 
 
-def csv_to_parquet(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    types_if_empty: dict[str, str] | None = None,
-    quoted_line_breaks: bool = True,
-) -> DataFrame:
-    """Convert the CSV files at ``source`` into one typed Parquet table, returned as read back.
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(
+        path, header=True, enforceSchema=False, multiLine=True, escape='"', recursiveFileLookup=True
+    )
 
-    A column without any value takes its type from ``types_if_empty``, or stays text.
+
+def _cut_files(files: DataFrame, source: str, piece_bytes: int) -> str:
+    """Write the pieces of large files, each under its file's header, to a new scratch folder.
+
+    An offset lies inside a quoted cell exactly if an odd number of quotes precede it. One pass
+    counts the quotes of each byte range, and a running sum tells the second where records end.
     """
-    cells = read_csv_text(spark, source, quoted_line_breaks)
-    types = {**(types_if_empty or {}), **infer_types(cells)}
-    typed = (cells[f"`{name}`"].cast(types.get(name, "string")) for name in cells.columns)
-    return write_table(cells.select(*typed), target)
+    spark = files.sparkSession
+    target = Location(spark, scratch_folder(spark, "csv_pieces"))
+    target.make_folder()
+    target_uri, source_uri = str(target), urlsplit(str(Location(spark, source)))
+    root = f"{source_uri.scheme}://{source_uri.netloc}/"
+
+    def count_quotes(file: pa.NativeFile, piece: dict) -> Iterator[tuple]:
+        start, end = piece["start"], piece["end"]
+        yield piece[FILE_PATH], start, end, read_between(file, start, end).count(b'"')
+
+    def copy(file: pa.NativeFile, piece: dict) -> Iterator[tuple]:
+        lines = io.BufferedReader(file)
+        header = read_between(lines, 0, record_end(lines, 0, in_quotes=False))
+        start = record_end(lines, piece["start"], piece["quoted_start"])
+        end = record_end(lines, piece["end"], piece["quoted_end"])
+        filesystem, folder = task_filesystem(target_uri)
+        with filesystem.open_output_stream(f"{folder}/{piece['name']}.csv") as output:
+            output.write(header + read_between(lines, start, end))
+        yield (piece["name"],)
+
+    below_root = F.regexp_replace("path", r"\A[^:]+:(?://[^/]*)?/", "").alias(FILE_PATH)
+    ranges = byte_ranges(files.select(below_root, F.col("length").alias("size")), piece_bytes)
+    quotes_to_end = F.sum("quotes").over(Window.partitionBy(FILE_PATH).orderBy("start"))
+    pieces = map_files(ranges, root, count_quotes, _QUOTE_COUNT).withColumns(
+        {
+            "quoted_start": (quotes_to_end - F.col("quotes")) % 2 == 1,
+            "quoted_end": quotes_to_end % 2 == 1,
+            "name": F.concat_ws("-", F.md5(FILE_PATH), "start"),
+        }
+    )
+    map_files(pieces, root, copy, pa.schema({"name": pa.string()})).count()
+    return target_uri

@@ -4,7 +4,8 @@ Spark's own file readers keep the whole listing on one machine, and pass over em
 that start with ``_`` or ``.`` in silence. A load that must account for every file can do neither.
 """
 
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,7 +43,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             for batch in batches:
                 yield batch.filter(pc.invert(batch["is_folder"]))
                 for path in batch[FILE_PATH].filter(batch["is_folder"]).to_pylist():
-                    selector = FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
+                    selector = FileSelector(path_below(root, path), recursive=recursive)
                     found = filesystem.get_file_info(selector)
                     yield from to_batches((_entry(info, root) for info in found), _ENTRY)
 
@@ -50,29 +51,36 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     top = pa.Table.from_pylist([{FILE_PATH: "", "is_folder": True}], _ENTRY)
     children = open_folders(spark.createDataFrame(top), recursive=False)
-    return open_folders(by_path(children), recursive=True).drop("is_folder")
+    return open_folders(_dealt_out(children), recursive=True).drop("is_folder")
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """``file_path`` and binary ``content`` of each listed file. The listing may be a stream."""
-    uri = str(Location(listing.sparkSession, folder))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = task_filesystem(uri)
+    def read(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
+        yield entry[FILE_PATH], file.readall()
 
-        def read(path: str) -> tuple[str, bytes]:
-            with filesystem.open_input_file(f"{root}/{path}") as file:
-                return path, file.readall()
+    return map_files(listing.select(FILE_PATH), folder, read, _FILE)
 
-        paths = (path for batch in batches for path in batch[FILE_PATH].to_pylist())
-        yield from to_batches(map(read, paths), _FILE, lambda row: len(row[1]))
 
-    return by_path(listing.select(FILE_PATH)).mapInArrow(contents, from_arrow_schema(_FILE))
+def map_files(
+    listing: DataFrame,
+    folder: str,
+    rows_of: Callable[[pa.NativeFile, dict], Iterable[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """The rows that ``rows_of`` makes of each row of a listing and its opened ``file_path``."""
+    uri = str(Location(listing.sparkSession, folder))
 
+    def all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        filesystem, root = task_filesystem(uri)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with filesystem.open_input_file(path_below(root, entry[FILE_PATH])) as file:
+                yield from rows_of(file, entry)
 
-def by_path(listing: DataFrame) -> DataFrame:
-    """Deal a listing out to many tasks, however few bytes the listing itself has."""
-    return listing.repartition(task_count(listing.sparkSession), FILE_PATH)
+    return _dealt_out(listing).mapInArrow(
+        lambda batches: to_batches(all_rows(batches), schema), from_arrow_schema(schema)
+    )
 
 
 def task_filesystem(uri: str) -> tuple[FileSystem, str]:
@@ -83,5 +91,17 @@ def task_filesystem(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def path_below(root: str, relative: str) -> str:
+    """Join a folder and a path that comes from data, which must not lead out of the folder."""
+    if relative.startswith("/") or ".." in relative.split("/"):
+        raise ValueError(f"{relative} does not lie below {root}")
+    return posixpath.normpath(posixpath.join(root, relative))
+
+
+def _dealt_out(listing: DataFrame) -> DataFrame:
+    """A listing spread over many tasks, however few bytes the listing itself has."""
+    return listing.repartition(task_count(listing.sparkSession), *listing.columns)
+
+
 def _entry(info: FileInfo, root: str) -> tuple:
     return info.path[len(root) + 1 :], info.type == FileType.Directory, info.size, info.mtime_ns

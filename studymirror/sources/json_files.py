@@ -4,20 +4,32 @@ A file holds one document, or one on every non-blank line. The functions here ta
 ``file_path`` and ``content``, which may come from a folder, from archives or from a stream.
 """
 
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studymirror.functions.columns import evaluate_once, let, record
+from studymirror.functions.json_trees import load_document
 from studymirror.functions.json_values import parse_document, strip, text_at
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.runtime import spread
 from studymirror.schema import BUCKET, DOCUMENT, KEY
-from studymirror.sources.folders import CONTENT, FILE_PATH
+from studymirror.sources.folders import CONTENT, FILE_PATH, map_files
+from studymirror.sources.pieces import PIECE_BYTES, byte_ranges, read_between, record_end
+from studymirror.sources.scratch import materialize
 
 RECORD_NUMBER = "record_number"
 EMPTY = "empty"
 MALFORMED = "malformed"
+PIECE = "piece"
+
+# Spark's variant type holds no larger value, so a larger file can only be JSON lines.
+MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
 
+_PIECE_SCHEMA = pa.schema({FILE_PATH: pa.string(), PIECE: pa.int64(), CONTENT: pa.binary()})
 _BLANK = r"\A[ \t\r]*\z"
 
 
@@ -36,6 +48,31 @@ def is_build_input(layout: DocumentLayout = STUDY_LAYOUT) -> Column:
     return F.col(FILE_PATH).rlike(rf"\A[^/]+/(?:{layout.bucket_pattern})[^/]*\.json\z")
 
 
+def read_in_pieces(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The ``content`` of listed files, with a large JSON-lines file cut into rows of whole lines.
+
+    ``piece`` orders the rows of a cut file and is null for the others. After ``parse_files``, pass
+    the rows through ``with_file_verdicts``.
+    """
+
+    def must_be_lines(file: pa.NativeFile, size: int) -> bool:
+        if size > MAX_DOCUMENT_BYTES:
+            return True
+        first_line = file.read(piece_bytes).lstrip().partition(b"\n")[0]
+        return load_document(first_line.decode(errors="replace")) is not None
+
+    def read(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
+        path, size, start = entry[FILE_PATH], entry["size"], entry["start"]
+        if size > piece_bytes and must_be_lines(file, size):
+            lines = io.BufferedReader(file)
+            first = record_end(lines, start) if start else 0
+            yield path, start, read_between(lines, first, record_end(lines, entry["end"]))
+        elif start == 0:
+            yield path, None, read_between(file, 0, size)
+
+    return map_files(byte_ranges(listing, piece_bytes), folder, read, _PIECE_SCHEMA)
+
+
 def parse_files(files: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
     """Replace each file's content by its ``layout`` and its ``records`` of key and text.
 
@@ -45,7 +82,8 @@ def parse_files(files: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Data
     text, whole, found = F.col(CONTENT).cast("string"), F.col("whole"), F.col("found")
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_BLANK))
     by_line = F.transform(lines, lambda line: _record(line, layout))
-    parsed = evaluate_once(files, whole=_record(text, layout))
+    is_uncut = F.col(PIECE).isNull() if PIECE in files.columns else F.lit(True)
+    parsed = evaluate_once(files, whole=F.when(is_uncut, _record(text, layout)))
     parsed = evaluate_once(parsed, found=F.when(whole.isNull(), by_line).otherwise(F.array(whole)))
 
     sound = F.is_valid_utf8(text) & F.forall(found, lambda one: one.isNotNull())
@@ -57,6 +95,29 @@ def parse_files(files: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Data
     )
 
 
+def with_file_verdicts(parsed: DataFrame) -> DataFrame:
+    """Give parsed pieces the layout of their whole file, and the number of ``records_before`` them.
+
+    A rejected file comes out as a single row. ``parsed`` is read twice, so it should be cached.
+    """
+    uncut = parsed.where(F.col(PIECE).isNull()).withColumn("records_before", F.lit(0))
+    pieces = parsed.where(F.col(PIECE).isNotNull())
+    if pieces.count() == 0:
+        return uncut
+    file, size = Window.partitionBy(FILE_PATH), F.size("records")
+    shape = (
+        F.when(F.bool_or(F.col("layout") == MALFORMED).over(file), MALFORMED)
+        .when(F.sum(size).over(file) == 0, EMPTY)
+        .otherwise("lines")
+    )
+    before = (F.sum(size).over(file.orderBy(PIECE)) - size).cast("int").alias("records_before")
+    verdicts = materialize(pieces.select(FILE_PATH, PIECE, shape.alias("layout"), before))
+    sound = F.col("layout") == "lines"
+    placed = pieces.drop("layout").join(verdicts, [FILE_PATH, PIECE])
+    kept = placed.where(sound | (F.col(PIECE) == 0))
+    return uncut.unionByName(kept.withColumn("records", F.when(sound, F.col("records"))))
+
+
 def file_records(parsed: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """One row per record of parsed files, numbered from 1 within its file.
 

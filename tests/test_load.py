@@ -1,5 +1,8 @@
 """Loading archives, file trees, JSON lines and CSV. Corrupted inputs are made up for the tests."""
 
+import csv
+import io
+import random
 import zipfile
 from pathlib import Path
 
@@ -9,7 +12,8 @@ from pyspark.errors import PySparkException
 from studymirror.errors import MalformedInputError, MissingInputError
 from studymirror.plans import load
 from studymirror.sources import archives
-from studymirror.sources.csv_files import csv_to_parquet
+from studymirror.sources.csv_files import csv_to_parquet, read_csv_text
+from studymirror.sources.folders import read_files
 from studymirror.sources.json_files import read_json_lines
 from studymirror.sources.snapshots import read_snapshot
 from studymirror.sources.versioned import VersionedFolder
@@ -103,12 +107,19 @@ def test_a_large_bucket_is_written_as_several_files_in_id_order(snapshots, tmp_p
     assert sum(files, []) == sorted(keys)
 
 
-def test_valid_records_are_loaded_and_all_other_json_files_named(snapshots, tmp_path, data_folder):
-    rows = data_folder("odd").tables["study_files"] + [{"file_path": "0.json", "content": ""}]
+@pytest.mark.parametrize("piece_bytes", [10**6, len(ONE) + 1, 777])
+def test_valid_records_are_loaded_and_other_files_named(
+    snapshots, tmp_path, data_folder, piece_bytes
+):
+    lines = "".join(f"{study(f'NCT0003{number:04d}')}\n" for number in range(40))
+    long_files = ["", lines, f"\n{lines}{' ' * 2000}\n{ONE}", lines + ONE[:-1], lines + "{\n}"]
+    rows = data_folder("odd").tables["study_files"] + [
+        {"file_path": f"{number}.json", "content": text} for number, text in enumerate(long_files)
+    ]
     folder = write_files(tmp_path / "in", {row["file_path"]: row["content"] for row in rows})
 
     for _ in range(2):
-        load.load_valid_records(folder, snapshots)
+        load.load_valid_records(folder, snapshots, piece_bytes=piece_bytes)
     columns = ("file_path", "record_number", "nct_id", "study_record", "bucket")
     expected = [(*record, b.bucket(record[2])) for record in json_records(rows)]
     assert_same_rows(read_snapshot(snapshots).select(*columns), expected)
@@ -118,6 +129,12 @@ def test_valid_records_are_loaded_and_all_other_json_files_named(snapshots, tmp_
     assert_same_rows(load.rejected_files(snapshots), rejected)
 
 
+@pytest.mark.parametrize("path", ["../outside.json", "/etc/hostname"])
+def test_a_listing_cannot_lead_out_of_its_folder(spark, tmp_path, path):
+    with pytest.raises(PySparkException, match="does not lie below"):
+        read_files(spark.createDataFrame([(path,)], ["file_path"]), str(tmp_path)).collect()
+
+
 def test_json_lines_are_read_strictly(spark, tmp_path):
     good = write_files(tmp_path / "good", {"a.jsonl": f"{ONE}\r\n \n{{}}"})
     assert_same_rows(read_json_lines(spark, good), [("NCT00010001", ONE), (None, "{}")])
@@ -153,6 +170,19 @@ def test_csv_cells_survive_and_types_follow_the_values(spark, tmp_path, line_end
     )
 
 
+@pytest.mark.parametrize("piece_bytes", [31, 500])
+def test_a_large_csv_file_is_cut_between_records_only(spark, tmp_path, piece_bytes):
+    chance, text = random.Random(1), io.StringIO()
+    cells = ("".join(chance.choices('é",\n\\', k=chance.randint(1, 30))) for _ in range(150))
+    records = [(str(number), cell) for number, cell in enumerate(cells)]
+    csv.writer(text).writerows([("n", "cell"), *records])
+    folder = write_files(tmp_path / "in put", {"a.csv": text.getvalue(), "b.csv": "n,cell\nx,y"})
+
+    table = read_csv_text(spark, folder, piece_bytes)
+    assert_same_rows(table, [*records, ("x", "y")])
+    assert len(table.inputFiles()) > 8
+
+
 def test_csv_conversion_never_overwrites(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "n\n1\n"})
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
