@@ -27,7 +27,7 @@ MONTH = "change_month"
 
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 
 
 def change_day() -> Column:

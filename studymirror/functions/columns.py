@@ -42,6 +42,11 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def in_sample(column: str, share: float) -> Column:
+    """True for about ``share`` of the distinct values: always the same ones, in any table."""
+    return F.xxhash64(column) / 2.0**64 + 0.5 <= share
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal without zone, unaffected by the session's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.functions.changes import pattern_of
-from studymirror.functions.columns import digest, labels_where, record, stack
+from studymirror.functions.columns import digest, in_sample, labels_where, record, stack
 from studymirror.functions.json_edits import NormalForm, normalize
 from studymirror.functions.json_values import PARSED, with_parsed
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
@@ -144,7 +144,7 @@ def estimate_change_shares(
     """
     sample_size = math.log(2 * len(PATTERNS) / risk) / (2 * error**2)
     studies = keyed(snapshot).select(KEY).distinct().count()
-    sampled = F.xxhash64(KEY) / 2.0**64 + 0.5 <= sample_size / max(studies, 1)
+    sampled = in_sample(KEY, sample_size / max(studies, 1))
     compared = compare_with_stored(
         snapshot.where(sampled),
         greatest_per_key(core.where(sampled).select(KEY, CORE.column)),

@@ -84,8 +84,8 @@ def losing_rows(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame
     keys, no_key = [*by, KEY], F.col(KEY).isNull()
     suspects = rows.groupBy(*keys).count().where(no_key | (F.col("count") > 1)).select(*keys)
     texts = prefilter(rows, suspects).groupBy(*keys, text).count()
-    ranked = with_group_values(texts, keys, text, winner=F.max(text))
-    kept = ~no_key & F.col(text).eqNullSafe(F.col("winner"))
+    ranked = with_group_values(texts, keys, text, winner=F.max(F.struct(text, "count")))
+    kept = ~no_key & (F.struct(text, "count") == F.col("winner"))
     return ranked.select(
         *keys,
         text,

@@ -39,6 +39,7 @@ JSON_TYPES = {
 # Theta sketches keep the 2**14 least hashes. They are exact up to that many values, have a standard
 # error of 0.8% beyond, and do not depend on row order.
 SKETCH_BITS = 14
+SKETCHES_PER_MERGE = 1000
 
 
 def path_profile(
@@ -94,12 +95,16 @@ def path_cardinality(documents: DataFrame) -> DataFrame:
             rows = ((path, canonical_text(value), n) for (path, _, value), n in counts.items())
             yield from to_batches(rows, arrow_schema)
 
-    distinct = F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_BITS))
+    # Every task has a sketch of every path, so they are merged in two stages.
+    total = F.sum("occurrences").alias("occurrences")
+    distinct = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return (
         spread(documents.select(DOCUMENT))
         .mapInArrow(count_batches, schema)
+        .groupBy("path", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(total, F.theta_sketch_agg("value", SKETCH_BITS).alias("sketch"))
         .groupBy("path")
-        .agg(F.sum("occurrences").alias("occurrences"), distinct.alias("distinct_values"))
+        .agg(total, distinct.alias("distinct_values"))
     )
 
 

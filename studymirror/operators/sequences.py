@@ -7,20 +7,20 @@ its slices are then lined up, and their number does not grow with the log.
 
 import operator
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from studymirror.functions.columns import in_sample, instant, let, seconds_between
 from studymirror.operators.keys import keyed
 from studymirror.schema import CHANGE_ID, CHANGED_AT, KEY
 
 # The log is cut into 2**SLICE_BITS slices.
 SLICE_BITS = 12
 
-_CUTS_TYPE = f"array<struct<{CHANGED_AT}: timestamp_ntz, {CHANGE_ID}: bigint>>"
-
 
 class Earlier(NamedTuple):
     """The non-null value of ``column`` that lies ``steps`` such values back in a sequence."""
@@ -43,17 +43,20 @@ def slice_number(log: DataFrame, bits: int = SLICE_BITS) -> Column:
     The cuts are changes picked by hash, so slices hold similar numbers of changes even if a great
     many share one moment. Where the cuts fall affects only the balance, never a result.
     """
-    as_json = F.to_json(F.struct(F.col(CHANGED_AT).cast("string").alias(CHANGED_AT), CHANGE_ID))
-    places = log.select(CHANGED_AT, CHANGE_ID).distinct()
-    picked = places.orderBy(F.xxhash64(CHANGE_ID)).limit(2**bits - 1).orderBy(CHANGED_AT, CHANGE_ID)
-    texts = ",".join(text for (text,) in picked.select(as_json).collect())
-    cuts = F.from_json(F.lit(f"[{texts}]"), _CUTS_TYPE)
+    sample = log.where(in_sample(CHANGE_ID, 2**bits / max(log.count(), 1)))
+    places = sample.select(_place().alias("place")).distinct()
+    picked = places.orderBy(F.xxhash64("place")).take(2**bits - 1)
+    cuts = F.split(F.lit(",".join(sorted(place for (place,) in picked))), ",")
+    strides = F.lit([2**bit for bit in reversed(range(bits))])
+
+    def cuts_passed(place: Column) -> Column:
+        def bisect(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed)
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        beyond = F.get(cuts, passed + stride - 1) <= F.struct(CHANGED_AT, CHANGE_ID)
-        return F.when(beyond, passed + stride).otherwise(passed)
+        return F.aggregate(strides, F.lit(0), bisect)
 
-    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), bisect)
+    return let(_place(), cuts_passed)
 
 
 def with_earlier(
@@ -85,3 +88,11 @@ def with_earlier(
     )
     found = {name: F.coalesce(name, offset("lag", back, in_lane)) for name, back in wanted.items()}
     return nearby.withColumns(found).drop("slice", "lane")
+
+
+def _place() -> Column:
+    """A text that sorts like a change's time and id, and is much cheaper to compare than both."""
+    seconds = seconds_between(instant(datetime(1970, 1, 1)), F.col(CHANGED_AT))
+    numbers = ((seconds * 1_000_000).cast("long"), F.col(CHANGE_ID))
+    # Flipping the sign bit puts negative numbers first.
+    return F.concat(*(F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0") for number in numbers))

@@ -18,6 +18,9 @@ def with_group_values(
     Rows are salted by ``spread_by``, and a group's aggregates are sent to just the salts that its
     rows have. A small group costs no more than its own rows, and a hot one meets its aggregates in
     up to ``SALTS`` places. Null keys form a group.
+
+    ``rows`` is read twice. Spark computes it only once if it ends in a shuffle and the aggregates
+    use all of its columns.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -63,9 +63,9 @@ def test_the_salted_full_join_equals_the_plain_one(spark, left_share, right_shar
 
 
 def log_of(spark, minutes):
-    chance, start = random.Random(5), datetime(2025, 3, 9, microsecond=7)
+    chance, start = random.Random(5), datetime(1969, 12, 31, 22, microsecond=7)
     rows = [
-        (number, key or "k", start + timedelta(minutes=chance.randrange(minutes)), text)
+        (number - 450, key or "k", start + timedelta(minutes=chance.randrange(minutes)), text)
         for number, (key, text) in enumerate(skewed_rows(6, 900))
     ]
     schema = "change_id long, nct_id string, changed_at timestamp_ntz, text string"
