@@ -21,11 +21,18 @@ from studymirror.plans.mirror import Mirror
 from studymirror.plans.reporting import LOG
 from studymirror.queries import catalog
 from studymirror.runtime import build_session
-from studymirror.schema import CHANGE_LOG_SCHEMA, HISTORY_SCHEMA, SNAPSHOT_SCHEMA, STAMP
+from studymirror.schema import (
+    CHANGE_LOG_SCHEMA,
+    COMPONENTS,
+    HISTORY_SCHEMA,
+    SNAPSHOT_SCHEMA,
+    STAMP,
+    TABLE_SCHEMAS,
+)
 from studymirror.sources.change_sets import PART_SCHEMAS, ChangeSet
 from studymirror.sources.csv_files import csv_to_parquet
 from studymirror.sources.json_files import read_json_lines, write_json_lines
-from studymirror.sources.tables import read_parquet
+from studymirror.sources.tables import read_checked
 from studymirror.sources.versioned import NO_COMMIT, VersionedFolder
 from studymirror.streaming import detect, downloads, ingest, monitors, replica
 from studymirror.streaming.runner import watch_table
@@ -106,6 +113,8 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     """Merge a written change set into the stored tables."""
     mirror = _mirror(spark, args)
     if args.change_set:
+        for schema, path in zip(PART_SCHEMAS.values(), args.change_set):
+            read_checked(spark, schema, path)
         changes = ChangeSet(spark, dict(zip(PART_SCHEMAS, args.change_set)))
     else:
         changes = ChangeSet.of_commit(spark, mirror.change_sets.latest())
@@ -122,12 +131,14 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 @command("backfill", "mirror", "history")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Sync a backlog of full downloads in date order."""
-    backfill.sync_downloads(_mirror(spark, args), read_parquet(spark, HISTORY_SCHEMA, args.history))
+    backfill.sync_downloads(_mirror(spark, args), read_checked(spark, HISTORY_SCHEMA, args.history))
 
 
 @command("adopt", "mirror", "core", "derived")
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a mirror from two existing tables, without copying or changing them."""
+    for part, path in zip(COMPONENTS, (args.core, args.derived)):
+        read_checked(spark, TABLE_SCHEMAS[part.table], path)
     _mirror(spark, args).adopt(args.core, args.derived)
 
 
@@ -148,6 +159,15 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     mirror.provenance().orderBy("commit_number", ascending=False).show(truncate=False)
 
 
+@command("superseded", "mirror")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of old table versions and snapshots, which are safe to remove."""
+    mirror = _existing_mirror(spark, args)
+    for dataset in (mirror.snapshots, *(table.versions for table in mirror.tables.values())):
+        for folder in dataset.superseded_folders():
+            print(folder)
+
+
 @command("export", "mirror", "output", "--stamp")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the stored studies as whole documents, one per line."""
@@ -174,10 +194,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 @command("expire-log", "source", "output", "horizon")
 def _expire_log(spark: SparkSession, args: Namespace) -> None:
     """Keep of a change log only what states from the horizon on need."""
-    log = VersionedFolder(spark, args.output)
-    if log.latest() is NO_COMMIT:
-        log.adopt(args.source)
-    print(*maintenance.expire_change_log(log, args.horizon).folders.values())
+    log = read_checked(spark, CHANGE_LOG_SCHEMA, args.source)
+    kept = maintenance.expire_change_log(log, VersionedFolder(spark, args.output), args.horizon)
+    print(*kept.folders.values())
 
 
 @command("load-files", "source", "output")
@@ -302,7 +321,7 @@ def _existing_mirror(spark: SparkSession, args: Namespace) -> Mirror:
 def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.json_lines:
         return read_json_lines(spark, args.snapshot, args.layout)
-    return read_parquet(spark, SNAPSHOT_SCHEMA, args.snapshot)
+    return read_checked(spark, SNAPSHOT_SCHEMA, args.snapshot)
 
 
 def _json_or_text(value: str) -> Any:

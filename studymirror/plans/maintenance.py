@@ -14,11 +14,11 @@ from studymirror.operators.merge import component_feed, for_each_component
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.sync import stage_merge
 from studymirror.runtime import run_together
-from studymirror.schema import CHANGE_LOG_SCHEMA, COMPONENT, DERIVED, KEY, UPSERT, Component
+from studymirror.schema import CHANGE_ID, COMPONENT, DERIVED, KEY, UPSERT, Component
 from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.scratch import materialize
 from studymirror.sources.stored import StoredTable
-from studymirror.sources.tables import TARGET_FILE_BYTES, file_count, write_table
+from studymirror.sources.tables import TARGET_FILE_BYTES, file_count, fingerprint, write_table
 from studymirror.sources.versioned import NO_COMMIT, ROWS, Commit, VersionedFolder
 
 TERM_COUNTS_SCHEMA = "code string, studies_before bigint, studies_after bigint"
@@ -84,13 +84,15 @@ def rows_in_file_order(table: StoredTable) -> DataFrame:
     return placed.join(F.broadcast(offsets), "file").select(position, *rows.columns)
 
 
-def expire_change_log(log: VersionedFolder, horizon: datetime) -> Commit:
-    """Publish the log without the changes that no state from ``horizon`` on needs."""
-    base = log.latest()
-    if base.properties.get("horizon") == horizon.isoformat():
-        return base
-    kept = unexpired_changes(log.read(CHANGE_LOG_SCHEMA), horizon)
-    return log.publish(kept, after=base, horizon=horizon.isoformat())
+def expire_change_log(log: DataFrame, kept: VersionedFolder, horizon: datetime) -> Commit:
+    """Publish ``log`` without the changes that no state from ``horizon`` on needs.
+
+    Nothing is written if the last run had the same horizon and the same changes.
+    """
+    origin = {"horizon": horizon.isoformat(), "changes": fingerprint(log.select(CHANGE_ID))}
+    if kept.latest().properties == origin:
+        return kept.latest()
+    return kept.publish(unexpired_changes(log, horizon), **origin)
 
 
 def refresh_term_counts(counts: VersionedFolder, derived: DataFrame, changes: ChangeSet) -> Commit:

@@ -137,12 +137,10 @@ def apply_change_set(
     return due
 
 
-def sync_snapshot(
-    mirror: Mirror, snapshot: DataFrame, before_commit: Callable[[Component], None] | None = None
-) -> ChangeSet:
+def sync_snapshot(mirror: Mirror, snapshot: DataFrame) -> ChangeSet:
     """Diff ``snapshot`` against the stored tables and apply the change set as it was written."""
     changes = diff_snapshot(mirror, snapshot)
-    apply_change_set(mirror, changes, before_commit)
+    apply_change_set(mirror, changes)
     return changes
 
 

@@ -13,7 +13,7 @@ from studymirror.operators import audits, change_log
 from studymirror.plans import maintenance
 from studymirror.schema import CHANGE_ID, CHANGE_LOG_SCHEMA, CHANGED_AT, KEY
 from studymirror.sources.scratch import materialize, scratch_folder
-from studymirror.sources.tables import read_table, table_path
+from studymirror.sources.tables import read_table
 from studymirror.sources.versioned import VersionedFolder
 
 
@@ -40,11 +40,10 @@ def squash_change_log(
 def expire_change_log(spark: SparkSession, data_dir: str, horizon: str = "2025-10-01") -> DataFrame:
     """The changes that remain in a log rewritten to serve only states from the horizon on."""
     moment = datetime.fromisoformat(horizon)
-    log = VersionedFolder(spark, scratch_folder(spark, "change_log"))
-    log.adopt(table_path(data_dir, "change_log"))
-    maintenance.expire_change_log(log, moment)
+    kept = VersionedFolder(spark, scratch_folder(spark, "change_log"))
+    maintenance.expire_change_log(_log(spark, data_dir), kept, moment)
     reason = F.when(F.col(CHANGED_AT) >= instant(moment), "recent").otherwise("baseline")
-    return log.read(CHANGE_LOG_SCHEMA).select(CHANGE_ID, KEY, reason.alias("reason"))
+    return kept.read(CHANGE_LOG_SCHEMA).select(CHANGE_ID, KEY, reason.alias("reason"))
 
 
 def change_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studymirror.errors import MissingInputError
 from studymirror.runtime import input_bytes
 from studymirror.schema import KEY, TABLE_SCHEMAS
+from studymirror.sources.filesystem import Location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MIN_FILES = 8
@@ -32,6 +34,19 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_checked(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """``read_parquet`` for a path that somebody typed, which may hold quite another table.
+
+    Spark reads a missing column as nulls, and a snapshot without ids would delete every study.
+    """
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"There is no table at {path}")
+    rows, present = read_parquet(spark, schema, path), spark.read.parquet(path).columns
+    if missing := [name for name in rows.columns if name not in present]:
+        raise MissingInputError(f"The table at {path} has no column {', '.join(missing)}")
+    return rows
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` and return them as read back."""
     rows.write.parquet(path)

@@ -85,6 +85,12 @@ class VersionedFolder:
         commits = self.history(self.latest().base)
         return [commit.folders[part] for commit in commits if part in commit.folders]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders written here for earlier versions, which the newest no longer needs."""
+        earlier = self.history()[: self.latest().base - 1]
+        folders = (folder for commit in earlier for folder in commit.folders.values())
+        return [folder for folder in folders if folder.startswith(f"{self.path}/data/")]
+
     def read(self, schema: str, part: str = ROWS) -> DataFrame:
         """One part of the newest version; empty before the first commit."""
         return read_parquet(self.spark, schema, *self.current_folders(part))

@@ -27,7 +27,7 @@ def test_from_archives_to_an_export(spark, tmp_path, capsys, caplog):
     assert "type=TOTAL UPSERTS, count=1" in caplog.text
     assert "table_name=DERIVED TABLE, total_records=1" in caplog.text
 
-    for command in ("compact", "renormalize", "status"):
+    for command in ("compact", "renormalize", "superseded", "status"):
         assert run(command, mirror) == 0
     assert '["studies_core"]' in capsys.readouterr().out
     assert run("export", mirror, tmp_path / "out") == 0
@@ -52,6 +52,12 @@ def test_commands_refuse_a_folder_without_their_input(tmp_path, command):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_snapshot_without_an_id_column_is_refused(tmp_path, capsys):
+    bare = write_rows(tmp_path / "a.parquet", "study_record string", [{"study_record": study("A")}])
+    assert run("sync", tmp_path / "mirror", bare) == run("gate", tmp_path / "nowhere") == 1
+    assert "has no column nct_id" in capsys.readouterr().err
+
+
 def test_adopted_tables_take_a_change_set_and_give_it_back(spark, data_folder, tmp_path):
     data = data_folder("sf0.001")
 

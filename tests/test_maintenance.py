@@ -6,12 +6,13 @@ from itertools import pairwise
 import pytest
 
 from studymirror.errors import VerificationError
+from studymirror.operators.change_log import unexpired_changes
 from studymirror.operators.components import reassemble_documents, split_components
 from studymirror.plans import maintenance
 from studymirror.plans.trial import mirror_copy, pending_change_set
 from studymirror.schema import CHANGE_LOG_SCHEMA, CORE, DERIVED
 from studymirror.sources.stored import StoredTable
-from studymirror.sources.tables import read_table, table_path, write_table
+from studymirror.sources.tables import read_table, write_table
 from studymirror.sources.versioned import VersionedFolder
 from tests.brute_force import basics as b
 from tests.brute_force import change_log, change_sets
@@ -59,11 +60,14 @@ def test_a_compaction_that_loses_rows_is_not_committed(lopsided_table, monkeypat
 
 def test_an_expired_log_replays_to_the_same_states(spark, data_folder, tmp_path):
     data, log = data_folder("odd"), VersionedFolder(spark, tmp_path)
-    log.adopt(table_path(data.path, "change_log"))
-    commit = maintenance.expire_change_log(log, change_log.HORIZON)
-    assert maintenance.expire_change_log(log, change_log.HORIZON) == commit
-
-    kept = {"change_log": log.read(CHANGE_LOG_SCHEMA).toArrow().to_pylist()}
+    whole = read_table(spark, data.path, "change_log")
+    for source in (whole.where("change_id < 99"), whole, whole):
+        maintenance.expire_change_log(source, log, change_log.HORIZON)
+    assert log.latest().number == 2
+    once = log.read(CHANGE_LOG_SCHEMA)
+    assert_same_rows(unexpired_changes(once, change_log.HORIZON), once)
+
+    kept = {"change_log": once.toArrow().to_pylist()}
     assert len(kept["change_log"]) < len(change_log.changes(data.tables))
     for moment in (change_log.HORIZON, datetime(2025, 11, 2, 1, 30), datetime.max):
         assert change_log.replay(kept, moment) == change_log.replay(data.tables, moment)

@@ -33,6 +33,15 @@ def test_a_commit_replaces_or_appends(spark, tmp_path):
     assert ids(VersionedFolder(spark, tmp_path)) == [5, 6]
 
 
+def test_neither_current_nor_adopted_files_count_as_superseded(spark, tmp_path):
+    folder = VersionedFolder(spark, tmp_path / "table")
+    folder.adopt(f"{tmp_path}/elsewhere")
+    replaced = folder.publish(spark.range(1))
+    folder.publish(spark.range(2))
+    folder.publish(spark.range(3), append=True)
+    assert folder.superseded_folders() == [replaced.folders["rows"]]
+
+
 def test_a_new_reader_finds_the_latest_commit_and_all_properties(spark, tmp_path):
     writer = VersionedFolder(spark, tmp_path)
     for number in range(1, 14):
