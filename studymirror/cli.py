@@ -67,6 +67,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "history": {"help": "Parquet table of download_date, nct_id and study_record"},
     "core": {"help": "Parquet table of nct_id and core_study_record"},
     "derived": {"help": "Parquet table of nct_id and derived_section_norm_json"},
+    "core_table": {"help": "catalog name of the core table"},
+    "derived_table": {"help": "catalog name of the derived table"},
     "source": {"help": "file or folder to read"},
     "inbox": {"help": "folder in which new files arrive"},
     "notices": {"help": "folder in which lists of finished files arrive"},
@@ -82,6 +84,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
         "metavar": ("UPSERTS", "DELETIONS", "VERSIONS"),
         "help": "apply these Parquet tables instead of the mirror's latest diff",
     },
+    "--provider": {"default": "iceberg", "help": "format of a table that has to be created"},
     "--reversible": {"action": "store_true", "help": "first save what 'rollback' needs"},
     "--stamp": {"help": "version stamp to put in; by default the last one synced"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
@@ -142,6 +145,12 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     _mirror(spark, args).adopt(args.core, args.derived)
 
 
+@command("attach", "mirror", "core_table", "derived_table", "--provider")
+def _attach(spark: SparkSession, args: Namespace) -> None:
+    """Start a mirror on two catalog tables that support MERGE INTO."""
+    _mirror(spark, args).attach(args.core_table, args.derived_table, args.provider)
+
+
 @command("rollback", "mirror")
 def _rollback(spark: SparkSession, args: Namespace) -> None:
     """Undo the last 'apply --reversible'."""

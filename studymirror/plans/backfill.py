@@ -123,6 +123,7 @@ def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) ->
 
     Returns the counts and folders of each step, after one outcome for the state before them.
     """
+    table_folders = {part: table.new_folder() for part, table in mirror.tables.items()}
     spark, steps = mirror.spark, _steps_table(mirror.spark, accepted)
     wanted = history.where(F.col(DOWNLOAD).isin([verdict[DOWNLOAD] for verdict in accepted]))
     trace = materialize(trace_backlog(wanted, steps, *mirror.rows(), mirror.layout))
@@ -130,9 +131,8 @@ def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) ->
     parts = change_sets_of(trace, steps, last_step=len(accepted))
     part_folders = mirror.change_sets.new_folders(*parts)
 
-    def write_table(part: Component) -> tuple[str, Mapping[str, Any]]:
-        folder = mirror.tables[part].versions.new_folders(ROWS)[ROWS]
-        return folder, write_by_id(table_versions_of(trace, part), folder, STEP)
+    def write_table(part: Component) -> Mapping[str, Any]:
+        return write_by_id(table_versions_of(trace, part), table_folders[part], STEP)
 
     outcomes, *written = run_together(
         spark,
@@ -142,7 +142,7 @@ def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) ->
     )
     for step, outcome in enumerate(outcomes[1:], start=1):
         outcome.change_set = {p: _partition(spark, part_folders[p], step) for p in parts}
-        for part, (folder, properties) in zip(COMPONENTS, written):
+        for (part, folder), properties in zip(table_folders.items(), written):
             if outcome.writes(part):
                 outcome.tables[part.name] = (_partition(spark, folder, step), properties)
     return outcomes

@@ -12,7 +12,6 @@ from studymirror.operators.change_log import unexpired_changes
 from studymirror.operators.components import outdated_texts
 from studymirror.operators.merge import component_feed, for_each_component
 from studymirror.plans.mirror import Mirror
-from studymirror.plans.sync import stage_merge
 from studymirror.runtime import run_together
 from studymirror.schema import CHANGE_ID, COMPONENT, DERIVED, KEY, UPSERT, Component
 from studymirror.sources.change_sets import ChangeSet
@@ -36,7 +35,8 @@ def renormalize(mirror: Mirror) -> DataFrame:
     def rewrite(part: Component) -> None:
         feed = rewrites.where(F.col(COMPONENT) == part.name).withColumn("operation", F.lit(UPSERT))
         if not feed.isEmpty():
-            stage_merge(mirror.tables[part], feed).commit(maintenance="renormalize")
+            commit = mirror.tables[part].stage_merge(feed)
+            commit(maintenance="renormalize")
 
     rewrites = materialize(for_each_component(outdated))
     run_together(mirror.spark, *(partial(rewrite, part) for part in mirror.tables))
@@ -50,7 +50,7 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> C
     more rows than a file should hold, which runs on through neighbouring files. The new version is
     committed only if it has as many rows as the old.
     """
-    base = table.versions.latest()
+    base, folder = table.versions.latest(), table.new_folder()
     rows, text = table.raw_rows(base), table.component.column
     expected, files = rows.count(), file_count(rows, target_file_bytes)
 
@@ -64,12 +64,11 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> C
     ranges = marked.repartitionByRange(files, *map(F.asc_nulls_last, (KEY, *within_id)))
     ordered = ranges.sortWithinPartitions(*map(F.asc_nulls_last, (KEY, text)))
 
-    folders = table.versions.new_folders(ROWS)
-    written = write_table(ordered.select(*rows.columns), folders[ROWS]).count()
+    written = write_table(ordered.select(*rows.columns), folder).count()
     if written != expected:
         raise VerificationError(f"Compaction wrote {written} of {expected} rows")
     settled = base.properties.get("settled", False)
-    return table.versions.commit(folders, after=base, settled=settled, maintenance="compact")
+    return table.versions.commit({ROWS: folder}, after=base, settled=settled, maintenance="compact")
 
 
 def rows_in_file_order(table: StoredTable) -> DataFrame:

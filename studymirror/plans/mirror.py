@@ -14,6 +14,7 @@ from studymirror.operators.merge import for_each_component
 from studymirror.operators.skew import shuffled
 from studymirror.runtime import run_together
 from studymirror.schema import COMPONENTS, CORE, DERIVED, ENVELOPE, KEY, PAYLOAD, STAMP
+from studymirror.sources.catalog import MERGE_ON_READ, CatalogTable
 from studymirror.sources.stored import StoredTable
 from studymirror.sources.versioned import VersionedFolder
 
@@ -40,7 +41,10 @@ class Mirror:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self.tables = {p: StoredTable(spark, f"{path}/{p.table}", p) for p in COMPONENTS}
+        self.tables = {
+            part: CatalogTable.if_attached(StoredTable(spark, f"{path}/{part.table}", part))
+            for part in COMPONENTS
+        }
         self.snapshots = VersionedFolder(spark, f"{path}/snapshots")
         self.change_sets = VersionedFolder(spark, f"{path}/change_sets")
         self.quarantine = VersionedFolder(spark, f"{path}/quarantine")
@@ -54,6 +58,21 @@ class Mirror:
         self.tables[DERIVED].versions.adopt(derived)
         return self
 
+    def attach(
+        self,
+        core: str,
+        derived: str,
+        provider: str = "iceberg",
+        properties: Mapping[str, str] = MERGE_ON_READ,
+    ) -> Mirror:
+        """Start a new mirror on two catalog tables, by name, which syncs then merge into.
+
+        A table that does not exist is created with ``provider`` and ``properties``.
+        """
+        for part, name in zip(COMPONENTS, (core, derived)):
+            self.tables[part] = CatalogTable.attach(self.tables[part], name, provider, properties)
+        return self
+
     def create_tables(self) -> None:
         """Create whichever stored table is absent, so that a first sync is all inserts."""
         run_together(self.spark, *(table.create for table in self.tables.values()))

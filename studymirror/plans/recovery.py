@@ -15,7 +15,7 @@ from studymirror.errors import (
 from studymirror.functions.changes import names
 from studymirror.operators.merge import component_feed, for_each_component, inverse_feed
 from studymirror.plans.mirror import Mirror
-from studymirror.plans.sync import apply_change_set, diff_snapshot, stage_merge
+from studymirror.plans.sync import apply_change_set, diff_snapshot
 from studymirror.runtime import run_together
 from studymirror.schema import COMPONENT, DERIVED, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
@@ -62,11 +62,11 @@ def roll_back(mirror: Mirror) -> list[Component]:
     inverse = mirror.undo.read(INVERSE_SCHEMA)
     due = [part for part, table in mirror.tables.items() if table.last_change_set() == undone]
     merges = (
-        partial(stage_merge, mirror.tables[part], inverse.where(F.col(COMPONENT) == part.name))
+        partial(mirror.tables[part].stage_merge, inverse.where(F.col(COMPONENT) == part.name))
         for part in due
     )
-    for staged in run_together(mirror.spark, *merges):
-        staged.commit(undoes=undone)
+    for commit in run_together(mirror.spark, *merges):
+        commit(undoes=undone)
     return due
 
 

@@ -3,8 +3,7 @@
 The snapshot must be complete, because every stored study that it lacks is deleted.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -16,39 +15,15 @@ from studymirror.errors import VersionError
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators import reports
 from studymirror.operators.diff import detect_deletions, detect_upserts
-from studymirror.operators.keys import greatest_per_key
-from studymirror.operators.merge import component_feed, merge_feed, routed_upserts
+from studymirror.operators.merge import component_feed, routed_upserts
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import PROVENANCE, Mirror
 from studymirror.plans.reporting import LOG, report
 from studymirror.runtime import run_together
 from studymirror.schema import COMPONENTS, DOCUMENT, ENVELOPE, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
-from studymirror.sources.stored import StoredTable, write_by_id
-from studymirror.sources.versioned import ROWS, Commit
-
-
-@dataclass(frozen=True)
-class StagedMerge:
-    """The next version of a stored table, written but not yet visible."""
-
-    table: StoredTable
-    base: Commit
-    folders: Mapping[str, str]
-    file_properties: Mapping[str, Any]
-
-    def commit(self, **properties: Any) -> Commit:
-        """Publish the version, unless the table has moved on since the merge began."""
-        properties = {**self.file_properties, **properties}
-        return self.table.versions.commit(self.folders, after=self.base, **properties)
-
-
-def stage_merge(table: StoredTable, feed: DataFrame) -> StagedMerge:
-    """Write a stored table as it is after ``feed``."""
-    base, folders = table.versions.latest(), table.versions.new_folders(ROWS)
-    stored = table.rows(base, settle=greatest_per_key)
-    merged = merge_feed(stored, feed, table.component)
-    return StagedMerge(table, base, folders, write_by_id(merged, folders[ROWS]))
+from studymirror.sources.stored import PendingCommit
+from studymirror.sources.versioned import ROWS
 
 
 def require_single_version(snapshot: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Row:
@@ -117,22 +92,22 @@ def apply_change_set(
         applied = mirror.tables[part].last_change_set() == changes.identity
         return writes[part.table]["should_apply"] and not applied
 
-    def stage(part: Component) -> StagedMerge:
+    def stage(part: Component) -> PendingCommit:
         feed = component_feed(changes.upserts, changes.deletions, part)
         stamp = F.lit(writes[part.table][STAMP]).cast("string")
-        return stage_merge(mirror.tables[part], feed.withColumn(STAMP, stamp))
+        return mirror.tables[part].stage_merge(feed.withColumn(STAMP, stamp))
 
     due = list(filter(is_due, COMPONENTS))
     _, *merges = run_together(
         spark, partial(_quarantine_inputs, mirror, changes), *(partial(stage, p) for p in due)
     )
-    staged = dict(zip(due, merges))
+    commits = dict(zip(due, merges))
     for part in COMPONENTS:
         if before_commit:
             before_commit(part)
-        if part in staged:
+        if part in commits:
             provenance = {name: writes[part.table][name] for name in PROVENANCE}
-            staged[part].commit(change_set=changes.identity, **provenance)
+            commits[part](change_set=changes.identity, **provenance)
     report(spark, table_stats=reports.table_stats(*mirror.rows()))
     return due
 

@@ -3,16 +3,21 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymirror.operators.keys import one_row_per_key
+from studymirror.operators.keys import greatest_per_key, one_row_per_key
+from studymirror.operators.merge import merge_feed
 from studymirror.runtime import is_small, shuffle_partitions
 from studymirror.schema import KEY, STAMP, Component
 from studymirror.sources.tables import read_parquet
 from studymirror.sources.versioned import NO_COMMIT, ROWS, Commit, VersionedFolder
 
+# Makes a prepared change visible, recording its keyword arguments with the commit.
+PendingCommit = Callable[..., Commit]
+
 
 class StoredTable:
     """A versioned table of id, text and stamp.
@@ -54,15 +59,22 @@ class StoredTable:
             )
             return self.spark.table(name)
 
-    def rows(
-        self,
-        commit: Commit | None = None,
-        settle: Callable[[DataFrame], DataFrame] = one_row_per_key,
-    ) -> DataFrame:
-        """One row per id. Adopted files, which may hold null and repeated ids, pass ``settle``."""
-        commit = commit or self.versions.latest()
-        rows = self.raw_rows(commit)
-        return rows if commit.properties.get("settled") else settle(rows)
+    def rows(self) -> DataFrame:
+        """One row per id. In adopted files, null ids are ignored and the greatest text counts."""
+        return self.raw_rows() if self.is_settled() else one_row_per_key(self.raw_rows())
+
+    def new_folder(self) -> str:
+        """An unused path to write a version of the table to."""
+        return self.versions.new_folders(ROWS)[ROWS]
+
+    def stage_merge(self, feed: DataFrame) -> PendingCommit:
+        """Write the table as it is after ``feed``. The commit fails if another has overtaken it."""
+        base, folder = self.versions.latest(), self.new_folder()
+        stored = self.raw_rows(base)
+        if not base.properties.get("settled"):
+            stored = greatest_per_key(stored)
+        file_properties = write_by_id(merge_feed(stored, feed, self.component), folder)
+        return partial(self.versions.commit, {ROWS: folder}, after=base, **file_properties)
 
 
 def write_by_id(rows: DataFrame, folder: str, *partition_by: str) -> Mapping[str, Any]:

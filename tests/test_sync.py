@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from studymirror.errors import CommitConflictError, MissingInputError, VersionError
+from studymirror.errors import CommitConflictError, MirrorError, MissingInputError, VersionError
 from studymirror.layout import DocumentLayout
 from studymirror.plans import recovery
-from studymirror.plans.catalog import merge_into_table
+from studymirror.plans.maintenance import compact
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.stages import run_stages
 from studymirror.plans.sync import apply_change_set, diff_snapshot, sync_snapshot
@@ -131,17 +131,20 @@ def test_a_rollback_leaves_later_work_alone(spark, mirror):
     assert_same_rows(versions(mirror), [("B", "v4", "v3")])
 
 
-def test_a_catalog_merge_lacks_only_a_provider_with_row_level_writes(spark, data_folder, tmp_path):
-    stored = read_table(spark, data_folder("odd").path, CORE.table)
-    stored.write.saveAsTable("plain_core", format="parquet", path=f"{tmp_path}/core")
+def test_a_sync_of_catalog_tables_lacks_only_a_provider_that_merges(spark, mirror):
+    stored = spark.createDataFrame([("B", "{}")], ["nct_id", CORE.column])
+    stored.write.saveAsTable("plain_core", format="parquet")
+    mirror.attach("plain_core", "plain_derived", provider="parquet")
 
-    def merge(name):
-        changes = pending_change_set(spark, data_folder(name).path)
-        return merge_into_table(changes, CORE, "plain_core")
-
-    assert merge("empty") is False
+    reopened = Mirror(spark, mirror.path)
+    changes = diff_snapshot(reopened, snapshot_of(spark, study("A")))
+    assert spark.table("plain_derived").columns == ["nct_id", DERIVED.column]
+    assert_same_rows(changes.deletions, [("B", "DELETE", [CORE.column])])
     with pytest.raises(PySparkException, match="does not support MERGE INTO"):
-        merge("odd")
+        apply_change_set(reopened, changes)
+    assert reopened.provenance().isEmpty()
+    with pytest.raises(MirrorError, match="Only the catalog"):
+        compact(reopened.tables[CORE])
 
 
 def test_the_audit_table_gets_no_row_for_a_skipped_table(spark, tmp_path):
