@@ -5,15 +5,20 @@ costs at most the current pass.
 """
 
 from collections.abc import Hashable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from studymirror.operators.skew import with_group_values
 from studymirror.sources.arrow import to_batches
 from studymirror.sources.scratch import materialize
 
+# The most links that a task holds in memory at a time.
+LINKS_PER_CHUNK = 250_000
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Where each ``node`` ends up if its one ``target`` is followed as far as it goes.
@@ -39,16 +44,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """For each node but the least of its component, that least node.
 
     ``edges`` has two columns of node names; the result has ``node`` and ``root``. Alternating
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014) turn every component into a star. No step gathers a node's neighbours.
     """
-    links = materialize(_shortcut_within_batches(edges.toDF("node", "root")))
+    links = materialize(_shortcut(edges.toDF("node", "root"), links_per_chunk))
     while not _are_stars(links):
-        links = materialize(_shortcut_within_batches(_small_star(_large_star(links))))
+        links = materialize(_shortcut(_small_star(_large_star(links)), links_per_chunk))
     return links.distinct()
 
 
@@ -96,20 +101,21 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("undecided").isEmpty()
 
 
-def _shortcut_within_batches(links: DataFrame) -> DataFrame:
-    """Replace the links of each Arrow batch by stars, which saves passes without a shuffle."""
+def _shortcut(links: DataFrame, links_per_chunk: int) -> DataFrame:
+    """Replace each chunk of a task's links by stars, which saves passes without a shuffle."""
 
-    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        while chunk := list(islice(pairs, links_per_chunk)):
             parents: dict = {}
-            for pair in zip(*(column.to_pylist() for column in batch.columns)):
+            for pair in chunk:
                 low, high = sorted(_find_root(parents, node) for node in pair)
                 if low != high:
                     parents[high] = low
-            stars = ((node, _find_root(parents, node)) for node in list(parents))
-            yield from to_batches(stars, batch.schema)
+            yield from ((node, _find_root(parents, node)) for node in list(parents))
 
-    return links.mapInArrow(shortcut, links.schema)
+    schema = to_arrow_schema(links.schema)
+    return links.mapInArrow(lambda batches: to_batches(as_stars(batches), schema), links.schema)
 
 
 def _find_root(parents: dict, node: Hashable) -> Hashable:

@@ -16,7 +16,8 @@ from studymirror.runtime import is_small
 from studymirror.schema import KEY
 
 # A key filter has at most this many 64-bit words, however many keys it is built from.
-FILTER_WORDS = 1 << 22
+FILTER_WORDS_SETTING = "spark.studymirror.keyFilterWords"
+DEFAULT_FILTER_WORDS = 1 << 22
 
 
 def keyed(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -61,11 +62,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those that may match ``wanted`` on its columns and those that cannot.
 
-    The test is a Bloom filter of at most ``FILTER_WORDS`` rows, so it is always safe to broadcast.
-    Beyond some tens of millions of keys it lets more and more rows into the first part, which
-    costs time and never correctness.
+    The test is a Bloom filter with a fixed greatest size, so it is always safe to broadcast. At the
+    default size, keys beyond some tens of millions let more and more rows into the first part,
+    which costs time and never correctness.
     """
-    word, bits = _filter_position(wanted.columns)
+    size = rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS))
+    word, bits = _filter_position(wanted.columns, int(size))
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
     may_match = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
@@ -94,9 +96,9 @@ def losing_rows(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame
     ).where(F.col("copies") > 0)
 
 
-def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
+def _filter_position(keys: Sequence[str], words: int) -> tuple[Column, Column]:
     """The word of the filter that a key falls into, and the three bits that it sets there."""
     hashed = F.xxhash64(*keys)
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return F.pmod(hashed, F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return F.pmod(hashed, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -23,8 +23,9 @@ from studymirror.plans.mirror import Mirror
 from studymirror.plans.reporting import LOG
 from studymirror.runtime import run_together
 from studymirror.schema import COMPONENTS, CORE, DOWNLOAD, ENVELOPE, STAMP, Component
+from studymirror.sources.change_sets import PART_SCHEMAS
 from studymirror.sources.filesystem import Location
-from studymirror.sources.scratch import materialize
+from studymirror.sources.scratch import temporary_table
 from studymirror.sources.stored import write_by_id
 from studymirror.sources.versioned import ROWS
 
@@ -123,26 +124,27 @@ def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) ->
 
     Returns the counts and folders of each step, after one outcome for the state before them.
     """
-    table_folders = {part: table.new_folder() for part, table in mirror.tables.items()}
     spark, steps = mirror.spark, _steps_table(mirror.spark, accepted)
+    change_sets = mirror.change_sets.new_folders(*PART_SCHEMAS)
+    tables = {part: table.new_folder() for part, table in mirror.tables.items()}
     wanted = history.where(F.col(DOWNLOAD).isin([verdict[DOWNLOAD] for verdict in accepted]))
-    trace = materialize(trace_backlog(wanted, steps, *mirror.rows(), mirror.layout))
 
-    parts = change_sets_of(trace, steps, last_step=len(accepted))
-    part_folders = mirror.change_sets.new_folders(*parts)
+    with temporary_table(trace_backlog(wanted, steps, *mirror.rows(), mirror.layout)) as trace:
+        table_writes = [
+            partial(write_by_id, table_versions_of(trace, part), folder, STEP)
+            for part, folder in tables.items()
+        ]
+        change_set_writes = [
+            partial(rows.write.parquet, change_sets[name], partitionBy=STEP)
+            for name, rows in change_sets_of(trace, steps, len(accepted)).items()
+        ]
+        count = partial(_count_steps, trace, len(accepted))
+        outcomes, *file_properties = run_together(spark, count, *table_writes, *change_set_writes)
 
-    def write_table(part: Component) -> Mapping[str, Any]:
-        return write_by_id(table_versions_of(trace, part), table_folders[part], STEP)
-
-    outcomes, *written = run_together(
-        spark,
-        partial(_count_steps, trace, len(accepted)),
-        *(partial(write_table, part) for part in COMPONENTS),
-        *(partial(parts[p].write.parquet, part_folders[p], partitionBy=STEP) for p in parts),
-    )
     for step, outcome in enumerate(outcomes[1:], start=1):
-        outcome.change_set = {p: _partition(spark, part_folders[p], step) for p in parts}
-        for (part, folder), properties in zip(table_folders.items(), written):
+        for name, folder in change_sets.items():
+            outcome.change_set[name] = _partition(spark, folder, step)
+        for (part, folder), properties in zip(tables.items(), file_properties):
             if outcome.writes(part):
                 outcome.tables[part.name] = (_partition(spark, folder, step), properties)
     return outcomes

@@ -1,7 +1,8 @@
 """Small file operations on whatever storage the Spark session can reach."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,15 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """A new path in this folder, removed with all that was written to it after use."""
+        child = Location(self._spark, f"{self}/temporary-{uuid.uuid4().hex}")
+        try:
+            yield str(child)
+        finally:
+            self._fs.delete(child._path, True)
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

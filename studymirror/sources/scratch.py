@@ -4,10 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studymirror.errors import MissingInputError
+from studymirror.sources.filesystem import Location
 from studymirror.sources.tables import write_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -26,6 +29,14 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a large result that is removed again after the block."""
+    spark = rows.sparkSession
+    with Location(spark, _scratch_root(spark)).temporary_child() as folder:
+        yield write_table(rows, folder)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir():

@@ -19,14 +19,15 @@ def test_pointers_are_followed_down_long_chains_and_not_through_cycles(spark):
     assert_same_rows(found, ends + [(node, None, None) for node, _ in loop])
 
 
-def test_components_of_a_long_path_a_hub_and_a_ring(spark, as_if_large):
+@pytest.mark.parametrize("links_per_chunk", [1, 50])
+def test_components_of_a_long_path_a_hub_and_a_ring(spark, as_if_large, links_per_chunk):
     chance = random.Random(1)
     path = chance.sample(range(150), 150)
     edges = list(zip(path, path[1:]))
     edges += [(299, spoke) for spoke in range(200, 299)] * 2
     edges += [(300, 301), (301, 302), (302, 300), (400, 400)]
     chance.shuffle(edges)
-    found = connected_components(spark.createDataFrame(edges, "one long, other long"))
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), links_per_chunk)
 
     groups = (range(150), range(200, 300), range(300, 303))
     assert_same_rows(found, [(node, group[0]) for group in groups for node in group[1:]])

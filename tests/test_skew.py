@@ -11,6 +11,7 @@ from studymirror.operators import keys
 from studymirror.operators.sequences import Earlier, slice_number, with_earlier
 from studymirror.operators.skew import salted_full_join, with_group_values
 from tests.brute_force import basics as b
+from tests.support.fixtures import settings
 from tests.support.tables import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -28,11 +29,11 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("filter_words", [keys.FILTER_WORDS, 4, 1])
-def test_one_row_per_key_is_exact_however_full_the_filter(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(keys, "FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("filter_words", [keys.DEFAULT_FILTER_WORDS, 4, 1])
+def test_one_row_per_key_is_exact_however_full_the_filter(spark, filter_words):
     rows = spark.createDataFrame(skewed_rows(1, 400), "nct_id string, text string")
-    assert_same_rows(keys.one_row_per_key(rows), b.greatest(rows.collect(), "text").items())
+    with settings(spark, {keys.FILTER_WORDS_SETTING: filter_words}):
+        assert_same_rows(keys.one_row_per_key(rows), b.greatest(rows.collect(), "text").items())
 
 
 def test_the_key_filter_keeps_every_wanted_row_and_few_others(spark):
