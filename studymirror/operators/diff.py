@@ -22,6 +22,7 @@ from studymirror.schema import (
     DELETE,
     DERIVED,
     DOCUMENT,
+    DOWNLOAD,
     ENVELOPE,
     INSERT,
     KEY,
@@ -128,6 +129,19 @@ def diff_documents(
     return pairs.where(~before.eqNullSafe(after)).select(key, operation.alias(OPERATION))
 
 
+def diff_first_and_last(
+    history: DataFrame,
+    form: NormalForm,
+    key: str = KEY,
+    document: str = DOCUMENT,
+    download: str = DOWNLOAD,
+) -> DataFrame:
+    """``diff_documents`` between the rows with the least and the greatest ``download``."""
+    ends = history.agg(F.min(download), F.max(download)).first()
+    first, last = (history.where(F.col(download) == end) for end in ends)
+    return diff_documents(first, last, form, key, document)
+
+
 def estimate_change_shares(
     snapshot: DataFrame,
     core: DataFrame,

@@ -3,7 +3,8 @@
 A data folder holds the tables of ``studymirror.schema.TABLE_SCHEMAS``. Every public function in
 this package takes ``(spark, data_dir)`` and returns a DataFrame; further arguments have defaults.
 The data folder is only read. Queries that write do so in a new folder under
-``spark.checkpoint.dir``, so they show what a job would do without touching the real tables.
+``spark.checkpoint.dir`` unless given a path, so they show what a job would do without touching the
+real tables.
 """
 
 import importlib

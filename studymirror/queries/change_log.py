@@ -30,11 +30,15 @@ def state_as_of_version(
 
 
 def squash_change_log(
-    spark: SparkSession, data_dir: str, start: str = "2025-07-01", end: str = "2025-10-01"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2025-07-01",
+    end: str = "2025-10-01",
+    output: str | None = None,
 ) -> DataFrame:
     """A period's changes netted into one written change set, for a copy that must catch up."""
     period = map(datetime.fromisoformat, (start, end))
-    return materialize(change_log.squash_changes(_log(spark, data_dir), *period), "net_changes")
+    return materialize(change_log.squash_changes(_log(spark, data_dir), *period), output)
 
 
 def expire_change_log(spark: SparkSession, data_dir: str, horizon: str = "2025-10-01") -> DataFrame:

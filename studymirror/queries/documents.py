@@ -63,14 +63,14 @@ def split_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.split_components(_snapshot(spark, data_dir))
 
 
-def arrays_to_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrays_to_sort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The browse arrays that need sorting, written as a table in long form."""
-    return materialize(browse.arrays_to_sort(_snapshot(spark, data_dir)), "arrays_to_sort")
+    return materialize(browse.arrays_to_sort(_snapshot(spark, data_dir)), output)
 
 
-def sorted_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_arrays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The browse arrays in their stable order, written as a table in long form."""
-    return materialize(browse.sorted_arrays(_snapshot(spark, data_dir)), "sorted_arrays")
+    return materialize(browse.sorted_arrays(_snapshot(spark, data_dir)), output)
 
 
 def browse_arrays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +102,10 @@ def approx_path_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.path_cardinality(_snapshot(spark, data_dir))
 
 
-def typed_nested_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_nested_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The snapshot written as typed, nested columns under a schema inferred from all of it."""
     snapshot = _snapshot(spark, data_dir)
-    return materialize(typed.typed_documents(snapshot, typed.infer_schema(snapshot)), "typed")
+    return materialize(typed.typed_documents(snapshot, typed.infer_schema(snapshot)), output)
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studymirror.functions.json_edits import NormalForm
 from studymirror.operators import downloads, profile
-from studymirror.operators.diff import diff_documents
+from studymirror.operators.diff import diff_first_and_last
 from studymirror.plans import backfill
 from studymirror.plans.trial import empty_mirror
-from studymirror.schema import DOWNLOAD
+from studymirror.schema import DOCUMENT, DOWNLOAD, KEY
 from studymirror.sources.scratch import materialize
-from studymirror.sources.tables import read_table
+from studymirror.sources.tables import read_table, table_path
 
 # For readers who follow what a study is about rather than how it is administered.
 ADMINISTRATIVE_PATHS = (
@@ -40,9 +39,11 @@ def backfill_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.download_report(mirror)
 
 
-def study_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The validity period of each version of each component, written as a table."""
-    return materialize(downloads.study_version_history(_history(spark, data_dir)), "versions")
+    return materialize(downloads.study_version_history(_history(spark, data_dir)), output)
 
 
 def bucket_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,17 @@ def diff_downloads_custom_rules(
     data_dir: str,
     ignored: Sequence[str] = ADMINISTRATIVE_PATHS,
     unordered: Sequence[str] = UNORDERED_CORE_ARRAYS,
+    table: str = "snapshot_history",
+    key: str = KEY,
+    document: str = DOCUMENT,
+    download: str = DOWNLOAD,
 ) -> DataFrame:
-    """Studies that differ between the first and the last download under the given rules."""
-    history = _history(spark, data_dir)
-    dates = history.agg(F.min(DOWNLOAD), F.max(DOWNLOAD)).first()
-    first, last = (history.where(F.col(DOWNLOAD) == date) for date in dates)
-    return diff_documents(first, last, NormalForm.of(ignored, unordered))
+    """Studies that differ between the first and the last download under the given rules.
+
+    ``table`` may hold any keyed documents; the last three arguments name its columns.
+    """
+    history = spark.read.parquet(table_path(data_dir, table))
+    return diff_first_and_last(history, NormalForm.of(ignored, unordered), key, document, download)
 
 
 def normalization_savings(spark: SparkSession, data_dir: str) -> DataFrame:

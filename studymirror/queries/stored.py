@@ -37,11 +37,11 @@ def browse_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reassemble_documents(
-    spark: SparkSession, data_dir: str, stamp: str = "2026-02-27", export_path: str | None = None
+    spark: SparkSession, data_dir: str, stamp: str = "2026-02-27", output: str | None = None
 ) -> DataFrame:
     """Whole documents rebuilt from the stored tables, and exported as JSON lines."""
     documents = materialize(components.reassemble_documents(*_stored(spark, data_dir), stamp))
-    write_json_lines(documents, export_path or scratch_folder(spark, "documents"))
+    write_json_lines(documents, output or scratch_folder(spark, "documents"))
     return documents
 
 

@@ -10,10 +10,10 @@ from studymirror.sources.scratch import materialize
 from studymirror.sources.tables import in_key_order, read_table, read_tables
 
 
-def study_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_summary_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One typed row per stored study, written as a table in id order."""
     summary = materialize(studies.study_summary(read_table(spark, data_dir, CORE.table)))
-    return materialize(in_key_order(summary), "study_summary")
+    return materialize(in_key_order(summary), output)
 
 
 def condition_intervention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,4 @@ def cluster_studies_by_terms(
     """
     indexed = materialize(topics.study_terms(read_table(spark, data_dir, DERIVED.table)))
     model = load_or_train(spark, model_path, lambda: topics.train_topic_model(indexed, count))
-    return topics.label_topics(materialize(topics.assign_topics(model, indexed), "topics"))
+    return topics.label_topics(materialize(topics.assign_topics(model, indexed)))

@@ -16,8 +16,10 @@ SESSION_SETTINGS = {
     # Recording a call site for every column doubles the time to build the JSON expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Streaming state can outgrow the executors' memory, so by default it is kept on their disks.
-STATE_ON_DISK = {
+# Used unless the cluster sets them. Zstandard stores JSON in about half the space of the default
+# codec, and streaming state is kept on the executors' disks because it can outgrow their memory.
+PREFERRED_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,7 +35,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in STATE_ON_DISK.items():
+    for name, value in PREFERRED_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 

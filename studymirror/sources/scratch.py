@@ -21,12 +21,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into ``path``, or into scratch space, where they outlive any executor.
 
     Unlike a checkpoint, a written table tells Spark its true size and can be read by column.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    return write_table(rows, path or scratch_folder(rows.sparkSession, "table"))
 
 
 @contextmanager

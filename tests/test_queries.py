@@ -6,6 +6,7 @@ import pytest
 
 from studymirror.errors import VersionError
 from studymirror.queries import catalog, sql_definitions
+from tests.support.inputs import ids_by_file
 from tests.support.tables import assert_same_rows, run_sql
 
 # Checked by their error bounds or their purpose, in the tests of estimates, models and typing.
@@ -44,3 +45,25 @@ def test_query_gives_the_exact_result(spark, data, name):
 
 def test_all_sql_belongs_to_a_query():
     assert sql_definitions().keys() <= catalog().keys() - INEXACT
+
+
+def test_custom_rules_suit_any_keyed_documents(spark, tmp_path):
+    texts = {
+        1: ('{"tags":[1,2],"seen":1}', '{"seen":2,"tags":[2,1]}'),
+        2: ('{"tags":[1,2]}', '{"tags":[1,2,2]}'),
+    }
+    rows = [(week, sku, pair[week]) for sku, pair in texts.items() for week in (0, 1)]
+    products = spark.createDataFrame([*rows, (1, 3, "{}")], ["week", "sku", "body"])
+    products.write.parquet(f"{tmp_path}/products.parquet")
+
+    query = catalog()["diff_downloads_custom_rules"]
+    found = query(spark, str(tmp_path), ["seen"], ["tags"], "products", "sku", "body", "week")
+    assert_same_rows(found, [(2, "UPDATE"), (3, "INSERT")])
+
+
+def test_a_published_table_lies_at_the_given_path_in_id_order(
+    spark, data_folder, tmp_path, as_if_large
+):
+    catalog()["study_summary_table"](spark, data_folder("odd").path, output=f"{tmp_path}/summary")
+    files = ids_by_file(tmp_path / "summary")
+    assert len(files) > 1 and sum(files, []) == sorted(sum(files, []))
