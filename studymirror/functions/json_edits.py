@@ -15,13 +15,12 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studymirror.functions.columns import record
+from studymirror.functions.columns import let, record
 from studymirror.functions.json_trees import canonical_text, load
 from studymirror.functions.json_values import (
     canonical,
     child,
     elements,
-    member,
     members,
     unless_json_null,
 )
@@ -89,16 +88,15 @@ def sorted_array(value: Column, sort_member: str | None = None) -> Column:
     Elements ascend by the canonical text of ``sort_member``. Those without one come last, ties go
     by the element's own text, and repeats stay.
     """
+    if sort_member is None:
+        return _enclose("[", F.sort_array(F.transform(elements(value), canonical)), "]")
 
     def with_code(element: Column) -> Column:
-        code = canonical(unless_json_null(member(element, sort_member)))
+        code = canonical(unless_json_null(child(element, sort_member)))
         return record(code=F.coalesce(code, F.lit(_MISSING_CODE)), text=canonical(element))
 
-    if sort_member is None:
-        texts = F.sort_array(F.transform(elements(value), canonical))
-    else:
-        texts = F.sort_array(F.transform(elements(value), with_code))["text"]
-    return _enclose("[", texts, "]")
+    texts = F.sort_array(F.transform(elements(value), with_code))["text"]
+    return F.coalesce(_sorted_string_objects(value, sort_member), _enclose("[", texts, "]"))
 
 
 def set_members(value: Column, texts: Mapping[str, Column | None]) -> Column:
@@ -131,6 +129,22 @@ def nest(path: str, text: Column) -> Column:
     return F.concat(F.lit(opening), F.coalesce(text, F.lit("null")), F.lit("}" * len(names)))
 
 
+def _sorted_string_objects(value: Column, sort_member: str) -> Column:
+    """``sorted_array`` for the usual array, whose objects hold only strings; else null.
+
+    Spark prints maps much faster than variants. Only a JSON string can be cast to binary, so any
+    other content leaves the word ``null`` in the text.
+    """
+
+    def with_code(element: Column) -> Column:
+        text = F.coalesce(F.to_json(element), F.lit("null"))
+        return record(code=F.to_json(F.array(element[sort_member])), text=text)
+
+    as_bytes = F.try_variant_get(value, "$", "array<map<string,binary>>")
+    in_order = F.sort_array(F.transform(as_bytes.cast("array<map<string,string>>"), with_code))
+    return let(_enclose("[", in_order["text"], "]"), lambda t: F.when(~t.contains("null"), t))
+
+
 def _normalized_object(value: Column, form: NormalForm) -> Column:
     # Members under equal rules share one branch, which keeps the plan small.
     names_by_form = defaultdict(list)

@@ -109,10 +109,16 @@ def members(value: Column) -> Column:
     return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
 
 
-def distinct_texts(array: Column, path: str) -> Column:
-    """The distinct non-null texts at ``path`` in a JSON array's elements; empty for a non-array."""
-    texts = F.transform(elements(array), lambda element: text_at(element, path))
-    return F.coalesce(F.array_distinct(F.array_compact(texts)), F.array())
+def element_texts(array: Column, *names: str) -> Column:
+    """For each element of a JSON array, a struct of the named members as text; else null."""
+    fields = ", ".join(f"`{name}`: string" for name in dict.fromkeys(names))
+    return F.try_variant_get(array, "$", f"array<struct<{fields}>>")
+
+
+def distinct_texts(array: Column, name: str) -> Column:
+    """The distinct non-null texts of a member of a JSON array's elements; empty for a non-array."""
+    texts = F.array_compact(element_texts(array, name)[name])
+    return F.coalesce(F.array_distinct(texts), F.array())
 
 
 def _without_exponents(text: Column) -> Column:

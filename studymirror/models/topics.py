@@ -7,12 +7,11 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymirror.functions.columns import record
 from studymirror.functions.documents import derived_value
-from studymirror.functions.json_values import PARSED, elements, text_at
+from studymirror.functions.json_values import PARSED, element_texts
 from studymirror.operators.documents import parsed_studies
 from studymirror.runtime import task_count
 from studymirror.schema import DERIVED, KEY
@@ -29,19 +28,16 @@ TOPICS = 16
 CLUSTERS_PER_TOPIC = 4
 LABEL_TERMS = 3
 
+_TERMS_TYPE = "array<struct<code: string, name: string>>"
+
 
 def study_terms(derived: DataFrame) -> DataFrame:
     """Each stored study's distinct ``terms`` (code and name), and their ``codes`` alone."""
-
-    def describe(element: Column) -> Column:
-        return record(code=text_at(element, "id"), name=text_at(element, "term"))
-
-    arrays = (F.coalesce(elements(derived_value(PARSED, path)), F.array()) for path in TERM_ARRAYS)
-    terms = F.filter(F.transform(F.concat(*arrays), describe), lambda t: t["code"].isNotNull())
-    studies = parsed_studies(derived, DERIVED.column)
-    return studies.select(KEY, F.array_distinct(terms).alias("terms")).withColumn(
-        "codes", F.col("terms.code")
-    )
+    arrays = (element_texts(derived_value(PARSED, path), "id", "term") for path in TERM_ARRAYS)
+    found = F.flatten(F.array_compact(F.array(*arrays)))
+    terms = F.filter(found, lambda term: term["id"].isNotNull()).cast(_TERMS_TYPE)
+    studies = parsed_studies(derived, DERIVED.column).withColumn("terms", F.array_distinct(terms))
+    return studies.select(KEY, "terms", F.col("terms.code").alias("codes"))
 
 
 def train_topic_model(

@@ -11,8 +11,7 @@ from studymirror.functions.json_edits import sorted_array
 from studymirror.functions.json_values import (
     PARSED,
     canonical,
-    elements,
-    text_at,
+    element_texts,
     unless_json_null,
     with_parsed,
 )
@@ -71,15 +70,16 @@ def browse_arrays_wide(
 def browse_terms(derived: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
     """One row per element of the stored arrays, with its position, code and label."""
     stored = one_row_per_key(derived.select(KEY, DERIVED.column))
+    texts = element_texts(F.col("array"), *layout.unordered_arrays.values(), "term", "name")
     terms = _arrays(stored, DERIVED.column, layout).select(
-        KEY, ARRAY_PATH, F.posexplode(elements(F.col("array"))).alias("index", "element")
+        KEY, ARRAY_PATH, F.posexplode(texts).alias("index", "element")
     )
     return terms.select(
         KEY,
         ARRAY_PATH,
         (F.col("index") + 1).alias("position"),
-        _by_sort_member(layout, lambda code: text_at("element", code)).alias("code"),
-        F.coalesce(text_at("element", "term"), text_at("element", "name")).alias("label"),
+        _by_sort_member(layout, F.col("element").getField).alias("code"),
+        F.coalesce("element.term", "element.name").alias("label"),
     )
 
 

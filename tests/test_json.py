@@ -26,6 +26,7 @@ VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=4) | st.dictionaries(NAMES, inner), max_leaves=9
 )
 DOCUMENTS = st.dictionaries(NAMES, VALUES)
+TERMS = st.dictionaries(NAMES, st.text('a !"]/\\\n\x7f\uffff😀', max_size=3) | st.just("null"))
 BATCHES = st.lists(DOCUMENTS, min_size=15, max_size=15)
 FEW_EXAMPLES = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
@@ -109,6 +110,14 @@ def test_arrays_sort_by_code_text_with_missing_codes_last(spark):
     ]
 
 
+@FEW_EXAMPLES
+@given(st.lists(st.lists(TERMS) | st.lists(TERMS | VALUES), min_size=15, max_size=15))
+def test_arrays_of_strings_sort_like_any_other(spark, arrays):
+    texts = [json.dumps({"a": array}) for array in arrays]
+    expected = [b.canonical(b.browse_order(b.parse(text)["a"], "meshes")) for text in texts]
+    assert edited(spark, texts, lambda d: sorted_array(member(d, "a"), "id")) == expected
+
+
 def test_rules_touch_only_their_own_paths(spark):
     form = NormalForm.of(ignored=["a.x"], unordered=["b.list"], without_nulls=["b"])
     texts = [
