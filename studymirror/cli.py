@@ -120,7 +120,7 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
             read_checked(spark, schema, path)
         changes = ChangeSet(spark, dict(zip(PART_SCHEMAS, args.change_set)))
     else:
-        changes = ChangeSet.of_commit(spark, mirror.change_sets.latest())
+        changes = mirror.latest_diff()
     apply = recovery.apply_reversibly if args.reversible else sync.apply_change_set
     apply(mirror, changes)
 

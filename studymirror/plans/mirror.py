@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studymirror.errors import CommitConflictError
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.keys import losing_rows
 from studymirror.operators.merge import for_each_component
@@ -15,6 +16,7 @@ from studymirror.operators.skew import shuffled
 from studymirror.runtime import run_together
 from studymirror.schema import COMPONENTS, CORE, DERIVED, ENVELOPE, KEY, PAYLOAD, STAMP
 from studymirror.sources.catalog import MERGE_ON_READ, CatalogTable
+from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.stored import StoredTable
 from studymirror.sources.versioned import VersionedFolder
 
@@ -89,6 +91,24 @@ class Mirror:
         )
         return core.join(shuffled(derived), KEY)
 
+    def last_change_sets(self) -> dict[str, str | None]:
+        """For each component, the change set that gave its table its content."""
+        return {part.name: table.last_change_set() for part, table in self.tables.items()}
+
+    def latest_diff_is_stale(self) -> bool:
+        """Whether a table has taken other changes since the latest change set was computed."""
+        diff = self.change_sets.latest()
+        own, start = diff.folders.get("upserts"), diff.properties.get("computed_after", {})
+        current = self.last_change_sets()
+        return any(current[name] not in (own, start.get(name)) for name in current)
+
+    def latest_diff(self) -> ChangeSet:
+        """The latest change set, provided that it still fits the tables."""
+        changes = ChangeSet.of_commit(self.spark, self.change_sets.latest())
+        if self.latest_diff_is_stale():
+            raise CommitConflictError("The tables have changed since the latest diff; diff again")
+        return changes
+
     def rows_to_quarantine(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
         """The null-id rows and losing repeats of a job's inputs and of adopted stored tables.
 

@@ -72,11 +72,14 @@ def roll_back(mirror: Mirror) -> list[Component]:
 
 def rehearse_rollback(mirror: Mirror, changes: ChangeSet) -> DataFrame:
     """Apply a change set, undo it and verify that the tables are as before. Returns the inverse."""
-    before = mirror.rows()
+
+    def fingerprints() -> list[str]:
+        return run_together(mirror.spark, *(partial(fingerprint, rows) for rows in mirror.rows()))
+
+    before = fingerprints()
     inverse = apply_reversibly(mirror, changes)
     roll_back(mirror)
-    prints = run_together(mirror.spark, *(partial(fingerprint, r) for r in before + mirror.rows()))
-    if prints[: len(before)] != prints[len(before) :]:
+    if fingerprints() != before:
         raise VerificationError("The inverse change set did not restore the stored tables")
     return inverse
 

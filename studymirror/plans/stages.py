@@ -11,7 +11,6 @@ from studymirror.plans.mirror import Mirror
 from studymirror.plans.reporting import LOG
 from studymirror.plans.sync import apply_change_set, diff_snapshot
 from studymirror.sources.archives import list_archives
-from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.snapshots import read_snapshot
 from studymirror.sources.tables import fingerprint
 
@@ -32,7 +31,7 @@ def run_stages(
         worked.append("build")
     if "diff" in stages and _diff(mirror, force):
         worked.append("diff")
-    if "apply" in stages and _apply(mirror):
+    if "apply" in stages and apply_change_set(mirror, mirror.latest_diff()):
         worked.append("apply")
     LOG.info("Stages that had work to do: %s", ", ".join(worked) or "none")
     return worked
@@ -48,12 +47,8 @@ def _build(mirror: Mirror, archive_folder: str, force: bool) -> bool:
 
 def _diff(mirror: Mirror, force: bool) -> bool:
     number = mirror.snapshots.latest().number
-    due = force or mirror.change_sets.latest().properties.get("snapshot_number") != number
+    is_new = mirror.change_sets.latest().properties.get("snapshot_number") != number
+    due = force or is_new or mirror.latest_diff_is_stale()
     if due:
         diff_snapshot(mirror, read_snapshot(mirror.snapshots), snapshot_number=number)
     return due
-
-
-def _apply(mirror: Mirror) -> bool:
-    changes = ChangeSet.of_commit(mirror.spark, mirror.change_sets.latest())
-    return bool(apply_change_set(mirror, changes))

@@ -44,6 +44,7 @@ def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> Cha
     spark = mirror.spark
     version = require_single_version(snapshot, mirror.layout)
     mirror.create_tables()
+    properties.update(version_holder=version[STAMP], computed_after=mirror.last_change_sets())
     stored_as_is = (table.raw_rows() for table in mirror.tables.values())
     parts = {
         "upserts": detect_upserts(snapshot, *mirror.rows(), mirror.layout),
@@ -64,7 +65,7 @@ def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> Cha
         change_patterns=reports.change_patterns(changes.upserts),
     )
     mirror.quarantine.commit(set_aside, append=True, change_set=changes.identity)
-    mirror.change_sets.commit(folders, version_holder=version[STAMP], **summary, **properties)
+    mirror.change_sets.commit(folders, **summary, **properties)
     return changes
 
 

@@ -42,8 +42,14 @@ class StoredTable:
         return bool(self.versions.latest().properties.get("settled"))
 
     def last_change_set(self) -> str | None:
-        """The identity of the change set that made the newest version, if one did."""
-        return self.versions.latest().properties.get("change_set")
+        """The identity of the change set that gave the table its content, if one did.
+
+        Maintenance commits keep the content, so they are looked past.
+        """
+        commit = self.versions.latest()
+        while "maintenance" in commit.properties:
+            commit = self.versions.get(commit.number - 1)
+        return commit.properties.get("change_set")
 
     def raw_rows(self, commit: Commit | None = None) -> DataFrame:
         """Every row in the files of a version, by default the newest."""

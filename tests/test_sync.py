@@ -176,6 +176,21 @@ def test_the_daily_run_goes_on_from_the_last_finished_stage(mirror, tmp_path):
     assert_same_rows(versions(mirror), [("B", "v2", "v2")])
 
 
+def test_a_diff_stays_applied_after_upkeep_but_is_stale_after_other_changes(
+    spark, mirror, tmp_path, data_folder
+):
+    archives = write_zip(tmp_path / "in/a.zip", {"s/NCT0001.json": study("A", "v1")})
+    run_stages(mirror, archives)
+    compact(mirror.tables[CORE])
+    assert run_stages(mirror, archives) == []
+
+    apply_change_set(mirror, pending_change_set(spark, data_folder("odd").path))
+    with pytest.raises(CommitConflictError):
+        run_stages(mirror, archives, ["apply"])
+    assert run_stages(mirror, archives) == ["diff", "apply"]
+    assert_same_rows(versions(mirror), [("A", "v1", "v1")])
+
+
 def test_any_keyed_documents_can_be_mirrored(spark, tmp_path):
     layout = DocumentLayout("sku", "computed", "batch", {"tags": "name"})
     mirror = Mirror(spark, f"{tmp_path}/it's a mirror", layout)
