@@ -20,8 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from studymirror.runtime import task_count
 from studymirror.sources.arrow import to_batches
-from studymirror.sources.filesystem import Location
-from studymirror.sources.folders import CONTENT, FILE_PATH, list_files, map_files, task_filesystem
+from studymirror.sources.folders import (
+    CONTENT,
+    FILE_PATH,
+    folder_uri,
+    list_files,
+    map_files,
+    task_filesystem,
+)
 
 ARCHIVE = "archive"
 RUN_BYTES = 1024 * 1024
@@ -78,7 +84,7 @@ def list_members(archives: DataFrame, folder: str) -> DataFrame:
 def read_members(members: DataFrame, folder: str, run_bytes: int = RUN_BYTES) -> DataFrame:
     """``archive``, ``file_path`` and binary ``content`` of each member, checked against its CRC."""
     spark = members.sparkSession
-    uri = str(Location(spark, folder))
+    uri = folder_uri(spark, folder)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = task_filesystem(uri)

@@ -2,7 +2,6 @@
 
 import io
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -93,8 +92,7 @@ def _cut_files(files: DataFrame, source: str, piece_bytes: int) -> str:
     spark = files.sparkSession
     target = Location(spark, scratch_folder(spark, "csv_pieces"))
     target.make_folder()
-    target_uri, source_uri = str(target), urlsplit(str(Location(spark, source)))
-    root = f"{source_uri.scheme}://{source_uri.netloc}/"
+    target_uri, root = target.resolved(), str(Location(spark, source).enclosing_folder())
 
     def count_quotes(file: pa.NativeFile, piece: dict) -> Iterator[tuple]:
         start, end = piece["start"], piece["end"]
@@ -110,7 +108,7 @@ def _cut_files(files: DataFrame, source: str, piece_bytes: int) -> str:
             output.write(header + read_between(lines, start, end))
         yield (piece["name"],)
 
-    below_root = F.regexp_replace("path", r"\A[^:]+:(?://[^/]*)?/", "").alias(FILE_PATH)
+    below_root = F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias(FILE_PATH)
     ranges = byte_ranges(files.select(below_root, F.col("length").alias("size")), piece_bytes)
     quotes_to_end = F.sum("quotes").over(Window.partitionBy(FILE_PATH).orderBy("start"))
     pieces = map_files(ranges, root, count_quotes, _QUOTE_COUNT).withColumns(
@@ -121,4 +119,4 @@ def _cut_files(files: DataFrame, source: str, piece_bytes: int) -> str:
         }
     )
     map_files(pieces, root, copy, pa.schema({"name": pa.string()})).count()
-    return target_uri
+    return str(target)

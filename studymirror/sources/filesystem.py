@@ -1,5 +1,7 @@
 """Small file operations on whatever storage the Spark session can reach."""
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -20,6 +22,17 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._path.toString()
 
+    def resolved(self) -> str:
+        """Where an existing path really lies, for readers that do not know Hadoop's mounts."""
+        return self._fs.resolvePath(self._path).toString()
+
+    def enclosing_folder(self) -> Location:
+        """The path itself if it is a folder; for a file or a glob, the nearest folder above it."""
+        path = self._path
+        while not self._fs.isDirectory(path):
+            path = path.getParent()
+        return Location(self._spark, path.toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

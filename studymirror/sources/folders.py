@@ -32,10 +32,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     One task lists the folder itself; its subfolders are then listed side by side.
     """
-    location = Location(spark, folder)
-    if not location.exists():
-        raise MissingInputError(f"There is no folder {folder}")
-    uri = str(location)
+    uri = folder_uri(spark, folder)
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +67,7 @@ def map_files(
     schema: pa.Schema,
 ) -> DataFrame:
     """The rows that ``rows_of`` makes of each row of a listing and its opened ``file_path``."""
-    uri = str(Location(listing.sparkSession, folder))
+    uri = folder_uri(listing.sparkSession, folder)
 
     def all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         filesystem, root = task_filesystem(uri)
@@ -83,6 +80,14 @@ def map_files(
     )
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """What ``task_filesystem`` needs to reach an existing folder."""
+    location = Location(spark, folder)
+    if not location.exists():
+        raise MissingInputError(f"There is no folder {folder}")
+    return location.resolved()
+
+
 def task_filesystem(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a Hadoop URI, for use inside a Python worker."""
     scheme, _, rest = uri.partition(":")

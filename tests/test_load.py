@@ -170,15 +170,15 @@ def test_csv_cells_survive_and_types_follow_the_values(spark, tmp_path, line_end
     )
 
 
-@pytest.mark.parametrize("piece_bytes", [31, 500])
-def test_a_large_csv_file_is_cut_between_records_only(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize(("piece_bytes", "glob"), [(31, ""), (500, "/*.csv")])
+def test_a_large_csv_file_is_cut_between_records_only(spark, tmp_path, piece_bytes, glob):
     chance, text = random.Random(1), io.StringIO()
     cells = ("".join(chance.choices('é",\n\\', k=chance.randint(1, 30))) for _ in range(150))
     records = [(str(number), cell) for number, cell in enumerate(cells)]
     csv.writer(text).writerows([("n", "cell"), *records])
     folder = write_files(tmp_path / "in put", {"a.csv": text.getvalue(), "b.csv": "n,cell\nx,y"})
 
-    table = read_csv_text(spark, folder, piece_bytes)
+    table = read_csv_text(spark, folder + glob, piece_bytes)
     assert_same_rows(table, [*records, ("x", "y")])
     assert len(table.inputFiles()) > 8
 
