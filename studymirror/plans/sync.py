@@ -41,31 +41,18 @@ def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> Cha
     Nothing is written unless the snapshot passes the version gate. Absent stored tables are
     created; existing ones are not changed. The commit records the reports and ``properties``.
     """
-    spark = mirror.spark
     version = require_single_version(snapshot, mirror.layout)
     mirror.create_tables()
     properties.update(version_holder=version[STAMP], computed_after=mirror.last_change_sets())
-    stored_as_is = (table.raw_rows() for table in mirror.tables.values())
-    parts = {
-        "upserts": detect_upserts(snapshot, *mirror.rows(), mirror.layout),
-        "deletions": detect_deletions(snapshot, *stored_as_is),
-        "versions": spark.createDataFrame(pa.table({ENVELOPE: version["envelopes"]})),
-    }
-    losers = mirror.rows_to_quarantine({"snapshot": snapshot.select(KEY, DOCUMENT)})
-    folders, set_aside = run_together(
-        spark,
-        partial(mirror.change_sets.stage, parts),
-        partial(mirror.quarantine.stage, {ROWS: losers}),
-    )
 
-    changes = ChangeSet(spark, folders, settled=True)
-    summary = report(
-        spark,
-        change_counts=reports.change_counts(changes.upserts, changes.deletions),
-        change_patterns=reports.change_patterns(changes.upserts),
-    )
+    def stage_quarantine() -> dict[str, str]:
+        losers = mirror.rows_to_quarantine({"snapshot": snapshot.select(KEY, DOCUMENT)})
+        return mirror.quarantine.stage({ROWS: losers})
+
+    stage_changes = partial(_stage_change_set, mirror, snapshot, version["envelopes"])
+    set_aside, (changes, summary) = run_together(mirror.spark, stage_quarantine, stage_changes)
     mirror.quarantine.commit(set_aside, append=True, change_set=changes.identity)
-    mirror.change_sets.commit(folders, **summary, **properties)
+    mirror.change_sets.commit(changes.folders, **summary, **properties)
     return changes
 
 
@@ -133,6 +120,25 @@ def append_to_audit(writes: DataFrame, audit_path: str) -> None:
     due.withColumn("recorded_at", F.current_timestamp()).write.parquet(audit_path, mode="append")
 
 
+def _stage_change_set(
+    mirror: Mirror, snapshot: DataFrame, envelopes: list[str]
+) -> tuple[ChangeSet, dict[str, list[dict]]]:
+    """Write the three tables of a change set, and report on them as written."""
+    spark, stored_as_is = mirror.spark, (table.raw_rows() for table in mirror.tables.values())
+    parts = {
+        "upserts": detect_upserts(snapshot, *mirror.rows(), mirror.layout),
+        "deletions": detect_deletions(snapshot, *stored_as_is),
+        "versions": spark.createDataFrame(pa.table({ENVELOPE: envelopes})),
+    }
+    changes = ChangeSet(spark, mirror.change_sets.stage(parts), settled=True)
+    summary = report(
+        spark,
+        change_counts=reports.change_counts(changes.upserts, changes.deletions),
+        change_patterns=reports.change_patterns(changes.upserts),
+    )
+    return changes, summary
+
+
 def _quarantine_inputs(mirror: Mirror, changes: ChangeSet) -> None:
     """Set aside what a merge leaves out, unless the diff or an earlier try has done so."""
     done = mirror.quarantine.latest().properties.get("change_set")

@@ -1,11 +1,13 @@
 """Versioned folders and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from studymirror.errors import CommitConflictError, MissingInputError
-from studymirror.sources.scratch import materialize, scratch_folder
+from studymirror.sources.scratch import materialize, scratch_folder, temporary_table
 from studymirror.sources.versioned import NO_COMMIT, VersionedFolder
 
 
@@ -65,6 +67,25 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(spark):
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: "".join(chosen), setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    first, second = (scratch_folder(session, "step") for _ in range(2))
+
+    assert first != second and [str(Path(first).parent), str(Path(second).parent)] == chosen * 2
+    assert materialize(spark.range(3), first).count() == 3
+
+
+def test_a_temporary_table_is_gone_after_use(spark):
+    with temporary_table(spark.range(3)) as rows:
+        folder = Path(urlsplit(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):

@@ -161,3 +161,19 @@ def test_the_monitor_flags_a_download_as_soon_as_it_is_torn(spark, tmp_path):
     assert verdict_after(None) == [(day, 1, 1, None, None, False)]
     assert verdict_after("v1", "v1") == [(day, 3, 1, "v1", "v1", True)]
     assert verdict_after("V1") == [(day, 4, 1, "V1", "v1", False)]
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    inbox, output = Inbox(spark, tmp_path / "in", HISTORY_SCHEMA), f"{tmp_path}/out"
+    rows = [{"download_date": date(2026, 1, 1), "study_record": study("A")}]
+    inbox.deliver(rows)
+    query = monitors.start_version_monitor(inbox.stream(), output, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        # A running stream must see a file whole, so it is written elsewhere and then linked in.
+        late = write_rows(tmp_path / "late.parquet", HISTORY_SCHEMA, rows)
+        (inbox.folder / "late.parquet").hardlink_to(late)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert monitors.current_verdicts(spark, output).first()["documents"] == 2
