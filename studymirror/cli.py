@@ -1,6 +1,7 @@
 """The command line: ``python -m studymirror --help``."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -284,7 +285,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in catalog().items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+            settable = list(inspect.signature(query).parameters)[2:]
+            print(f"{name:29}", query.__doc__.splitlines()[0], *(f"[{key}]" for key in settable))
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     LOG.setLevel(logging.INFO)
@@ -312,7 +314,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         for argument in arguments:
             options.add_argument(argument, **ARGUMENTS[argument])
-    commands.add_parser("queries", help="List the named queries.")
+    commands.add_parser("queries", help="List the named queries and what can be --set in each.")
     return parser
 
 

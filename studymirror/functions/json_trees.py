@@ -138,7 +138,7 @@ def load_document(text: str | None) -> dict | None:
     """The parsed document, or ``None`` for any other text."""
     try:
         tree = load(text) if text else None
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     return tree if isinstance(tree, dict) else None
 

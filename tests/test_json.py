@@ -82,6 +82,26 @@ def test_merge_patch_follows_the_standard_and_is_idempotent(spark, documents, pa
     assert edited(spark, texts + expected, lambda d: merge_patch(d, patch)) == expected * 2
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        json.dumps({"long": 'a"\\\n😀' * 200_000, "n": 1e-7}),
+        json.dumps({"wide": [{"id": "x" * 200}] * 100_000}),
+        '{"a":[' * 150 + "1e1" + "]}" * 150,
+    ],
+    ids=["many escapes", "20 MB", "300 deep"],
+)
+def test_extreme_documents_are_taken_whole(spark, text):
+    expected = b.md5(b.canonical(b.parse(text)))
+    assert edited(spark, [text, text[:-1]], lambda d: F.md5(canonical(d))) == [expected, None]
+    assert b.md5(json_trees.canonical_text(json_trees.load_document(text))) == expected
+
+
+def test_bottomless_nesting_is_no_document_and_no_crash(spark):
+    text = '{"a":' * 100_000 + "1" + "}" * 100_000
+    assert edited(spark, [text]) == evaluate(spark, [text], json_trees.leaves) == [None]
+
+
 def test_a_patch_may_name_members_with_dots_and_quotes(spark):
     patch = {"a.b": {"x": 1}, "it's": {"y": None}}
     result = edited(spark, ["""{"a.b":{"k":0},"it's":{"y":1}}"""], lambda d: merge_patch(d, patch))

@@ -1,5 +1,6 @@
 """Streams end in the same result whatever the batches, and wherever they are stopped."""
 
+import os
 from datetime import date
 
 import pytest
@@ -35,7 +36,9 @@ class Inbox:
     def deliver(self, *batches):
         for rows in batches:
             self.files += 1
-            write_rows(self.folder / f"{self.files:03d}.parquet", self.schema, rows)
+            path = write_rows(self.folder / f"{self.files:03d}.parquet", self.schema, rows)
+            # Spark takes files in order of their times, which must therefore not tie.
+            os.utime(path, (self.files, self.files))
 
     def stream(self):
         return watch_table(self.spark, str(self.folder), self.schema, files_per_batch=1)
