@@ -89,7 +89,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--reversible": {"action": "store_true", "help": "first save what 'rollback' needs"},
     "--stamp": {"help": "version stamp to put in; by default the last one synced"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
-    "--set": {**_ASSIGNMENTS, "help": "an argument of the query, as JSON or plain text"},
+    "--set": {**_ASSIGNMENTS, "help": "an argument of the query; lists and patches as JSON"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -272,8 +272,9 @@ def _stream_versions(spark: SparkSession, args: Namespace) -> None:
 @command("query", "name", "data_dir", "--set", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
-    options = {name: _json_or_text(value) for name, value in args.set}
-    result = catalog()[args.name](spark, args.data_dir, **options)
+    query = catalog()[args.name]
+    options = {name: _argument_value(query, name, text) for name, text in args.set}
+    result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -285,8 +286,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in catalog().items():
-            settable = list(inspect.signature(query).parameters)[2:]
-            print(f"{name:29}", query.__doc__.splitlines()[0], *(f"[{key}]" for key in settable))
+            settable = (f"[{argument}]" for argument in _defaults(query))
+            print(f"{name:29}", query.__doc__.splitlines()[0], *settable)
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     LOG.setLevel(logging.INFO)
@@ -335,8 +336,20 @@ def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_checked(spark, SNAPSHOT_SCHEMA, args.snapshot)
 
 
-def _json_or_text(value: str) -> Any:
+def _defaults(query: Callable[..., DataFrame]) -> dict[str, Any]:
+    """The arguments of a query after the session and the data folder."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _argument_value(query: Callable[..., DataFrame], name: str, text: str) -> Any:
+    """Texts and paths are taken as typed; numbers, lists and objects are read as JSON."""
+    defaults = _defaults(query)
+    if name not in defaults:
+        raise MirrorError(f"{query.__name__} takes no {name}; it takes {list(defaults)}")
+    if isinstance(defaults[name], str | None):
+        return text
     try:
-        return json.loads(value)
-    except ValueError:
-        return value
+        return json.loads(text)
+    except ValueError as error:
+        raise MirrorError(f"{name} must be given as JSON: {error}") from error

@@ -49,6 +49,7 @@ def train_amendment_model(
         numFeatures=4 * STATUS_SLOTS,
     )
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    # The combinations are bounded, so they can be summed in one fixed order.
     cells = counts.union(prior).repartition(1).sortWithinPartitions(*counts.columns)
     with cached(cells):
         return Pipeline(stages=[hasher, regression]).fit(cells)

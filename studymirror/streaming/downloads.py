@@ -40,7 +40,7 @@ def start_download_sync(
     """Sync each announced download into ``mirror``, in date order and only once.
 
     Downloads that fail the version gate are recorded in ``mirror.downloads`` and passed over. The
-    query fails, to try again when restarted, if a download has not the rows that were announced.
+    query fails, to try again when restarted, if a download's size is not as announced.
     """
     spark, notices = mirror.spark, f"{inbox}/notices"
 

@@ -105,5 +105,7 @@ def test_a_query_takes_arguments_and_writes_its_result(spark, data_folder, tmp_p
     assert run("query", "most_changed_studies", data_folder("odd").path, *options) == 0
     assert {row["position"] for row in spark.read.parquet(f"{tmp_path}/top").collect()} == {1}
 
+    for mistake in ("per_year=1", "per_month=ten"):
+        assert run("query", "most_changed_studies", tmp_path, "--set", mistake) == 1
     assert run("queries") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(catalog())
