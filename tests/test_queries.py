@@ -7,7 +7,8 @@ import pytest
 from studymirror.errors import VersionError
 from studymirror.queries import catalog, sql_definitions
 from tests.support.inputs import ids_by_file
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.registry import CORE, DERIVED
+from tests.support.tables import assert_same_rows, run_sql, write_folder
 
 # Checked by their error bounds or their purpose, in the tests of estimates, models and typing.
 INEXACT = {
@@ -47,6 +48,17 @@ def test_all_sql_belongs_to_a_query():
     assert sql_definitions().keys() <= catalog().keys() - INEXACT
 
 
+def test_shares_of_patterns_go_up_at_a_half_and_ties_share_a_position(spark, tmp_path):
+    lists = [[CORE], [DERIVED]] + [[CORE, DERIVED]] * 30
+    upserts = [{"columns_to_update": columns} for columns in lists]
+    folder = write_folder(tmp_path, {"pending_upserts": upserts})
+    assert catalog()["change_patterns"](spark, folder).collect() == [
+        ("BOTH", 30, 93.75, 1),
+        ("CORE_ONLY", 1, 3.13, 2),
+        ("DERIVED_ONLY", 1, 3.13, 2),
+    ]
+
+
 def test_custom_rules_suit_any_keyed_documents(spark, tmp_path):
     texts = {
         1: ('{"tags":[1,2],"seen":1}', '{"seen":2,"tags":[2,1]}'),
