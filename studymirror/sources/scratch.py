@@ -4,16 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studymirror.errors import MissingInputError
+from studymirror.runtime import session_settings
 from studymirror.sources.filesystem import Location
 from studymirror.sources.tables import write_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffle files that led to it only take up the executors' disks.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -37,6 +40,16 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a job of many steps: gives a function that makes a ``temporary_table`` of the block.
+
+    Each step's shuffle files are dropped as it ends, so disk use is that of the largest step.
+    """
+    with session_settings(spark, DROP_SHUFFLE_FILES), ExitStack() as tables:
+        yield lambda rows: tables.enter_context(temporary_table(rows))
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir():
