@@ -37,11 +37,11 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.28
+    max_class_distance: float = 0.22
+    max_word_distance: float = 0.2
     min_chars_for_classes: int = 50
     min_terms_for_words: int = 30
-    chance_factor: float = 1.0
+    chance_factor: float = 1.25
 
     def base_failed(self, n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
         """Which texts are too short or too repetitive, whatever their language."""

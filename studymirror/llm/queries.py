@@ -7,12 +7,24 @@ A corpus folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymirror.llm import language, page_diff, quality, token_counts, toxicity
+from studymirror.llm import (
+    bpe,
+    jaccard,
+    language,
+    line_dedup,
+    packing,
+    page_diff,
+    quality,
+    token_counts,
+    toxicity,
+)
 from studymirror.llm.tokenizer import tokenizer_path
 from studymirror.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+# The id that follows each document in a packed sequence.
+END_ID = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -32,6 +44,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.drop("lang"), model).drop("text")
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, window: int = 4096, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum."""
+    docs, tokenizer = read_corpus(spark, data_dir), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_sequences(docs, tokenizer, END_ID, window).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = bpe.encode(read_corpus(spark, data_dir), tokenizer).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        }
+    )
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if they share 85% of their 4-word shingles."""
+    similarity = jaccard.Similarity(width=4, min_percent=85)
+    return jaccard.similar_groups(read_corpus(spark, data_dir), similarity)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of the quarter that is ``held_out`` are not used."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", _held_out(4, 2))
@@ -58,6 +102,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs.select("doc_id", "text"), references).drop("text")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that share 80% of their words with an earlier one."""
+    return line_dedup.remove_duplicate_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in one fixed fold. Documents without an id are in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -19,30 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.llm.batches import annotate, column, sliced, text_of, values
-from studymirror.llm.words import Words, shingle_hashes, sorted_distinct, split_terms, split_words
+from studymirror.llm.words import Words, shingle_hashes, split_terms, split_words
 from studymirror.runtime import spread, task_count
 from studymirror.sources.scratch import workspace
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Texts with the same least hash of so many words in a row are taken for copies of one another.
 FAMILY_WIDTH = 8
 MIN_CUE_TEXTS = 3
 # A cue's excess in toxic texts must be as unlikely by chance as e to the minus this.
-MIN_CUE_EVIDENCE = 3.0
-# The least share of a cue's texts that must be estimated to be toxic.
-MIN_CUE_PRECISION = 0.4
+MIN_CUE_EVIDENCE = 4.5
+# The least share of a cue's uses that must be estimated to lie in toxic texts.
+MIN_CUE_PRECISION = 0.5
 # Used if the labels hold no clean text from which to tell the share of toxic ones.
 FALLBACK_PRIOR = 0.1
 # A cue's density is its count per this many words, in a text made longer by as many.
 DENSITY_WORDS = 100
+MAX_DENSITY = 2
+# What a cue's mere presence is worth on the scale of densities. Long texts hold cues by chance.
+PRESENCE = 0.3
 STEPS = 400
 LEARNING_RATE = 0.1
-RIDGE = 0.002
+RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model with a weight for each cue's presence, followed by one for its density."""
+    """A logistic model with two weights per cue: for its presence and for its density."""
 
     cues: list[str]
     weights: np.ndarray
@@ -166,38 +169,44 @@ def _forms(terms: Words) -> Iterator[tuple[np.ndarray, pa.Array]]:
         yield longer, pc.utf8_replace_slice(terms.vocabulary.take(longer), length, 2**31, "-")
 
 
+def _density(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.minimum(counts * DENSITY_WORDS / (lengths + DENSITY_WORDS), MAX_DENSITY)
+
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per possible cue and sample, its texts and its density in thousandths, which add exactly."""
+    for batch in sliced(batches):
+        terms, positive = split_terms(batch["text"]), np.array(values(batch["positive"]))
+        for words, forms in _forms(terms):
+            forms = forms.dictionary_encode()
+            form_of = np.full(len(terms.vocabulary), -1)
+            form_of[words] = forms.indices.to_numpy()
+            uses = terms.owners() << 32 | form_of[terms.codes]
+            uses, counts = np.unique(uses[uses >= 0], return_counts=True)
+            mass = np.ceil(1000 * _density(counts, terms.counts()[uses >> 32]))
+            cells, size = (uses & 0xFFFFFFFF) * 2 + positive[uses >> 32], 2 * len(forms.dictionary)
+            columns = {"cue": forms.dictionary.cast(pa.string())}
+            for name, weights in (("texts", None), ("mass", mass)):
+                sums = np.bincount(cells, weights, size).astype(np.int64)
+                columns |= {name: sums[::2], f"toxic_{name}": sums[1::2]}
+            yield pa.record_batch(columns)
+
+
 def _select_cues(
     sample: DataFrame, n_positives: int, n_unlabelled: int, prior: float, max_cues: int
 ) -> list[str]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            terms, positive = split_terms(batch["text"]), np.array(values(batch["positive"]))
-            uses = sorted_distinct(terms.owners() << 32 | terms.codes)
-            for words, forms in _forms(terms):
-                forms = forms.dictionary_encode()
-                form_of = np.full(len(terms.vocabulary), -1)
-                form_of[words] = forms.indices.to_numpy()
-                found = sorted_distinct(uses >> 32 << 32 | form_of[uses & 0xFFFFFFFF])
-                found = found[found >= 0]
-                cells = (found & 0xFFFFFFFF) * 2 + positive[found >> 32]
-                counts = np.bincount(cells, minlength=2 * len(forms.dictionary))
-                columns = [forms.dictionary.cast(pa.string()), counts[1::2], counts[::2]]
-                yield pa.record_batch(columns, names=["cue", "toxic", "unlabelled"])
-
-    counts = (
-        sample.select("text", "positive")
-        .mapInArrow(count, "cue string, toxic long, unlabelled long")
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    )
-    seen = F.col("toxic")
-    expected = (F.col("unlabelled") + 1) * n_positives / (n_unlabelled + 1)
-    evidence = seen * F.log(seen / expected) - seen + expected
+    schema = "cue string, texts long, toxic_texts long, mass long, toxic_mass long"
+    counts = sample.select("text", "positive").mapInArrow(_count_forms, schema)
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    seen, toxic_mass = F.col("toxic_texts"), F.col("toxic_mass")
+    # The unlabelled sample is credited with one more text that has the cue.
+    usual_mass = (F.col("mass") + F.try_divide(toxic_mass, seen)) / (n_unlabelled + 1)
+    lift = toxic_mass / n_positives / usual_mass
+    evidence = seen * (F.log(lift) - 1 + 1 / lift)
     telling = counts.where(
         (seen >= MIN_CUE_TEXTS)
-        & (seen > expected)
+        & (lift >= max(MIN_CUE_PRECISION / prior, 1))
         & (evidence >= MIN_CUE_EVIDENCE)
-        & (prior * seen / expected >= MIN_CUE_PRECISION)
     )
     return [row.cue for row in telling.orderBy(evidence.desc(), "cue").take(max_cues)]
 
@@ -212,12 +221,12 @@ def _features(texts: pa.Array, cues: list[str]) -> Features:
     hits = (owners[:, None] << 32 | cue_of[terms.codes[places]]).ravel()
     hits, counts = np.unique(hits[hits >= 0], return_counts=True)
     rows, found = hits >> 32, hits & 0xFFFFFFFF
-    density = counts * DENSITY_WORDS / (terms.counts()[rows] + DENSITY_WORDS)
+    density = _density(counts, terms.counts()[rows])
     return Features(
         len(texts),
         np.repeat(rows, 2),
         np.column_stack([2 * found, 2 * found + 1]).ravel(),
-        np.column_stack([np.ones(len(rows)), np.minimum(density, 2)]).ravel(),
+        np.column_stack([np.full(len(rows), PRESENCE), density]).ravel(),
     )
 
 
