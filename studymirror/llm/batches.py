@@ -26,8 +26,18 @@ def column(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column as the operators read it: valid UTF-8, and empty instead of null."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
+    """A text column, with the empty text for null."""
+    return F.coalesce(column(name).cast("string"), F.lit(""))
+
+
+def well_formed(array: pa.Array) -> pa.Array:
+    """Spark lets strings hold any bytes. Arrow checks them several times faster than it does."""
+    try:
+        array.validate(full=True)
+    except pa.ArrowInvalid:
+        encoded = values(array.cast(pa.large_binary()))
+        return pa.array([text.decode(errors="replace") for text in encoded], array.type)
+    return array
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -40,6 +50,7 @@ def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slic
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut into slices of bounded size."""
     for batch in batches:
+        batch = pa.record_batch(list(map(well_formed, batch.columns)), batch.schema)
         for rows in slice_bounds(batch["text"]):
             yield batch[rows]
 
@@ -62,8 +73,9 @@ def annotate(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slice_bounds(batch.field(0)):
-                computed = compute(*batch[part].flatten())
+            given = list(map(well_formed, batch.flatten()))
+            for part in slice_bounds(given[0]):
+                computed = compute(*(array[part] for array in given))
                 arrays = [pa.array(array, field.type) for array, field in zip(computed, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 

@@ -6,7 +6,6 @@ of its distinct words once, by the word's slot in the block, and lays the answer
 positions of its words. So no word, however common, has more than one row per block in a shuffle.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from itertools import batched
@@ -66,14 +65,7 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
     """The bytes, as ``piece``, that each ``token`` id of a byte-level tokenizer stands for."""
     tokenizer = WordTokenizer(tokenizer_file)
     tokenizer.require_plain_bytes()
-    # Printable bytes spell themselves, and the others the code points from 256 on, in order.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte_of = dict(enumerate(sorted(set(range(256)).difference(printable)), start=256))
-    parts = json.loads(tokenizer.definition)
-    pieces = {added["id"]: added["content"].encode() for added in parts["added_tokens"]}
-    for spelling, token in parts["model"]["vocab"].items():
-        if token not in pieces:
-            pieces[token] = spelling.translate(byte_of).encode("latin-1")
+    pieces = tokenizer.pieces()
     columns = {"token": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values())}
     return materialize(spark.createDataFrame(pa.table(columns)).coalesce(1))
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.llm.batches import annotate, column, summed, text_of, values
@@ -174,9 +174,8 @@ def _sample_features(
     measured = annotate(labelled, measure, schema, F.col("text")).where("lettered")
     sample = (
         measured.select("lang", F.xxhash64("text").alias("ticket"), "features")
-        .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
-        .where(F.col("turn") <= rows_per_language)
+        .groupBy("lang", F.pmod("ticket", F.lit(rows_per_language)))
+        .agg(F.min_by("features", "ticket").alias("features"))
     )
     rows = sorted(sample.collect())
     return [row.lang for row in rows], np.stack([np.frombuffer(row.features) for row in rows])

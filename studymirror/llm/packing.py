@@ -66,8 +66,8 @@ def pack_sequences(
         for shard in runs(sliced(batches), "shard"):
             filled = 0
             for slices in _portions(shard, 2 * shard_bytes):
-                tokens = [ids for part in slices for ids in _token_ids(part, ids_of, end_id)]
-                rows = pa.concat_batches([part.drop_columns("text") for part in slices])
+                rows = pa.concat_batches(slices)
+                tokens = _token_ids(rows, ids_of, end_id)
                 index = InvertedIndex(TermCounts.of(*(part["text"] for part in slices)), corpus)
                 pieces = list(fill_windows(index, list(map(len, tokens)), window, filled))
                 filled += sum(map(len, tokens))
@@ -144,12 +144,13 @@ class CorpusStatistics:
     def routes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's characteristic term, and over how many shards that term's texts are dealt.
 
-        The term is drawn in proportion to its weight, but with the same luck for a term in every
-        text, so two texts draw the same term the more often the more weight they share.
+        The term is drawn by lot, favouring those that weigh much and yet occur elsewhere. A term
+        has the same luck in every text, so the more two texts share, the likelier they draw alike.
         """
         found = TermCounts.of(texts)
         luck = -np.log((scramble(found.terms.view(np.uint64) + 1) >> 11) * 2.0**-53)
-        merits = (self.weights(found) / luck).astype(np.float32)
+        company = np.log(self.document_counts[found.terms].clip(1))
+        merits = (self.weights(found) * company / luck).astype(np.float32)
         # Positive floats sort as their bits do, which leaves room to carry the term along.
         bids = merits.view(np.int32).astype(np.int64) << TERM_BITS | found.terms
         terms, worded = np.full(len(texts), -1), found.lengths > 0
@@ -212,17 +213,19 @@ def fill_windows(
 def _term_uses(texts: pa.Array) -> np.ndarray:
     """Every use of a term, as the number of its text above the term's cell.
 
-    A term's hash is the sum of the hashes of its pairs of neighbouring bytes, spaces included,
-    which needs no string to be cut out.
+    A term's hash is the sum of a hash of each of its bytes with both neighbours, which needs no
+    string to be cut out.
     """
     data, starts = raw_bytes(pc.binary_replace_slice(texts, 2**62, 2**62, " "))
-    codes = np.frombuffer(b" " + data.translate(TERM_BYTES), np.uint8) - ord(" ")
-    pairs = np.ndarray(len(data), "<u2", codes, strides=(1,)).astype(np.uint32)
-    pairs *= 0x9E3779B1
-    pairs ^= pairs >> 15
-    pairs *= pairs | 0x85EBCA6B
-    ends = np.flatnonzero((codes[1:] == 0) & (codes[:-1] != 0))
-    hashes = np.diff(np.cumsum(pairs, out=pairs)[ends], prepend=np.uint32(0))
+    codes = np.frombuffer(b" %b  " % data.translate(TERM_BYTES), np.uint8) - ord(" ")
+    in_term = codes[:-2] != 0
+    triples = np.ndarray(len(data), "<u4", codes, strides=(1,)) << 8
+    triples *= in_term[1:]
+    triples *= 0x9E3779B1
+    triples ^= triples >> 15
+    triples *= 0x85EBCA6B
+    ends = np.flatnonzero(in_term[:-1] > in_term[1:])
+    hashes = np.diff(np.cumsum(triples, out=triples)[ends], prepend=np.uint32(0))
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(ends, starts)))
     return owners << TERM_BITS | hashes >> (32 - TERM_BITS)
 

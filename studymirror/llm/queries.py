@@ -63,7 +63,7 @@ def token_round_trip(
     encoded = bpe.encode(read_corpus(spark, data_dir), tokenizer).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
         }
     )
     decoded = bpe.decode(encoded, tokenizer)

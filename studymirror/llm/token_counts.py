@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.llm.batches import annotate, text_of, values
-from studymirror.llm.tokenizer import WordMemo, WordTokenizer, cut_words
+from studymirror.llm.tokenizer import PLAIN_WORD, WordMemo, WordTokenizer, cut_words
 from studymirror.runtime import spread
 
 TABLE = "prefix_table"
@@ -106,8 +106,13 @@ class PrefixCounter:
 
     def steps(self, words: pa.Array) -> pa.ListArray:
         """For each word, by how much each of its code points changes the token count."""
-        lists = self._tokenizer.per_word(words, self._unit_steps, self._word_steps)
-        return lists.cast(pa.list_(pa.int16()))
+        spelling = self._tokenizer.plain_spelling
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        lists = [
+            self._unit_steps(word.translate(spelling)) if is_plain else self._word_steps(word)
+            for word, is_plain in zip(values(words), values(plain))
+        ]
+        return pa.array(lists, pa.list_(pa.int16()))
 
     def _unit_steps(self, unit: str) -> list[int]:
         return self._per_code_point(unit, self._unit_counts(unit))

@@ -10,10 +10,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import tokenizers
 
 from studymirror.llm.batches import values
-from studymirror.llm.words import Words, from_raw_bytes, raw_bytes
+from studymirror.llm.words import Words, from_raw_bytes, raw_bytes, running_total
 
 OTHER, SPACE, LETTER, STOP, IN_WIDE_SPACE = range(5)
 BYTES_OF_KIND = {
@@ -31,7 +32,12 @@ PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # A tokenizer must give this text the same ids whole as word by word.
 PROBE = "It's a  Façade,\n\n they've said:\t12345 camelCase?!\r\n  x.\n日本語 "
 MEMO_BYTES = 32 * 1024 * 1024
-WORDS_PER_CALL = 20_000
+WORD_END = "\x00"
+IDS = pa.list_(pa.int32())
+
+# In a byte-level vocabulary these bytes spell themselves, and the others U+0100 onwards, in order.
+PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_OF_LETTER = dict(enumerate(sorted(set(range(256)) - PRINTABLE_BYTES), start=0x100))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,15 +62,19 @@ def cut_words(texts: pa.Array) -> Words:
 
 
 class WordTokenizer:
-    """A ``tokenizers`` BPE file. Its contents travel with a job, so executors need no copy.
+    """A ``tokenizers`` file for BPE on bytes. It travels with a job, so executors need no copy.
 
-    Raises ``ValueError`` for a tokenizer whose tokens can reach across the cuts of ``cut_words``.
+    Raises ``ValueError`` if its tokens can reach across the cuts of ``cut_words``, or if they are
+    not numbered in the order in which they were learned.
     """
 
     def __init__(self, path: str) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
         added = self.library.get_added_tokens_decoder().values()
         self.added_tokens = sorted((token.content for token in added), key=len, reverse=True)
+        merges = json.loads(self.library.to_str())["model"]["merges"]
+        if np.any(np.diff([self.library.token_to_id("".join(pair)) for pair in merges]) <= 0):
+            raise ValueError(f"The ids of the tokenizer at {path} do not follow its merges")
         probe = PROBE + "".join(f" a {token} b{token}c" for token in self.added_tokens)
         words = cut_words(pa.array([probe]))
         by_word = words.expand(self.encode(words.vocabulary))[0].as_py()
@@ -96,40 +106,51 @@ class WordTokenizer:
             text = normalizer.normalize_str(text)
         return [unit for unit, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def per_word(
-        self,
-        words: pa.Array,
-        of_unit: Callable[[str], list[int]],
-        of_word: Callable[[str], list[int]],
-    ) -> pa.ListArray:
-        """A list of integers per word: ``of_unit`` of a plain word's one unit, else ``of_word``.
-
-        Plain words skip the library's normaliser and splitter, which cost more than BPE itself.
-        """
-        results = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some, spelling = words[start : start + WORDS_PER_CALL], self._plain_spelling
-            plain = values(pc.match_substring_regex(some, PLAIN_WORD))
-            lists = [
-                of_unit(word.translate(spelling)) if is_plain else of_word(word)
-                for word, is_plain in zip(values(some), plain)
-            ]
-            results.append(pa.array(lists, results[0].type))
-        return pa.concat_arrays(results)
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes that each token id stands for."""
+        added = self.library.get_added_tokens_decoder()
+        return {
+            token: spelling.encode() if token in added else _unspelled(spelling)
+            for spelling, token in self.library.get_vocab().items()
+        }
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
-        merge, encode = self.library.model.tokenize, self.library.encode
-        return self.per_word(
-            words,
-            lambda unit: [token.id for token in merge(unit)],
-            lambda word: encode(word, add_special_tokens=False).ids,
-        )
+        plain = np.array(values(pc.match_substring_regex(words, PLAIN_WORD)), bool)
+        others = values(words.filter(~plain))
+        lists = [self.library.encode(word, add_special_tokens=False).ids for word in others]
+        both = self._encode_plain(values(words.filter(plain))), pa.array(lists, IDS)
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays(both).take(places)
 
     @cached_property
-    def _plain_spelling(self) -> list[str]:
+    def plain_spelling(self) -> list[str]:
+        """A table for ``str.translate`` that turns a plain word into its one unit."""
         return ["".join(self.units(chr(point))) for point in range(256)]
 
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """All words in one call of tiktoken, which merges six times as fast as a call per word."""
+        merger, normal_forms, ends_word = self._merger
+        text = WORD_END.join([*words, ""]).translate(normal_forms)
+        ids = merger.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        is_token = ids != merger.encode_single_token(WORD_END)
+        offsets = running_total(is_token)[np.append(0, np.flatnonzero(ends_word[ids]) + 1)]
+        return pa.ListArray.from_arrays(offsets, ids[is_token])
+
+    @cached_property
+    def _merger(self) -> tuple[tiktoken.Encoding, list[str], np.ndarray]:
+        """The vocabulary with ids as ranks, each letter's normal form, and which ids end a word."""
+        end = WORD_END.encode()
+        suffix = (self.library.model.end_of_word_suffix or WORD_END).encode()
+        ranks = {piece.replace(suffix, end): token for token, piece in self.pieces().items()}
+        ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        ends_word[[token for piece, token in ranks.items() if piece.endswith(end)]] = True
+        letters = (_unspelled(unit).decode() for unit in self.plain_spelling[1:])
+        merger = tiktoken.Encoding(
+            "plain words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={}
+        )
+        return merger, [WORD_END, *letters], ends_word
+
 
 class WordMemo:
     """Remembers, in bounded memory, what ``compute`` gave for the words that one task has met."""
@@ -154,3 +175,7 @@ class WordMemo:
         if words.nbytes + results.nbytes <= MEMO_BYTES:
             self._words, self._results = words, results
         return results.take(places)
+
+
+def _unspelled(spelling: str) -> bytes:
+    return spelling.translate(BYTE_OF_LETTER).encode("latin-1")

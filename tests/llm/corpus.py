@@ -26,7 +26,8 @@ SYLLABLES = {
 AWKWARD = [
     *("a", "the", "Àb", "s", "'", "'re", "'ll", "'v", ".", ",", "!?", "12", "-" * 9, "#$"),
     *(" ", "  ", "\n", "\n\n", "\r\n", "\t", "\v", "\x00", "\x1c", "\x85", "\xa0", "\u3000"),
-    *("e\u0301", "e\u0301", "ß", "Σ", "İ", "”", "日本", "😀", "<|endoftext|>", "<|startoftext|>", "<|"),
+    *("é", "e\u0301", "ß", "Σ", "İ", "”", "日本", "😀"),
+    *("<|endoftext|>", "<|startoftext|>", "<|"),
 ]
 ODD_TEXTS = [None, "", " \n\t ", "x", "?!", "one two", "one two", "".join(AWKWARD), "z" * 3000]
 DOCUMENT = pa.schema(
@@ -88,7 +89,7 @@ def odd_rows():
 
 
 def write_corpus(folder, rows, labels=(), pages=()):
-    """A corpus folder with documents (id, text, lang), labels (id, toxic), pages (id, url, html)."""
+    """A folder with documents (id, text, lang), labels (id, toxic), pages (id, url, html)."""
     tables = {
         "documents": (DOCUMENT, [(*row, "web", len(row[1] or "")) for row in rows]),
         "labels": (pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}), labels),

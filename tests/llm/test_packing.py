@@ -60,8 +60,9 @@ def test_odd_rows_in_many_shards_can_be_read_back(spark):
     assert Counter((doc_id, bytes(ids)) for doc_id, ids in found) == expected
 
 
-@pytest.mark.parametrize("shard_bytes, least_share", [(10_000_000, 0.9), (60_000, 0.75)])
+@pytest.mark.parametrize("shard_bytes, least_share", [(10_000_000, 0.9), (60_000, 0.5)])
 def test_a_seed_is_followed_by_documents_on_its_topic(spark, shard_bytes, least_share):
+    """By chance it would be one in twenty. Small shards hold only a few documents of a topic."""
     writer, topics = Writer(1), 20
     jargon = [[f"topic{topic}term{n}" for n in range(15)] for topic in range(topics)]
     texts = [writer.words(30) + writer.sample(jargon[n % topics], 8) for n in range(1000)]
@@ -74,6 +75,15 @@ def test_a_seed_is_followed_by_documents_on_its_topic(spark, shard_bytes, least_
     assert sum(agree) / len(agree) > least_share
 
 
+def test_near_copies_are_dealt_into_the_same_shard(spark):
+    writer = Writer(3)
+    texts = [writer.text(80) for _ in range(300)]
+    docs = documents(spark, texts + [writer.edited(text, 3) for text in texts])
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pack(docs, shard_bytes=20_000)}
+    assert len(set(shards.values())) > 10
+    assert sum(shards[n] == shards[n + 300] for n in range(300)) > 0.85 * 300
+
+
 def test_many_copies_of_one_text_are_spread_over_the_shards(spark):
     pieces = pack(documents(spark, ["the same text"] * 6000), shard_bytes=400_000)
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 2000
