@@ -143,7 +143,7 @@ def _wrap_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             parcel = pa.BufferOutputStream()
             with pa.ipc.new_stream(parcel, answers.schema, options=options) as writer:
                 writer.write_batch(answers)
-            columns = answers["block"][:1], pa.array([parcel.getvalue().to_pybytes()])
+            columns = [answers["block"][:1], pa.array([parcel.getvalue().to_pybytes()])]
             yield pa.record_batch(columns, names=["block", "parcel"])
 
 
