@@ -21,6 +21,7 @@ from studymirror.functions.json_values import (
     canonical,
     child,
     elements,
+    holds_long_number,
     members,
     unless_json_null,
 )
@@ -142,7 +143,8 @@ def _sorted_string_objects(value: Column, sort_member: str) -> Column:
 
     as_bytes = F.try_variant_get(value, "$", "array<map<string,binary>>")
     in_order = F.sort_array(F.transform(as_bytes.cast("array<map<string,string>>"), with_code))
-    return let(_enclose("[", in_order["text"], "]"), lambda t: F.when(~t.contains("null"), t))
+    text = _enclose("[", in_order["text"], "]")
+    return let(text, lambda t: F.when(~t.contains("null") & ~holds_long_number(t), t))
 
 
 def _normalized_object(value: Column, form: NormalForm) -> Column:

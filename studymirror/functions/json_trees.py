@@ -7,8 +7,11 @@ pairing and counting the documents is left to Spark.
 import hashlib
 import json
 import re
+import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _ENCODER = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), sort_keys=True)
 _ESCAPE = re.compile(r"\\u(00..)|\\.")
+_VAST_EXPONENT = re.compile(r"[eE][-+]?0*[1-9][0-9]{3}")
+_INTEGER_DIGITS = sys.int_info.default_max_str_digits
+
+
+@dataclass(frozen=True)
+class Number:
+    """The canonical text of a number that no built-in type would print."""
+
+    text: str
 
 
 def leaves(document: Column, skipped: tuple[str, ...] = ()) -> Column:
@@ -131,7 +143,12 @@ def walk_values(tree: dict) -> list[tuple[str, Any]]:
 
 def load(text: str) -> Any:
     """Parse JSON without losing digits."""
-    return json.loads(text, parse_float=_exact_number, parse_constant=_reject_constant)
+    parse = partial(json.loads, text, parse_float=_exact_number, parse_constant=_reject_constant)
+    try:
+        return parse()
+    except ValueError:
+        # Python refuses integers of thousands of digits.
+        return parse(parse_int=_exact_number)
 
 
 def load_document(text: str | None) -> dict | None:
@@ -152,27 +169,28 @@ def canonical_text(value: Any) -> str:
 
 
 def _serialize(value: Any) -> str:
-    if isinstance(value, Decimal):
-        return format(value, "f").rstrip("0")
+    if isinstance(value, Number):
+        return value.text
     try:
         return _ENCODER.encode(value)
     except TypeError:
-        # The fast encoder cannot print a Decimal, so open the container that holds it.
+        # The fast encoder cannot print a Number, so open the container that holds it.
         if isinstance(value, list):
             return "[" + ",".join(map(_serialize, value)) + "]"
         texts = (f"{_serialize(name)}:{_serialize(value[name])}" for name in sorted(value))
         return "{" + ",".join(texts) + "}"
 
 
-def _exact_number(text: str) -> int | float | Decimal:
-    """The number as the cheapest type that prints it in plain decimals."""
+def _exact_number(text: str) -> int | float | Number:
+    """The number as the cheapest type that prints its canonical text."""
     number = float(text)
     if repr(number) == text and "e" not in text and not number.is_integer():
         return number
-    exact = Decimal(text)
-    if abs(exact.adjusted()) > 100:
-        return number
-    return int(exact) if exact == exact.to_integral_value() else exact
+    if _VAST_EXPONENT.search(text):
+        return Number(text)
+    plain = format(Decimal(text), "f")
+    plain = plain.rstrip("0").removesuffix(".") if "." in plain else plain
+    return Number(plain) if "." in plain or len(plain) > _INTEGER_DIGITS else int(plain)
 
 
 def _reject_constant(name: str) -> None:

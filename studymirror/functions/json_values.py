@@ -2,22 +2,28 @@
 
 A *document* is text that is exactly one JSON object. The *canonical text* of a value has no white
 space outside strings, members sorted by name and numbers in plain decimals, so two values are
-equal exactly if their canonical texts are.
+equal exactly if their canonical texts are. Numbers keep all their digits; one with an exponent
+beyond 999 stays as it is written.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.functions.columns import evaluate_once, let
+from studymirror.functions.columns import evaluate_once, let, record
 
 PARSED = "parsed"
 
 _WHITE_SPACE = " \t\r\n"
 _OPENS_AN_OBJECT = r"\A[ \t\r\n]*\{"
-_MAY_HOLD_EXPONENT = r"[0-9][eE][-+]?[0-9]+[\s,\]}]"
-_STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.0-9eE]*+|[^-"0-9]++'
-_EXPONENT_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z"
-_MAY_NOT_BE_A_STRING = r"\A(?:[\[{]|(?:true|false|null|-?[.0-9]+(?:E-?[0-9]+)?)\z)"
+_MAY_HOLD_INEXACT_NUMBER = r"[0-9](?:[eE][-+]?[0-9]+[\s,\]}]|[.0-9]{38})"
+_STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.0-9eE]*+(?:\s*+:)?|[^-"0-9]++'
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?0*[0-9]{1,3}))?\z"
+_LONG_NUMBER = r"\A(?=.{39}|.*[eE])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
+_MAY_NOT_BE_A_STRING = (
+    r"\A(?:[\[{]|(?:true|false|null|-?[.0-9]+(?:E-?[0-9]+)?)\z|.{0,2}Infinity)"
+)
+# Within a variant, a number that is too long for it is a string between these noncharacters.
+_OPENING_TAG, _CLOSING_TAG = "\ufdd0\ufde7\ufdd3", "\ufdd1\ufde7\ufdd3"
 
 
 def strip(text: Column) -> Column:
@@ -34,7 +40,7 @@ def parse_document(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(
-        F.lit("["), _without_exponents(text), F.lit(","), seal.cast("string"), F.lit("]")
+        F.lit("["), _with_exact_numbers(text), F.lit(","), seal.cast("string"), F.lit("]")
     )
 
     def unseal(pair: Column) -> Column:
@@ -76,12 +82,12 @@ def peek(document: Column, path: str) -> Column:
 
 def canonical(value: Column | str) -> Column:
     """Canonical text of a variant: strings keep their quotes and JSON null is ``null``."""
-    return F.to_json(value)
+    return _untagged(F.to_json(value))
 
 
 def as_text(value: Column) -> Column:
     """A string unquoted, any other value as canonical text; null if absent or JSON null."""
-    return F.try_variant_get(value, "$", "string")
+    return _untagged_text(F.try_variant_get(value, "$", "string"))
 
 
 def text_at(value: Column | str, path: str) -> Column:
@@ -96,7 +102,12 @@ def unless_json_null(value: Column) -> Column:
 
 def is_of_type(value: Column, variant_type: str) -> Column:
     """Whether a variant holds a scalar of a type such as ``STRING`` or ``BOOLEAN``."""
-    return F.schema_of_variant(value) == variant_type
+    return (F.schema_of_variant(value) == variant_type) & ~holds_long_number(F.to_json(value))
+
+
+def holds_long_number(printed: Column) -> Column:
+    """Whether text printed from a variant by other means than ``canonical`` has a tagged number."""
+    return printed.contains(_OPENING_TAG)
 
 
 def elements(value: Column) -> Column:
@@ -112,7 +123,8 @@ def members(value: Column) -> Column:
 def element_texts(array: Column, *names: str) -> Column:
     """For each element of a JSON array, a struct of the named members as text; else null."""
     fields = ", ".join(f"`{name}`: string" for name in dict.fromkeys(names))
-    return F.try_variant_get(array, "$", f"array<struct<{fields}>>")
+    found = F.try_variant_get(array, "$", f"array<struct<{fields}>>")
+    return F.transform(found, lambda one: record(**{n: _untagged_text(one[n]) for n in names}))
 
 
 def distinct_texts(array: Column, name: str) -> Column:
@@ -121,24 +133,35 @@ def distinct_texts(array: Column, name: str) -> Column:
     return F.coalesce(F.array_distinct(texts), F.array())
 
 
-def _without_exponents(text: Column) -> Column:
-    """JSON text with numbers such as ``1e3`` written out.
+def _with_exact_numbers(text: Column) -> Column:
+    """JSON text with numbers such as ``1e3`` written out, and with long ones as tagged strings.
 
-    A variant keeps plain decimals exactly, but turns a number with an exponent into a double, which
-    prints differently. Only the rare texts that may hold one are taken apart.
+    A variant keeps plain decimals of up to 38 digits, and turns any other number into a double.
+    Only the rare texts that may hold such a number are taken apart.
     """
     tokens = F.regexp_extract_all(text, F.lit(_STRING_NUMBER_OR_OTHER), 0)
-    rewritten = F.array_join(F.transform(tokens, _plain_decimal), "")
-    return F.when(text.rlike(_MAY_HOLD_EXPONENT), rewritten).otherwise(text)
+    rewritten = F.array_join(F.transform(F.transform(tokens, _plain_decimal), _tag_if_long), "")
+    return F.when(text.rlike(_MAY_HOLD_INEXACT_NUMBER), rewritten).otherwise(text)
 
 
 def _plain_decimal(token: Column) -> Column:
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(token, _EXPONENT_NUMBER, group) for group in (1, 2, 3, 4)
-    )
-    padding = "0" * 100
-    digits = F.concat(F.lit(padding), whole, fraction, F.lit(padding))
-    point = F.length(whole) + exponent.cast("int") + (len(padding) + 1)
-    padded = F.overlay(digits, F.lit("."), point, 0)
-    plain = F.concat(sign, F.regexp_replace(padded, r"\A0+(?=[0-9])|\.?0*\z", ""))
-    return F.when(token.rlike(_EXPONENT_NUMBER), plain).otherwise(token)
+    sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, n) for n in (1, 2, 3, 4))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    padding = F.repeat(F.lit("0"), F.abs(shift) + 1)
+    point = F.length(whole) + shift + F.abs(shift) + 2
+    padded = F.overlay(F.concat(padding, whole, fraction, padding), F.lit("."), point, 0)
+    plain = F.regexp_replace(F.rtrim(padded, F.lit("0")), r"\A0+(?=[0-9])|\.\z", "")
+    return F.when(token.rlike(_NUMBER), F.concat(sign, plain)).otherwise(token)
+
+
+def _tag_if_long(token: Column) -> Column:
+    return F.regexp_replace(token, _LONG_NUMBER, f'"{_OPENING_TAG}$0{_CLOSING_TAG}"')
+
+
+def _untagged(text: Column, quote: str = '"') -> Column:
+    return F.replace(F.replace(text, F.lit(quote + _OPENING_TAG)), F.lit(_CLOSING_TAG + quote))
+
+
+def _untagged_text(text: Column) -> Column:
+    """As text, a long number has lost its quotes if it stands alone but not if it is nested."""
+    return _untagged(_untagged(text), quote="")

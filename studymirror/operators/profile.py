@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from decimal import Decimal
 from types import NoneType
 
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studymirror.functions.columns import record, stack
-from studymirror.functions.json_trees import canonical_text, load_document, walk_values
+from studymirror.functions.json_trees import Number, canonical_text, load_document, walk_values
 from studymirror.operators.downloads import (
     NEXT,
     PREVIOUS,
@@ -31,7 +30,7 @@ JSON_TYPES = {
     str: "string",
     int: "number",
     float: "number",
-    Decimal: "number",
+    Number: "number",
     bool: "boolean",
     NoneType: "null",
 }

@@ -1,6 +1,7 @@
 """Parsing, canonical text and edits. The broken texts here are made up for the tests."""
 
 import json
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,15 @@ from pyspark.sql import functions as F
 
 from studymirror.functions import json_trees
 from studymirror.functions.json_edits import NormalForm, merge_patch, normalize, sorted_array
-from studymirror.functions.json_values import canonical, member, parse_document, peek, text_at
+from studymirror.functions.json_values import (
+    canonical,
+    distinct_texts,
+    is_of_type,
+    member,
+    parse_document,
+    peek,
+    text_at,
+)
 from studymirror.operators.components import split_components
 from tests.brute_force import basics as b
 from tests.support.inputs import snapshot_of
@@ -43,6 +52,7 @@ def edited(spark, texts, edit=canonical):
 def test_only_one_whole_object_is_a_document(spark):
     texts = [None, "", " ", "[]", '"a"', "{", "{} x", "{}{}", "{},0]", "{}]", "{},1", '{"a":01}']
     texts += ['{"a":1,}', '{"a":"\n"}', '{"a":Infinity}', "\x0c{}", "{} ", '{"a":01e1}']
+    texts += ["{1e40:1}", '{"a":0%s}' % ("1" * 40)]
     assert edited(spark, texts) == [None] * len(texts)
     assert [json_trees.load_document(text) for text in texts] == [None] * len(texts)
     assert edited(spark, ["{}", ' \t\r\n{ "a" : 1 }\r\n']) == ["{}", '{"a":1}']
@@ -54,6 +64,10 @@ def test_only_one_whole_object_is_a_document(spark):
         ("[1.50,1.0,-0.0,100.0]", "[1.5,1,0,100]"),
         ("[1e3,-1.25E+2,12.5e-1,1e-7,0e0]", "[1000,-125,1.25,0.0000001,0]"),
         ("1.234567890123456789012345e5", "123456.7890123456789012345"),
+        ("[1e40,-1e-40,12e300]", f"[1{'0' * 40},-0.{'0' * 39}1,12{'0' * 300}]"),
+        (f"[{'1' * 39}2,1.{'0' * 50},0.{'7' * 45}00]", f"[{'1' * 39}2,1,0.{'7' * 45}]"),
+        (f'["{"1" * 50}",{"9" * 38},1E+99999]', f'["{"1" * 50}",{"9" * 38},1E+99999]'),
+        pytest.param("8" * 5000, "8" * 5000, id="5000 digits"),
         ('["1e3, 2",1e3]', '["1e3, 2",1000]'),
         (r'"é\/😀\u0009"', r'"é/😀\t"'),
         (r'"\u001f \\u001f"', r'"\u001F \\u001f"'),
@@ -97,6 +111,19 @@ def test_extreme_documents_are_taken_whole(spark, text):
     assert b.md5(json_trees.canonical_text(json_trees.load_document(text))) == expected
 
 
+def test_a_long_number_is_a_number_wherever_it_is_read(spark):
+    long = "1234567890" * 4
+    texts = [f'{{"a":[{{"id":{long}}},{{"id":"2"}}],"n":{long}}}']
+    array = f'[{{"id":"2"}},{{"id":{long}}}]'
+    assert edited(spark, texts, lambda d: sorted_array(member(d, "a"), "id")) == [array]
+    assert edited(spark, texts, lambda d: distinct_texts(member(d, "a"), "id")) == [[long, "2"]]
+    assert edited(spark, texts, lambda d: is_of_type(member(d, "n"), "STRING")) == [False]
+    assert evaluate(spark, texts, lambda text: canonical(peek(text, "n"))) == [long]
+    for path in "an":
+        expected = b.text_at(b.parse(texts[0]), path)
+        assert edited(spark, texts, partial(text_at, path=path)) == [expected]
+
+
 def test_bottomless_nesting_is_no_document_and_no_crash(spark):
     text = '{"a":' * 100_000 + "1" + "}" * 100_000
     assert edited(spark, [text]) == evaluate(spark, [text], json_trees.leaves) == [None]
