@@ -9,7 +9,7 @@ from studymirror.functions.json_trees import changed_leaves
 from studymirror.functions.json_values import PARSED, text_at, with_parsed
 from studymirror.layout import STATUS_PATH
 from studymirror.operators.change_log import component_events
-from studymirror.operators.keys import greatest_per_key, keyed
+from studymirror.operators.keys import greatest_per_key, keyed, prefilter
 from studymirror.operators.sequences import Earlier, distinct_changes, slice_number, with_earlier
 from studymirror.operators.skew import shuffled
 from studymirror.runtime import spread
@@ -25,6 +25,7 @@ from studymirror.schema import (
     STAMP,
     UPDATE,
 )
+from studymirror.sources.scratch import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -41,9 +42,14 @@ def changed_field_ranking(log: DataFrame) -> DataFrame:
         .where(is_operation(UPDATE) & (F.col("core") != F.col("previous.core")))
         .select(KEY, F.col("previous.change_id").alias("old_id"), F.col(CHANGE_ID).alias("new_id"))
     )
-    texts = greatest_per_key(keyed(log).select(CHANGE_ID, CORE.column), [CHANGE_ID])
-    for side in ("old", "new"):
-        pairs = pairs.join(shuffled(texts.toDF(f"{side}_id", side)), f"{side}_id")
+    wanted = materialize(pairs.withColumn(CHANGE_ID, F.explode(F.array("old_id", "new_id"))))
+    texts = prefilter(keyed(log).select(CHANGE_ID, CORE.column), wanted.select(CHANGE_ID))
+    text, is_new = F.col(CORE.column), F.col(CHANGE_ID) == F.col("new_id")
+    pairs = (
+        wanted.join(shuffled(greatest_per_key(texts, [CHANGE_ID])), CHANGE_ID)
+        .groupBy("new_id", KEY)
+        .agg(F.max(F.when(~is_new, text)).alias("old"), F.max(F.when(is_new, text)).alias("new"))
+    )
 
     edits = spread(pairs).select(KEY, F.inline(changed_leaves(F.col("old"), F.col("new"))))
     fields = edits.groupBy("path").agg(

@@ -1,10 +1,21 @@
-"""The most asked-for facts of each study as plain typed columns."""
+"""The most asked-for facts of each study as plain typed columns and tables."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.functions.json_values import PARSED, as_text, elements, is_of_type, member
-from studymirror.operators.documents import parsed_studies
+from studymirror.functions.columns import record
+from studymirror.functions.json_values import (
+    PARSED,
+    as_text,
+    canonical,
+    elements,
+    is_of_type,
+    member,
+    text_at,
+)
+from studymirror.operators.documents import per_study
 from studymirror.schema import CORE, KEY
 
 _DAY_OR_MONTH = r"\A(?!0000)[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?\z"
@@ -32,4 +43,52 @@ def study_summary(core: DataFrame) -> DataFrame:
         "site_count": F.coalesce(sites, F.lit(0)),
         "has_results": F.when(is_of_type(results, "BOOLEAN"), results.try_cast("boolean")),
     }
-    return parsed_studies(core, CORE.column).withColumns(columns).select(KEY, *columns)
+    return per_study(core, CORE.column, **columns)
+
+
+def study_details(core: DataFrame) -> DataFrame:
+    """For each stored core document, its sites, interventions and other lists as typed arrays."""
+
+    def listed(path: str, **fields: Callable[[Column], Column]) -> Column:
+        array = elements(member(PARSED, path))
+        return F.transform(array, lambda e: record(**{n: read(e) for n, read in fields.items()}))
+
+    def text(path: str) -> Callable[[Column], Column]:
+        return lambda element: text_at(element, path)
+
+    def number(path: str) -> Callable[[Column], Column]:
+        return lambda element: canonical(member(element, path)).try_cast("double")
+
+    return per_study(
+        core,
+        CORE.column,
+        sites=listed(
+            "protocolSection.contactsLocationsModule.locations",
+            name=text("facility"),
+            city=text("city"),
+            country=text("country"),
+            latitude=number("geoPoint.lat"),
+            longitude=number("geoPoint.lon"),
+        ),
+        interventions=listed(
+            "protocolSection.armsInterventionsModule.interventions",
+            name=text("name"),
+            kind=text("type"),
+        ),
+        conditions=listed("protocolSection.conditionsModule.conditions", name=as_text),
+        keywords=listed("protocolSection.conditionsModule.keywords", name=as_text),
+        outcomes=listed(
+            "resultsSection.outcomeMeasuresModule.outcomeMeasures",
+            name=text("title"),
+            kind=text("type"),
+        ),
+    )
+
+
+def detail_tables(details: DataFrame) -> dict[str, DataFrame]:
+    """Each array of ``study_details`` as a table, with its elements' ``position`` from 1."""
+    position = (F.col("pos") + 1).alias("position")
+    return {
+        name: details.select(KEY, F.posexplode(name)).select(KEY, position, "col.*")
+        for name in details.drop(KEY).columns
+    }

@@ -13,7 +13,7 @@ from studymirror.layout import (
     STUDY_LAYOUT,
     DocumentLayout,
 )
-from studymirror.operators.documents import parsed_studies
+from studymirror.operators.documents import per_study
 from studymirror.operators.merge import net_requests, requested_rows
 from studymirror.operators.skew import shuffled
 from studymirror.schema import CORE, DERIVED, DOCUMENT, KEY, PAYLOAD
@@ -21,8 +21,8 @@ from studymirror.schema import CORE, DERIVED, DOCUMENT, KEY, PAYLOAD
 
 def term_counts(derived: DataFrame, array_path: str = CONDITION_TERMS) -> DataFrame:
     """The number of ``studies`` with each ``code``."""
-    held = F.explode(codes(PARSED, array_path)).alias("code")
-    terms = parsed_studies(derived, DERIVED.column).select(held)
+    studies = per_study(derived, DERIVED.column, codes=codes(PARSED, array_path))
+    terms = studies.select(F.explode("codes").alias("code"))
     return terms.groupBy("code").agg(F.count("*").alias("studies"))
 
 
@@ -47,8 +47,8 @@ def browse_term_changes(
     """For each term that some study gained or lost: how many gained, lost and kept it."""
     paths = list(layout.unordered_arrays)
     terms = F.array(*(codes(PARSED, path, layout) for path in paths))
-    old = parsed_studies(derived, DERIVED.column).select(KEY, terms.alias("old"))
-    new = parsed_studies(snapshot, DOCUMENT).select(KEY, terms.alias("new"))
+    old = per_study(derived, DERIVED.column, old=terms)
+    new = per_study(snapshot, DOCUMENT, new=terms)
     fates = {
         "gained": F.array_except("new", "old"),
         "lost": F.array_except("old", "new"),
@@ -68,21 +68,19 @@ def browse_term_changes(
 
 def condition_intervention_pairs(core: DataFrame, derived: DataFrame) -> DataFrame:
     """For each condition and intervention that share a study: the studies, and those recruiting."""
-    terms = parsed_studies(derived, DERIVED.column).select(
-        KEY,
-        codes(PARSED, CONDITION_TERMS).alias("conditions"),
-        codes(PARSED, INTERVENTION_TERMS).alias("interventions"),
-    )
-    recruiting = (
-        parsed_studies(core, CORE.column)
-        .where(text_at(PARSED, STATUS_PATH) == "RECRUITING")
-        .select(KEY, F.lit(True).alias("is_recruiting"))
+    terms = per_study(
+        derived,
+        DERIVED.column,
+        conditions=codes(PARSED, CONDITION_TERMS),
+        interventions=codes(PARSED, INTERVENTION_TERMS),
     )
+    is_recruiting = text_at(PARSED, STATUS_PATH) == "RECRUITING"
+    recruiting = per_study(core, CORE.column, is_recruiting=is_recruiting)
     # Pairs are made within a study and counted per task, so a common condition moves few rows.
     return (
         terms.join(shuffled(recruiting), KEY, "left")
         .withColumn("condition_code", F.explode("conditions"))
         .withColumn("intervention_code", F.explode("interventions"))
         .groupBy("condition_code", "intervention_code")
-        .agg(F.count("*").alias("studies"), F.count("is_recruiting").alias("recruiting"))
+        .agg(F.count("*").alias("studies"), F.count_if("is_recruiting").alias("recruiting"))
     )

@@ -32,7 +32,7 @@ from studymirror.schema import (
 )
 from studymirror.sources.change_sets import PART_SCHEMAS, ChangeSet
 from studymirror.sources.csv_files import csv_to_parquet
-from studymirror.sources.json_files import read_json_lines, write_json_lines
+from studymirror.sources.json_files import read_json_folder, read_json_lines, write_json_lines
 from studymirror.sources.tables import read_checked
 from studymirror.sources.versioned import NO_COMMIT, VersionedFolder
 from studymirror.streaming import detect, downloads, ingest, monitors, replica
@@ -80,6 +80,9 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--stage": {"action": "append", "choices": stages.STAGES, "help": "run only this stage"},
     "--force": {"action": "store_true", "help": "run stages even if their input is unchanged"},
     "--json-lines": {"action": "store_true", "help": "the snapshot is JSON lines, not Parquet"},
+    "--json-files": {"action": "store_true", "help": "the snapshot is a folder of JSON files"},
+    "--without": {"help": "Parquet table of file_path to leave out, as a failed build lists them"},
+    "--type": {**_ASSIGNMENTS, "help": "the Spark type of a column, instead of the inferred one"},
     "--change-set": {
         "nargs": 3,
         "metavar": ("UPSERTS", "DELETIONS", "VERSIONS"),
@@ -100,13 +103,13 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     stages.run_stages(_mirror(spark, args), args.archives, args.stage or stages.STAGES, args.force)
 
 
-@command("gate", "snapshot", "--json-lines")
+@command("gate", "snapshot", "--json-lines", "--json-files")
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Fail unless a snapshot carries exactly one version stamp."""
     print(sync.require_single_version(_snapshot(spark, args), args.layout)["message"])
 
 
-@command("diff", "mirror", "snapshot", "--json-lines")
+@command("diff", "mirror", "snapshot", "--json-lines", "--json-files")
 def _diff(spark: SparkSession, args: Namespace) -> None:
     """Write the change set between a full snapshot and the stored tables."""
     sync.diff_snapshot(_mirror(spark, args), _snapshot(spark, args))
@@ -126,7 +129,7 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     apply(mirror, changes)
 
 
-@command("sync", "mirror", "snapshot", "--json-lines")
+@command("sync", "mirror", "snapshot", "--json-lines", "--json-files")
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Diff a full snapshot and apply the changes."""
     sync.sync_snapshot(_mirror(spark, args), _snapshot(spark, args))
@@ -152,6 +155,12 @@ def _attach(spark: SparkSession, args: Namespace) -> None:
     _mirror(spark, args).attach(args.core_table, args.derived_table, args.provider)
 
 
+@command("register", "mirror", "core_table", "derived_table")
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Keep a mirror's two Parquet tables readable under these names in the catalog."""
+    _mirror(spark, args).register(args.core_table, args.derived_table)
+
+
 @command("rollback", "mirror")
 def _rollback(spark: SparkSession, args: Namespace) -> None:
     """Undo the last 'apply --reversible'."""
@@ -209,6 +218,15 @@ def _expire_log(spark: SparkSession, args: Namespace) -> None:
     print(*kept.folders.values())
 
 
+@command("build-files", "source", "output", "--without")
+def _build_files(spark: SparkSession, args: Namespace) -> None:
+    """Build a snapshot from an unpacked download; any malformed file fails it and is named."""
+    excluded = read_checked(spark, "file_path string", args.without) if args.without else None
+    snapshots = VersionedFolder(spark, args.output)
+    built = load.build_snapshot_from_files(args.source, snapshots, args.layout, excluded)
+    print(*built.folders.values())
+
+
 @command("load-files", "source", "output")
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Load the sound JSON files of a folder tree, setting the others aside."""
@@ -217,10 +235,10 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
         print(f"{part}: {folder}")
 
 
-@command("csv", "source", "output")
+@command("csv", "source", "output", "--type")
 def _csv(spark: SparkSession, args: Namespace) -> None:
     """Convert CSV files with a header into one typed Parquet table."""
-    csv_to_parquet(spark, args.source, args.output)
+    csv_to_parquet(spark, args.source, args.output, dict(args.type))
 
 
 @command("stream-files", "source", "notices", "output", "--every")
@@ -331,6 +349,8 @@ def _existing_mirror(spark: SparkSession, args: Namespace) -> Mirror:
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.json_files:
+        return read_json_folder(spark, args.snapshot, args.layout)
     if args.json_lines:
         return read_json_lines(spark, args.snapshot, args.layout)
     return read_checked(spark, SNAPSHOT_SCHEMA, args.snapshot)

@@ -1,5 +1,7 @@
 """Failures that stop a job before it publishes anything."""
 
+from pyspark.sql import DataFrame
+
 
 class MirrorError(Exception):
     """Base of every failure that the library raises on purpose."""
@@ -10,7 +12,11 @@ class VersionError(MirrorError):
 
 
 class MalformedInputError(MirrorError):
-    """A file that must hold JSON documents holds something else."""
+    """Files that must hold JSON documents hold something else. ``files`` lists them all."""
+
+    def __init__(self, message: str, files: DataFrame) -> None:
+        super().__init__(message)
+        self.files = files
 
 
 class MissingInputError(MirrorError):
@@ -23,7 +29,3 @@ class CommitConflictError(MirrorError):
 
 class VerificationError(MirrorError):
     """Written rows do not match what they were made from."""
-
-
-class LimitError(MirrorError):
-    """Something that has to fit on one machine, such as a schema or a model, is too large."""

@@ -1,17 +1,16 @@
 """Suggest a condition branch for studies that the registry has not indexed, from their core."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.errors import LimitError
 from studymirror.functions.documents import codes
 from studymirror.functions.json_values import PARSED, text_at
 from studymirror.layout import CONDITION_BRANCHES
-from studymirror.operators.documents import parsed_studies
+from studymirror.operators.documents import per_study
+from studymirror.operators.skew import shuffled, with_group_values
 from studymirror.schema import DOCUMENT, KEY
+from studymirror.sources.scratch import materialize
+from studymirror.sources.versioned import NO_COMMIT, VersionedFolder
 
 SUGGESTION = "suggested_branch"
 ROOT_BRANCH = "All"
@@ -22,9 +21,10 @@ PROSE_PATHS = (
     "protocolSection.conditionsModule.keywords",
 )
 
-# The model is a matrix of branches by word slots.
-WORD_SLOTS = 1 << 15
-MAX_BRANCHES = 1000
+# Every study has this word, so its rows of the model carry what a branch scores to begin with.
+ANY_STUDY = ""
+SMOOTHING = 0.01
+MODEL_SCHEMA = "word string, branch string, bonus bigint, per_word bigint"
 
 
 def branch_examples(snapshot: DataFrame) -> DataFrame:
@@ -35,39 +35,51 @@ def branch_examples(snapshot: DataFrame) -> DataFrame:
     # A word counts apart, and so once more, where it names a condition.
     conditions = F.transform(_words(CONDITIONS_PATH), lambda word: F.concat(F.lit("#"), word))
     branches = F.array_remove(codes(PARSED, CONDITION_BRANCHES), ROOT_BRANCH)
-    studies = parsed_studies(snapshot, DOCUMENT).select(
-        KEY, F.concat(conditions, _words(*PROSE_PATHS)).alias("words"), branches.alias("branches")
-    )
+    words = F.array_distinct(F.concat(F.array(F.lit(ANY_STUDY)), conditions, _words(*PROSE_PATHS)))
+    studies = per_study(snapshot, DOCUMENT, words=words, branches=branches)
     return studies.withColumn("held_out", (F.size("branches") > 0) & F.col(KEY).rlike(r"[01]\z"))
 
 
-def train_branch_model(examples: DataFrame) -> PipelineModel | None:
-    """A naive Bayes classifier, or ``None`` if no study can teach one.
+def train_branch_model(examples: DataFrame) -> DataFrame:
+    """Naive Bayes as a table with a row for each word and branch that were seen together.
 
-    It takes one pass and only adds up whole numbers, so the same studies give the same model.
+    A branch scores ``per_word`` for every word of a study, which is what an unseen word is worth,
+    and a ``bonus`` for those that it has seen. These logarithms are rounded to whole millionths, so
+    that sums do not depend on their order and the same studies get the same suggestions.
     """
-    lessons = examples.where(~F.col("held_out")).withColumn("name", F.explode("branches"))
-    found = lessons.select("name").distinct().orderBy("name").take(MAX_BRANCHES + 1)
-    branches = [row["name"] for row in found]
-    if not branches:
-        return None
-    if len(branches) > MAX_BRANCHES:
-        raise LimitError(f"The studies name more than {MAX_BRANCHES} branches")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),
-        NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol=SUGGESTION, labels=branches),
-    ]
-    label = F.array_position(F.lit(branches), F.col("name")) - 1
-    return Pipeline(stages=stages).fit(lessons.withColumn("label", label))
-
-
-def suggest_branches(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """A suggestion for each study that is held out or has no branch."""
+    lessons = examples.where(~F.col("held_out")).withColumn("branch", F.explode("branches"))
+    uses = lessons.select(F.explode("words").alias("word"), "branch")
+    counts = materialize(uses.groupBy("word", "branch").count())
+    vocabulary = counts.select("word").distinct().count()
+    counts = with_group_values(counts, ["branch"], "word", total=F.sum("count"))
+    unseen = F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary))
+    weights = {
+        "bonus": F.log1p(F.col("count") / SMOOTHING),
+        "per_word": F.when(F.col("word") == ANY_STUDY, unseen).otherwise(0),
+    }
+    rounded = (F.round(weight * 1e6).cast("long").alias(name) for name, weight in weights.items())
+    return counts.select("word", "branch", *rounded)
+
+
+def load_or_train(saved: VersionedFolder, examples: DataFrame) -> DataFrame:
+    """The saved model. If there is none, it is first trained on ``examples`` and saved."""
+    if saved.latest() is NO_COMMIT:
+        saved.publish(train_branch_model(examples))
+    return saved.read(MODEL_SCHEMA)
+
+
+def suggest_branches(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """A suggestion for each study that is held out or has no branch; null under an empty model."""
     wanted = examples.where(F.col("held_out") | (F.size("branches") == 0))
-    if model is None:
-        return wanted.select(KEY, "held_out", F.lit(None).cast("string").alias(SUGGESTION))
-    return model.transform(wanted).select(KEY, "held_out", SUGGESTION)
+    uses = wanted.withColumn("n", F.size("words")).withColumn("word", F.explode("words"))
+    # Both sides are plain scans, so Spark's skew handling can split a common word.
+    scores = (
+        uses.join(shuffled(model), "word", "left")
+        .groupBy(KEY, "held_out", "branch")
+        .agg(F.sum(F.col("bonus") + F.col("n") * F.col("per_word")).alias("score"))
+    )
+    best = F.max(F.struct("score", "branch"))["branch"]
+    return scores.groupBy(KEY, "held_out").agg(best.alias(SUGGESTION))
 
 
 def _words(*paths: str) -> Column:

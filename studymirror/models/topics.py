@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studymirror.functions.documents import derived_value
 from studymirror.functions.json_values import PARSED, element_texts
-from studymirror.operators.documents import parsed_studies
+from studymirror.operators.documents import per_study
 from studymirror.runtime import task_count
 from studymirror.schema import DERIVED, KEY
 
@@ -36,7 +36,7 @@ def study_terms(derived: DataFrame) -> DataFrame:
     arrays = (element_texts(derived_value(PARSED, path), "id", "term") for path in TERM_ARRAYS)
     found = F.flatten(F.array_compact(F.array(*arrays)))
     terms = F.filter(found, lambda term: term["id"].isNotNull()).cast(_TERMS_TYPE)
-    studies = parsed_studies(derived, DERIVED.column).withColumn("terms", F.array_distinct(terms))
+    studies = per_study(derived, DERIVED.column, terms=F.array_distinct(terms))
     return studies.select(KEY, "terms", F.col("terms.code").alias("codes"))
 
 

@@ -1,10 +1,13 @@
 """Diff a whole backlog of downloads in one pass.
 
 After a sync the stored tables equal the download, so each download need only be compared with the
-one before it, and the first with the stored tables. One window per study does that for all of them
-with a single shuffle of the texts.
+one before it, and the first with the stored tables. One window per study does that for all of them,
+on digests. Texts are then fetched only where they changed.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +15,21 @@ from studymirror.functions.columns import digest
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.components import with_components
 from studymirror.operators.diff import as_deletions, as_upserts, required_text, stored_digests
-from studymirror.operators.downloads import download_documents
-from studymirror.schema import COMPONENTS, DOCUMENT, DOWNLOAD, ENVELOPE, KEY, STAMP, Component
+from studymirror.operators.downloads import per_download
+from studymirror.operators.keys import greatest_per_key, prefilter
+from studymirror.operators.skew import shuffled
+from studymirror.runtime import spread
+from studymirror.schema import (
+    COMPONENTS,
+    CORE,
+    DERIVED,
+    DOCUMENT,
+    DOWNLOAD,
+    ENVELOPE,
+    KEY,
+    STAMP,
+    Component,
+)
 
 STEP = "step"
 
@@ -35,48 +51,73 @@ def trace_backlog(
         layout: The layout of the documents.
 
     Returns:
-        The texts, and per component whether it ``changed``, is ``held`` and which ``version`` last
-        wrote it; ``is_stored`` if the step before holds the study, ``leaves`` if the next does not.
+        Per component whether it is ``held``, whether it ``changed``, and the last step ``until``
+        which it stays so; ``is_stored`` if the step before holds the study, ``leaves`` if the next
+        does not.
     """
-    calendar = F.broadcast(steps.select(DOWNLOAD, STEP, STAMP))
-    documents = download_documents(history).join(calendar, DOWNLOAD)
-    arrived = with_components(documents, layout).drop(DOCUMENT, DOWNLOAD)
-    stored = []
-    for rows, part in zip((core, derived), COMPONENTS):
-        stored.append(stored_digests(rows, part, F.col(STAMP).alias(part.version)))
-        arrived = arrived.withColumns(
-            {
-                part.held: F.lit(True),
-                part.digest: digest(required_text(part)),
-                part.version: F.col(STAMP),
-            }
-        )
-    start = stored[0].join(stored[1], KEY, "full").withColumn(STEP, F.lit(0))
-    trace = arrived.drop(STAMP).unionByName(start, allowMissingColumns=True)
+    columns = {part.digest: digest(required_text(part)) for part in COMPONENTS}
+    columns |= {part.held: F.lit(True) for part in COMPONENTS}
+    arrived = per_download(history, partial(with_components, layout=layout), **columns)
+    arrived = arrived.join(F.broadcast(steps.select(DOWNLOAD, STEP, STAMP)), DOWNLOAD)
+    start = stored_digests(core, CORE).join(stored_digests(derived, DERIVED), KEY, "full")
+    trace = arrived.unionByName(start.withColumn(STEP, F.lit(0)), allowMissingColumns=True)
 
     step, study = F.col(STEP), Window.partitionBy(KEY).orderBy(STEP)
+    onwards = study.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     is_stored = F.lag(step).over(study).eqNullSafe(step - 1)
     flags = {"is_stored": is_stored, "leaves": ~F.lead(step).over(study).eqNullSafe(step + 1)}
-    versions = {}
+    spans = {}
     for part in COMPONENTS:
         same = F.lag(part.digest).over(study).eqNullSafe(F.col(part.digest))
         flags[part.changed] = (step > 0) & ~(is_stored & same)
-        written_by = F.when((step == 0) | F.col(part.changed), F.col(part.version))
-        versions[part.version] = F.last(written_by, ignorenulls=True).over(study)
-    return trace.withColumns(flags).withColumns(versions).drop(*(p.digest for p in COMPONENTS))
+        flags[f"{part.name}_next"] = F.lead(part.digest).over(study)
+        ends = F.col("leaves") | ~F.col(f"{part.name}_next").eqNullSafe(F.col(part.digest))
+        spans[_until(part)] = F.min(F.when(ends, step)).over(onwards)
+    digests = (name for part in COMPONENTS for name in (part.digest, f"{part.name}_next"))
+    return trace.withColumns(flags).withColumns(spans).drop(*digests)
+
 
+def changed_texts(
+    trace: DataFrame, history: DataFrame, layout: DocumentLayout = STUDY_LAYOUT
+) -> DataFrame:
+    """The rows of a trace in which a component changed, with the texts of their document."""
+    place, changed = [DOWNLOAD, KEY], trace.where(F.col(CORE.changed) | F.col(DERIVED.changed))
+    candidates = prefilter(history.select(*place, DOCUMENT), changed.select(*place))
+    documents = greatest_per_key(candidates, place).join(shuffled(changed), place)
+    return with_components(spread(documents), layout).drop(DOCUMENT)
 
-def change_sets_of(trace: DataFrame, steps: DataFrame, last_step: int) -> dict[str, DataFrame]:
+
+def change_sets_of(
+    trace: DataFrame, changed: DataFrame, steps: DataFrame, last_step: int
+) -> dict[str, DataFrame]:
     """The three parts of the change sets of all steps, each row with its step."""
     gone = trace.where(F.col("leaves") & (F.col(STEP) < last_step))
     return {
-        "upserts": as_upserts(trace, STEP),
+        "upserts": as_upserts(changed, STEP),
         "deletions": as_deletions(gone.withColumn(STEP, F.col(STEP) + 1), STEP),
         "versions": steps.select(STEP, F.explode("envelopes").alias(ENVELOPE)),
     }
 
 
-def table_versions_of(trace: DataFrame, component: Component) -> DataFrame:
-    """The rows of a stored table after each step."""
-    stamp = F.col(component.version).alias(STAMP)
-    return trace.where(F.col(STEP) > 0).select(STEP, KEY, component.column, stamp)
+def table_versions_of(
+    trace: DataFrame,
+    changed: DataFrame,
+    stored: DataFrame,
+    component: Component,
+    steps: Sequence[int],
+    buckets: int,
+) -> DataFrame:
+    """The rows of a stored table after each of ``steps``, hashed into ``buckets`` partitions.
+
+    A text is shuffled once, and only then repeated for the steps through which it lasts.
+    """
+    span = (KEY, component.column, STAMP, F.col(STEP).alias("since"), _until(component))
+    start = trace.where(F.col(STEP) == 0).drop(STAMP)
+    old = stored.join(shuffled(start), KEY).select(*span)
+    texts = changed.where(component.changed).select(*span).union(old).repartition(buckets, KEY)
+    lasting = F.filter(F.lit(list(steps)), lambda n: n.between(F.col("since"), F.col(span[-1])))
+    return texts.select(F.explode(lasting).alias(STEP), KEY, component.column, STAMP)
+
+
+def _until(component: Component) -> str:
+    return f"{component.name}_until"

@@ -16,7 +16,7 @@ from studymirror.functions.json_values import (
     with_parsed,
 )
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
-from studymirror.operators.keys import one_row_per_key
+from studymirror.operators.documents import per_study
 from studymirror.runtime import spread
 from studymirror.schema import DERIVED, DOCUMENT, KEY
 
@@ -69,10 +69,16 @@ def browse_arrays_wide(
 
 def browse_terms(derived: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
     """One row per element of the stored arrays, with its position, code and label."""
-    stored = one_row_per_key(derived.select(KEY, DERIVED.column))
-    texts = element_texts(F.col("array"), *layout.unordered_arrays.values(), "term", "name")
-    terms = _arrays(stored, DERIVED.column, layout).select(
-        KEY, ARRAY_PATH, F.posexplode(texts).alias("index", "element")
+    names = (*layout.unordered_arrays.values(), "term", "name")
+
+    def described(path: str) -> Column:
+        texts = element_texts(derived_value(PARSED, path, layout), *names)
+        return record(array_path=F.lit(path), texts=texts)
+
+    terms = (
+        per_study(derived, DERIVED.column, arrays=F.array(*map(described, layout.unordered_arrays)))
+        .select(KEY, F.inline("arrays"))
+        .select(KEY, ARRAY_PATH, F.posexplode("texts").alias("index", "element"))
     )
     return terms.select(
         KEY,

@@ -1,7 +1,7 @@
 """Compare a full snapshot with what is stored, or with another snapshot."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from studymirror.functions.json_edits import NormalForm, normalize
 from studymirror.functions.json_values import PARSED, with_parsed
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.components import with_components
-from studymirror.operators.keys import greatest_per_key, keyed, one_row_per_key
+from studymirror.operators.keys import greatest_per_key, keyed, of_greatest_text
 from studymirror.operators.skew import salted_full_join, shuffled
 from studymirror.runtime import spread
 from studymirror.schema import (
@@ -119,9 +119,9 @@ def diff_documents(
     """Keys whose documents differ between any two tables under ``form``, with the operation."""
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
-        documents = spread(one_row_per_key(rows.select(key, document), [key]))
+        parse = partial(with_parsed, text_column=document)
         text = F.coalesce(normalize(F.col(PARSED), form), document, F.lit(""))
-        return with_parsed(documents, document).select(key, digest(text).alias(side))
+        return of_greatest_text(rows, document, [key], parse, **{side: digest(text)})
 
     before, after = F.col("old_digest"), F.col("new_digest")
     operation = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)

@@ -1,9 +1,10 @@
 """Parse, read configured paths from, or apply one edit to every document of a table."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.functions.columns import record, stack
@@ -18,15 +19,16 @@ from studymirror.functions.json_values import (
     with_parsed,
 )
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
-from studymirror.operators.keys import one_row_per_key
+from studymirror.operators.keys import of_greatest_text
 from studymirror.runtime import spread
 from studymirror.schema import DOCUMENT, KEY
 
 
-def parsed_studies(rows: DataFrame, text_column: str) -> DataFrame:
-    """One row per id whose text is a document, with that document parsed."""
-    studies = with_parsed(spread(one_row_per_key(rows.select(KEY, text_column))), text_column)
-    return studies.where(F.col(PARSED).isNotNull())
+def per_study(rows: DataFrame, text_column: str, **columns: Column) -> DataFrame:
+    """For each id whose greatest text is a document, ``columns`` as computed from it as PARSED."""
+    parse, is_document = partial(with_parsed, text_column=text_column), F.col(PARSED).isNotNull()
+    studies = of_greatest_text(rows, text_column, [KEY], parse, is_document=is_document, **columns)
+    return studies.where("is_document").drop("is_document")
 
 
 def with_keys(documents: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:

@@ -5,6 +5,9 @@ the series and no longer. Tables with one row per download are bounded by the ca
 the only ones here that are broadcast or windowed without a partition.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,9 +23,8 @@ from studymirror.functions.json_trees import array_digests
 from studymirror.functions.json_values import PARSED, canonical, member, with_parsed
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators.components import with_components, with_digests
-from studymirror.operators.keys import keyed, one_row_per_key
+from studymirror.operators.keys import keyed, of_greatest_text
 from studymirror.operators.versions import stamp_summary
-from studymirror.runtime import spread
 from studymirror.schema import (
     BUCKET,
     COMPONENT,
@@ -68,15 +70,16 @@ def as_before(window: WindowSpec, *columns: str) -> Column:
     return values.eqNullSafe(F.lag(values).over(window))
 
 
-def download_documents(history: DataFrame) -> DataFrame:
-    """One document per download and non-null id."""
-    return spread(one_row_per_key(history.select(DOWNLOAD, KEY, DOCUMENT), [DOWNLOAD, KEY]))
+def per_download(
+    history: DataFrame, prepare: Callable[[DataFrame], DataFrame], **columns: Column
+) -> DataFrame:
+    """For each download and non-null id, ``columns`` of its document after ``prepare``."""
+    return of_greatest_text(history, DOCUMENT, [DOWNLOAD, KEY], prepare, **columns)
 
 
-def accepted_documents(history: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
-    """The documents of the downloads that pass the version gate, with stamp and neighbours."""
-    accepted = stamp_summary(history, layout, [DOWNLOAD]).where("ok").select(DOWNLOAD, STAMP)
-    return with_neighbours(download_documents(history), accepted)
+def accepted_downloads(history: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
+    """The date and stamp of each download that passes the version gate."""
+    return stamp_summary(history, layout, [DOWNLOAD]).where("ok").select(DOWNLOAD, STAMP)
 
 
 def download_guard(
@@ -134,15 +137,18 @@ def bucket_fingerprints(history: DataFrame, layout: DocumentLayout = STUDY_LAYOU
     however large the bucket. It wraps at 2**63, which takes billions of studies in one bucket.
     """
 
-    def fingerprint(part: Component) -> Column:
+    def row_hash(part: Component) -> Column:
         hashed = F.md5(F.concat(KEY, F.lit("|"), part.column))
-        total = F.sum(F.conv(F.substring(hashed, 1, 8), 16, 10).cast("decimal(20,0)"))
-        return (total % F.lit(str(2**63)).cast("decimal(20,0)")).cast("long")
+        return F.conv(F.substring(hashed, 1, 8), 16, 10).cast("decimal(20,0)")
 
+    def fingerprint(part: Component) -> Column:
+        return (F.sum(part.digest) % F.lit(str(2**63)).cast("decimal(20,0)")).cast("long")
+
+    hashes = {part.digest: row_hash(part) for part in COMPONENTS}
     numbers = {"studies": F.count("*")}
     numbers.update({f"{part.name}_fingerprint": fingerprint(part) for part in COMPONENTS})
     buckets = (
-        with_components(download_documents(history), layout)
+        per_download(history, partial(with_components, layout=layout), **hashes)
         .groupBy(DOWNLOAD, bucket_of(F.col(KEY), layout).alias(BUCKET))
         .agg(*(number.alias(name) for name, number in numbers.items()))
     )
@@ -169,8 +175,10 @@ def study_version_history(history: DataFrame, layout: DocumentLayout = STUDY_LAY
             ends=~(in_next(study) & same_next),
         ).alias(part.name)
 
+    texts = {part.column: F.col(part.column) for part in COMPONENTS}
+    components = per_download(history, partial(with_components, layout=layout), **texts)
     limits = (
-        with_digests(with_components(accepted_documents(history, layout), layout))
+        with_digests(with_neighbours(components, accepted_downloads(history, layout)))
         .select(KEY, DOWNLOAD, NEXT, STAMP, *map(sighting, COMPONENTS))
         .select(KEY, DOWNLOAD, NEXT, STAMP, stack(F.col(part.name) for part in COMPONENTS))
         .where(F.col("starts") | F.col("ends"))
@@ -193,9 +201,9 @@ def normalization_savings(history: DataFrame, layout: DocumentLayout = STUDY_LAY
         "stamp": canonical(stamp_of(document, layout)),
         "derived": derived_component(document, layout),
     }
-    digests = with_parsed(accepted_documents(history, layout), DOCUMENT).select(
-        KEY, DOWNLOAD, PREVIOUS, *(digest(text).alias(name) for name, text in texts.items())
-    )
+    parse = partial(with_parsed, text_column=DOCUMENT)
+    digests = per_download(history, parse, **{name: digest(text) for name, text in texts.items()})
+    digests = with_neighbours(digests, accepted_downloads(history, layout))
     study = by_download(KEY)
     difference = (
         F.when(as_before(study, "raw"), "identical")
@@ -219,9 +227,8 @@ def unordered_array_discovery(
 
     A path that is often reordered belongs among a layout's unordered arrays.
     """
-    documents = accepted_documents(history, layout).select(
-        KEY, DOWNLOAD, PREVIOUS, array_digests(F.col(DOCUMENT)).alias("arrays")
-    )
+    documents = per_download(history, lambda rows: rows, arrays=array_digests(F.col(DOCUMENT)))
+    documents = with_neighbours(documents, accepted_downloads(history, layout))
     arrays = documents.repartition(KEY).select(KEY, DOWNLOAD, PREVIOUS, F.inline_outer("arrays"))
     window = by_download(KEY, "path")
     pairs = arrays.select(

@@ -1,7 +1,7 @@
 """Graph algorithms that need a logarithmic number of passes.
 
 Every pass ends in a table written to shared storage. That cuts the lineage, and a lost executor
-costs at most the current pass.
+costs at most the current pass. A pass is removed once the next is written.
 """
 
 from collections.abc import Hashable, Iterator
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from studymirror.operators.skew import with_group_values
 from studymirror.sources.arrow import to_batches
-from studymirror.sources.scratch import materialize
+from studymirror.sources.scratch import materialize, passes
 
 # The most links that a task holds in memory at a time.
 LINKS_PER_CHUNK = 250_000
@@ -28,20 +28,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     longer chain exists, so all that is left leads into cycles.
     """
     ended = F.col("ended")
-    ways = materialize(
-        pointers.select(
-            "node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")
-        )
-    )
-    open_ways, before = ways.count(), None
-    while open_ways not in (0, before):
-        ways = materialize(_double(ways))
-        open_ways, before = ways.where(~ended).count(), open_ways
-    return ways.select(
-        "node",
-        F.when(ended, F.col("target")).alias("root"),
-        F.when(ended, F.col("hops")).alias("hops"),
-    )
+    first_hop = F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")
+    with passes() as advance:
+        ways = advance(pointers.select("node", "target", *first_hop))
+        open_ways, before = ways.count(), None
+        while open_ways not in (0, before):
+            ways = advance(_double(ways))
+            open_ways, before = ways.where(~ended).count(), open_ways
+        root, hops = (F.when(ended, F.col(name)) for name in ("target", "hops"))
+        return materialize(ways.select("node", root.alias("root"), hops.alias("hops")))
 
 
 def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -51,10 +46,11 @@ def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014) turn every component into a star. No step gathers a node's neighbours.
     """
-    links = materialize(_shortcut(edges.toDF("node", "root"), links_per_chunk))
-    while not _are_stars(links):
-        links = materialize(_shortcut(_small_star(_large_star(links)), links_per_chunk))
-    return links.distinct()
+    with passes() as advance:
+        links = advance(_shortcut(edges.toDF("node", "root"), links_per_chunk))
+        while not _are_stars(links):
+            links = advance(_shortcut(_small_star(_large_star(links)), links_per_chunk))
+        return materialize(links.distinct())
 
 
 def _double(ways: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ keeps the texts out of a shuffle.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.operators.skew import with_group_values
-from studymirror.runtime import is_small
+from studymirror.runtime import spread
 from studymirror.schema import KEY
 
 # A key filter has at most this many 64-bit words, however many keys it is built from.
 FILTER_WORDS_SETTING = "spark.studymirror.keyFilterWords"
 DEFAULT_FILTER_WORDS = 1 << 22
 
+_MAY_MATCH = "may_match"
+
 
 def keyed(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """The rows whose key is not null."""
@@ -36,17 +38,23 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
-def one_row_per_key(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """The rows of ``greatest_per_key``, for callers that go on to shrink or parse each row.
+def of_greatest_text(
+    rows: DataFrame,
+    text: str,
+    keys: Sequence[str] = (KEY,),
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    **columns: Column,
+) -> DataFrame:
+    """For each non-null key, ``columns`` as computed from its greatest ``text`` after ``prepare``.
 
-    Only rows whose key may be repeated are shuffled; the others stay where they were read.
-    ``rows`` is read more than once, so it should be a plain scan.
+    The texts are scanned once and shrunk where they are read. A text goes along into the shuffle,
+    to pick the winner, only if a scan of the keys has shown that its key may be repeated.
     """
-    if is_small(rows):
-        return greatest_per_key(rows, keys)
-    rows = keyed(rows, keys)
-    suspects, alone = split_by_keys(rows, repeated_keys(rows, keys))
-    return alone.unionByName(greatest_per_key(suspects, keys))
+    rows = keyed(rows, keys).select(*keys, text)
+    marked = spread(_mark_matches(rows, repeated_keys(rows, keys)))
+    rival = F.when(F.col(_MAY_MATCH), F.col(text)).alias("rival_text")
+    named = (column.alias(name) for name, column in columns.items())
+    return greatest_per_key(prepare(marked).select(*keys, rival, *named), keys).drop("rival_text")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -56,25 +64,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows whose key is in ``wanted``, and a few more, without shuffling ``rows``."""
-    return split_by_keys(rows, wanted)[0]
-
-
-def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those that may match ``wanted`` on its columns and those that cannot.
-
-    The test is a Bloom filter with a fixed greatest size, so it is always safe to broadcast. At the
-    default size, keys beyond some tens of millions let more and more rows into the first part,
-    which costs time and never correctness.
-    """
-    size = rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS))
-    word, bits = _filter_position(wanted.columns, int(size))
-    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
-    may_match = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return (
-        probed.where(may_match).select(*rows.columns),
-        probed.where(~may_match).select(*rows.columns),
-    )
+    return _mark_matches(rows, wanted).where(_MAY_MATCH).drop(_MAY_MATCH)
 
 
 def losing_rows(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
@@ -96,6 +86,21 @@ def losing_rows(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame
     ).where(F.col("copies") > 0)
 
 
+def _mark_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Flag the rows that may match ``wanted`` on its columns.
+
+    The test is a Bloom filter with a fixed greatest size, so it is always safe to broadcast. At the
+    default size, keys beyond some tens of millions flag more and more rows, which costs time and
+    never correctness.
+    """
+    size = rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS))
+    word, bits = _filter_position(wanted.columns, int(size))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    may_match = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, may_match.alias(_MAY_MATCH))
+
+
 def _filter_position(keys: Sequence[str], words: int) -> tuple[Column, Column]:
     """The word of the filter that a key falls into, and the three bits that it sets there."""
     hashed = F.xxhash64(*keys)

@@ -3,27 +3,32 @@
 Put the items of every set in one global order, rarest first. If two sets are similar enough, the
 first items that they share lie near the front of both (prefix filtering; Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). Sets are therefore joined on signatures made
-from their first items, and only those candidates are compared in full.
+from their first items, as many of them as it takes to be selective, and only those candidates are
+compared in full.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.functions.columns import digest, record
+from studymirror.functions.columns import digest, record, stack
 from studymirror.operators.skew import shuffled, with_group_values
-from studymirror.sources.scratch import materialize
+from studymirror.sources.scratch import materialize, workspace
 
-# An item that would pair more sets than this is a signature only together with a second item.
-MAX_PAIRS_PER_ITEM = 64
+# A signature is lengthened if it would make more than this many pairs for each set that has it,
+PAIRS_PER_SET = 0.5
+# provided that at most this share of its pairs is then left.
+SHRINK = 0.9
 
 
 def similar_sets(
     left: DataFrame,
     right: DataFrame,
     threshold: Fraction,
-    max_pairs_per_item: int = MAX_PAIRS_PER_ITEM,
+    pairs_per_set: float = PAIRS_PER_SET,
 ) -> DataFrame:
     """Every ``left_id`` and ``right_id`` whose sets have a ``similarity`` of ``threshold`` or more.
 
@@ -41,15 +46,8 @@ def similar_sets(
     )
     sets = owners.where(F.size("items") > 0).select("on_left", "set", "items").distinct()
 
-    signatures = _signatures(_rarest_first(sets), threshold, max_pairs_per_item)
-    reach = F.least("left_reach", "right_reach")
-    candidates = (
-        _side(signatures, "left", "set", "size", "reach", keep="signature")
-        .join(_side(signatures, "right", "set", "size", "reach", keep="signature"), "signature")
-        .where(_is_enough(reach, F.col("left_size"), F.col("right_size"), threshold))
-        .select("left_set", "right_set")
-        .distinct()
-    )
+    with workspace(left.sparkSession) as keep:
+        candidates = materialize(candidate_pairs(sets, threshold, keep, pairs_per_set).distinct())
 
     shared, sizes = F.col("shared"), (F.size("left_items"), F.size("right_items"))
     return (
@@ -64,53 +62,86 @@ def similar_sets(
     )
 
 
+def candidate_pairs(
+    sets: DataFrame,
+    threshold: Fraction,
+    keep: Callable[[DataFrame], DataFrame],
+    pairs_per_set: float = PAIRS_PER_SET,
+) -> DataFrame:
+    """A ``left_set`` and ``right_set`` for each signature that they share; ``keep`` writes a step.
+
+    A bucket that would pair too many sets is split by the next shared item, for as long as that
+    leaves fewer pairs. No bucket is ever dropped.
+    """
+    pairs, signature = F.col("pairs"), F.col("signature")
+    crowded = pairs > pairs_per_set * F.col("sets")
+    current, finished = keep(_counted(_first_signatures(_rarest_first(sets), threshold))), []
+    while not current.where(crowded).isEmpty():
+        parents = current.where(crowded).withColumns({"parent": signature, "before": pairs})
+        children = keep(_counted(_lengthened(parents)))
+        shrinks = F.sum(pairs / F.col("sets")) < SHRINK * F.first("before")
+        split = keep(children.groupBy("parent").agg(shrinks.alias("shrinks")).where("shrinks"))
+        split = shuffled(split.select("parent"))
+        finished.append(current.join(split.toDF("signature"), "signature", "anti"))
+        current = keep(children.join(split, "parent").drop("parent", "before"))
+    kept = (rows.select("on_left", "set", "signature") for rows in (*finished, current))
+    signatures = reduce(DataFrame.union, kept)
+    sides = (_side(signatures, side, "set", keep="signature") for side in ("left", "right"))
+    return next(sides).join(next(sides), "signature").drop("signature")
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set with its items ``ranked`` by the number of left and right sets they would pair."""
-    on_left = F.col("on_left")
-    pairs = F.count_if(on_left).cast("double") * F.count_if(~on_left)
+    """Each set's ``size``, and as ``rest`` its items that the other side has, rarest first."""
     items = sets.select("on_left", "set", F.explode("items").alias("item"))
+    shared = F.when(F.col("pairs") > 0, F.struct("pairs", "item"))
     return (
-        with_group_values(items, ["item"], "set", pairs=pairs)
+        with_group_values(items, ["item"], "set", pairs=_pair_count())
         .groupBy("on_left", "set")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "item"))).alias("ranked"))
+        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(shared))["item"].alias("rest"))
     )
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, max_pairs_per_item: int) -> DataFrame:
-    """The join keys of each set, each with its ``reach``.
+def _first_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Signatures of one item, each with the number of further items that a match is ``missing``.
 
-    A signature stands for the first item, or the first two, that the set shares with a partner.
-    Its reach is the most that the two can then share in all.
+    The smaller set of a pair must share more of itself, so fewer of its items can come first.
+    Marking a signature with the side that is the smaller keeps two late, common items apart.
     """
-    size, first, reach = F.col("size"), F.col("first"), F.col("reach")
-    fewest = F.ceil(size * threshold.numerator / threshold.denominator)
-    starts = sets.select(
-        "*", F.size("ranked").alias("size"), F.posexplode("ranked").alias("index", "first")
-    )
-    remaining = size - F.col("index")
-    starts = starts.where((first["pairs"] > 0) & (remaining >= fewest))
-
-    seconds = F.slice("ranked", F.col("index") + 2, (remaining - fewest + 1).cast("int"))
-    doubles = F.transform(
-        seconds,
-        lambda second, skipped: record(
-            key=F.xxhash64(first["item"], second["item"]), reach=remaining - skipped
-        ),
-    )
-    single = F.array(record(key=first["item"], reach=remaining))
-    only_shared_item = F.array(record(key=first["item"], reach=F.lit(1)))
-    options = F.when(first["pairs"] <= max_pairs_per_item, single).otherwise(
-        F.concat(doubles, only_shared_item)
-    )
-    keys = starts.select("on_left", "set", "size", F.inline(options)).where(reach >= fewest)
-
-    # The smaller set of a pair must share more of itself, so fewer of its keys can serve. Marking
-    # each key with the side that is the smaller keeps two late, common keys from ever meeting.
-    as_larger = F.array(~F.col("on_left"))
-    as_either = F.array(F.lit(True), F.lit(False))
-    roles = F.when(_is_enough(reach, size, size, threshold), as_either).otherwise(as_larger)
-    marked = keys.withColumn("left_is_smaller", F.explode(roles))
-    return marked.withColumn("signature", F.xxhash64("key", "left_is_smaller"))
+
+    def role(left_is_smaller: Column, share: Fraction) -> Column:
+        missing = F.ceil(F.col("size") * share.numerator / share.denominator).cast("int")
+        return record(signature=left_is_smaller.cast("long"), missing=missing)
+
+    on_left = F.col("on_left")
+    roles = role(~on_left, threshold), role(on_left, 2 * threshold / (1 + threshold))
+    return _lengthened(sets.select("on_left", "set", "rest", stack(roles)))
+
+
+def _lengthened(signatures: DataFrame) -> DataFrame:
+    """Extend each signature by every item that can be the next one shared with a match.
+
+    A signature that is enough by itself also goes on unextended, for matches that share no more.
+    """
+    rest, missing, skipped = F.col("rest"), F.col("missing"), F.col("skipped")
+    room = F.size(rest) - F.greatest(missing, F.lit(0))
+    longer = {
+        "signature": F.xxhash64("signature", F.get(rest, skipped)),
+        "rest": F.slice(rest, skipped + 2, F.size(rest)),
+        "missing": missing - 1,
+    }
+    skips = F.explode(F.sequence(F.lit(0), room))
+    options = signatures.where(room >= 0).withColumn("skipped", skips)
+    return options.withColumns(longer).drop("skipped", "pairs", "sets")
+
+
+def _counted(signatures: DataFrame) -> DataFrame:
+    """The signatures that both sides have, with their numbers of ``pairs`` and ``sets``."""
+    counts = {"pairs": _pair_count(), "sets": F.count("*")}
+    return with_group_values(signatures, ["signature"], "set", **counts).where("pairs > 0")
+
+
+def _pair_count() -> Column:
+    return F.count_if("on_left").cast("double") * F.count_if(~F.col("on_left"))
 
 
 def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -15,14 +15,25 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from studymirror.errors import LimitError
-from studymirror.functions.json_values import parse_document
+from studymirror.functions.json_values import (
+    PARSED,
+    child,
+    elements,
+    holds_long_number,
+    members,
+    with_parsed,
+)
 from studymirror.operators.profile import JSON_TYPES, path_profile
+from studymirror.operators.skew import with_group_values
 from studymirror.runtime import spread
 from studymirror.schema import DOCUMENT, KEY
+from studymirror.sources.scratch import temporary_table
 
 MISFIT = "misfit_record"
 MAX_TYPED_PATHS = 20_000
+MAX_MEMBERS = 500
+# Marks, in their metadata, the fields of an object that also has members without a column.
+PARTIAL = "beside_untyped_members"
 
 _SCALARS = {
     "string": StringType(),
@@ -32,34 +43,39 @@ _SCALARS = {
 }
 
 
-def infer_schema(documents: DataFrame, max_paths: int = MAX_TYPED_PATHS) -> StructType:
+def infer_schema(
+    documents: DataFrame, max_paths: int = MAX_TYPED_PATHS, max_members: int = MAX_MEMBERS
+) -> StructType:
     """The nested schema of all documents, giving each path the type that it has most often.
 
     Spark's own inference falls back to a string on any conflict, so a single odd document would
     turn a whole array of objects back into JSON text.
+
+    No document can stop or blank the job. A member gets no column if it is the rarer of two names
+    that differ only in case, if it is rare in an object with more than ``max_members`` names, or if
+    it is not among the ``max_paths`` commonest. ``typed_documents`` still keeps its value.
     """
     profile = path_profile(documents, type_names={**JSON_TYPES, int: "integer"})
-    found = profile.orderBy("path").take(max_paths + 1)
-    if len(found) > max_paths:
-        raise LimitError(f"More than {max_paths} typed paths: are values used as member names?")
+    with temporary_table(_paths(profile)) as paths:
+        found = _typed_paths(paths, max_members).take(max_paths)
 
     types: dict[str, Counter] = defaultdict(Counter)
+    members: dict[str, dict[str, Row]] = defaultdict(dict)
     for row in found:
-        types[row["path"]][row["json_type"]] = row["occurrences"]
-    members: dict[str, dict[str, str]] = defaultdict(dict)
-    for path in types:
-        if not path.endswith("[]"):
-            parent, dot, name = path.rpartition(".")
-            members[parent + dot][name] = path
+        types[row["path"]].update(row["types"])
+        if row["name"]:
+            members[row["parent"]].setdefault(row["name"].lower(), row)
 
     def struct_at(prefix: str) -> StructType:
-        return StructType([StructField(n, type_at(path)) for n, path in members[prefix].items()])
+        own = sorted(members[prefix].values(), key=lambda row: row["name"])
+        partial = {PARTIAL: True} if own and own[0]["siblings"] > len(own) else {}
+        return StructType([StructField(r["name"], type_at(r["path"]), True, partial) for r in own])
 
     def type_at(path: str) -> DataType:
         name = _commonest_type(types[path])
         if name == "array":
             return ArrayType(type_at(path + "[]"))
-        if name == "object" and _fits_parquet(struct := struct_at(path + ".")):
+        if name == "object" and (struct := struct_at(path + ".")).fields:
             return struct
         return _SCALARS.get(name, StringType())
 
@@ -70,24 +86,60 @@ def typed_documents(snapshot: DataFrame, schema: StructType) -> DataFrame:
     """Each row of a snapshot with a typed column per top-level member.
 
     A value of another type is converted if it can be, as the count ``"12"`` can, and is null
-    otherwise. So that nothing is lost, such a row also keeps its text in ``misfit_record``.
+    otherwise. So that nothing is lost, such a row also keeps its text in ``misfit_record``, as does
+    a row with a member that has no column. An object without typed members is held as JSON text.
     """
-    if not _fits_parquet(schema):
+    if not schema.fields:
         return snapshot.select(KEY, F.col(DOCUMENT).alias(MISFIT))
     strict = StructType([*schema, StructField(MISFIT, StringType())])
-    misfit = F.from_json(DOCUMENT, strict, {"columnNameOfCorruptRecord": MISFIT})[MISFIT]
-    typed = parse_document(F.col(DOCUMENT)).try_cast(schema)
-    converted = spread(snapshot).select(KEY, typed.alias("typed"), misfit.alias(MISFIT))
+    mistyped = F.from_json(DOCUMENT, strict, {"columnNameOfCorruptRecord": MISFIT})[MISFIT]
+    parsed, plain = F.col(PARSED), F.try_parse_json(DOCUMENT)
+    rounded = holds_long_number(F.to_json(parsed))
+    misfit = F.when(rounded | _has_untyped_member(parsed, schema), F.col(DOCUMENT))
+    converted = with_parsed(spread(snapshot), DOCUMENT).select(
+        KEY,
+        F.when(rounded, plain).otherwise(parsed).try_cast(schema).alias("typed"),
+        misfit.otherwise(mistyped).alias(MISFIT),
+    )
     return converted.select(KEY, "typed.*", MISFIT)
 
 
+def _paths(profile: DataFrame) -> DataFrame:
+    """Each path with its ``types`` and its ``parent``, and its ``name`` unless it is an element."""
+    paths = profile.groupBy("path").agg(
+        F.map_from_entries(F.collect_list(F.struct("json_type", "occurrences"))).alias("types"),
+        F.sum("documents").alias("documents"),
+    )
+    name = F.when(~F.col("path").endswith("[]"), F.substring_index("path", ".", -1))
+    return paths.withColumns({"name": name, "parent": F.regexp_extract("path", r"(?s).*\.", 0)})
+
+
+def _typed_paths(paths: DataFrame, max_members: int) -> DataFrame:
+    """The paths that may get a column, commonest first and so after their parents."""
+    named = F.when(F.col("name").isNotNull(), F.col("documents"))
+    shared = F.when(F.col("documents") > 1, named)
+    totals = {"siblings": F.count(named), "uses": F.sum(shared)}
+    placed = with_group_values(paths, ["parent"], "path", **totals)
+    # Fewer than ``max_members`` names can each have more than that share of an object's uses.
+    is_common = shared * max_members > F.col("uses")
+    typed = placed.where(F.col("name").isNull() | (F.col("siblings") <= max_members) | is_common)
+    return typed.orderBy(F.desc("documents"), F.length("path"), "path")
+
+
+def _has_untyped_member(value: Column, data_type: DataType) -> Column:
+    """Only objects that are known to have members without a column are looked into."""
+    if PARTIAL not in data_type.json():
+        return F.lit(False)
+    if isinstance(data_type, ArrayType):
+        return F.exists(elements(value), lambda e: _has_untyped_member(e, data_type.elementType))
+    checks = [_has_untyped_member(child(value, f.name), f.dataType) for f in data_type]
+    if PARTIAL in data_type[0].metadata:
+        checks.append(F.exists(members(value), lambda entry: ~entry["key"].isin(data_type.names)))
+    return F.array_contains(F.array(*checks), True)
+
+
 def _commonest_type(occurrences: Counter) -> str:
     counts = Counter({name: count for name, count in occurrences.items() if name != "null"})
     if "number" in counts:
         counts["number"] += counts.pop("integer", 0)
     return max(counts, key=lambda name: (counts[name], name), default="string")
-
-
-def _fits_parquet(struct: StructType) -> bool:
-    """Spark writes no empty struct, nor one with names that differ only in case."""
-    return 0 < len({name.lower() for name in struct.names}) == len(struct)

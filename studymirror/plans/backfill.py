@@ -17,17 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from studymirror.operators.backlog import STEP, change_sets_of, table_versions_of, trace_backlog
+from studymirror.operators.backlog import (
+    STEP,
+    change_sets_of,
+    changed_texts,
+    table_versions_of,
+    trace_backlog,
+)
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.reporting import LOG
-from studymirror.runtime import run_together
-from studymirror.schema import COMPONENTS, CORE, DOWNLOAD, ENVELOPE, STAMP, Component
+from studymirror.runtime import run_together, stored_bytes
+from studymirror.schema import COMPONENTS, CORE, DOCUMENT, DOWNLOAD, ENVELOPE, KEY, STAMP, Component
 from studymirror.sources.change_sets import PART_SCHEMAS
 from studymirror.sources.filesystem import Location
-from studymirror.sources.scratch import temporary_table
+from studymirror.sources.scratch import workspace
 from studymirror.sources.stored import write_by_id
-from studymirror.sources.versioned import ROWS
 
 DOWNLOADS_PER_PASS = 16
 
@@ -70,10 +75,12 @@ def sync_downloads(
 ) -> None:
     """Sync the downloads in ``history`` that are later than the last one the mirror finished.
 
-    A download that fails the version gate is recorded, with the reason, and changes nothing.
+    A download that fails the version gate, or that is new but older than the last one finished, is
+    recorded with the reason and changes nothing.
     """
     mirror.create_tables()
     _commit_prepared(mirror)
+    set_aside_late(mirror, history)
     pending = history.where(is_pending(mirror))
     # One verdict per date, so the calendar bounds this list.
     verdicts = stamp_summary(pending, mirror.layout, [DOWNLOAD]).collect()
@@ -90,13 +97,29 @@ def is_pending(mirror: Mirror) -> Column:
     return F.col(DOWNLOAD) > date.fromisoformat(finished) if finished else F.lit(True)
 
 
-def download_report(mirror: Mirror) -> DataFrame:
+def set_aside_late(mirror: Mirror, dated: DataFrame) -> None:
+    """Record as not accepted the downloads in ``dated`` that came after a later one was synced."""
+    if not (finished := _last_finished(mirror)):
+        return
+    past = dated.where(~is_pending(mirror)).select(DOWNLOAD)
+    late = past.subtract(download_report(mirror).select(DOWNLOAD)).collect()
+    total = mirror.downloads.latest().properties["total_records"]
+    for (day,) in sorted(late):
+        reason = f"Set aside: it arrived after the download of {finished}"
+        outcome = Outcome(day.isoformat(), message=reason, total_records=total)
+        mirror.downloads.commit({}, commits=0, finished=finished, **asdict(outcome))
+        LOG.warning("Download of %s: %s", outcome.download_date, reason)
+
+
+def download_report(mirror: Mirror, with_reason: bool = False) -> DataFrame:
     """One row per finished download: whether it was accepted, and what it changed."""
-    return mirror.downloads.history_table(REPORT_SCHEMA).drop("commit_number")
+    schema = f"{REPORT_SCHEMA}, message string" if with_reason else REPORT_SCHEMA
+    return mirror.downloads.history_table(schema).drop("commit_number")
 
 
 def _last_finished(mirror: Mirror) -> str:
-    return mirror.downloads.latest().properties.get(DOWNLOAD, "")
+    last = mirror.downloads.latest().properties
+    return last.get("finished") or last.get(DOWNLOAD, "")
 
 
 def _prepare(mirror: Mirror, history: DataFrame, verdicts: Sequence[Row]) -> list[Outcome]:
@@ -129,24 +152,35 @@ def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) ->
     tables = {part: table.new_folder() for part, table in mirror.tables.items()}
     wanted = history.where(F.col(DOWNLOAD).isin([verdict[DOWNLOAD] for verdict in accepted]))
 
-    with temporary_table(trace_backlog(wanted, steps, *mirror.rows(), mirror.layout)) as trace:
-        table_writes = [
-            partial(write_by_id, table_versions_of(trace, part), folder, STEP)
-            for part, folder in tables.items()
-        ]
-        change_set_writes = [
+    def write_versions(part: Component) -> None:
+        table = mirror.tables[part]
+        if due := [step for step, outcome in enumerate(outcomes) if outcome.writes(part)]:
+            buckets = table.bucket_count(stored_bytes(changed))
+            rows = table_versions_of(trace, changed, table.rows(), part, due, buckets)
+            layout = write_by_id(rows, tables[part], buckets, STEP)
+            for step in due:
+                outcomes[step].tables[part.name] = (_partition(spark, tables[part], step), layout)
+
+    with workspace(spark) as keep:
+        trace, _ = run_together(
+            spark,
+            partial(keep, trace_backlog(wanted, steps, *mirror.rows(), mirror.layout)),
+            partial(mirror.set_aside, {"download": wanted.select(KEY, DOCUMENT, DOWNLOAD)}),
+        )
+        changed, outcomes = run_together(
+            spark,
+            partial(keep, changed_texts(trace, wanted, mirror.layout)),
+            partial(_count_steps, trace, len(accepted)),
+        )
+        change_set_writes = (
             partial(rows.write.parquet, change_sets[name], partitionBy=STEP)
-            for name, rows in change_sets_of(trace, steps, len(accepted)).items()
-        ]
-        count = partial(_count_steps, trace, len(accepted))
-        outcomes, *file_properties = run_together(spark, count, *table_writes, *change_set_writes)
+            for name, rows in change_sets_of(trace, changed, steps, len(accepted)).items()
+        )
+        run_together(spark, *change_set_writes, *(partial(write_versions, p) for p in COMPONENTS))
 
     for step, outcome in enumerate(outcomes[1:], start=1):
         for name, folder in change_sets.items():
             outcome.change_set[name] = _partition(spark, folder, step)
-        for (part, folder), properties in zip(tables.items(), file_properties):
-            if outcome.writes(part):
-                outcome.tables[part.name] = (_partition(spark, folder, step), properties)
     return outcomes
 
 
@@ -194,8 +228,8 @@ def _commit_download(mirror: Mirror, outcome: Outcome) -> None:
     for part, table in mirror.tables.items():
         if outcome.writes(part) and table.last_change_set() != outcome.change_set["upserts"]:
             folder, file_properties = outcome.tables[part.name]
-            table.versions.commit(
-                {ROWS: folder},
+            table.commit(
+                folder,
                 change_set=outcome.change_set["upserts"],
                 version_holder=outcome.version_holder,
                 version_holder_json=outcome.version_holder_json,

@@ -5,23 +5,24 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymirror.errors import MalformedInputError
 from studymirror.functions.documents import bucket_of
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
+from studymirror.operators.skew import shuffled
 from studymirror.runtime import cached
 from studymirror.schema import BUCKET, KEY
-from studymirror.sources.archives import ARCHIVE, read_archives
+from studymirror.sources.archives import read_archives
 from studymirror.sources.folders import FILE_PATH, list_files
 from studymirror.sources.json_files import (
     EMPTY,
     MALFORMED,
-    RECORD_NUMBER,
+    OVERSIZE,
     file_name,
     file_records,
     is_build_input,
     is_json_file,
     parse_files,
     read_in_pieces,
+    strict_records,
     with_file_verdicts,
 )
 from studymirror.sources.pieces import PIECE_BYTES
@@ -43,12 +44,24 @@ def build_snapshot(
     leaves the previous snapshot in place.
     """
     contents = read_archives(snapshots.spark, archive_folder, is_build_input(layout))
-    folders = snapshots.new_folders(ROWS)
-    with cached(parse_files(contents, layout)) as files:
-        _require_well_formed(files)
-        records = file_records(files).withColumn(BUCKET, bucket_of(file_name(), layout))
-        write_buckets(records, folders[ROWS])
-    return snapshots.commit(folders, **properties)
+    return _publish_strictly(contents, snapshots, layout, **properties)
+
+
+def build_snapshot_from_files(
+    folder: str,
+    snapshots: VersionedFolder,
+    layout: DocumentLayout = STUDY_LAYOUT,
+    excluded: DataFrame | None = None,
+) -> Commit:
+    """``build_snapshot`` for a download that has been unpacked, and just as strict.
+
+    A failure names every malformed file. To go on without them, which a sync takes for deleting
+    their studies, pass that table of ``file_path`` back as ``excluded``.
+    """
+    listing = list_files(snapshots.spark, folder).where(is_build_input(layout))
+    if excluded is not None:
+        listing = listing.join(shuffled(excluded.select(FILE_PATH)), FILE_PATH, "anti")
+    return _publish_strictly(read_in_pieces(listing, folder), snapshots, layout)
 
 
 def load_valid_records(
@@ -59,19 +72,16 @@ def load_valid_records(
 ) -> Commit:
     """Publish the records of all sound ``.json`` files below a folder, bucketed by their keys.
 
-    Empty and malformed files are listed in the same commit; see ``rejected_files``.
+    Empty, malformed and oversize files are listed in the same commit; see ``rejected_files``.
     """
     listing = list_files(snapshots.spark, folder).where(is_json_file())
     folders = snapshots.new_folders(ROWS, REJECTED)
     with cached(parse_files(read_in_pieces(listing, folder, piece_bytes), layout)) as pieces:
         files = with_file_verdicts(pieces)
-        rejected = files.where(F.col("layout").isin(EMPTY, MALFORMED))
+        rejected = files.where(F.col("layout").isin(EMPTY, MALFORMED, OVERSIZE))
         rejected.select(FILE_PATH, F.col("layout").alias("reason")).write.parquet(folders[REJECTED])
-        placing = {
-            RECORD_NUMBER: F.col("records_before") + F.col(RECORD_NUMBER),
-            BUCKET: bucket_of(F.col(KEY), layout),
-        }
-        write_buckets(file_records(files).withColumns(placing), folders[ROWS])
+        records = file_records(files).withColumn(BUCKET, bucket_of(F.col(KEY), layout))
+        write_buckets(records, folders[ROWS])
     return snapshots.commit(folders)
 
 
@@ -80,10 +90,10 @@ def rejected_files(snapshots: VersionedFolder) -> DataFrame:
     return snapshots.read(f"{FILE_PATH} string, reason string", REJECTED)
 
 
-def _require_well_formed(files: DataFrame) -> None:
-    malformed = files.where(F.col("layout") == MALFORMED)
-    count, first = malformed.agg(F.count("*"), F.min(F.struct(ARCHIVE, FILE_PATH))).first()
-    if count:
-        raise MalformedInputError(
-            f"{count} malformed member(s), the first being {first[FILE_PATH]} in {first[ARCHIVE]}"
-        )
+def _publish_strictly(
+    contents: DataFrame, snapshots: VersionedFolder, layout: DocumentLayout, **properties: Any
+) -> Commit:
+    folders = snapshots.new_folders(ROWS)
+    with strict_records(contents, layout) as records:
+        write_buckets(records.withColumn(BUCKET, bucket_of(file_name(), layout)), folders[ROWS])
+    return snapshots.commit(folders, **properties)

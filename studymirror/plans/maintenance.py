@@ -18,7 +18,7 @@ from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.scratch import materialize
 from studymirror.sources.stored import StoredTable
 from studymirror.sources.tables import TARGET_FILE_BYTES, file_count, fingerprint, write_table
-from studymirror.sources.versioned import NO_COMMIT, ROWS, Commit, VersionedFolder
+from studymirror.sources.versioned import NO_COMMIT, Commit, VersionedFolder
 
 TERM_COUNTS_SCHEMA = "code string, studies_before bigint, studies_after bigint"
 
@@ -26,7 +26,8 @@ TERM_COUNTS_SCHEMA = "code string, studies_before bigint, studies_after bigint"
 def renormalize(mirror: Mirror) -> DataFrame:
     """Rewrite stored texts that predate the normal form, so that they stop showing as changes.
 
-    Returns the rewritten rows. They keep their version, as their content is the same.
+    Returns the rewritten rows. They keep their version, as their content is the same. Stored rows
+    with a null or repeated id are set aside first.
     """
 
     def outdated(part: Component) -> DataFrame:
@@ -38,7 +39,8 @@ def renormalize(mirror: Mirror) -> DataFrame:
             commit = mirror.tables[part].stage_merge(feed)
             commit(maintenance="renormalize")
 
-    rewrites = materialize(for_each_component(outdated))
+    find = partial(materialize, for_each_component(outdated))
+    rewrites, _ = run_together(mirror.spark, find, partial(mirror.set_aside, {}))
     run_together(mirror.spark, *(partial(rewrite, part) for part in mirror.tables))
     return rewrites
 
@@ -49,6 +51,8 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> C
     The files' id ranges do not overlap, so a lookup opens one file. The exception is an id with
     more rows than a file should hold, which runs on through neighbouring files. The new version is
     committed only if it has as many rows as the old.
+
+    Ranges are not buckets: the next diff shuffles the table's digests, and the next merge its rows.
     """
     base, folder = table.versions.latest(), table.new_folder()
     rows, text = table.raw_rows(base), table.component.column
@@ -68,7 +72,7 @@ def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> C
     if written != expected:
         raise VerificationError(f"Compaction wrote {written} of {expected} rows")
     settled = base.properties.get("settled", False)
-    return table.versions.commit({ROWS: folder}, after=base, settled=settled, maintenance="compact")
+    return table.commit(folder, after=base, settled=settled, maintenance="compact")
 
 
 def rows_in_file_order(table: StoredTable) -> DataFrame:

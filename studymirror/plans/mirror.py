@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from studymirror.runtime import run_together
 from studymirror.schema import COMPONENTS, CORE, DERIVED, ENVELOPE, KEY, PAYLOAD, STAMP
 from studymirror.sources.catalog import MERGE_ON_READ, CatalogTable
 from studymirror.sources.change_sets import ChangeSet
+from studymirror.sources.scratch import temporary_table
 from studymirror.sources.stored import StoredTable
+from studymirror.sources.tables import fingerprint_of
 from studymirror.sources.versioned import VersionedFolder
 
 PROVENANCE = (STAMP, ENVELOPE, "tables_updated")
@@ -75,9 +77,22 @@ class Mirror:
             self.tables[part] = CatalogTable.attach(self.tables[part], name, provider, properties)
         return self
 
+    def register(self, core: str, derived: str) -> Mirror:
+        """Keep the two stored tables readable under these new names in the catalog."""
+        self.create_tables()
+        self.set_aside({})
+        named = zip(self.tables.values(), (core, derived))
+        run_together(self.spark, *(partial(table.register, name) for table, name in named))
+        return self
+
     def create_tables(self) -> None:
-        """Create whichever stored table is absent, so that a first sync is all inserts."""
+        """Create whichever stored table is absent, so that a first sync is all inserts.
+
+        A catalog entry that a stopped job has left at the version before is brought up to date.
+        """
         run_together(self.spark, *(table.create for table in self.tables.values()))
+        for table in self.tables.values():
+            table.refresh_catalog()
 
     def rows(self) -> tuple[DataFrame, DataFrame]:
         """The current core and derived rows, one per id."""
@@ -112,16 +127,35 @@ class Mirror:
     def rows_to_quarantine(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
         """The null-id rows and losing repeats of a job's inputs and of adopted stored tables.
 
-        ``inputs`` are tables of an id and a text, by the name to file them under.
+        ``inputs`` are tables of an id and a text, by the name to file them under. A table of
+        several downloads has their date as a third column, which then becomes part of the name.
         """
         sources = dict(inputs)
         for part, table in self.tables.items():
             if not table.is_settled():
                 sources[part.table] = table.raw_rows().select(KEY, part.column)
-        labelled = (rows.select(F.lit(name), "*") for name, rows in sources.items())
+        labelled = (
+            rows.select(F.concat_ws(" ", F.lit(name), *rows.columns[2:]), *rows.columns[:2])
+            for name, rows in sources.items()
+        )
         rows = reduce(DataFrame.union, labelled).toDF("source", KEY, PAYLOAD)
         return losing_rows(rows, PAYLOAD, by=["source"])
 
+    def set_aside(self, inputs: Mapping[str, DataFrame], stamp: str | None = None) -> None:
+        """Append ``rows_to_quarantine`` to the quarantine, but nothing that it has got before.
+
+        A commit records the ``stamp`` and a fingerprint of each source's rows to know them again.
+        """
+        if not inputs and all(table.is_settled() for table in self.tables.values()):
+            return
+        earlier = (commit.properties.get("sources", {}) for commit in self.quarantine.history())
+        known = {entry for sources in earlier for entry in sources.items()}
+        with temporary_table(self.rows_to_quarantine(inputs)) as losers:
+            found = losers.groupBy("source").agg(fingerprint_of(*losers.columns)).collect()
+            if new := dict(set(map(tuple, found)) - known):
+                rows = losers.where(F.col("source").isin(*new))
+                self.quarantine.publish(rows, append=True, version_holder=stamp, sources=new)
+
     def provenance(self) -> DataFrame:
         """One row per change set committed to a table, with the version that it brought."""
         schema = ", ".join(f"{name} string" for name in PROVENANCE)

@@ -23,7 +23,6 @@ from studymirror.runtime import run_together
 from studymirror.schema import COMPONENTS, DOCUMENT, ENVELOPE, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.stored import PendingCommit
-from studymirror.sources.versioned import ROWS
 
 
 def require_single_version(snapshot: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Row:
@@ -45,13 +44,11 @@ def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> Cha
     mirror.create_tables()
     properties.update(version_holder=version[STAMP], computed_after=mirror.last_change_sets())
 
-    def stage_quarantine() -> dict[str, str]:
-        losers = mirror.rows_to_quarantine({"snapshot": snapshot.select(KEY, DOCUMENT)})
-        return mirror.quarantine.stage({ROWS: losers})
-
-    stage_changes = partial(_stage_change_set, mirror, snapshot, version["envelopes"])
-    set_aside, (changes, summary) = run_together(mirror.spark, stage_quarantine, stage_changes)
-    mirror.quarantine.commit(set_aside, append=True, change_set=changes.identity)
+    _, (changes, summary) = run_together(
+        mirror.spark,
+        partial(mirror.set_aside, {"snapshot": snapshot.select(KEY, DOCUMENT)}, version[STAMP]),
+        partial(_stage_change_set, mirror, snapshot, version["envelopes"]),
+    )
     mirror.change_sets.commit(changes.folders, **summary, **properties)
     return changes
 
@@ -140,12 +137,10 @@ def _stage_change_set(
 
 
 def _quarantine_inputs(mirror: Mirror, changes: ChangeSet) -> None:
-    """Set aside what a merge leaves out, unless the diff or an earlier try has done so."""
-    done = mirror.quarantine.latest().properties.get("change_set")
-    if changes.settled or done == changes.identity:
+    """Set aside what a merge leaves out, unless the diff has done so."""
+    if changes.settled:
         return
     inputs = {"deletions": changes.deletions.select(KEY, F.lit(None).cast("string"))}
     for part in COMPONENTS:
         inputs[f"{part.name}_upserts"] = routed_upserts(changes.upserts, part).select(KEY, PAYLOAD)
-    losers = mirror.rows_to_quarantine(inputs)
-    mirror.quarantine.publish(losers, append=True, change_set=changes.identity)
+    mirror.set_aside(inputs)

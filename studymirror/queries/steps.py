@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studymirror.functions.json_edits import NormalForm
 from studymirror.layout import STUDY_LAYOUT
 from studymirror.operators import diff, documents, merge, reports, versions
-from studymirror.operators.keys import greatest_per_key, one_row_per_key
+from studymirror.operators.keys import greatest_per_key
 from studymirror.plans import sync
 from studymirror.plans.trial import empty_mirror, mirror_copy, pending_change_set
 from studymirror.schema import COLUMNS_TO_UPDATE, CORE, DERIVED, KEY, PAYLOAD, STAMP, Component
@@ -51,7 +51,7 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's new and changed studies with their change flags. Nothing is written."""
     snapshot, *stored = read_tables(spark, data_dir, SNAPSHOT, CORE.table, DERIVED.table)
-    return _with_plain_list(diff.detect_upserts(snapshot, *map(one_row_per_key, stored)))
+    return _with_plain_list(diff.detect_upserts(snapshot, *map(greatest_per_key, stored)))
 
 
 def detect_deletions(spark: SparkSession, data_dir: str) -> DataFrame:

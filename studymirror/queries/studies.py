@@ -1,13 +1,18 @@
 """Queries about what the studies are and how they relate."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studymirror.analytics import identity, studies, terms
 from studymirror.models import branches, topics
 from studymirror.models.saved import load_or_train
-from studymirror.schema import CORE, DERIVED
-from studymirror.sources.scratch import materialize
-from studymirror.sources.tables import in_key_order, read_table, read_tables
+from studymirror.runtime import run_together
+from studymirror.schema import CORE, DERIVED, KEY
+from studymirror.sources.scratch import materialize, scratch_folder, temporary_table
+from studymirror.sources.tables import in_key_order, read_table, read_tables, write_table
+from studymirror.sources.versioned import VersionedFolder
 
 
 def study_summary_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -16,6 +21,22 @@ def study_summary_table(spark: SparkSession, data_dir: str, output: str | None =
     return materialize(in_key_order(summary), output)
 
 
+def study_detail_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored studies' sites, interventions, conditions, keywords and outcomes as five tables.
+
+    Each is written to a folder of its name, and the result is all of them as read back.
+    """
+    output = output or scratch_folder(spark, "details")
+    with temporary_table(studies.study_details(read_table(spark, data_dir, CORE.table))) as details:
+        tables = studies.detail_tables(details)
+        writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items())
+        written = run_together(spark, *writes)
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in zip(tables, written))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        "table_name", KEY, "position", "name", "kind", "city", "country", "latitude", "longitude"
+    )
+
+
 def condition_intervention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The studies, and the recruiting ones, for each pairing of condition and intervention."""
     stored = read_tables(spark, data_dir, CORE.table, DERIVED.table)
@@ -41,8 +62,8 @@ def suggest_condition_branch(
     A model at ``model_path`` is used as it is; otherwise one is trained and saved there.
     """
     examples = materialize(branches.branch_examples(read_table(spark, data_dir, "study_snapshot")))
-    model = load_or_train(spark, model_path, lambda: branches.train_branch_model(examples))
-    return branches.suggest_branches(model, examples)
+    saved = VersionedFolder(spark, model_path or scratch_folder(spark, "model"))
+    return branches.suggest_branches(branches.load_or_train(saved, examples), examples)
 
 
 def cluster_studies_by_terms(

@@ -10,21 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.studymirror.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_UNKNOWN_SIZE = 2**63 - 1
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column doubles the time to build the JSON expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Used unless the cluster sets them. Zstandard stores JSON in about half the space of the default
-# codec, and streaming state is kept on the executors' disks because it can outgrow their memory.
-PREFERRED_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Used unless the cluster sets it. Zstandard stores JSON in half the space of the default codec.
+PREFERRED_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def build_session(
@@ -68,14 +62,12 @@ def task_count(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """Stored size of all that ``rows`` is read from. Inputs of unknown size count as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    return sum(_input_sizes(rows))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` reads so little that a shuffle costs less than the stages to avoid it."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
+def stored_bytes(rows: DataFrame) -> int:
+    """Like ``input_bytes``, but inputs of unknown size count as nothing."""
+    return sum(size for size in _input_sizes(rows) if size < _UNKNOWN_SIZE)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -84,7 +76,8 @@ def spread(rows: DataFrame) -> DataFrame:
     JSON compresses about tenfold, so a file that Spark reads as one split can keep a core busy for
     seconds. Large inputs have enough splits and are not shuffled.
     """
-    if not is_small(rows):
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
+    if input_bytes(rows) >= int(limit):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -103,3 +96,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist(StorageLevel.DISK_ONLY)
     finally:
         rows.unpersist()
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())]

@@ -69,6 +69,17 @@ CHANGE_LOG_SCHEMA = (
     "derived_section_norm_json string, changed_at timestamp_ntz, received_at timestamp_ntz"
 )
 
+# The columns of the sheets that come with a download.
+SHEET_TYPES = {
+    "nct_id": "string",
+    "brief_title": "string",
+    "overall_status": "string",
+    "start_date": "string",
+    "screened": "bigint",
+    "dropout_rate": "double",
+    "audited": "boolean",
+}
+
 # The tables of a data folder, each stored there as <name>.parquet.
 TABLE_SCHEMAS = {
     "study_archives": "archive_name string, archive_bytes binary",

@@ -1,12 +1,11 @@
 """Read zip archives in parallel, however the members are spread over them.
 
-A zip ends in a directory of its members' offsets. One task per archive reads just that directory.
+A zip ends in a directory of its members' offsets. One task per archive streams that directory.
 The members are then dealt out in runs of neighbouring bytes, so even a single huge archive is read
 by the whole cluster, and is never unpacked to disk.
 """
 
 import io
-import struct
 import zipfile
 from collections.abc import Iterator
 from itertools import groupby
@@ -28,26 +27,20 @@ from studymirror.sources.folders import (
     map_files,
     task_filesystem,
 )
+from studymirror.sources.json_files import PIECE, json_pieces
+from studymirror.sources.pieces import PIECE_BYTES
+from studymirror.sources.zip_directory import Entry, open_member, read_directory
 
 ARCHIVE = "archive"
 RUN_BYTES = 1024 * 1024
 
 _MEMBER = pa.schema(
-    {
-        ARCHIVE: pa.string(),
-        FILE_PATH: pa.string(),
-        "header_offset": pa.int64(),
-        "compress_type": pa.int64(),
-        "compress_size": pa.int64(),
-        "file_size": pa.int64(),
-        "CRC": pa.int64(),
-    }
+    {ARCHIVE: pa.string(), FILE_PATH: pa.string(), **dict.fromkeys(Entry._fields[1:], pa.int64())}
+)
+_CONTENT = pa.schema(
+    {ARCHIVE: pa.string(), FILE_PATH: pa.string(), PIECE: pa.int64(), CONTENT: pa.binary()}
 )
-_ZIP_FIELDS = _MEMBER.names[2:]
-_CONTENT = pa.schema({ARCHIVE: pa.string(), FILE_PATH: pa.string(), CONTENT: pa.binary()})
 
-# A member's local header ends in the lengths of the name and extra field that precede its data.
-_LOCAL_HEADER = "<26xHH"
 # What Hadoop leaves beside the files that it copies or writes.
 _BOOKKEEPING_FILE = r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\z"
 
@@ -71,28 +64,36 @@ def list_members(archives: DataFrame, folder: str) -> DataFrame:
     def directory(file: pa.NativeFile, archive: dict) -> Iterator[tuple]:
         name = archive[FILE_PATH]
         try:
-            entries = zipfile.ZipFile(file).infolist()
+            for entry in read_directory(io.BufferedReader(file, RUN_BYTES)):
+                if not entry.file_path.endswith("/"):
+                    yield name, *entry
         except zipfile.BadZipFile as error:
             raise zipfile.BadZipFile(f"{name}: {error}") from error
-        for entry in entries:
-            if not entry.is_dir():
-                yield name, entry.filename, *(getattr(entry, field) for field in _ZIP_FIELDS)
 
     return map_files(archives.select(FILE_PATH), folder, directory, _MEMBER)
 
 
-def read_members(members: DataFrame, folder: str, run_bytes: int = RUN_BYTES) -> DataFrame:
-    """``archive``, ``file_path`` and binary ``content`` of each member, checked against its CRC."""
+def read_members(
+    members: DataFrame, folder: str, run_bytes: int = RUN_BYTES, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """``archive``, ``file_path`` and binary ``content`` of each member, checked against its CRC.
+
+    A large JSON-lines member comes as several rows, as from ``read_in_pieces``.
+    """
     spark = members.sparkSession
     uri = folder_uri(spark, folder)
 
+    def rows_of(file: BinaryIO, name: str, entries: Iterator[dict]) -> Iterator[tuple]:
+        for entry in (Entry(*map(listed.get, Entry._fields)) for listed in entries):
+            for piece in json_pieces(open_member(file, entry), entry.file_size, piece_bytes):
+                yield name, entry.file_path, *piece
+
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = task_filesystem(uri)
         wanted = (entry for batch in batches for entry in batch.to_pylist())
         for name, entries in groupby(wanted, itemgetter(ARCHIVE)):
             with io.BufferedReader(filesystem.open_input_file(f"{root}/{name}"), run_bytes) as file:
-                rows = ((name, entry[FILE_PATH], _extract(file, entry)) for entry in entries)
-                yield from to_batches(rows, _CONTENT)
+                yield from to_batches(rows_of(file, name, entries), _CONTENT)
 
     run = F.floor(F.col("header_offset") / run_bytes)
     return (
@@ -100,14 +101,3 @@ def read_members(members: DataFrame, folder: str, run_bytes: int = RUN_BYTES) ->
         .sortWithinPartitions(ARCHIVE, "header_offset")
         .mapInArrow(contents, from_arrow_schema(_CONTENT))
     )
-
-
-def _extract(file: BinaryIO, entry: dict) -> bytes:
-    """Read one member by its offset. Opening a ``ZipFile`` would read the directory again."""
-    info = zipfile.ZipInfo(entry[FILE_PATH])
-    for field in _ZIP_FIELDS:
-        setattr(info, field, entry[field])
-    file.seek(info.header_offset)
-    lengths = struct.unpack(_LOCAL_HEADER, file.read(struct.calcsize(_LOCAL_HEADER)))
-    file.seek(sum(lengths), io.SEEK_CUR)
-    return zipfile.ZipExtFile(file, "r", info).read()

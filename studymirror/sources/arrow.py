@@ -15,7 +15,7 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     for row in rows:
         pending.append(row)
         for index in binary:
-            size += len(row[index])
+            size += len(row[index] or b"")
         if len(pending) >= BATCH_ROWS or size >= BATCH_BYTES:
             yield _pack(pending, schema)
             pending, size = [], 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from studymirror.errors import MirrorError
 from studymirror.operators.merge import net_requests
 from studymirror.schema import KEY, PAYLOAD, STAMP
-from studymirror.sources.stored import PendingCommit, StoredTable
+from studymirror.sources.stored import SORT_ORDER, PendingCommit, StoredTable
 from studymirror.sources.versioned import NO_COMMIT, Commit
 
 # The Iceberg properties under which a merge leaves the files of unchanged rows alone.
@@ -33,12 +33,16 @@ class CatalogTable(StoredTable):
     def attach(
         table: StoredTable, name: str, provider: str, properties: Mapping[str, str]
     ) -> StoredTable:
-        """Keep a new stored table in the catalog, creating it there if absent."""
+        """Keep a new stored table in the catalog, creating it there in id order if absent."""
         if not table.spark.catalog.tableExists(name):
             writer = table.raw_rows(NO_COMMIT).drop(STAMP).writeTo(name).using(provider)
-            for setting, value in properties.items():
+            # Iceberg has a statement for the order of rows, and keeps the property for itself.
+            declared = {} if provider == "iceberg" else {SORT_ORDER: KEY}
+            for setting, value in {**properties, **declared}.items():
                 writer = writer.tableProperty(setting, value)
             writer.create()
+            if not declared:
+                table.spark.sql(f"ALTER TABLE {name} WRITE ORDERED BY {KEY}")
         table.versions.commit({}, after=NO_COMMIT, catalog_table=name)
         return CatalogTable.if_attached(table)
 

@@ -1,24 +1,26 @@
 """Comma-separated files with a header line."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import nullcontext
 
 import pyarrow as pa
+import pyarrow.csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studymirror.runtime import input_bytes
+from studymirror.errors import MissingInputError
+from studymirror.runtime import cached
 from studymirror.sources.filesystem import Location
-from studymirror.sources.folders import FILE_PATH, map_files, task_filesystem
-from studymirror.sources.pieces import byte_ranges, read_between, record_end
-from studymirror.sources.scratch import scratch_folder
-from studymirror.sources.tables import TARGET_FILE_BYTES, write_table
+from studymirror.sources.folders import FILE_PATH, map_file_batches, map_files
+from studymirror.sources.pieces import PIECE_BYTES, byte_ranges, read_between, record_end
+from studymirror.sources.tables import write_table
 
 # Types that a column can take, narrowest first, each with the form that all its cells must have.
 _CELL_FORMS = {
     "boolean": r"(?i)\A(?:true|false)\z",
-    "bigint": r"\A[-+]?[0-9]+\z",
-    "double": r"\A[-+]?(?:[0-9]{1,18}|[0-9]+\.[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z",
+    "bigint": r"\A[-+]?(?!0[0-9])[0-9]+\z",
+    "double": r"\A[-+]?(?!0[0-9])(?:[0-9]{1,18}|[0-9]+\.[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z",
 }
 _QUOTE_COUNT = pa.schema(
     {FILE_PATH: pa.string(), "start": pa.int64(), "end": pa.int64(), "quotes": pa.int64()}
@@ -26,42 +28,58 @@ _QUOTE_COUNT = pa.schema(
 
 
 def csv_to_parquet(
-    spark: SparkSession, source: str, target: str, types_if_empty: dict[str, str] | None = None
+    spark: SparkSession, source: str, target: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Convert the CSV files at ``source`` into one typed Parquet table, returned as read back.
 
-    A column without any value takes its type from ``types_if_empty``, or stays text.
+    A column has the Spark type that ``types`` gives it, and a cell that does not fit fails the job.
+    The other columns take their types from their values.
     """
-    cells = read_csv_text(spark, source)
-    types = {**(types_if_empty or {}), **infer_types(cells)}
-    typed = (cells[f"`{name}`"].cast(types.get(name, "string")) for name in cells.columns)
-    return write_table(cells.select(*typed), target)
+    cells, types = read_csv_text(spark, source), dict(types or {})
+    untyped = cells.drop(*types)
+    with cached(cells) if untyped.columns else nullcontext():
+        types |= infer_types(untyped) if untyped.columns else {}
+        typed = (cells[f"`{name}`"].cast(types.get(name, "string")) for name in cells.columns)
+        return write_table(cells.select(*typed), target)
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, piece_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """RFC 4180 files as columns of text, named by their common header. Empty cells are null.
 
-    Cells may hold line breaks, and Spark gives such a file to a single task. Large ``.csv`` files
-    are therefore first cut into smaller ones in scratch space.
+    Spark's reader gives a file whose cells hold line breaks to a single task, and rewrites those
+    line breaks. Here every file is cut between records, and Arrow parses the pieces.
     """
-    cells = _read(spark, path)
-    if input_bytes(cells) <= piece_bytes:
-        return cells
-    file = F.col("_metadata")
-    is_large = (file["file_size"] > piece_bytes) & file["file_name"].ilike("%.csv")
-    large = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(is_large)
-    if large.select("path").isEmpty():
-        return cells
-    return cells.where(~is_large).unionByName(_read(spark, _cut_files(large, path, piece_bytes)))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    root = str(Location(spark, path).enclosing_folder())
+    below_root = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    listing = files.select(below_root.alias(FILE_PATH), F.col("length").alias("size"))
+
+    def header(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
+        yield (_header(io.BufferedReader(file))[0],)
+
+    first = listing.orderBy(FILE_PATH).limit(1)
+    found = map_files(first, root, header, pa.schema({"names": pa.list_(pa.string())})).collect()
+    if not found:
+        raise MissingInputError(f"There is no CSV file at {path}")
+    schema = pa.schema(dict.fromkeys(found[0]["names"], pa.string()))
+
+    def parse(file: pa.NativeFile, piece: dict) -> list[pa.RecordBatch]:
+        lines = io.BufferedReader(file)
+        names, header_line = _header(lines)
+        if names != schema.names:
+            raise ValueError(f"{piece[FILE_PATH]} has the header {names}, not {schema.names}")
+        start = record_end(lines, piece["start"], piece["quoted_start"])
+        end = record_end(lines, piece["end"], piece["quoted_end"])
+        return _parse(header_line + read_between(lines, start, end), schema).to_batches()
+
+    return map_file_batches(_pieces(listing, root, piece_bytes), root, parse, schema)
 
 
 def infer_types(cells: DataFrame) -> dict[str, str]:
     """The narrowest type that holds every cell of each column; columns without a value have none.
 
     Unlike Spark's inference, this leaves dates as text, since the sheets mix days and months, and
-    gives whole numbers one width whatever their size.
+    gives whole numbers one width whatever their size. Digits with leading zeros are text.
     """
 
     def all_fit(cell: Column, type_name: str) -> Column:
@@ -77,46 +95,33 @@ def infer_types(cells: DataFrame) -> dict[str, str]:
     return {name: found for name, found in zip(cells.columns, types) if found}
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(
-        path, header=True, enforceSchema=False, multiLine=True, escape='"', recursiveFileLookup=True
+def _parse(text: bytes, schema: pa.Schema | None = None) -> pa.Table:
+    return pyarrow.csv.read_csv(
+        pa.BufferReader(text),
+        pyarrow.csv.ReadOptions(use_threads=False, block_size=len(text) + 1),
+        pyarrow.csv.ParseOptions(newlines_in_values=True),
+        pyarrow.csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True),
     )
 
 
-def _cut_files(files: DataFrame, source: str, piece_bytes: int) -> str:
-    """Write the pieces of large files, each under its file's header, to a new scratch folder.
+def _header(lines: io.BufferedReader) -> tuple[list[str], bytes]:
+    """A file's column names, and their line."""
+    line = read_between(lines, 0, record_end(lines, 0, in_quotes=False)).removesuffix(b"\n") + b"\n"
+    return _parse(line).column_names, line
 
-    An offset lies inside a quoted cell exactly if an odd number of quotes precede it. One pass
-    counts the quotes of each byte range, and a running sum tells the second where records end.
+
+def _pieces(listing: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    """The byte ranges of listed files, and whether each end of a range lies inside a quoted cell.
+
+    It does exactly if an odd number of quotes precede it. A file's last range need not be counted.
     """
-    spark = files.sparkSession
-    target = Location(spark, scratch_folder(spark, "csv_pieces"))
-    target.make_folder()
-    target_uri, root = target.resolved(), str(Location(spark, source).enclosing_folder())
 
     def count_quotes(file: pa.NativeFile, piece: dict) -> Iterator[tuple]:
         start, end = piece["start"], piece["end"]
-        yield piece[FILE_PATH], start, end, read_between(file, start, end).count(b'"')
+        quotes = read_between(file, start, end).count(b'"') if end < piece["size"] else 0
+        yield piece[FILE_PATH], start, end, quotes
 
-    def copy(file: pa.NativeFile, piece: dict) -> Iterator[tuple]:
-        lines = io.BufferedReader(file)
-        header = read_between(lines, 0, record_end(lines, 0, in_quotes=False))
-        start = record_end(lines, piece["start"], piece["quoted_start"])
-        end = record_end(lines, piece["end"], piece["quoted_end"])
-        filesystem, folder = task_filesystem(target_uri)
-        with filesystem.open_output_stream(f"{folder}/{piece['name']}.csv") as output:
-            output.write(header + read_between(lines, start, end))
-        yield (piece["name"],)
-
-    below_root = F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias(FILE_PATH)
-    ranges = byte_ranges(files.select(below_root, F.col("length").alias("size")), piece_bytes)
     quotes_to_end = F.sum("quotes").over(Window.partitionBy(FILE_PATH).orderBy("start"))
-    pieces = map_files(ranges, root, count_quotes, _QUOTE_COUNT).withColumns(
-        {
-            "quoted_start": (quotes_to_end - F.col("quotes")) % 2 == 1,
-            "quoted_end": quotes_to_end % 2 == 1,
-            "name": F.concat_ws("-", F.md5(FILE_PATH), "start"),
-        }
-    )
-    map_files(pieces, root, copy, pa.schema({"name": pa.string()})).count()
-    return str(target)
+    counted = map_files(byte_ranges(listing, piece_bytes), root, count_quotes, _QUOTE_COUNT)
+    ends = {"quoted_start": quotes_to_end - F.col("quotes"), "quoted_end": quotes_to_end}
+    return counted.withColumns({name: quotes % 2 == 1 for name, quotes in ends.items()})

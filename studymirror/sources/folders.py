@@ -4,19 +4,23 @@ Spark's own file readers keep the whole listing on one machine, and pass over em
 that start with ``_`` or ``.`` in silence. A load that must account for every file can do neither.
 """
 
+import os
 import posixpath
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import chain, starmap
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from studymirror.errors import MissingInputError
 from studymirror.runtime import task_count
 from studymirror.sources.arrow import to_batches
 from studymirror.sources.filesystem import Location
+from studymirror.sources.scratch import materialize
 
 FILE_PATH = "file_path"
 CONTENT = "content"
@@ -30,25 +34,23 @@ _FILE = pa.schema({FILE_PATH: pa.string(), CONTENT: pa.binary()})
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``: its relative ``file_path``, ``size`` and ``modified`` time.
 
-    One task lists the folder itself; its subfolders are then listed side by side.
+    The tree is walked level by level, and the folders of a level are listed side by side. Entries
+    leave a task in batches.
     """
     uri = folder_uri(spark, folder)
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = task_filesystem(uri)
-            for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"]))
-                for path in batch[FILE_PATH].filter(batch["is_folder"]).to_pylist():
-                    selector = FileSelector(path_below(root, path), recursive=recursive)
-                    found = filesystem.get_file_info(selector)
-                    yield from to_batches((_entry(info, root) for info in found), _ENTRY)
-
-        return entries.mapInArrow(listing, from_arrow_schema(_ENTRY))
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = task_filesystem(uri)
+        paths = (path for batch in batches for path in batch[FILE_PATH].to_pylist())
+        return to_batches((e for path in paths for e in _entries(filesystem, root, path)), _ENTRY)
 
-    top = pa.Table.from_pylist([{FILE_PATH: "", "is_folder": True}], _ENTRY)
-    children = open_folders(spark.createDataFrame(top), recursive=False)
-    return open_folders(_dealt_out(children), recursive=True).drop("is_folder")
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias(FILE_PATH)), []
+    while True:
+        seen, listed = Observation(), folders.mapInArrow(entries, from_arrow_schema(_ENTRY))
+        levels.append(materialize(listed.observe(seen, F.bool_or("is_folder").alias("folder"))))
+        if not seen.get["folder"]:
+            return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+        folders = _dealt_out(levels[-1].where("is_folder").select(FILE_PATH))
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -67,16 +69,22 @@ def map_files(
     schema: pa.Schema,
 ) -> DataFrame:
     """The rows that ``rows_of`` makes of each row of a listing and its opened ``file_path``."""
-    uri = folder_uri(listing.sparkSession, folder)
 
-    def all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        filesystem, root = task_filesystem(uri)
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with filesystem.open_input_file(path_below(root, entry[FILE_PATH])) as file:
-                yield from rows_of(file, entry)
+    def batches(files: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        return to_batches(chain.from_iterable(starmap(rows_of, files)), schema)
+
+    return _map_opened(listing, folder, batches, schema)
+
 
-    return _dealt_out(listing).mapInArrow(
-        lambda batches: to_batches(all_rows(batches), schema), from_arrow_schema(schema)
+def map_file_batches(
+    listing: DataFrame,
+    folder: str,
+    batches_of: Callable[[pa.NativeFile, dict], Iterable[pa.RecordBatch]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """``map_files`` for a reader that makes Arrow batches itself."""
+    return _map_opened(
+        listing, folder, lambda files: chain.from_iterable(starmap(batches_of, files)), schema
     )
 
 
@@ -103,10 +111,31 @@ def path_below(root: str, relative: str) -> str:
     return posixpath.normpath(posixpath.join(root, relative))
 
 
+def _map_opened(listing: DataFrame, folder: str, read: Callable, schema: pa.Schema) -> DataFrame:
+    uri = folder_uri(listing.sparkSession, folder)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        filesystem, root = task_filesystem(uri)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with filesystem.open_input_file(path_below(root, entry[FILE_PATH])) as file:
+                yield file, entry
+
+    dealt = _dealt_out(listing)
+    return dealt.mapInArrow(lambda batches: read(opened(batches)), from_arrow_schema(schema))
+
+
 def _dealt_out(listing: DataFrame) -> DataFrame:
     """A listing spread over many tasks, however few bytes the listing itself has."""
     return listing.repartition(task_count(listing.sparkSession), *listing.columns)
 
 
-def _entry(info: FileInfo, root: str) -> tuple:
-    return info.path[len(root) + 1 :], info.type == FileType.Directory, info.size, info.mtime_ns
+def _entries(filesystem: FileSystem, root: str, path: str) -> Iterator[tuple]:
+    """What lies directly in one folder. Only mounted folders can be read entry by entry."""
+    if isinstance(filesystem, LocalFileSystem):
+        for entry in os.scandir(path_below(root, path)):
+            about = entry.stat()
+            yield posixpath.join(path, entry.name), entry.is_dir(), about.st_size, about.st_mtime_ns
+    else:
+        for info in filesystem.get_file_info(FileSelector(path_below(root, path))):
+            is_folder = info.type == FileType.Directory
+            yield posixpath.join(path, info.base_name), is_folder, info.size, info.mtime_ns

@@ -6,28 +6,33 @@ A file holds one document, or one on every non-blank line. The functions here ta
 
 import io
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studymirror.errors import MalformedInputError
 from studymirror.functions.columns import evaluate_once, let, record
 from studymirror.functions.json_trees import load_document
 from studymirror.functions.json_values import parse_document, strip, text_at
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
-from studymirror.runtime import spread
+from studymirror.runtime import cached, spread
 from studymirror.schema import BUCKET, DOCUMENT, KEY
-from studymirror.sources.folders import CONTENT, FILE_PATH, map_files
+from studymirror.sources.folders import CONTENT, FILE_PATH, list_files, map_files
 from studymirror.sources.pieces import PIECE_BYTES, byte_ranges, read_between, record_end
-from studymirror.sources.scratch import materialize
+from studymirror.sources.scratch import materialize, scratch_folder
 
 RECORD_NUMBER = "record_number"
 EMPTY = "empty"
 MALFORMED = "malformed"
+OVERSIZE = "oversize"
 PIECE = "piece"
 
-# Spark's variant type holds no larger value, so a larger file can only be JSON lines.
+# Spark's variant type holds no larger value.
 MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
+FILES_IN_MESSAGE = 1000
 
 _PIECE_SCHEMA = pa.schema({FILE_PATH: pa.string(), PIECE: pa.int64(), CONTENT: pa.binary()})
 _BLANK = r"\A[ \t\r]*\z"
@@ -52,32 +57,37 @@ def read_in_pieces(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYT
     """The ``content`` of listed files, with a large JSON-lines file cut into rows of whole lines.
 
     ``piece`` orders the rows of a cut file and is null for the others. After ``parse_files``, pass
-    the rows through ``with_file_verdicts``.
+    the rows through ``with_file_verdicts``. A file is JSON lines if its first line is a document.
+    Any other file that is too large to be a document has a null content.
     """
 
-    def must_be_lines(file: pa.NativeFile, size: int) -> bool:
-        if size > MAX_DOCUMENT_BYTES:
-            return True
-        first_line = file.read(piece_bytes).lstrip().partition(b"\n")[0]
-        return load_document(first_line.decode(errors="replace")) is not None
-
     def read(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
         path, size, start = entry[FILE_PATH], entry["size"], entry["start"]
-        if size > piece_bytes and must_be_lines(file, size):
-            lines = io.BufferedReader(file)
+        lines = io.BufferedReader(file)
+        if size > piece_bytes and _is_document(_first_line(lines)):
             first = record_end(lines, start) if start else 0
             yield path, start, read_between(lines, first, record_end(lines, entry["end"]))
         elif start == 0:
-            yield path, None, read_between(file, 0, size)
+            yield path, None, read_between(lines, 0, size) if size <= MAX_DOCUMENT_BYTES else None
 
     return map_files(byte_ranges(listing, piece_bytes), folder, read, _PIECE_SCHEMA)
 
 
+def json_pieces(stream: BinaryIO, size: int, piece_bytes: int) -> Iterator[tuple]:
+    """The ``piece`` and ``content`` of a file that can only be read from its start."""
+    head = _first_line(stream) if size > piece_bytes else b""
+    if not _is_document(head):
+        yield None, head + stream.read() if size <= MAX_DOCUMENT_BYTES else None
+        return
+    yield 0, head
+    yield from enumerate(iter(lambda: stream.read(piece_bytes) + stream.readline(), b""), start=1)
+
+
 def parse_files(files: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
     """Replace each file's content by its ``layout`` and its ``records`` of key and text.
 
-    The layout is ``document``, ``lines``, ``empty`` or ``malformed``. One bad line makes a file
-    malformed, and a malformed file has no records.
+    The layout is ``document``, ``lines``, ``empty``, ``oversize`` or ``malformed``. One bad line
+    makes a file malformed, and only the first two layouts have records.
     """
     text, whole, found = F.col(CONTENT).cast("string"), F.col("whole"), F.col("found")
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_BLANK))
@@ -90,7 +100,7 @@ def parse_files(files: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Data
     shape = F.when(whole.isNotNull(), "document").when(F.size(found) > 0, "lines").otherwise(EMPTY)
     return parsed.select(
         *files.drop(CONTENT).columns,
-        F.when(sound, shape).otherwise(MALFORMED).alias("layout"),
+        F.when(sound, shape).when(text.isNull(), OVERSIZE).otherwise(MALFORMED).alias("layout"),
         F.when(sound, found).otherwise(F.array()).alias("records"),
     )
 
@@ -124,9 +134,46 @@ def file_records(parsed: DataFrame, keep_rejected: bool = False) -> DataFrame:
     With ``keep_rejected``, a file without records gives one row with a null number.
     """
     explode = F.posexplode_outer if keep_rejected else F.posexplode
-    about_file = parsed.drop("records").columns
-    records = parsed.select(*about_file, explode("records").alias("index", "record"))
-    return records.select(*about_file, (F.col("index") + 1).alias(RECORD_NUMBER), "record.*")
+    about_file = parsed.drop("records", "records_before", PIECE).columns
+    before = F.col("records_before") if "records_before" in parsed.columns else 0
+    number = (F.col("index") + before + 1).alias(RECORD_NUMBER)
+    records = parsed.select("*", explode("records").alias("index", "record"))
+    return records.select(*about_file, number, "record.*")
+
+
+@contextmanager
+def strict_records(
+    contents: DataFrame, layout: DocumentLayout = STUDY_LAYOUT
+) -> Iterator[DataFrame]:
+    """The ``file_records`` of files read in pieces, which are parsed only once within the block.
+
+    Raises ``MalformedInputError``, with a table of them all, if any file is malformed or oversize.
+    """
+    with cached(parse_files(contents, layout)) as pieces:
+        files = with_file_verdicts(pieces)
+        names = files.drop(PIECE, "layout", "records", "records_before").columns[::-1]
+        bad = files.where(F.col("layout").isin(MALFORMED, OVERSIZE)).select(*names, "layout")
+        if count := bad.count():
+            path = scratch_folder(contents.sparkSession, "unreadable_files")
+            bad = materialize(bad, path)
+            named = bad.orderBy(*names).select(F.concat_ws(" in ", *names)).take(FILES_IN_MESSAGE)
+            listed = "".join(f"\n  {name}" for (name,) in named)
+            raise MalformedInputError(f"{count} unreadable file(s), listed at {path}:{listed}", bad)
+        yield file_records(files)
+
+
+def read_strictly(contents: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
+    """``strict_records`` as a table in scratch space."""
+    with strict_records(contents, layout) as records:
+        return materialize(records)
+
+
+def read_json_folder(
+    spark: SparkSession, folder: str, layout: DocumentLayout = STUDY_LAYOUT
+) -> DataFrame:
+    """A snapshot from all ``.json`` files below a folder, however indented. A bad one fails it."""
+    contents = read_in_pieces(list_files(spark, folder).where(is_json_file()), folder)
+    return read_strictly(contents, layout).select(KEY, DOCUMENT)
 
 
 def validate_files(files: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> DataFrame:
@@ -169,6 +216,17 @@ def write_json_lines(documents: DataFrame, path: str) -> None:
     documents.select(DOCUMENT).write.text(path)
 
 
+def _first_line(stream: BinaryIO) -> bytes:
+    """The first line that is not blank, as far as a document can reach."""
+    while (line := stream.readline(MAX_DOCUMENT_BYTES)) and not line.strip(b" \t\r\n"):
+        pass
+    return line
+
+
+def _is_document(line: bytes) -> bool:
+    return load_document(line.decode(errors="replace")) is not None
+
+
 def _record(text: Column, layout: DocumentLayout) -> Column:
     """Key and stripped text of a document; null for any other text."""
 

@@ -50,6 +50,18 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield lambda rows: tables.enter_context(temporary_table(rows))
 
 
+@contextmanager
+def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For an iteration: gives a function that writes a pass and then removes the one before."""
+    with ExitStack() as current:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(temporary_table(rows))
+
+        yield advance
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir():

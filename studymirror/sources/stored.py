@@ -8,16 +8,23 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymirror.operators.keys import greatest_per_key, one_row_per_key
+from studymirror.errors import MirrorError
+from studymirror.operators.keys import greatest_per_key
 from studymirror.operators.merge import merge_feed
-from studymirror.runtime import is_small, shuffle_partitions
+from studymirror.runtime import shuffle_partitions, stored_bytes
 from studymirror.schema import KEY, STAMP, Component
+from studymirror.sources.filesystem import Location
 from studymirror.sources.tables import read_parquet
 from studymirror.sources.versioned import NO_COMMIT, ROWS, Commit, VersionedFolder
 
 # Makes a prepared change visible, recording its keyword arguments with the commit.
 PendingCommit = Callable[..., Commit]
 
+# A task reads and writes a whole bucket, so the buckets are doubled when they outgrow this.
+MAX_BUCKET_BYTES = 256 * 1024 * 1024
+# The table property that names the order of the rows in a table's files.
+SORT_ORDER = "sort-order"
+
 
 class StoredTable:
     """A versioned table of id, text and stamp.
@@ -31,6 +38,7 @@ class StoredTable:
         self.component = component
         self.versions = VersionedFolder(spark, path)
         self.schema = f"{KEY} string, {component.column} string, {STAMP} string"
+        self._name_file = Location(spark, f"{path}/catalog_name")
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -54,54 +62,114 @@ class StoredTable:
     def raw_rows(self, commit: Commit | None = None) -> DataFrame:
         """Every row in the files of a version, by default the newest."""
         commit = commit or self.versions.latest()
-        if commit.properties.get("buckets") != shuffle_partitions(self.spark):
+        if "buckets" not in commit.properties:
             return read_parquet(self.spark, self.schema, *commit.folders.values())
         with _catalog_entry(self.spark) as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema}) USING parquet "
-                f"CLUSTERED BY ({KEY}) SORTED BY ({KEY}) "
-                f"INTO {commit.properties['buckets']} BUCKETS LOCATION {{folder}}",
-                folder=commit.folders[ROWS],
-            )
+            self._declare(name, commit)
             return self.spark.table(name)
 
     def rows(self) -> DataFrame:
         """One row per id. In adopted files, null ids are ignored and the greatest text counts."""
-        return self.raw_rows() if self.is_settled() else one_row_per_key(self.raw_rows())
+        return self.raw_rows() if self.is_settled() else greatest_per_key(self.raw_rows())
 
     def new_folder(self) -> str:
         """An unused path to write a version of the table to."""
         return self.versions.new_folders(ROWS)[ROWS]
 
+    def bucket_count(self, incoming_bytes: int) -> int:
+        """The buckets for the next version: as many as now, unless it has outgrown them."""
+        current = self.versions.latest()
+        size = stored_bytes(read_parquet(self.spark, self.schema, *current.folders.values()))
+        buckets = max(current.properties.get("buckets", 1), shuffle_partitions(self.spark))
+        while buckets * MAX_BUCKET_BYTES < max(size, incoming_bytes):
+            buckets *= 2
+        return buckets
+
     def stage_merge(self, feed: DataFrame) -> PendingCommit:
         """Write the table as it is after ``feed``. The commit fails if another has overtaken it."""
         base, folder = self.versions.latest(), self.new_folder()
-        stored = self.raw_rows(base)
+        stored, buckets = self.raw_rows(base), self.bucket_count(stored_bytes(feed))
         if not base.properties.get("settled"):
             stored = greatest_per_key(stored)
-        file_properties = write_by_id(merge_feed(stored, feed, self.component), folder)
-        return partial(self.versions.commit, {ROWS: folder}, after=base, **file_properties)
-
-
-def write_by_id(rows: DataFrame, folder: str, *partition_by: str) -> Mapping[str, Any]:
-    """Write one row per id as files ordered by id. Returns the commit properties of the files.
-
-    ``rows`` should come out of a join, aggregate or window on the id. Their shuffle partitions are
-    then kept as the table's buckets at no cost, and the next diff and merge join the table without
-    shuffling it. A small table is not worth a file per bucket.
+        merged = merge_feed(stored, feed, self.component)
+        # The join runs in the table's buckets, unless the session has more shuffle partitions.
+        if buckets != max(base.properties.get("buckets", 1), shuffle_partitions(self.spark)):
+            merged = merged.repartition(buckets, KEY)
+        return partial(self.commit, folder, after=base, **write_by_id(merged, folder, buckets))
+
+    def commit(self, folder: str, **options: Any) -> Commit:
+        """Publish a written version, also under the table's name in the catalog if it has one."""
+        commit = self.versions.commit({ROWS: folder}, **options)
+        self.refresh_catalog()
+        return commit
+
+    def register(self, name: str) -> None:
+        """From now on keep the table readable as ``name``, declared as sorted by id."""
+        if self.spark.catalog.tableExists(name) or self.catalog_name():
+            raise MirrorError(f"{name} is taken, or {self.component.table} has a name already")
+        base = self.versions.latest()
+        if "buckets" not in base.properties:
+            folder, buckets = self.new_folder(), self.bucket_count(0)
+            layout = write_by_id(self.rows().repartition(buckets, KEY), folder, buckets)
+            self.commit(folder, after=base, maintenance="register", **layout)
+        self._name_file.create_text(name)
+        self.refresh_catalog()
+
+    def catalog_name(self) -> str | None:
+        """The name under which the table is registered, if it is."""
+        return self._name_file.read_text() if self._name_file.exists() else None
+
+    def refresh_catalog(self) -> None:
+        """Point the table's catalog entry, if it has one, at the newest version."""
+        if not (name := self.catalog_name()):
+            return
+        commit = self.versions.latest()
+        if self.spark.catalog.tableExists(name):
+            folder = _declared_location(self.spark, name)
+            if folder == commit.folders[ROWS]:
+                return
+            if not folder.startswith(f"{self.versions.path}/data/"):
+                raise MirrorError(f"{name} has become another table than {self.versions.path}")
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        self._declare(name, commit)
+
+    def _declare(self, name: str, commit: Commit) -> None:
+        buckets = commit.properties.get("buckets")
+        layout = f"CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {buckets} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER({{name}}) ({self.schema}) USING parquet {layout} "
+            f"LOCATION {{folder}} TBLPROPERTIES ('{SORT_ORDER}' = '{KEY}')",
+            name=name,
+            folder=commit.folders[ROWS],
+        )
+
+
+def write_by_id(
+    rows: DataFrame, folder: str, buckets: int, *partition_by: str
+) -> Mapping[str, Any]:
+    """Write one row per id as buckets ordered by id. Returns the commit properties of the files.
+
+    ``rows`` should lie hashed by id in as many partitions, which then become the files at no cost.
+    The next diff and merge join the table without shuffling it.
     """
-    spark = rows.sparkSession
-    if is_small(rows):
-        ordered = rows.sortWithinPartitions(*partition_by, KEY)
-        ordered.write.parquet(folder, partitionBy=list(partition_by))
-        return {"settled": True}
-    buckets = shuffle_partitions(spark)
     writer = rows.write.partitionBy(*partition_by).bucketBy(buckets, KEY).sortBy(KEY)
-    with _catalog_entry(spark) as name:
+    with _catalog_entry(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=folder)
     return {"settled": True, "buckets": buckets}
 
 
+def declared_order(spark: SparkSession, name: str) -> str:
+    """The column by which a registered table's catalog entry says that its files are sorted."""
+    query = f"SHOW TBLPROPERTIES IDENTIFIER(:name) ('{SORT_ORDER}')"
+    return spark.sql(query, {"name": name}).first()["value"]
+
+
+def _declared_location(spark: SparkSession, name: str) -> str:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    details = {row["col_name"]: row["data_type"] for row in described}
+    return str(Location(spark, details.get("Location", "/")))
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A name for a short-lived external table, as Spark knows buckets only through its catalog.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymirror.errors import MissingInputError
@@ -70,6 +70,10 @@ def file_count(
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes when the rows do, whatever their order. Needs no shuffle."""
-    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
-    count, hashes = rows.agg(F.count("*"), total).first()
-    return f"{count}:{hashes or 0}"
+    return rows.agg(fingerprint_of(*rows.columns)).first()[0]
+
+
+def fingerprint_of(*columns: str) -> Column:
+    """``fingerprint`` as an aggregate."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+    return F.concat_ws(":", F.count("*"), F.coalesce(total, F.lit(0)))

@@ -5,19 +5,23 @@ nearly every study again, so joining a batch with that table is far cheaper than
 function called once per study. Absence means nothing here, so there are no deletions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from studymirror.functions.columns import digest
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
-from studymirror.operators.components import with_components, with_digests
-from studymirror.operators.downloads import as_before, by_download, download_documents
+from studymirror.operators.components import with_components
+from studymirror.operators.downloads import as_before, by_download, per_download
+from studymirror.operators.keys import greatest_per_key, prefilter
 from studymirror.runtime import cached
 from studymirror.schema import COMPONENTS, CORE, DERIVED, DOWNLOAD, INSERT, KEY, OPERATION, UPDATE
 from studymirror.sources.versioned import VersionedFolder
-from studymirror.streaming.runner import has_batch, start_batches
+from studymirror.streaming.runner import has_batch, is_due_for_rewrite, start_batches
 
-KNOWN_SCHEMA = f"{KEY} string, {CORE.digest} binary, {DERIVED.digest} binary"
+KNOWN_SCHEMA = f"{KEY} string, batch bigint, {CORE.digest} binary, {DERIVED.digest} binary"
 CHANGES_SCHEMA = (
     f"{KEY} string, {DOWNLOAD} date, {OPERATION} string, "
     f"{CORE.changed} boolean, {DERIVED.changed} boolean"
@@ -52,17 +56,25 @@ class ChangeDetector:
             changes = compared.where(F.col(DOWNLOAD).isNotNull() & differs).select(
                 KEY, DOWNLOAD, OPERATION, CORE.changed, DERIVED.changed
             )
-            latest = compared.where("is_latest").select(KEY, CORE.digest, DERIVED.digest)
             if not has_batch(self.found, batch_id):
                 self.found.publish(changes, append=True, batch_id=batch_id)
-            self.known.publish(latest, batch_id=batch_id)
+            self._remember(compared.where(F.col(DOWNLOAD).isNotNull() & differs), batch_id)
+
+    def _remember(self, changed: DataFrame, batch_id: int) -> None:
+        """Append the last digests of the studies that changed, or merge all that is known."""
+        last = greatest_per_key(changed.select(KEY, DOWNLOAD, CORE.digest, DERIVED.digest))
+        news = last.select(KEY, F.lit(batch_id).cast("long").alias("batch"), *last.columns[2:])
+        rewrite = is_due_for_rewrite(self.known, KNOWN_SCHEMA)
+        if rewrite:
+            news = greatest_per_key(news.union(self.known.read(KNOWN_SCHEMA)))
+        self.known.publish(news, append=not rewrite, batch_id=batch_id)
 
     def _compare(self, documents: DataFrame) -> DataFrame:
-        """Line up each study's known digests, which have no date, and its new documents."""
-        arrived = with_digests(with_components(download_documents(documents), self.layout))
-        sightings = arrived.select(KEY, DOWNLOAD, CORE.digest, DERIVED.digest).unionByName(
-            self.known.read(KNOWN_SCHEMA), allowMissingColumns=True
-        )
+        """Line up the batch's documents with their studies' known digests, which have no date."""
+        digests = {part.digest: digest(part.column) for part in COMPONENTS}
+        arrived = per_download(documents, partial(with_components, layout=self.layout), **digests)
+        known = greatest_per_key(prefilter(self.known.read(KNOWN_SCHEMA), documents.select(KEY)))
+        sightings = arrived.unionByName(known.drop("batch"), allowMissingColumns=True)
         study = by_download(KEY)
         is_first = F.row_number().over(study) == 1
         return sightings.withColumns(

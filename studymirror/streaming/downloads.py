@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studymirror.errors import MissingInputError
-from studymirror.plans.backfill import DOWNLOADS_PER_PASS, is_pending, sync_downloads
+from studymirror.plans.backfill import (
+    DOWNLOADS_PER_PASS,
+    is_pending,
+    set_aside_late,
+    sync_downloads,
+)
 from studymirror.plans.mirror import Mirror
 from studymirror.schema import DOWNLOAD, HISTORY_SCHEMA
 from studymirror.sources.filesystem import Location
@@ -25,7 +30,7 @@ NOTICE_SCHEMA = f"{DOWNLOAD} date, documents bigint"
 def announce_download(spark: SparkSession, inbox: str, download: date, documents: int) -> None:
     """Declare a download complete with this many rows.
 
-    Announce downloads oldest first: one that is older than the last synced is never applied.
+    Announce downloads oldest first: one that is older than the last synced is set aside.
     """
     notice = json.dumps({DOWNLOAD: download.isoformat(), "documents": documents})
     Location(spark, f"{inbox}/notices/{download.isoformat()}.json").create_text(notice)
@@ -52,6 +57,7 @@ def start_download_sync(
         due = dict(announced.where(is_pending(mirror) & (F.col(DOWNLOAD) <= latest)).collect())
         if due:
             sync_downloads(mirror, _complete_downloads(spark, inbox, due), downloads_per_batch)
+        set_aside_late(mirror, batch)
 
     Location(spark, notices).make_folder()
     watcher = spark.readStream.option("maxFilesPerTrigger", downloads_per_batch)

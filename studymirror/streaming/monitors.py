@@ -28,8 +28,8 @@ def start_change_counts(
 ) -> StreamingQuery:
     """Count a stream of change-log rows by day and pattern, each change once.
 
-    No row is too late, so there is no watermark and every change id stays in the state store. Run
-    this with the RocksDB state store, as sessions from ``build_session`` do.
+    No row is too late, so there is no watermark and every change id stays in the state store, which
+    is RocksDB.
     """
     pattern = F.when(is_operation(DELETE), DELETE).otherwise(named_pattern())
     late = seconds_between(F.col(CHANGED_AT), F.col("received_at")) > LATE_AFTER_SECONDS

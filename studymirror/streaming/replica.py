@@ -15,7 +15,7 @@ from studymirror.functions.changes import is_operation
 from studymirror.operators.change_log import component_events
 from studymirror.operators.keys import greatest_per_key
 from studymirror.operators.merge import for_each_component
-from studymirror.runtime import input_bytes, run_together
+from studymirror.runtime import run_together
 from studymirror.schema import (
     CHANGE_ID,
     CHANGE_LOG_SCHEMA,
@@ -29,19 +29,14 @@ from studymirror.schema import (
     STAMP,
     Component,
 )
-from studymirror.sources.tables import read_parquet
 from studymirror.sources.versioned import VersionedFolder
-from studymirror.streaming.runner import has_batch, start_batches
+from studymirror.streaming.runner import has_batch, is_due_for_rewrite, start_batches
 
 EVENT_SCHEMA = (
     f"{KEY} string, {CHANGED_AT} timestamp_ntz, {CHANGE_ID} bigint, {OPERATION} string, "
     f"{STAMP} string, {PAYLOAD} string"
 )
 
-# A table is rewritten once appended batches are this many, or this large a share of its size.
-MAX_APPENDED_BATCHES = 256
-MAX_APPENDED_SHARE = 0.25
-
 
 class Replica:
     """The folder with a replica's two tables and its quarantine of rows without an id."""
@@ -78,26 +73,14 @@ class Replica:
         self.quarantine.publish(changes.where(F.col(KEY).isNull()), append=True, batch_id=batch_id)
 
     def _merge(self, part: Component, changes: DataFrame, batch_id: int) -> None:
-        """Append the batch's last events, or merge everything if enough has been appended.
-
-        Rewriting only when the table has grown by a share keeps the cost of a batch in proportion
-        to the batch rather than to the table.
-        """
+        """Append the batch's last events, or merge everything if enough has been appended."""
         table = self.tables[part]
         events = component_events(changes, components=[part]).drop(COMPONENT)
-        rewrite = self._is_due_for_rewrite(table)
+        rewrite = is_due_for_rewrite(table, EVENT_SCHEMA)
         if rewrite:
             events = events.unionByName(table.read(EVENT_SCHEMA))
         table.publish(greatest_per_key(events), append=not rewrite, batch_id=batch_id)
 
-    def _is_due_for_rewrite(self, table: VersionedFolder) -> bool:
-        folders = table.current_folders()
-        merged, appended = (
-            input_bytes(read_parquet(self.spark, EVENT_SCHEMA, *some))
-            for some in (folders[:1], folders[1:])
-        )
-        return len(folders) > MAX_APPENDED_BATCHES or appended > merged * MAX_APPENDED_SHARE
-
 
 def start_replica(changes: DataFrame, replica: Replica, every: str | None = None) -> StreamingQuery:
     """Merge a stream of change-log rows into ``replica``. No row is too late."""

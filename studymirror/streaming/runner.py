@@ -5,10 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from studymirror.runtime import input_bytes, session_settings
+from studymirror.sources.tables import read_parquet
 from studymirror.sources.versioned import VersionedFolder
 
 FILES_PER_BATCH = 1000
 
+# A table is rewritten once appended batches are this many, or this large a share of its size.
+MAX_APPENDED_BATCHES = 256
+MAX_APPENDED_SHARE = 0.25
+
+# State can outgrow the executors' memory, so it goes to their disks unless the session has a say.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_table(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH
@@ -39,12 +53,28 @@ def has_batch(table: VersionedFolder, batch_id: int) -> bool:
     return table.latest().properties.get("batch_id", -1) >= batch_id
 
 
+def is_due_for_rewrite(table: VersionedFolder, schema: str) -> bool:
+    """Whether enough has been appended to a table of latest rows to merge it all again.
+
+    Waiting for a share of its size keeps the cost of a batch in proportion to the batch.
+    """
+    folders = table.current_folders()
+    merged, appended = (
+        input_bytes(read_parquet(table.spark, schema, *some)) for some in (folders[:1], folders[1:])
+    )
+    return len(folders) > MAX_APPENDED_BATCHES or appended > merged * MAX_APPENDED_SHARE
+
+
 def start_publishing(totals: DataFrame, output: str, every: str | None) -> StreamingQuery:
     """Publish a streaming aggregate of few rows, whole, after every batch."""
-    table = VersionedFolder(totals.sparkSession, output)
+    spark = totals.sparkSession
+    table = VersionedFolder(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is published again: running it is what saves the aggregate's state.
         table.publish(batch, batch_id=batch_id)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, every)
+    # A query keeps the settings that the session has as it starts.
+    chosen = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+    with session_settings(spark, chosen):
+        return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, every)

@@ -75,3 +75,23 @@ def linked_study_groups(tables):
                 merged = groups[key] | groups[first_holder.setdefault(shared, key)]
                 groups.update(dict.fromkeys(merged, merged))
     return [(key, min(group), len(group)) for key, group in groups.items()]
+
+
+def study_detail_tables(tables):
+    arrays = {
+        "sites": ("protocolSection.contactsLocationsModule.locations", "facility"),
+        "interventions": ("protocolSection.armsInterventionsModule.interventions", "name"),
+        "conditions": ("protocolSection.conditionsModule.conditions", None),
+        "keywords": ("protocolSection.conditionsModule.keywords", None),
+        "outcomes": ("resultsSection.outcomeMeasuresModule.outcomeMeasures", "title"),
+    }
+    for key, text in b.stored(tables, "core").items():
+        for table, (path, label) in arrays.items():
+            for position, element in enumerate(b.list_at(b.parse(text), path), 1):
+                name = b.text_at(element, label) if label else b.text_at({"it": element}, "it")
+                kind = b.text_at(element, "type") if label in ("name", "title") else None
+                site = element if table == "sites" else {}
+                place = [b.text_at(site, "city"), b.text_at(site, "country")]
+                point = (b.at(site, f"geoPoint.{axis}") for axis in ("lat", "lon"))
+                place += [float(n) if isinstance(n, b.Decimal) else None for n in point]
+                yield table, key, position, name, kind, *place

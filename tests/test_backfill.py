@@ -1,17 +1,23 @@
 """A backlog synced in groups equals its downloads synced one by one, wherever the run stops."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from studymirror.plans.backfill import sync_downloads
+from studymirror.plans.backfill import download_report, sync_downloads
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.sync import sync_snapshot
 from studymirror.plans.trial import empty_mirror, mirror_copy
+from studymirror.schema import HISTORY_SCHEMA
+from studymirror.sources import scratch
 from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.tables import read_table
 from tests.brute_force import downloads
 from tests.support.inputs import crash_at_commit
 from tests.support.mirrors import assert_fully_synced
+from tests.support.registry import study
 from tests.support.tables import assert_same_rows
 
 
@@ -45,3 +51,39 @@ def test_the_change_sets_are_those_of_single_syncs(spark, data_folder):
         assert_same_rows(found.versions, expected.versions)
     assert_same_rows(together.studies(), singly.studies())
     assert_same_rows(together.provenance(), singly.provenance())
+
+
+def test_only_changed_texts_and_committed_versions_are_written(spark, data_folder, monkeypatch):
+    data, mirror = data_folder("sf0.001"), empty_mirror(spark)
+    write, texts = scratch.write_table, []
+
+    def counting(rows, path):
+        written = write(rows, path)
+        if "core_study_record" in written.columns:
+            texts.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", counting)
+    sync_downloads(mirror, read_table(spark, data.path, "snapshot_history"))
+
+    change_sets = (ChangeSet.of_commit(spark, commit) for commit in mirror.change_sets.history())
+    assert sum(texts) == sum(changes.upserts.count() for changes in change_sets)
+    versions = list(Path(mirror.path).glob("studies_*/data/*/rows/step=*"))
+    assert len(versions) == mirror.provenance().count() < 2 * mirror.change_sets.latest().number
+
+
+def test_a_late_download_is_reported_once_and_odd_rows_are_set_aside(spark):
+    def download(day, *keys):
+        rows = [(date(2026, 1, day), key, study(key)) for key in keys]
+        return spark.createDataFrame(rows, HISTORY_SCHEMA)
+
+    mirror = empty_mirror(spark)
+    for arrival in (download(5, "A", None), download(1, "B"), download(1, "B"), download(3, "C")):
+        sync_downloads(mirror, arrival)
+
+    report = download_report(mirror, with_reason=True).orderBy("download_date").collect()
+    assert [(row[0].day, row["accepted"]) for row in report] == [(1, False), (3, False), (5, True)]
+    assert "after the download of 2026-01-05" in report[1]["message"]
+    assert_same_rows(mirror.studies().select("nct_id"), [("A",)])
+    odd_row = ("download 2026-01-05", None, study(None), "null_id", 1)
+    assert_same_rows(mirror.quarantined(), [odd_row])

@@ -2,11 +2,13 @@
 
 import random
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
 from studymirror.operators.graphs import connected_components, follow_pointers
-from studymirror.operators.similarity import similar_sets
+from studymirror.operators.similarity import candidate_pairs, similar_sets
+from studymirror.sources.scratch import materialize
 from tests.support.tables import assert_same_rows
 
 
@@ -33,9 +35,9 @@ def test_components_of_a_long_path_a_hub_and_a_ring(spark, as_if_large, links_pe
     assert_same_rows(found, [(node, group[0]) for group in groups for node in group[1:]])
 
 
-@pytest.mark.parametrize("max_pairs_per_item", [0, 400, 10**9])
+@pytest.mark.parametrize("pairs_per_set", [0, 4, 10**9])
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(1)])
-def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, max_pairs_per_item):
+def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, pairs_per_set):
     chance = random.Random(2)
 
     def some_sets():
@@ -54,5 +56,28 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold, m
         if one and Fraction(len(one & other), len(one | other)) >= threshold
     ]
     assert expected
-    found = similar_sets(table(left), table(right), threshold, max_pairs_per_item)
+    found = similar_sets(table(left), table(right), threshold, pairs_per_set)
     assert_same_rows(found, expected)
+
+
+def test_common_facts_do_not_make_the_candidates_grow_with_the_square(spark):
+    def joined_rows(studies):
+        chance = random.Random(3)
+        rows = [
+            (number % 2 == 0, number, [field * 100 + chance.randrange(25) for field in range(10)])
+            for number in range(studies)
+        ]
+        sets = spark.createDataFrame(rows, "on_left boolean, set long, items array<long>")
+        return candidate_pairs(sets, Fraction(3, 5), materialize).count()
+
+    few, many = joined_rows(2000), joined_rows(8000)
+    assert many <= 6 * few and many < 8000 * 20
+
+
+def test_an_iteration_leaves_only_its_result_behind(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    chain = spark.createDataFrame([(n, n + 1) for n in range(9)], "node long, target long")
+    follow_pointers(chain)
+    connected_components(chain, links_per_chunk=1)
+    assert len(set(scratch.iterdir()) - before) == 2

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import zipfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.errors import PySparkException
 
 from studymirror.errors import MalformedInputError, MissingInputError
 from studymirror.plans import load
-from studymirror.sources import archives
+from studymirror.sources import archives, json_files
 from studymirror.sources.csv_files import csv_to_parquet, read_csv_text
-from studymirror.sources.folders import read_files
+from studymirror.sources.folders import list_files, read_files
 from studymirror.sources.json_files import read_json_lines
 from studymirror.sources.snapshots import read_snapshot
 from studymirror.sources.versioned import VersionedFolder
+from studymirror.sources.zip_directory import open_member, read_directory
 from tests.brute_force import basics as b
 from tests.brute_force.documents import file_layout, json_records
 from tests.support.inputs import ids_by_file, write_files, write_zip
@@ -170,20 +172,101 @@ def test_csv_cells_survive_and_types_follow_the_values(spark, tmp_path, line_end
     )
 
 
-@pytest.mark.parametrize(("piece_bytes", "glob"), [(31, ""), (500, "/*.csv")])
+@pytest.mark.parametrize(("piece_bytes", "glob"), [(31, ""), (500, "/*.txt")])
 def test_a_large_csv_file_is_cut_between_records_only(spark, tmp_path, piece_bytes, glob):
     chance, text = random.Random(1), io.StringIO()
-    cells = ("".join(chance.choices('é",\n\\', k=chance.randint(1, 30))) for _ in range(150))
+    cells = ("".join(chance.choices('é",\r\n\\', k=chance.randint(1, 30))) for _ in range(150))
     records = [(str(number), cell) for number, cell in enumerate(cells)]
     csv.writer(text).writerows([("n", "cell"), *records])
-    folder = write_files(tmp_path / "in put", {"a.csv": text.getvalue(), "b.csv": "n,cell\nx,y"})
+    folder = write_files(tmp_path / "in put", {"a.txt": text.getvalue(), "b.txt": "n,cell\nx,y"})
 
     table = read_csv_text(spark, folder + glob, piece_bytes)
     assert_same_rows(table, [*records, ("x", "y")])
-    assert len(table.inputFiles()) > 8
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
 def test_csv_conversion_never_overwrites(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "n\n1\n"})
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
         csv_to_parquet(spark, folder, folder)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_given_csv_types_beat_inference_and_quoted_line_ends_stay(spark, tmp_path, line_end):
+    records = ["id,title,status,rate,note", '00123,007,true,0,"a\r\nb"', '456,1e3,false,1,"\n\r"']
+    folder = write_files(tmp_path / "in", {"a.csv": line_end.join(records)})
+    table = csv_to_parquet(spark, folder, f"{tmp_path}/out", {"status": "string", "rate": "double"})
+
+    assert [type_name for _, type_name in table.dtypes] == ["string"] * 3 + ["double", "string"]
+    expected = [("00123", "007", "true", 0.0, "a\r\nb"), ("456", "1e3", "false", 1.0, "\n\r")]
+    assert_same_rows(table, expected)
+
+
+def test_csv_files_must_share_their_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n1,2\n"})
+    with pytest.raises(PySparkException, match="b.csv has the header"):
+        read_csv_text(spark, folder).collect()
+
+
+def test_a_strict_folder_build_names_every_bad_file_and_publishes_nothing(snapshots, tmp_path):
+    indented = ONE.replace(", ", ",\n  ")
+    files = {"s/NCT0001.json": indented, "s/NCT0002.json": TWO[:-1], "t/NCT0003.json": f"{TWO}\n["}
+    folder = write_files(tmp_path / "in", {**files, "s/deeper/NCT0004.json": "not read"})
+    with pytest.raises(MalformedInputError, match="(?s)s/NCT0002.json.*t/NCT0003.json") as failure:
+        load.build_snapshot_from_files(folder, snapshots)
+    with pytest.raises(MalformedInputError, match="1 unreadable"):
+        load.build_snapshot_from_files(folder, snapshots, excluded=failure.value.files.limit(1))
+    assert snapshots.history() == []
+
+    for _ in range(2):
+        load.build_snapshot_from_files(folder, snapshots, excluded=failure.value.files)
+    assert_same_rows(built(snapshots), [("NCT0001", "NCT00010001", indented)])
+
+
+def test_a_document_too_large_to_parse_has_its_own_reason(snapshots, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 1000)
+    files = {"huge.json": ONE.replace(", ", "," + "\n" * 500), "lines.json": f"{ONE}\n" * 9}
+    load.load_valid_records(write_files(tmp_path / "in", files), snapshots, piece_bytes=100)
+    assert_same_rows(load.rejected_files(snapshots), [("huge.json", "oversize")])
+    assert read_snapshot(snapshots).count() == 9
+
+
+def test_a_large_member_is_read_in_pieces_and_just_as_strictly(spark, tmp_path):
+    def contents(name, text):
+        folder = write_zip(tmp_path / name / "a.zip", {"lines.json": text})
+        entries = archives.list_members(archives.list_archives(spark, folder), folder)
+        return archives.read_members(entries, folder, piece_bytes=1000)
+
+    lines = "".join(f"{study(str(number))}\n" for number in range(1, 41))
+    pieces = contents("good", lines)
+    assert max(len(row["content"]) for row in pieces.collect()) < 1500
+    records = json_files.read_strictly(pieces).select("record_number", "nct_id")
+    assert_same_rows(records, [(number, str(number)) for number in range(1, 41)])
+    with pytest.raises(MalformedInputError, match="lines.json in a.zip"):
+        json_files.read_strictly(contents("bad", lines + ONE[:-1]))
+
+
+@pytest.mark.parametrize("zip64_from", [0, zipfile.ZIP64_LIMIT])
+def test_a_zip_directory_is_read_entry_by_entry(monkeypatch, zip64_from):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
+    members, written = {f"é/{n}.json": study(str(n)).encode() for n in range(50)}, io.BytesIO()
+    with zipfile.ZipFile(written, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.comment = b"a comment"
+        for name, content in members.items():
+            archive.writestr(name, content)
+    file, other = (io.BytesIO(b"a stub in front" + written.getvalue()) for _ in range(2))
+
+    places = []
+    for entry in read_directory(file):
+        places.append(file.tell())
+        assert open_member(other, entry).read() == members.pop(entry.file_path)
+    assert not members and len(set(places)) == 50
+    with pytest.raises(zipfile.BadZipFile):
+        next(read_directory(io.BytesIO(written.getvalue()[:-200])))
+
+
+def test_nested_folders_are_listed_by_many_tasks(spark, tmp_path):
+    files = {f"one/only/{number}/{name}": "" for number in range(30) for name in ("a", "_b")}
+    listing = list_files(spark, write_files(tmp_path, {**files, "top": "xy"}))
+    assert_same_rows(listing.select("file_path", "size"), [("top", 2), *((p, 0) for p in files)])
+    assert max(Counter(Path(file).parent for file in listing.inputFiles()).values()) >= 4

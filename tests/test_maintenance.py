@@ -15,7 +15,7 @@ from studymirror.sources.stored import StoredTable
 from studymirror.sources.tables import read_table, write_table
 from studymirror.sources.versioned import VersionedFolder
 from tests.brute_force import basics as b
-from tests.brute_force import change_log, change_sets
+from tests.brute_force import change_log, change_sets, steps
 from tests.support.inputs import ids_by_file, snapshot_of
 from tests.support.registry import study
 from tests.support.tables import assert_same_rows, write_rows
@@ -32,6 +32,8 @@ def test_renormalizing_rewrites_only_outdated_documents_and_only_once(spark, dat
         expected = [(key, b.component(text, part.name) or text) for key, text in stored.items()]
         assert_same_rows(table.rows().drop("version_holder"), expected)
         assert table.versions.latest().number == 2
+    left_out = [row for row in steps.quarantined_rows(data.tables) if row[0] != "snapshot"]
+    assert_same_rows(mirror.quarantined(), left_out)
 
 
 @pytest.fixture

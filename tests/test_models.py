@@ -11,6 +11,7 @@ from studymirror.models.saved import load_or_train
 from studymirror.queries.change_log import predict_core_change
 from studymirror.queries.studies import cluster_studies_by_terms, suggest_condition_branch
 from studymirror.sources.tables import read_table
+from studymirror.sources.versioned import VersionedFolder
 from tests.brute_force import basics as b
 from tests.brute_force.change_log import HORIZON, amended_after_horizon
 from tests.support.tables import assert_same_rows, write_folder
@@ -67,10 +68,27 @@ def test_branches_are_mostly_right_and_come_from_the_core_alone(spark, data_fold
 
     cores = [(key, b.component(text, "core")) for key, text in b.listed(data.tables).items()]
     examples = branches.branch_examples(spark.createDataFrame(cores, ["nct_id", "study_record"]))
-    again = branches.suggest_branches(loaded(spark, saved), examples).drop("held_out")
+    model = branches.load_or_train(VersionedFolder(spark, saved), examples)
+    again = branches.suggest_branches(model, examples).drop("held_out")
     assert {(row["nct_id"], row["suggested_branch"]) for row in rows} <= set(again.collect())
 
 
+def test_any_number_of_branches_can_be_learned(spark, tmp_path):
+    def indexed(number, last_digit):
+        condition = "".join("abcdefghij"[int(digit)] for digit in str(number))
+        module = {"browseBranches": [{"abbrev": f"B{number}"}]}
+        document = {
+            "protocolSection": {"conditionsModule": {"conditions": [condition]}},
+            "derivedSection": {"conditionBrowseModule": module},
+        }
+        return {"nct_id": f"B{number}:{last_digit}", "study_record": json.dumps(document)}
+
+    asked = range(0, 1500, 50)
+    snapshot = [indexed(number, 5) for number in range(1500)] + [indexed(n, 0) for n in asked]
+    found = suggest_condition_branch(spark, write_folder(tmp_path, {"study_snapshot": snapshot}))
+    assert_same_rows(found, [(f"B{number}:0", True, f"B{number}") for number in asked])
+
+
 def test_every_stored_document_gets_a_topic_row(spark, data):
     stored = b.stored(data.tables, "derived")
     readable = [(key,) for key, text in stored.items() if b.parse(text) is not None]

@@ -71,3 +71,16 @@ def test_stored_tables_are_never_shuffled_once_written(spark, folder, plan_of):
     merge = plan_of(merge_feed(core, feed.withColumn("version_holder", F.lit("v")), CORE))
     assert merge.count("Exchange") == 1 and merge.count("Bucketed: true") == 1
     assert "Exchange" not in plan_of(mirror.studies())
+
+
+@pytest.mark.parametrize("name", ["browse_terms", "bucket_fingerprints"])
+def test_repeated_ids_are_settled_in_one_scan_of_the_texts(spark, folder, plan_of, name):
+    scanned = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(catalog()[name](spark, folder)))
+    assert sum(bool(re.search("record|json", columns)) for columns in scanned) == 1
+
+
+def test_edited_texts_are_narrowed_before_their_one_join(spark, folder, plan_of):
+    plan = plan_of(catalog()["changed_field_ranking"](spark, folder))
+    assert plan.count("SortMergeJoin") == len(re.findall("FileScan.*core_study_record", plan)) == 1
+    below_shuffle = plan.rpartition("Exchange hashpartitioning(change_id")[2]
+    assert re.search("(?s)Filter [^\n]*filter_bits.*FileScan[^\n]*core_study_record", below_shuffle)

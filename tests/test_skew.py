@@ -30,10 +30,12 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("filter_words", [keys.DEFAULT_FILTER_WORDS, 4, 1])
-def test_one_row_per_key_is_exact_however_full_the_filter(spark, filter_words):
+def test_the_greatest_text_counts_however_full_the_filter(spark, filter_words):
     rows = spark.createDataFrame(skewed_rows(1, 400), "nct_id string, text string")
     with settings(spark, {keys.FILTER_WORDS_SETTING: filter_words}):
-        assert_same_rows(keys.one_row_per_key(rows), b.greatest(rows.collect(), "text").items())
+        found = keys.of_greatest_text(rows, "text", hashed=F.md5("text")).collect()
+    winners = b.greatest(rows.collect(), "text")
+    assert_same_rows(found, [(key, b.md5(text)) for key, text in winners.items()])
 
 
 def test_the_key_filter_keeps_every_wanted_row_and_few_others(spark):

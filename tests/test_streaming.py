@@ -150,6 +150,9 @@ def test_change_counts_survive_a_crash_and_ignore_repeats(spark, tables, tmp_pat
     monitors.start_change_counts(inbox.stream(), output).awaitTermination()
     expected = change_log.daily_pattern_counts(tables)
     assert_same_rows(monitors.current_change_counts(spark, output), expected)
+    # The session has not chosen RocksDB, whose files these are; the job has.
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert any(tmp_path.glob("counts/progress/state/**/*.changelog"))
 
 
 def test_the_monitor_flags_a_download_as_soon_as_it_is_torn(spark, tmp_path):
@@ -180,3 +183,28 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert monitors.current_verdicts(spark, output).first()["documents"] == 2
+
+
+def test_a_small_batch_adds_only_its_own_changed_digests(spark, tmp_path):
+    def batch(day, texts):
+        rows = [(date(2026, 1, day), f"S{number}", text) for number, text in enumerate(texts)]
+        return spark.createDataFrame(rows, HISTORY_SCHEMA)
+
+    detector = ChangeDetector(spark, f"{tmp_path}/out")
+    detector.take_batch(batch(1, [study("any")] * 200), 0)
+    detector.take_batch(batch(2, [study("any"), study("other")]), 1)
+    added = spark.read.parquet(detector.known.latest().folders["rows"])
+    assert_same_rows(added.select("nct_id"), [("S1",)])
+
+    detector.take_batch(batch(3, [study("any")] * 3), 2)
+    later = detector.changes().where("operation_type = 'UPDATE'").select("nct_id")
+    assert_same_rows(later, [("S1",)] * 2)
+
+
+def test_a_download_that_is_announced_late_is_reported(spark, tmp_path):
+    mirror, rows = Mirror(spark, f"{tmp_path}/out"), [{"nct_id": "A", "study_record": study("A")}]
+    for day in (date(2026, 1, 2), date(2026, 1, 1)):
+        write_rows(tmp_path / f"documents/download_date={day}/0.parquet", SNAPSHOT_SCHEMA, rows)
+        announce_download(spark, str(tmp_path), day, documents=1)
+        start_download_sync(mirror, str(tmp_path)).awaitTermination()
+    assert [row["accepted"] for row in sorted(download_report(mirror).collect())] == [False, True]

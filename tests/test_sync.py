@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from studymirror.errors import CommitConflictError, MirrorError, MissingInputError, VersionError
 from studymirror.layout import DocumentLayout
 from studymirror.plans import recovery
+from studymirror.plans.daily import audited_run
 from studymirror.plans.maintenance import compact
 from studymirror.plans.mirror import Mirror
 from studymirror.plans.stages import run_stages
@@ -17,6 +18,7 @@ from studymirror.plans.trial import mirror_copy, pending_change_set
 from studymirror.queries.change_sets import pending_table_writes
 from studymirror.schema import CORE, DERIVED, SNAPSHOT_SCHEMA
 from studymirror.sources.change_sets import PART_SCHEMAS, ChangeSet
+from studymirror.sources.stored import declared_order
 from studymirror.sources.tables import read_table
 from tests.brute_force import basics as b
 from tests.brute_force import change_sets, steps
@@ -139,6 +141,7 @@ def test_a_sync_of_catalog_tables_lacks_only_a_provider_that_merges(spark, mirro
     reopened = Mirror(spark, mirror.path)
     changes = diff_snapshot(reopened, snapshot_of(spark, study("A")))
     assert spark.table("plain_derived").columns == ["nct_id", DERIVED.column]
+    assert declared_order(spark, "plain_derived") == "nct_id"
     assert_same_rows(changes.deletions, [("B", "DELETE", [CORE.column])])
     with pytest.raises(PySparkException, match="does not support MERGE INTO"):
         apply_change_set(reopened, changes)
@@ -205,3 +208,47 @@ def test_any_keyed_documents_can_be_mirrored(spark, tmp_path):
     assert sync(2, 6, "ab") == [[CORE.column]]
     derived = '{"computed":{"tags":[{"name":"a"},{"name":"b"}]}}'
     assert_same_rows(mirror.studies(), [("x", '{"price":6,"sku":"x"}', "2", derived, "1")])
+
+
+def test_a_change_in_the_fortieth_digit_is_an_update(spark, mirror):
+    sync_snapshot(mirror, snapshot_of(spark, study("A", count=10**39)))
+    changes = sync_snapshot(mirror, snapshot_of(spark, study("A", count=10**39 + 1)))
+    assert_same_rows(changes.upserts.select("operation_type", "core_changed"), [("UPDATE", True)])
+
+
+def test_three_syncs_of_one_snapshot_leave_the_quarantine_of_one(spark, data_folder):
+    data = data_folder("odd")
+    mirror = mirror_copy(spark, data.path)
+    for _ in range(3):
+        sync_snapshot(mirror, read_table(spark, data.path, "study_snapshot"))
+    assert_same_rows(mirror.quarantined(), steps.quarantined_rows(data.tables))
+
+
+def test_buckets_follow_the_size_of_a_table_and_outlast_the_session(spark, mirror, monkeypatch):
+    def sync(status):
+        studies = (study(f"S{number}", status=status) for number in range(300))
+        sync_snapshot(mirror, snapshot_of(spark, *studies))
+        commit = mirror.tables[CORE].versions.latest()
+        assert len(ids_by_file(commit.folders["rows"])) == commit.properties["buckets"]
+        return commit.properties["buckets"]
+
+    with monkeypatch.context() as patch:
+        patch.setattr("studymirror.sources.stored.MAX_BUCKET_BYTES", 1000)
+        buckets = sync("RECRUITING")
+    assert sync("COMPLETED") == buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_registered_tables_follow_every_commit_and_no_failed_run(spark, tmp_path):
+    mirror = Mirror(spark, f"{tmp_path}/a mirror").register("named_core", "named_derived")
+    run_stages(mirror, write_zip(tmp_path / "1/a.zip", {"s/NCT0001.json": study("A")}))
+    compact(Mirror(spark, mirror.path).tables[CORE])
+    before = commits(mirror), mirror.change_sets.latest()
+
+    torn = {"s/NCT0001.json": study("B", "v1"), "s/NCT0002.json": study("C", "v2")}
+    for outcome, members in {"malformed": {"s/NCT0001.json": "{"}, "bad_stamps": torn}.items():
+        account = audited_run(mirror, write_zip(tmp_path / outcome / "a.zip", members))
+        assert_same_rows(account.drop("component"), [(outcome, 0, 0, 0, 1, "nct_id")] * 2)
+    assert (commits(mirror), mirror.change_sets.latest()) == before
+    assert_same_rows(spark.table("named_core"), mirror.tables[CORE].rows())
+    with pytest.raises(MirrorError, match="is taken"):
+        Mirror(spark, f"{tmp_path}/another").register("named_core", "named_derived")

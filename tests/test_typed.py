@@ -4,7 +4,6 @@ import json
 
 import pytest
 
-from studymirror.errors import LimitError
 from studymirror.operators.typed import infer_schema, typed_documents
 from studymirror.queries.documents import typed_nested_table
 from studymirror.sources.scratch import materialize
@@ -52,13 +51,34 @@ def test_the_commonest_type_wins_and_misfits_keep_their_text(spark):
     ]
 
 
-def test_objects_that_parquet_cannot_hold_stay_json(spark):
-    snapshot = snapshot_of(spark, '{"empty":{},"cased":{"a":1,"A":2},"nothing":null}')
+def test_objects_without_members_stay_json(spark):
+    snapshot = snapshot_of(spark, '{"empty":{},"nothing":null}')
     written = materialize(typed_documents(snapshot, infer_schema(snapshot)))
-    assert written.collect() == [(None, '{"A":2,"a":1}', "{}", None, None)]
+    assert written.collect() == [(None, "{}", None, None)]
 
 
-def test_an_unbounded_schema_is_refused(spark):
-    snapshot = snapshot_of(spark, json.dumps({f"site{number}": 1 for number in range(20)}))
-    with pytest.raises(LimitError):
-        infer_schema(snapshot, max_paths=10)
+def test_odd_documents_neither_stop_the_job_nor_change_its_columns(spark):
+    usual = ['{"hasResults":true,"sites":[{"city":"a"}],"size":1.5}'] * 3
+    odd = [
+        '{"HasResults":true}',
+        '{"sites":[{"city":"b"},{"City":"c"}]}',
+        '{"size":1.%s}' % ("1" * 50),
+        json.dumps({f"site{number}": 1 for number in range(20_001)}),
+    ]
+    snapshot = snapshot_of(spark, *usual, *odd)
+    written = materialize(typed_documents(snapshot, infer_schema(snapshot)))
+
+    assert written.dtypes[1:-1] == [
+        ("hasResults", "boolean"),
+        ("sites", "array<struct<city:string>>"),
+        ("size", "double"),
+    ]
+    assert_same_rows(written.select("misfit_record"), [(text,) for text in [None] * 3 + odd])
+
+
+@pytest.mark.parametrize("bound", [{"max_paths": 2}, {"max_members": 10}])
+def test_an_object_keyed_by_values_is_kept_whole_as_json(spark, bound):
+    sites = {f"site{number}": 1 for number in range(10, 30)}
+    snapshot = snapshot_of(spark, *[json.dumps({"n": 1, "sites": sites})] * 2)
+    rows = typed_documents(snapshot, infer_schema(snapshot, **bound)).collect()
+    assert rows == [(None, 1, b.canonical(sites), None)] * 2
