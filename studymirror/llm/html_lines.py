@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the markup makes of a line: surely not content, no telling, or prose of a marked article.
@@ -34,6 +35,7 @@ BLOCKS = PROSE | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
+LAYOUT_BOXES = ("div", "td")
 ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",)}
 ENDED_BY_SIBLING |= {"td": ("td", "th"), "th": ("td", "th")}
 NEVER_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
@@ -82,6 +84,7 @@ class _Context(NamedTuple):
     header: bool = False
     prose: str = ""
     link: bool = False
+    first_line: int = 0
 
 
 class _Line(NamedTuple):
@@ -124,6 +127,7 @@ class _Reader:
         self._stack = [_Context()]
         self._open: Counter[str] = Counter()
         self._regions: list[_Region] = []
+        self._boxes: list[range] = []
         self._lines: list[_Line] = []
         self._parts: list[str] = []
         self._line_context = self._stack[0]
@@ -167,9 +171,11 @@ class _Reader:
         elif self._stack[-1].tag in BLOCKS and not self._stack[-1].hidden and tag != "a":
             return
         while self._open[tag]:
-            ended = self._stack.pop().tag
-            self._open[ended] -= 1
-            if ended == tag:
+            ended = self._stack.pop()
+            self._open[ended.tag] -= 1
+            if ended.tag in LAYOUT_BOXES:
+                self._boxes.append(range(ended.first_line, len(self._lines)))
+            if ended.tag == tag:
                 break
 
     def finish(self) -> Page:
@@ -180,10 +186,11 @@ class _Reader:
                 region.outer.holds_heart |= region.holds_heart
         heading = next((line.text for line in self._lines if line.context.prose == "h1"), "")
         texts = [line.text for line in self._lines]
-        return Page(texts, _classify(self._lines), f"{self.title}\n{heading}".strip())
+        kinds = _within_headed_box(self._lines, _classify(self._lines), self._boxes)
+        return Page(texts, kinds, f"{self.title}\n{heading}".strip())
 
     def _enter(self, tag: str, attributes: str) -> _Context:
-        _, hidden, furniture, article, main, header, prose, link = self._stack[-1]
+        _, hidden, furniture, article, main, header, prose, link, _ = self._stack[-1]
         hints = _hints(attributes) if attributes and tag not in ("html", "body") else ()
         is_main = tag == "main" or "main" in hints
         # An article inside another is a comment on it.
@@ -205,6 +212,7 @@ class _Reader:
             (header or tag == "header" or "header" in hints) and tag != "article" and not is_main,
             tag if tag in PROSE else prose,
             link or (tag == "a" and "link" in hints),
+            len(self._lines),
         )
 
     def _end_line(self) -> None:
@@ -276,3 +284,16 @@ def _own_articles(lines: list[_Line]) -> set[_Region]:
     half = sum(len(line.text) for line in lines) / 2
     teasers = articles & {line.context.article for line in linked}
     return articles - {article for article in teasers if article.chars < half}
+
+
+def _within_headed_box(lines: list[_Line], kinds: list[int], boxes: list[range]) -> list[int]:
+    """With no article marked, keep to the innermost box with the headline and most text."""
+    headlines = [n for n, line in enumerate(lines) if line.context.prose == "h1" and kinds[n]]
+    if len(headlines) != 1 or ARTICLE_PROSE in kinds:
+        return kinds
+    sizes = (len(line.text) * (kind != FURNITURE) for line, kind in zip(lines, kinds))
+    before = list(accumulate(sizes, initial=0))
+    for box in (box for box in boxes if headlines[0] in box and len(box) > 1):
+        if 2 * (before[box.stop] - before[box.start]) > before[-1]:
+            return [kind if n in box else FURNITURE for n, kind in enumerate(kinds)]
+    return kinds

@@ -46,6 +46,7 @@ def bare(*lines):
         ("<p>a<article><header><h1>b</h1>by c</header><p>d<article>e</article>", ["b", "d"]),
         ("<article><h1>a</h1><p>b</article><article><h2>more</h2></article>", ["a", "b"]),
         ('<form><div class="sidebar-left"><h1>a</h1><p>the text<div class=ad>b', ["a", "the text"]),
+        ("<div><div>a</div><div><h1>b</h1><p>the text</div><p>c</div>", ["b", "the text"]),
         ("<body class=nav-open>a<main><p>b<span class=ad>c</span> d</main>e", ["b d"]),
     ],
 )
