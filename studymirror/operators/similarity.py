@@ -7,6 +7,7 @@ from their first items, as many of them as it takes to be selective, and only th
 compared in full.
 """
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
@@ -18,18 +19,12 @@ from studymirror.functions.columns import digest, record, stack
 from studymirror.operators.skew import shuffled, with_group_values
 from studymirror.sources.scratch import materialize, workspace
 
-# A signature is lengthened if it would make more than this many pairs for each set that has it,
-PAIRS_PER_SET = 0.5
-# provided that at most this share of its pairs is then left.
-SHRINK = 0.9
+# Sets that really are alike share ever more signatures as these get longer. A signature is final
+# once lengthening would multiply its pairs by more than this.
+MAX_GROWTH = 2.5
 
 
-def similar_sets(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: Fraction,
-    pairs_per_set: float = PAIRS_PER_SET,
-) -> DataFrame:
+def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Every ``left_id`` and ``right_id`` whose sets have a ``similarity`` of ``threshold`` or more.
 
     Both inputs have an ``id`` and an array of ``items``. Items are compared by a 64-bit hash. Empty
@@ -47,7 +42,7 @@ def similar_sets(
     sets = owners.where(F.size("items") > 0).select("on_left", "set", "items").distinct()
 
     with workspace(left.sparkSession) as keep:
-        candidates = materialize(candidate_pairs(sets, threshold, keep, pairs_per_set).distinct())
+        candidates = materialize(candidate_pairs(sets, threshold, keep).distinct())
 
     shared, sizes = F.col("shared"), (F.size("left_items"), F.size("right_items"))
     return (
@@ -63,29 +58,26 @@ def similar_sets(
 
 
 def candidate_pairs(
-    sets: DataFrame,
-    threshold: Fraction,
-    keep: Callable[[DataFrame], DataFrame],
-    pairs_per_set: float = PAIRS_PER_SET,
+    sets: DataFrame, threshold: Fraction, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """A ``left_set`` and ``right_set`` for each signature that they share; ``keep`` writes a step.
 
-    A bucket that would pair too many sets is split by the next shared item, for as long as that
-    leaves fewer pairs. No bucket is ever dropped.
+    The sets with one signature are split by the next item that they share, until they have
+    proved alike. Sets that share only some common items thus part before any pair is made.
     """
-    pairs, signature = F.col("pairs"), F.col("signature")
-    crowded = pairs > pairs_per_set * F.col("sets")
-    current, finished = keep(_counted(_first_signatures(_rarest_first(sets), threshold))), []
-    while not current.where(crowded).isEmpty():
-        parents = current.where(crowded).withColumns({"parent": signature, "before": pairs})
+    all_pairs, n_sets = F.sum(F.col("pairs") / F.col("sets")), sets.count()
+    current = keep(_counted(_first_signatures(_rarest_first(sets), threshold)))
+    finished, undecided, before = [], math.inf, math.inf
+    # Go on while the undecided pairs outnumber the sets, or a pass still halves them.
+    while undecided > n_sets or 0 < undecided < before / 2:
+        parents = current.withColumns({"parent": F.col("signature"), "before": F.col("pairs")})
         children = keep(_counted(_lengthened(parents)))
-        shrinks = F.sum(pairs / F.col("sets")) < SHRINK * F.first("before")
-        split = keep(children.groupBy("parent").agg(shrinks.alias("shrinks")).where("shrinks"))
-        split = shuffled(split.select("parent"))
-        finished.append(current.join(split.toDF("signature"), "signature", "anti"))
-        current = keep(children.join(split, "parent").drop("parent", "before"))
-    kept = (rows.select("on_left", "set", "signature") for rows in (*finished, current))
-    signatures = reduce(DataFrame.union, kept)
+        is_last = (all_pairs > MAX_GROWTH * F.first("before")) | (F.max("missing") <= 0)
+        last = keep(children.groupBy("parent").agg(is_last.alias("is_last")).where("is_last"))
+        finished.append(parents.join(shuffled(last), "parent", "semi").select(current.columns))
+        current = keep(children.join(shuffled(last), "parent", "anti").select(current.columns))
+        before, undecided = undecided, current.agg(all_pairs).first()[0] or 0
+    signatures = reduce(DataFrame.union, finished, current)
     sides = (_side(signatures, side, "set", keep="signature") for side in ("left", "right"))
     return next(sides).join(next(sides), "signature").drop("signature")
 
