@@ -6,7 +6,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ SLICE_BYTES = 2 * 1024 * 1024
 # What a row counts as at least, so that a slice of short texts is bounded too.
 ROW_BYTES = 512
 CELLS_PER_PART = 4096
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -41,9 +42,11 @@ def well_formed(array: pa.Array) -> pa.Array:
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of rows with about ``max_bytes`` of text. A text is never cut."""
+    """Even ranges of rows with about ``max_bytes`` of text. A text is never cut."""
     ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), ROW_BYTES), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1)).tolist()
+    total = int(ends.max(initial=1))
+    even_size = total // max(round(total / max_bytes), 1) + 1
+    starts = np.flatnonzero(np.diff(ends // even_size, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -60,6 +63,17 @@ def values(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
+def release_memory() -> None:
+    """Hand back what has been freed. A worker would keep it, also while it idles between jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to the workers in small batches, unless the session has a say."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(SLICE_BYTES)))
+
+
 def annotate(
     rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column
 ) -> DataFrame:
@@ -68,6 +82,7 @@ def annotate(
     ``compute`` gets a slice of each input as an Arrow array, and returns one sequence per new
     column. The first input is a text or binary without nulls, by whose size the slices are cut.
     """
+    bound_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
@@ -78,6 +93,7 @@ def annotate(
                 computed = compute(*(array[part] for array in given))
                 arrays = [pa.array(array, field.type) for array, field in zip(computed, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     arguments = F.struct(*(value.alias(f"input{n}") for n, value in enumerate(inputs)))
     others = [column(name) for name in rows.columns if name.lower() not in result.names]
@@ -93,6 +109,7 @@ def summed(
     ``count`` gets a task's rows in slices and returns vectors by label. They are added up in parts
     on the cluster, so only one vector per label is collected.
     """
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL("label string, start long, cells binary")
     arrow_schema = to_arrow_schema(schema)
 

@@ -8,7 +8,6 @@ positions of its words. So no word, however common, has more than one row per bl
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,17 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from studymirror.llm.batches import annotate, column, runs, slice_bounds, text_of, values
-from studymirror.llm.tokenizer import WordTokenizer, cut_words
+from studymirror.errors import VerificationError
+from studymirror.llm.batches import annotate, column, release_memory, slice_bounds, text_of, values
+from studymirror.llm.tokenizer import IDS, WordTokenizer, cut_words
 from studymirror.llm.words import Words, raw_bytes
 from studymirror.operators.skew import shuffled
+from studymirror.runtime import PREFERRED_SETTINGS, session_settings
 from studymirror.sources.scratch import materialize, workspace
 
 # The text in a block. A task holds one block, at some six times this size.
-BLOCK_BYTES = 32 * 1024 * 1024
+BLOCK_BYTES = 24 * 1024 * 1024
 PACKED_SLICE_BYTES = 1024 * 1024
-BATCHES_PER_PARCEL = 64
 # A row costs far more than a probe of a broadcast table, so each row joins this many ids.
 IDS_PER_ROW = 16
 
@@ -51,11 +51,12 @@ def encode(
     """
     texts = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
     blocks, n_blocks = _blocks(texts, block_bytes)
-    with workspace(docs.sparkSession) as keep:
+    spark = docs.sparkSession
+    with workspace(spark) as keep, session_settings(spark, PREFERRED_SETTINGS):
         words = keep(blocks.applyInArrow(_list_words, "block int, slot int, word string"))
         table = keep(word_table(words, tokenizer_file))
-        answers = words.join(shuffled(table), "word").select("block", "slot", "ids")
-        parcels = materialize(answers.mapInArrow(_wrap_answers, "block int, parcel binary"))
+        answers = keep(words.join(shuffled(table), "word").drop("word")).groupBy("block")
+        parcels = materialize(answers.applyInArrow(_wrap_answers, "block int, parcel binary"))
     schema = texts.select("id", F.lit(None).cast("array<int>").alias("ids")).schema
     encoded = blocks.cogroup(parcels.repartition(n_blocks, "block").groupBy("block"))
     return encoded.applyInArrow(_lay_out, schema).toDF(doc_id, "ids")
@@ -112,47 +113,51 @@ def _blocks(texts: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     return packed.repartition(n_blocks, "block").groupBy("block"), n_blocks
 
 
-def _read_block(block: pa.Table) -> tuple[pa.Array, list[Words]]:
-    """A block's sorted distinct words, and its slices with every word given as its slot in them."""
+def _read_block(block: pa.Table) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """A block's sorted distinct words, and per slice its words' slots and its texts' offsets."""
     packed = block["packed"].combine_chunks()
     slices = [
         cut_words(pa.array(map(zstandard.decompress, values(packed[rows])), pa.large_binary()))
         for rows in slice_bounds(packed, PACKED_SLICE_BYTES)
     ]
     merged = pa.concat_arrays([words.vocabulary for words in slices]).dictionary_encode()
+    release_memory()
     order = pc.sort_indices(merged.dictionary).to_numpy()
     slots = np.argsort(order).astype(np.int32)[merged.indices.to_numpy()]
-    vocabulary, start = merged.dictionary.take(order), 0
-    for n, words in enumerate(slices):
-        slices[n] = Words(vocabulary, slots[start:][words.codes], words.offsets)
-        start += len(words.vocabulary)
-    return vocabulary, slices
+    own_slots = np.split(slots, np.cumsum([len(words.vocabulary) for words in slices]))
+    positions = [(own[words.codes], words.offsets) for own, words in zip(own_slots, slices)]
+    return merged.dictionary.take(order), positions
 
 
 def _list_words(block: pa.Table) -> pa.Table:
     words = _read_block(block)[0].cast(pa.string())
+    release_memory()
     numbers = pa.repeat(block["block"][0], len(words)), np.arange(len(words), dtype=np.int32)
     return pa.table([*numbers, words], names=["block", "slot", "word"])
 
 
-def _wrap_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress a task's answers block by block, which halves what the next shuffle moves."""
+def _wrap_answers(answers: pa.Table) -> pa.Table:
+    """A block's ids in order of slot as one compressed value, a third the size of their rows."""
+    ids, parcel = answers.sort_by("slot").select(["ids"]), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for some in batched(batches, BATCHES_PER_PARCEL):
-        for (answers,) in runs([pa.concat_batches(some).sort_by("block")], "block"):
-            parcel = pa.BufferOutputStream()
-            with pa.ipc.new_stream(parcel, answers.schema, options=options) as writer:
-                writer.write_batch(answers)
-            columns = [answers["block"][:1], pa.array([parcel.getvalue().to_pybytes()])]
-            yield pa.record_batch(columns, names=["block", "parcel"])
+    with pa.ipc.new_stream(parcel, ids.schema, options=options) as writer:
+        writer.write_table(ids)
+    return pa.table({"block": answers["block"][:1], "parcel": [parcel.getvalue().to_pybytes()]})
 
 
 def _lay_out(block: pa.Table, parcels: pa.Table) -> pa.Table:
-    ids = pa.array([], pa.list_(pa.int32()))
-    if answers := [pa.ipc.open_stream(one.as_buffer()).read_all() for one in parcels["parcel"]]:
-        ids = pa.concat_tables(answers).sort_by("slot")["ids"].combine_chunks()
-    laid_out = pa.chunked_array([words.expand(ids) for words in _read_block(block)[1]])
-    return pa.table({"id": block["id"], "ids": laid_out})
+    vocabulary, positions = _read_block(block)
+    release_memory()
+    ids = pa.array([], IDS)
+    if len(vocabulary):
+        ids = pa.ipc.open_stream(parcels["parcel"][0].as_buffer()).read_all()[0].combine_chunks()
+    if len(ids) != len(vocabulary):
+        raise VerificationError("The documents have changed since their words were looked up")
+    laid_out = []
+    while positions:
+        release_memory()
+        laid_out.append(Words(vocabulary, *positions.pop(0)).expand(ids))
+    return pa.table({"id": block["id"], "ids": pa.chunked_array(laid_out)})
 
 
 def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +168,7 @@ def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.RecordBatch.from_struct_array(openings)
         return rows.set_column(rows.num_columns - 1, "decoded", decoded)
 
+    release_memory()
     unfinished, parts = None, []
     for batch in batches:
         data, offsets = raw_bytes(batch["piece"])
