@@ -9,6 +9,7 @@ shard's last sequence needs padding.
 
 import math
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studymirror.llm.batches import ROW_BYTES, annotate, column, runs, sliced, summed, text_of
+from studymirror.llm.batches import (
+    ROW_BYTES,
+    annotate,
+    column,
+    release_memory,
+    runs,
+    sliced,
+    summed,
+    text_of,
+)
 from studymirror.llm.tokenizer import WordMemo, WordTokenizer, cut_words
 from studymirror.llm.words import PUNCTUATION_TO_SPACE, raw_bytes, running_total, scramble
 from studymirror.runtime import spread
@@ -60,9 +70,13 @@ def pack_sequences(
     corpus = CorpusStatistics.of(spread(texts.select("text")))
     n_shards = max(math.ceil(corpus.n_bytes / shard_bytes), 1)
     n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
-    ids_of = WordMemo(WordTokenizer(tokenizer_file).encode)
+    tokenizer = WordTokenizer(tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pack_shards(batches, WordMemo(copy(tokenizer).encode))
+        release_memory()
+
+    def pack_shards(batches: Iterator, ids_of: WordMemo) -> Iterator[pa.RecordBatch]:
         for shard in runs(sliced(batches), "shard"):
             filled = 0
             for slices in _portions(shard, 2 * shard_bytes):
