@@ -23,7 +23,7 @@ from studymirror.sources.scratch import materialize, workspace
 
 WHITE_SPACE_IN_LINE = "\t\v\f\r"
 # Words are counted in 2**CELL_BITS hashed cells, which bounds the table that every task needs.
-CELL_BITS = 18
+CELL_BITS = 17
 # A word's rank is its level of frequency, above this many bits of its hash.
 HASH_BITS = 58
 # From this many distinct words on, a bitmap of 64 bits is too crowded to tell lines apart.
@@ -73,7 +73,8 @@ def _duplicates(docs: DataFrame, min_percent: int, doc_id: str, text: str) -> Da
     with workspace(spark) as keep:
         with session_settings(spark, roomy):
             lines = keep(_signatures(spread(texts), min_percent)).where("size > 0")
-        involved = keep(_involved(lines, min_percent))
+        digests = keep(_involved(lines, min_percent))
+        involved = keep(lines.drop("prefix").join(shuffled(digests), "digest"))
         firsts = involved.groupBy(SIGNATURE).agg(
             F.min("place").alias("place"), F.first("entries").alias("entries")
         )
@@ -106,8 +107,7 @@ def _word_set(line: Column, code: Callable[[Column], Column], no_word: Column) -
 
 
 def _rank(word: Column, level: Column) -> Column:
-    own_bits = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
-    return F.shiftleft(level.cast("long"), HASH_BITS).bitwiseOR(own_bits)
+    return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
 
 
 def _cell(word: Column) -> Column:
@@ -115,9 +115,9 @@ def _cell(word: Column) -> Column:
 
 
 def _frequency_levels(texts: DataFrame) -> Column:
-    """An array of how often each cell's words occur, on a log scale from -32 to 31."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("content"))
-    words = lines.select(F.explode(F.split(_spaced(F.col("content")), " ")).alias("word"))
+    """An array of how often each cell's words occur, on a log scale in the top bits of a rank."""
+    # Any order of the words gives the same result, so splitting at spaces alone is near enough.
+    words = texts.select(F.explode(F.split("text", " ")).alias("word"))
     every_cell = texts.sparkSession.range(1 << CELL_BITS).select(F.col("id").cast("int"))
     cells = words.select(_cell(F.col("word")).alias("cell")).union(every_cell)
     level = F.least(F.log(1.5, F.count("*")).cast("int"), F.lit(63))
@@ -125,7 +125,7 @@ def _frequency_levels(texts: DataFrame) -> Column:
     level = F.when(F.col("cell") == _cell(F.lit("")), 63).otherwise(level)
     entries = cells.groupBy("cell").agg((F.col("cell") * 64 + level).alias("entry"))
     in_cell_order = F.sort_array(F.collect_list("entry"))
-    levels = F.transform(in_cell_order, lambda entry: (entry % 64 - 32).cast("tinyint"))
+    levels = F.transform(in_cell_order, lambda entry: (entry % 64 - 32) * (1 << HASH_BITS))
     return entries.agg(levels).scalar()
 
 
@@ -138,16 +138,17 @@ def _signatures(texts: DataFrame, min_percent: int) -> DataFrame:
 
     def rank(word: Column) -> Column:
         # Spark sorts an array much faster if it knows that no element is null.
-        return _rank(word, F.coalesce(F.get("levels", _cell(word)), F.lit(0).cast("tinyint")))
+        return _rank(word, F.coalesce(F.get("levels", _cell(word)), F.lit(0).cast("long")))
 
     def flipped(bit: str) -> Column:
         flip = f"shiftleft({bit}, int(rank & 63L))"
         return F.expr(f"aggregate(ranks, 0L, (bits, rank) -> bits ^ {flip})")
 
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    no_word = _rank(F.lit(""), F.lit(31 << HASH_BITS))
     ranked = lines.withColumn("levels", _frequency_levels(texts)).select(
         F.struct("document", "number").alias("place"),
-        F.sort_array(_word_set(F.col("content"), rank, _rank(F.lit(""), F.lit(31)))).alias("ranks"),
+        F.sort_array(_word_set(F.col("content"), rank, no_word)).alias("ranks"),
     )
     size, upper_bits = F.size("ranks"), flipped("shiftright(rank, 6) & 1L")
     return ranked.select(
@@ -185,7 +186,7 @@ def _may_match(min_percent: int) -> Column:
 
 
 def _involved(lines: DataFrame, min_percent: int) -> DataFrame:
-    """The lines that have a copy, or ``entries`` by which they pass the filters with another line.
+    """Digests of the lines with a copy, or with ``entries`` that pass the filters with another.
 
     This is the large join. As a semi-join it stops at an entry's first partner and emits no pairs.
     """
@@ -194,13 +195,12 @@ def _involved(lines: DataFrame, min_percent: int) -> DataFrame:
     partners = _may_match(min_percent) & (F.col("a.digest") != F.col("b.digest"))
     partnered = entries.alias("a").join(shuffled(entries.alias("b")), partners, "semi")
     repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
-    digests = (
+    return (
         partnered.select("digest", F.struct("position", "rank").alias("entry"))
         .unionByName(repeated, allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.collect_list("entry").alias("entries"))
     )
-    return lines.drop("prefix").join(shuffled(digests), "digest")
 
 
 def _word_sets(suspects: DataFrame, texts: DataFrame) -> DataFrame:
