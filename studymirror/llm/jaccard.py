@@ -10,6 +10,7 @@ intersecting their sorted arrays of 64-bit shingle hashes.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.llm.batches import annotate, column, runs, summed, text_of, values
-from studymirror.llm.words import scramble, shingle_hashes, sorted_distinct, split_words
+from studymirror.llm.words import (
+    running_total,
+    scramble,
+    shingle_hashes,
+    sorted_distinct,
+    split_words,
+)
 from studymirror.operators.graphs import LINKS_PER_CHUNK, connected_components
 from studymirror.operators.skew import shuffled
 from studymirror.runtime import spread
@@ -30,6 +37,7 @@ from studymirror.sources.scratch import materialize, workspace
 COUNT_CELLS = 1 << 18
 # The least number of bitmap bits per shingle. Widths are powers of two, so that bitmaps fold.
 BITS_PER_SHINGLE = 3
+LENGTH_BITS = 5
 PAIRS = pa.schema([("left", pa.int64()), ("right", pa.int64())])
 
 
@@ -51,8 +59,13 @@ class Similarity:
             raise ValueError("min_percent must lie between 50 and 100, and width be positive")
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each text's distinct shingle hashes, sorted."""
-        return map(sorted_distinct, shingle_hashes(split_words(pc.ascii_lower(texts)), self.width))
+        """Each text's distinct shingles, sorted: a hash, with the length in bytes above it."""
+        words = split_words(pc.ascii_lower(texts))
+        lengths = running_total(pc.binary_length(words.vocabulary).to_numpy()[words.codes])
+        for hashes, (start, end) in zip(shingle_hashes(words, self.width), pairwise(words.offsets)):
+            spans = lengths[end + 1 - len(hashes) : end + 1] - lengths[start : start + len(hashes)]
+            capped = np.minimum(spans, (1 << LENGTH_BITS) - 1).view(np.uint64)
+            yield sorted_distinct(capped << (64 - LENGTH_BITS) | hashes >> LENGTH_BITS)
 
 
 def similar_groups(
@@ -77,12 +90,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each group, with all of its columns.
 
-    Between texts with one id their hash decides. Rows that are equal in id and text are one
-    document, and stay or go together.
+    Between texts with one id their hash decides. Of rows that are equal in id and text, any one
+    stands for all.
     """
     losers = _groups(docs, similarity, doc_id, text).where("document != leader").select("document")
     rows = docs.select(_document(doc_id, text), F.struct(*map(column, docs.columns)).alias("row"))
-    return rows.join(shuffled(losers), "document", "anti").select("row.*")
+    once = rows.dropDuplicates(["document"])
+    return once.join(shuffled(losers), "document", "anti").select("row.*")
 
 
 def similar_pairs(
@@ -247,8 +261,7 @@ class _TileJoin:
             .groupBy("population", "who")
             .agg(F.min("block").alias("block"))
         )
-        members = entries.join(shuffled(self.keep(blocks)), "block")
-        return members.join(shuffled(self.sets.select("node", "size", "bitmap")), "node")
+        return entries.join(shuffled(self.keep(blocks.drop("who"))), "block")
 
     def _chunks(self, population: Column) -> Column:
         return F.ceil(population / self.similarity.tile_size)
@@ -265,7 +278,8 @@ class _TileJoin:
                 yield from _tile_pairs(pa.concat_batches(list(pieces)), min_percent, choose)
 
         return (
-            placed.select("tile", "diagonal", "chunk", "node", "size", "bitmap", *more_columns)
+            placed.select("tile", "diagonal", "chunk", "node", *more_columns)
+            .join(shuffled(self.sets.select("node", "size", "bitmap")), "node")
             .repartition("tile")
             .sortWithinPartitions("tile", "chunk", "node")
             .mapInArrow(lambda batches: to_batches(pairs(batches), PAIRS), "left long, right long")
@@ -284,13 +298,16 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return {"shingles": counts}
 
     counts = summed(texts.select("text"), count).get("shingles", np.zeros(COUNT_CELLS))
+    # Where counts differ by no more than chance, the longer shingle is likelier to be the rarer.
+    worth_of_a_byte = np.sqrt(np.median(counts) + 1) / 4
 
     def describe(shingles: np.ndarray) -> tuple:
         size = len(shingles)
         width = 1 << max(BITS_PER_SHINGLE * size - 1, 63).bit_length()
-        flips = np.bincount((shingles >> 32).astype(np.int64) & (width - 1), minlength=width)
+        flips = np.bincount((shingles >> 24).view(np.int64) & (width - 1), minlength=width)
         least_overlap = -(-size * similarity.min_percent // 100)
-        by_rarity = np.argsort(counts[shingles % COUNT_CELLS], kind="stable")
+        bonus = worth_of_a_byte * (shingles >> (64 - LENGTH_BITS))
+        by_rarity = np.argsort(counts[shingles % COUNT_CELLS] - bonus, kind="stable")
         rarest = by_rarity[: size - least_overlap + 1]
         # A band holds the sizes of one bit length. A pair meets in the band of its smaller set.
         bands = np.arange(least_overlap.bit_length(), size.bit_length() + 1, dtype=np.uint64)

@@ -75,9 +75,9 @@ def test_the_query_equals_brute_force(spark):
 def test_one_of_each_group_stays_among_long_texts_repeated_rows_and_null_ids(spark):
     writer = Writer(5)
     long_text, short_text = writer.text(200_000), writer.text(40)
-    staying = [(1, long_text), (4, short_text), (4, short_text), (None, "alone")]
-    staying += [(7, ""), (8, None)]
+    staying = [(1, long_text), (4, short_text), (None, "alone"), (7, ""), (8, None)]
     going = [(2, writer.edited(long_text, 500)), (None, short_text), (9, short_text.upper())]
+    going.append((4, short_text))
     docs = documents(spark, staying + going, document="d", row="r", leader="l")
     result = jaccard.drop_near_duplicates(docs)
     assert unordered(result.collect()) == unordered((*row, *"drl") for row in staying)
