@@ -28,7 +28,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 FAMILY_WIDTH = 8
 MIN_CUE_TEXTS = 3
 # A cue's excess in toxic texts must be as unlikely by chance as e to the minus this.
-MIN_CUE_EVIDENCE = 4.5
+MIN_CUE_EVIDENCE = 7.0
 # The least share of a cue's uses that must be estimated to lie in toxic texts.
 MIN_CUE_PRECISION = 0.5
 # Used if the labels hold no clean text from which to tell the share of toxic ones.
