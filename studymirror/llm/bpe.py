@@ -58,7 +58,7 @@ def encode(
         answers = keep(words.join(shuffled(table), "word").drop("word")).groupBy("block")
         parcels = materialize(answers.applyInArrow(_wrap_answers, "block int, parcel binary"))
     schema = texts.select("id", F.lit(None).cast("array<int>").alias("ids")).schema
-    encoded = blocks.cogroup(parcels.repartition(n_blocks, "block").groupBy("block"))
+    encoded = blocks.cogroup(parcels.repartitionById(n_blocks, "block").groupBy("block"))
     return encoded.applyInArrow(_lay_out, schema).toDF(doc_id, "ids")
 
 
@@ -110,7 +110,7 @@ def _blocks(texts: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
 
     block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int").alias("block")
     packed = annotate(texts, compress, "packed binary", F.col("text")).select(block, "id", "packed")
-    return packed.repartition(n_blocks, "block").groupBy("block"), n_blocks
+    return packed.repartitionById(n_blocks, "block").groupBy("block"), n_blocks
 
 
 def _read_block(block: pa.Table) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
