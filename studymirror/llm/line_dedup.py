@@ -23,7 +23,7 @@ from studymirror.sources.scratch import materialize, workspace
 
 WHITE_SPACE_IN_LINE = "\t\v\f\r"
 # Words are counted in 2**CELL_BITS hashed cells, which bounds the table that every task needs.
-CELL_BITS = 17
+CELL_BITS = 18
 # A word's rank is its level of frequency, above this many bits of its hash.
 HASH_BITS = 58
 # From this many distinct words on, a bitmap of 64 bits is too crowded to tell lines apart.
