@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from studymirror.functions.columns import let
 from studymirror.llm.batches import column
 from studymirror.operators.skew import shuffled
-from studymirror.runtime import session_settings, spread
+from studymirror.runtime import session_settings, spread, stored_bytes
 from studymirror.sources.scratch import materialize, workspace
 
 WHITE_SPACE_IN_LINE = "\t\v\f\r"
 # Words are counted in 2**CELL_BITS hashed cells, which bounds the table that every task needs.
 CELL_BITS = 18
+# A counting task hands on a row for every cell, so it is given about this much stored text.
+COUNTING_BYTES = 128 * 1024 * 1024
 # A word's rank is its level of frequency, above this many bits of its hash.
 HASH_BITS = 58
 # From this many distinct words on, a bitmap of 64 bits is too crowded to tell lines apart.
@@ -32,6 +34,10 @@ LONG_LINE = 72
 WITNESSES = 2
 # Lines that agree in this hash of their set and in their bitmaps are copies.
 SIGNATURE = ["digest", "size", "bits", "upper_bits"]
+# A line's document, as its id and the hash of its text, and the line's number in it.
+PLACE = ["id", "ticket", "number"]
+# Parquet would try to build a dictionary for every column of hashes, and give up.
+PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 def remove_duplicate_lines(
@@ -46,7 +52,7 @@ def remove_duplicate_lines(
     text are one document, and each gets its result.
     """
     others = [name for name in docs.columns if name.lower() != "n_lines_removed"]
-    rows = docs.select(_document(doc_id, text), F.struct(*map(column, others)).alias("row"))
+    rows = docs.select(*_document(doc_id, text), F.struct(*map(column, others)).alias("row"))
     removed = _duplicates(docs, min_percent, doc_id, text)
     original, numbers = F.col("row")[text], F.col("numbers")
 
@@ -58,40 +64,42 @@ def remove_duplicate_lines(
     result = {name: F.col("row")[name] for name in others}
     result[text] = F.when(numbers.isNull(), original).otherwise(shortened)
     result["n_lines_removed"] = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
-    joined = rows.join(shuffled(removed), "document", "left")
+    joined = _join_by_document(rows, removed, "left")
     return joined.select(*(value.alias(name) for name, value in result.items()))
 
 
 def _duplicates(docs: DataFrame, min_percent: int, doc_id: str, text: str) -> DataFrame:
-    """For each ``document`` with duplicate lines their ``numbers``, as a written table."""
+    """For each document with duplicate lines their ``numbers``, as a written table."""
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     spark = docs.sparkSession
-    texts = docs.select(_document(doc_id, text), column(text).alias("text"))
+    texts = docs.select(*_document(doc_id, text), column(text).alias("text"))
     # Counting is twice as fast if all cells fit into Spark's first-level hash map.
     roomy = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(max(CELL_BITS, 16))}
-    with workspace(spark) as keep:
+    with session_settings(spark, PLAIN_PARQUET), workspace(spark) as keep:
         with session_settings(spark, roomy):
             lines = keep(_signatures(spread(texts), min_percent)).where("size > 0")
         digests = keep(_involved(lines, min_percent))
-        involved = keep(lines.drop("prefix").join(shuffled(digests), "digest"))
-        firsts = involved.groupBy(SIGNATURE).agg(
-            F.min("place").alias("place"), F.first("entries").alias("entries")
-        )
-        firsts = keep(firsts.withColumn("line", F.monotonically_increasing_id()))
-        originals = shuffled(firsts.select(*SIGNATURE, F.col("place").alias("first")))
-        copies = involved.join(originals, SIGNATURE).where("place > first")
-
+        involved = keep(lines.drop("prefix").join(_hashed(digests), "digest"))
+        firsts = keep(_first_copies(involved))
         suspects = firsts.where(F.size("entries") > 0)
         matches = _later_matches(suspects, keep(_word_sets(suspects, texts)), min_percent, keep)
-        similar = suspects.join(shuffled(matches), "line")
-        places = copies.select("place.*").union(similar.select("place.*"))
-        return materialize(places.groupBy("document").agg(F.collect_set("number").alias("numbers")))
+        staying = firsts.join(shuffled(matches), "line", "anti")
+        return materialize(_numbers_except(involved, staying))
+
+
+def _document(doc_id: str, text: str) -> tuple[Column, Column]:
+    return column(doc_id).alias("id"), F.xxhash64(column(text)).alias("ticket")
+
+
+def _hashed(narrow: DataFrame) -> DataFrame:
+    """Join to a side with one small row per key without sorting the other, much larger side."""
+    return narrow.hint("shuffle_hash")
 
 
-def _document(doc_id: str, text: str) -> Column:
-    ticket = F.xxhash64(column(text)).alias("ticket")
-    return F.struct(column(doc_id).alias("id"), ticket).alias("document")
+def _join_by_document(rows: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    same = F.expr("rows.ticket = notes.ticket AND rows.id <=> notes.id")
+    return rows.alias("rows").join(_hashed(notes.alias("notes")), same, how)
 
 
 def _spaced(text: Column) -> Column:
@@ -101,32 +109,36 @@ def _spaced(text: Column) -> Column:
     return F.when(has_others, replaced).otherwise(text)
 
 
-def _word_set(line: Column, code: Callable[[Column], Column], no_word: Column) -> Column:
-    """The distinct codes of a line's words. ``no_word`` is the code of the empty string."""
-    return F.array_remove(F.array_distinct(F.transform(F.split(_spaced(line), " "), code)), no_word)
+def _word_set(line: Column) -> Column:
+    """The distinct hashes of a line's words."""
+    hashes = F.transform(F.split(_spaced(line), " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
-def _rank(word: Column, level: Column) -> Column:
-    return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
-
-
-def _cell(word: Column) -> Column:
-    return F.hash(word).bitwiseAND((1 << CELL_BITS) - 1)
+def _cell(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - CELL_BITS)
 
 
 def _frequency_levels(texts: DataFrame) -> Column:
-    """An array of how often each cell's words occur, on a log scale in the top bits of a rank."""
+    """An array of how often each cell's words occur, on a log scale.
+
+    The XOR of a word's hash and its cell's element is its rank: the level replaces the top bits.
+    """
+    spark = texts.sparkSession
+    if size := stored_bytes(texts):
+        texts = texts.coalesce(max(size // COUNTING_BYTES, spark.sparkContext.defaultParallelism))
     # Any order of the words gives the same result, so splitting at spaces alone is near enough.
     words = texts.select(F.explode(F.split("text", " ")).alias("word"))
-    every_cell = texts.sparkSession.range(1 << CELL_BITS).select(F.col("id").cast("int"))
-    cells = words.select(_cell(F.col("word")).alias("cell")).union(every_cell)
+    every_cell = spark.range(1 << CELL_BITS, numPartitions=1).select(F.col("id").cast("int"))
+    cells = words.select(_cell(F.xxhash64("word")).cast("int").alias("cell")).union(every_cell)
     level = F.least(F.log(1.5, F.count("*")).cast("int"), F.lit(63))
-    # The empty string between two spaces gets a fixed level, so that its rank is known.
-    level = F.when(F.col("cell") == _cell(F.lit("")), 63).otherwise(level)
-    entries = cells.groupBy("cell").agg((F.col("cell") * 64 + level).alias("entry"))
-    in_cell_order = F.sort_array(F.collect_list("entry"))
-    levels = F.transform(in_cell_order, lambda entry: (entry % 64 - 32) * (1 << HASH_BITS))
-    return entries.agg(levels).scalar()
+    entries = cells.groupBy("cell").agg((F.col("cell").cast("long") * 64 + level).alias("entry"))
+
+    def element(entry: Column) -> Column:
+        top_bits = F.shiftright(F.shiftleft(F.shiftright(entry, 6), 64 - CELL_BITS), HASH_BITS)
+        return F.shiftleft(top_bits.bitwiseXOR(entry % 64 - 32), HASH_BITS)
+
+    return entries.agg(F.transform(F.sort_array(F.collect_list("entry")), element)).scalar()
 
 
 def _signatures(texts: DataFrame, min_percent: int) -> DataFrame:
@@ -136,23 +148,21 @@ def _signatures(texts: DataFrame, min_percent: int) -> DataFrame:
     line, and a long line also has one half by itself as ``upper_bits``.
     """
 
-    def rank(word: Column) -> Column:
+    def rank(word_hash: Column) -> Column:
         # Spark sorts an array much faster if it knows that no element is null.
-        return _rank(word, F.coalesce(F.get("levels", _cell(word)), F.lit(0).cast("long")))
+        return word_hash.bitwiseXOR(F.coalesce(F.col("levels")[_cell(word_hash)], F.lit(0)))
 
     def flipped(bit: str) -> Column:
         flip = f"shiftleft({bit}, int(rank & 63L))"
         return F.expr(f"aggregate(ranks, 0L, (bits, rank) -> bits ^ {flip})")
 
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    no_word = _rank(F.lit(""), F.lit(31 << HASH_BITS))
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     ranked = lines.withColumn("levels", _frequency_levels(texts)).select(
-        F.struct("document", "number").alias("place"),
-        F.sort_array(_word_set(F.col("content"), rank, no_word)).alias("ranks"),
+        *PLACE, F.sort_array(F.transform(_word_set(F.col("content")), rank)).alias("ranks")
     )
     size, upper_bits = F.size("ranks"), flipped("shiftright(rank, 6) & 1L")
     return ranked.select(
-        "place",
+        *PLACE,
         F.xxhash64("ranks").alias("digest"),
         size.alias("size"),
         flipped("1L").alias("bits"),
@@ -203,19 +213,25 @@ def _involved(lines: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
+def _first_copies(involved: DataFrame) -> DataFrame:
+    """The first of each set of copies, with a ``line`` number that rises with its place."""
+    firsts = involved.groupBy(SIGNATURE).agg(
+        F.min(F.struct(*PLACE)).alias("place"), F.first("entries").alias("entries")
+    )
+    in_order = firsts.select("place.*", *SIGNATURE[1:], "entries").orderBy(PLACE)
+    return in_order.withColumn("line", F.monotonically_increasing_id())
+
+
 def _word_sets(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Each suspect's ``words``. A text is split once, however many suspects it holds."""
-    wanted = F.collect_list(F.struct("line", "place.number")).alias("wanted")
+    wanted = F.collect_list(F.struct("line", "number")).alias("wanted")
 
     def fetch(lines: Column) -> Column:
-        def words(one: Column) -> Column:
-            hashes = _word_set(lines[one.number], lambda w: F.xxhash64(w), F.xxhash64(F.lit("")))
-            return F.struct(one.line, hashes)
-
-        return F.transform("wanted", words)
+        return F.transform("wanted", lambda one: F.struct(one.line, lines[one.number]))
 
-    found = texts.join(shuffled(suspects.groupBy("place.document").agg(wanted)), "document")
-    return found.select(F.inline(let(F.split("text", "\n"), fetch))).toDF("line", "words")
+    found = _join_by_document(texts, suspects.groupBy("ticket", "id").agg(wanted), "inner")
+    contents = found.select(F.inline(let(F.split("text", "\n"), fetch))).toDF("line", "content")
+    return contents.select("line", _word_set(F.col("content")).alias("words"))
 
 
 def _later_matches(
@@ -226,8 +242,8 @@ def _later_matches(
     One match is enough to remove a line. A few witnesses settle most of a large group of similar
     lines, and only the lines that they leave open meet all of their candidates.
     """
-    entries = suspects.select("place", "line", *SIGNATURE[1:], F.inline("entries"))
-    earlier = _may_match(min_percent) & (F.col("b.place") < F.col("a.place"))
+    entries = suspects.select("line", *SIGNATURE[1:], F.inline("entries"))
+    earlier = _may_match(min_percent) & (F.col("b.line") < F.col("a.line"))
 
     def matched(lines: DataFrame, partners: DataFrame) -> DataFrame:
         pairs = lines.alias("a").join(shuffled(partners.alias("b")), earlier)
@@ -238,6 +254,15 @@ def _later_matches(
         return pairs.join(shuffled(sets), "line").where(similar).select("line").distinct()
 
     lanes = entries.groupBy("rank", F.pmod(F.hash("bits"), F.lit(WITNESSES)))
-    witnesses = lanes.agg(F.min(F.struct(*entries.columns)).alias("first")).select("first.*")
+    details = [F.min_by(name, "line").alias(name) for name in (*SIGNATURE[1:], "position")]
+    witnesses = lanes.agg(F.min("line").alias("line"), *details)
     settled = keep(matched(entries, witnesses))
     return settled.union(matched(entries.join(shuffled(settled), "line", "anti"), entries))
+
+
+def _numbers_except(lines: DataFrame, staying: DataFrame) -> DataFrame:
+    """Per document, the ``numbers`` of those ``lines`` that are not ``staying``, if it has any."""
+    spared = staying.select("id", "ticket", F.col("number").alias("spared"))
+    both = lines.select(PLACE).unionByName(spared, allowMissingColumns=True)
+    numbers = F.array_except(F.collect_set("number"), F.collect_set("spared")).alias("numbers")
+    return both.groupBy("ticket", "id").agg(numbers).where(F.size("numbers") > 0)

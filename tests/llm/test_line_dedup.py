@@ -84,5 +84,20 @@ def test_words_that_share_a_count_change_no_result(spark, monkeypatch):
     assert unordered(result.collect()) == unordered(brute_force(rows, 80))
 
 
+def test_a_line_is_joined_on_its_rarest_words(spark):
+    # Any order of the words gives the right result, but only this one keeps the join small.
+    common = " ".join(f"common{n}" for n in range(7))
+    docs = documents(spark, [(n, f"{common} rare{n} odd{n}") for n in range(200)])
+    texts = docs.select(*line_dedup._document("doc_id", "text"), "text")
+    ranks = [rank for line in line_dedup._signatures(texts, 80).collect() for rank in line.prefix]
+    assert len(set(ranks)) == len(ranks) == 400
+
+
+def test_a_document_without_an_id_loses_its_own_repeats(spark):
+    rows = [(None, "a b c d e\na b c d e f\ng\ng"), (1, "a b c d e\nh")]
+    result = remove_duplicate_lines(documents(spark, rows))
+    assert unordered(result.collect()) == unordered([(None, "a b c d e\ng", 2), (1, "h", 1)])
+
+
 def test_an_empty_table(spark):
     assert remove_duplicate_lines(documents(spark, [])).collect() == []
