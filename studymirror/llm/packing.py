@@ -1,10 +1,12 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-Documents are dealt into shards of bounded size by a characteristic term, so that texts with much
-vocabulary in common tend to meet. Each shard is an inverted index with BM25 weights from the
-statistics of the whole corpus. A seed document opens a sequence, and its best unused neighbours
-fill it. The one that does not fit is cut, and its rest is the seed of the next sequence, so only a
-shard's last sequence needs padding.
+A seed document opens a sequence, and its best unused BM25 neighbours in the whole corpus fill it.
+The one that does not fit is cut, and its rest is the seed of the next sequence, so only the last
+sequence of such a chain needs padding. Many chains grow side by side, so that one pass over the
+index serves all their seeds.
+
+On request, documents are instead dealt into shards by a characteristic term, and each shard is
+packed by itself. That takes linear time, but a seed misses its neighbours in other shards.
 """
 
 import math
@@ -17,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from studymirror.llm.batches import (
     ROW_BYTES,
     annotate,
+    bound_batches,
     column,
     release_memory,
     runs,
@@ -29,9 +32,11 @@ from studymirror.llm.batches import (
     summed,
     text_of,
 )
+from studymirror.llm.neighbours import BlockIndex, Postings, encoded
 from studymirror.llm.tokenizer import WordMemo, WordTokenizer, cut_words
 from studymirror.llm.words import PUNCTUATION_TO_SPACE, raw_bytes, running_total, scramble
-from studymirror.runtime import spread
+from studymirror.runtime import session_settings, spread
+from studymirror.sources.scratch import materialize, workspace
 
 K1, B = 1.2, 0.75
 # Terms are hashed into 2**TERM_BITS cells, which bounds the statistics that every task needs.
@@ -39,8 +44,11 @@ TERM_BITS = 19
 SHARD_BYTES = 6 * 1024 * 1024
 # The more shards a task packs, the more of their words it has encoded before.
 SHARDS_PER_TASK = 24
-# The documents of a term that has more than this many are dealt over several shards.
-DOCUMENTS_PER_ROUTE = 256
+# Longer chains need less padding, but more passes over the index.
+SEQUENCES_PER_CHAIN = 32
+MAX_CHAINS = 2048
+# A seed that loses all of these neighbours to other chains asks for more in the next pass.
+NEIGHBOURS_PER_PASS = 1024
 # The postings of a term in more than this share of a shard's documents are kept as a dense row.
 DENSE_SHARE = 0.06
 PIECE_SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -55,7 +63,7 @@ def pack_sequences(
     window: int = 4096,
     doc_id: str = "doc_id",
     text: str = "text",
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Cut each row's token ids, with ``end_id`` after them, into pieces of sequences.
 
@@ -63,14 +71,108 @@ def pack_sequences(
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit integers.
     Sequences are gapless and hold at most ``window`` ids; their numbers are not consecutive.
     A null or empty text is just ``end_id``. Of equally good neighbours, the least id is taken.
+
+    Every seed searches all unused documents, so the work grows with the square of the corpus.
+    If ``shard_bytes`` is given, a seed searches only a shard with about that much text.
     """
     if window < 1:
         raise ValueError("window must be positive")
     texts = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
     corpus = CorpusStatistics.of(spread(texts.select("text")))
-    n_shards = max(math.ceil(corpus.n_bytes / shard_bytes), 1)
-    n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     tokenizer = WordTokenizer(tokenizer_file)
+    if shard_bytes is None and corpus.n_bytes > SHARD_BYTES:
+        pieces = _pack_corpus(texts, corpus, tokenizer, end_id, window)
+    else:
+        # A corpus that fits into one shard is searched as a whole by one task.
+        pieces = _pack_shards(texts, corpus, tokenizer, end_id, window, shard_bytes or SHARD_BYTES)
+    return pieces.withColumnRenamed("id", doc_id)
+
+
+def _pack_corpus(
+    texts: DataFrame, corpus: "CorpusStatistics", tokenizer: WordTokenizer, end_id: int, window: int
+) -> DataFrame:
+    spark = texts.sparkSession
+    bound_batches(spark)
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    with workspace(spark) as keep:
+        # A block takes megabytes, and Parquet would buffer many such rows of a file at once.
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            blocks = keep(_index_blocks(texts, corpus, tokenizer, end_id))
+        listed = blocks.select("block", "sizes").toArrow().sort_by("block")
+        firsts = running_total(pc.list_value_length(listed["sizes"]).to_numpy())
+        index = BlockIndex(blocks, dict(zip(listed["block"].to_pylist(), firsts.tolist())))
+        chains = grow_chains(index, pc.list_flatten(listed["sizes"]).to_numpy(), window)
+        for name, numbers in zip(("shard", "place"), chains):
+            listed = listed.append_column(name, pa.ListArray.from_arrays(firsts, numbers))
+        places = blocks.join(spark.createDataFrame(listed.drop_columns("sizes")), "block")
+        places = places.select(F.inline(F.arrays_zip("id", "digest", "shard", "place")))
+        places = materialize(places)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut_slices(batches, WordMemo(copy(tokenizer).encode))
+        release_memory()
+
+    def cut_slices(batches: Iterator, ids_of: WordMemo) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches):
+            tokens = _token_ids(rows, ids_of, end_id)
+            pieces = [
+                (document, *piece)
+                for document, place in enumerate(rows["place"].to_pylist())
+                for piece in _cuts(len(tokens[document]), place, window)
+            ]
+            yield _piece_batch(pieces, rows, tokens, window)
+
+    distinct = texts.select("digest", "text").repartition("digest").dropDuplicates(["digest"])
+    placed = distinct.join(places.hint("merge"), "digest").drop("digest")
+    return placed.mapInArrow(cut, _piece_schema(texts))
+
+
+def _index_blocks(
+    texts: DataFrame, corpus: "CorpusStatistics", tokenizer: WordTokenizer, end_id: int
+) -> DataFrame:
+    """A row per block of texts, in order of id: its postings, and its texts' token counts."""
+    block_bytes = SHARD_BYTES
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from build_blocks(batches, WordMemo(copy(tokenizer).encode))
+        release_memory()
+
+    def build_blocks(batches: Iterator, ids_of: WordMemo) -> Iterator[pa.RecordBatch]:
+        for task in runs(sliced(batches), "task"):
+            for number, slices in enumerate(_portions(task, block_bytes)):
+                rows = pa.concat_batches(slices)
+                found = TermCounts.of(*(part["text"] for part in slices))
+                postings = Postings.of(len(rows), found.owners, found.terms, corpus.weights(found))
+                yield pa.record_batch(
+                    {
+                        "block": [(rows["task"][0].as_py() << 32) + number],
+                        "postings": [encoded(*postings)],
+                        "sizes": [list(map(len, _token_ids(rows, ids_of, end_id)))],
+                        "digest": pa.ListArray.from_arrays([0, len(rows)], rows["digest"]),
+                        "id": pa.ListArray.from_arrays([0, len(rows)], rows["id"]),
+                    }
+                )
+
+    fields = "block long, postings binary, sizes array<long>, digest array<binary>"
+    schema = StructType.fromDDL(fields).add("id", ArrayType(texts.schema["id"].dataType))
+    n_tasks = _task_count(texts, math.ceil(corpus.n_bytes / block_bytes))
+    return (
+        texts.repartitionByRange(n_tasks, "id", "digest")
+        .sortWithinPartitions("id", "digest")
+        .withColumn("task", F.spark_partition_id())
+        .mapInArrow(build, schema)
+    )
+
+
+def _pack_shards(
+    texts: DataFrame,
+    corpus: "CorpusStatistics",
+    tokenizer: WordTokenizer,
+    end_id: int,
+    window: int,
+    shard_bytes: int,
+) -> DataFrame:
+    n_shards = max(math.ceil(corpus.n_bytes / shard_bytes), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pack_shards(batches, WordMemo(copy(tokenizer).encode))
@@ -87,19 +189,41 @@ def pack_sequences(
                 filled += sum(map(len, tokens))
                 yield _piece_batch(pieces, rows, tokens, window)
 
-    ticket = F.xxhash64("id", "text")
-    routed = annotate(spread(texts), corpus.routes, "term long, lanes long", F.col("text"))
-    shard = F.pmod(F.xxhash64("term", F.pmod(ticket, "lanes")), F.lit(n_shards)).cast("int")
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(PIECE_SCHEMA)])
     return (
-        routed.select(shard.alias("shard"), "id", "text")
-        .repartitionById(min(n_tasks, n_shards), "shard")
+        _dealt(texts, corpus, n_shards, shard_bytes)
+        .repartitionById(_task_count(texts, n_shards), "shard")
         .sortWithinPartitions("shard", "id", "text")
-        .mapInArrow(pack, schema)
-        .withColumnRenamed("id", doc_id)
+        .mapInArrow(pack, _piece_schema(texts))
     )
 
 
+def _dealt(
+    texts: DataFrame, corpus: "CorpusStatistics", n_shards: int, shard_bytes: int
+) -> DataFrame:
+    """Add each text's ``shard``. Texts that draw one term part only if they overfill a shard."""
+    if n_shards == 1:
+        return texts.withColumn("shard", F.lit(0))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+        # The last cell is for the texts without a term.
+        loads = np.zeros((1 << TERM_BITS) + 1, np.int64)
+        for batch in batches:
+            sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), ROW_BYTES)
+            np.add.at(loads, corpus.routes(batch["text"]), sizes)
+        return {"loads": loads}
+
+    lanes = -(-summed(spread(texts.select("text")), weigh)["loads"] // shard_bytes)
+
+    def route(own: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        terms = corpus.routes(own)
+        return terms, lanes[terms]
+
+    routed = annotate(spread(texts), route, "term long, lanes long", F.col("text"))
+    lane = F.pmod(F.xxhash64("id", "text"), "lanes")
+    shard = (F.pmod(F.xxhash64("term"), F.lit(n_shards)) + lane) % n_shards
+    return routed.select("id", "text", shard.cast("int").alias("shard"))
+
+
 @dataclass(frozen=True)
 class TermCounts:
     """How often each text has each of its terms, ordered by text and term, and each text's length.
@@ -155,8 +279,8 @@ class CorpusStatistics:
         damping = K1 * (1 - B + B * found.lengths * (self.n_documents / max(self.n_terms, 1)))
         return rarity * (K1 + 1) * found.counts / (found.counts + damping[found.owners])
 
-    def routes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's characteristic term, and over how many shards that term's texts are dealt.
+    def routes(self, texts: pa.Array) -> np.ndarray:
+        """Each text's characteristic term, or -1 if it has no term.
 
         The term is drawn by lot, favouring those that weigh much and yet occur elsewhere. A term
         has the same luck in every text, so the more two texts share, the likelier they draw alike.
@@ -169,8 +293,7 @@ class CorpusStatistics:
         bids = merits.view(np.int32).astype(np.int64) << TERM_BITS | found.terms
         terms, worded = np.full(len(texts), -1), found.lengths > 0
         terms[worded] = np.maximum.reduceat(bids, found.offsets()[:-1][worded]) % (1 << TERM_BITS)
-        crowds = np.where(worded, self.document_counts[terms], self.n_documents)
-        return terms, (crowds // DOCUMENTS_PER_ROUTE + 1).astype(np.int64)
+        return terms
 
 
 class InvertedIndex:
@@ -224,6 +347,55 @@ def fill_windows(
             scores[document] = -1
 
 
+def grow_chains(index: BlockIndex, sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's chain, and the tokens of that chain before it.
+
+    The chains take turns. Whatever a seed takes is its best neighbour among all documents that are
+    unused at that moment.
+    """
+    n_chains = int(np.clip(sizes.sum() // (window * SEQUENCES_PER_CHAIN), 1, MAX_CHAINS))
+    chains, places = np.zeros((2, len(sizes)), np.int64)
+    used, filled, seeds = np.zeros(len(sizes), bool), [0] * n_chains, np.full(n_chains, -1)
+    unused = (document for document in range(len(sizes)) if not used[document])
+
+    def append(chain: int, document: int) -> bool:
+        """Place a document, and tell whether the chain's seed wants another."""
+        used[document], chains[document], places[document] = True, chain, filled[chain]
+        room = window - filled[chain] % window
+        filled[chain] += int(sizes[document])
+        if seeds[chain] >= 0 and sizes[document] < room:
+            return True
+        seeds[chain] = document if filled[chain] % window else -1
+        return False
+
+    while True:
+        for chain in range(n_chains):
+            while seeds[chain] < 0 and (document := next(unused, None)) is not None:
+                append(chain, document)
+        if used.all():
+            return chains, places
+        for chain, best in enumerate(index.best(seeds, used, NEIGHBOURS_PER_PASS)):
+            for document in best[~used[best]]:
+                if not append(chain, document):
+                    break
+
+
+def _cuts(size: int, place: int, window: int) -> Iterator[tuple[int, int, int]]:
+    """The start, length and place of each piece of a document that begins at ``place``."""
+    starts = [0, *range(window - place % window, size, window)]
+    for start, end in zip(starts, [*starts[1:], size]):
+        yield start, end - start, place + start
+
+
+def _task_count(texts: DataFrame, n_shards: int) -> int:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return min(max(n_shards // SHARDS_PER_TASK, cores), n_shards)
+
+
+def _piece_schema(texts: DataFrame) -> StructType:
+    return StructType([texts.schema["id"], *StructType.fromDDL(PIECE_SCHEMA)])
+
+
 def _term_uses(texts: pa.Array) -> np.ndarray:
     """Every use of a term, as the number of its text above the term's cell.
 
@@ -272,13 +444,14 @@ def _piece_batch(
     pieces: list[tuple], rows: pa.RecordBatch, tokens: list[np.ndarray], window: int
 ) -> pa.RecordBatch:
     documents, starts, lengths, places = np.array(pieces).T
+    shards = rows["shard"].to_numpy().astype(np.int64)[documents]
     return pa.record_batch(
         {
             "id": rows["id"].take(documents),
             "start": starts,
             "length": lengths,
             "doc_tokens": [len(tokens[document]) for document in documents],
-            "sequence_id": (rows["shard"][0].as_py() << 32) + places // window,
+            "sequence_id": (shards << 32) + places // window,
             "offset": places % window,
             "ids": [tokens[n][start : start + length].tobytes() for n, start, length, _ in pieces],
         }

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from studymirror.llm import queries
+from studymirror.llm import packing, queries
 from studymirror.llm.packing import CorpusStatistics, InvertedIndex, TermCounts, pack_sequences
 from studymirror.llm.queries import WORD_TOKENIZER
 from studymirror.llm.tokenizer import tokenizer_path
@@ -89,6 +89,49 @@ def test_many_copies_of_one_text_are_spread_over_the_shards(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 2000
 
 
+def test_a_seed_finds_its_best_unused_neighbours_in_the_whole_corpus(spark, monkeypatch):
+    """Many blocks give what one index of all texts gives, also if a seed has to ask again."""
+    writer = Writer(4)
+    texts = [writer.text(writer.randint(5, 60)) for _ in range(40)]
+    docs = documents(spark, [*texts, *texts[:10], None, "?"])
+    expected = pack(docs, window=1024, shard_bytes=10_000_000)
+    monkeypatch.setattr(packing, "SHARD_BYTES", 4_000)
+    monkeypatch.setattr(packing, "NEIGHBOURS_PER_PASS", 8)
+    assert sorted(pack(docs, window=1024)) == sorted(expected)
+
+
+def test_a_seed_meets_all_its_copies_in_a_corpus_of_several_shards(spark):
+    writer, common = Writer(5), [f"w{n}" for n in range(40)]
+    texts = [" ".join(writer.sample(common, 6)) for _ in range(14_000)]
+    texts[::700] = [texts[0]] * 20
+    sequences = sequences_of(pack(documents(spark, texts), window=8_000), 8_000)
+    (own,) = (own for own in sequences if (own[0].doc_id, own[0].start) == (0, 0))
+    assert [piece.doc_id for piece in own[:20]] == [*range(0, 14_000, 700)]
+
+
+def test_odd_rows_in_many_chains_can_be_read_back(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 200_000)
+    writer = Writer(6)
+    rows = [*odd_rows(), *((1000 + n, writer.text(20)) for n in range(800))]
+    pieces, found = pack(documents(spark, rows), window=100), []
+    for piece in (piece for sequence in sequences_of(pieces, 100) for piece in sequence):
+        if piece.start == 0:
+            found.append((piece.doc_id, bytearray()))
+        found[-1][1].extend(piece.ids)
+    expected = Counter((n, as_bytes([*library_ids(WORD_TOKENIZER, t), 2])) for n, t in rows)
+    assert Counter((doc_id, bytes(ids)) for doc_id, ids in found) == expected
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 128
+
+
+def test_copies_with_only_common_terms_are_dealt_into_the_same_shard(spark):
+    writer, common = Writer(7), [f"w{n}" for n in range(20)]
+    texts = [" ".join(writer.sample(common, 3)) for _ in range(1500)]
+    pieces = pack(documents(spark, texts * 2), shard_bytes=400_000)
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) > 1
+    assert all(shards[n] == shards[n + 1500] for n in range(1500))
+
+
 def test_the_index_gives_bm25_scores(spark):
     writer = Writer(2)
     texts = [writer.text(writer.randint(0, 40)) for _ in range(60)]
