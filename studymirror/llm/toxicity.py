@@ -76,7 +76,6 @@ def fit_toxicity_model(
     class_prior: float | None = None,
     max_positives: int = 5_000,
     max_unlabelled: int = 30_000,
-    max_cues: int = 1_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_positives`` texts labelled 1 and ``max_unlabelled`` of all texts.
 
@@ -105,7 +104,7 @@ def fit_toxicity_model(
         if len(sizes) < 2:
             return ToxicityModel([], np.zeros(0), -20.0)
         sample = sample.repartition(task_count(spark))
-        cues = _select_cues(sample, sizes[True], sizes[False], prior, max_cues)
+        cues = _select_cues(sample, sizes[True], sizes[False], prior)
         return _minimise_risk(cues, *_collect_features(sample, cues), prior)
 
 
@@ -192,9 +191,8 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
-def _select_cues(
-    sample: DataFrame, n_positives: int, n_unlabelled: int, prior: float, max_cues: int
-) -> list[str]:
+def _select_cues(sample: DataFrame, n_positives: int, n_unlabelled: int, prior: float) -> list[str]:
+    """Every cue that passes the tests of evidence. The sample of toxic texts bounds how many."""
     schema = "cue string, texts long, toxic_texts long, mass long, toxic_mass long"
     counts = sample.select("text", "positive").mapInArrow(_count_forms, schema)
     counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
@@ -208,7 +206,7 @@ def _select_cues(
         & (lift >= max(MIN_CUE_PRECISION / prior, 1))
         & (evidence >= MIN_CUE_EVIDENCE)
     )
-    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").take(max_cues)]
+    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").select("cue").collect()]
 
 
 def _features(texts: pa.Array, cues: list[str]) -> Features:

@@ -49,6 +49,23 @@ def test_copies_of_a_toxic_text_and_odd_labels_do_not_mislead(spark):
     assert errors_on_unseen_texts(spark, model) <= 4
 
 
+def test_the_rarer_words_of_a_large_toxic_vocabulary_count(spark):
+    # The insults are made up for the test: 1,100 in ten toxic texts each, and 100 in five.
+    common, rare = [f"g{n:04}" for n in range(1100)], [f"z{n:02}" for n in range(100)]
+    toxic = [common[n::55] for n in range(55)] * 10 + [rare[n::5] for n in range(5)] * 5
+    writer, made = Writer(6), []
+    for insults in toxic + [[]] * 9000:
+        words = writer.words(30) + insults
+        made.append(" ".join(writer.sample(words, len(words))))
+    confirmed = spark.createDataFrame([(n, 1) for n in range(len(toxic))], LABELS)
+    prior = len(toxic) / len(made)
+    model = fit_toxicity_model(documents(spark, made), confirmed, class_prior=prior)
+    unseen = [" ".join(writer.words(30) + insults) for insults in (rare[::5], [])]
+    scored = sorted(score_toxicity(documents(spark, unseen), model).collect())
+    assert [row.predicted for row in scored] == [1, 0]
+    assert {*common, *rare} <= set(model.cues)
+
+
 def test_the_gradient_is_that_of_the_risk_and_turns_where_the_risk_is_negative():
     positive, prior = np.arange(12) < 4, 0.4
 
