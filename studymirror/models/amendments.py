@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from studymirror.functions.changes import is_operation, names
 from studymirror.functions.columns import instant
 from studymirror.layout import STATUS_PATH
+from studymirror.models.saved import without_summary
 from studymirror.operators.sequences import distinct_changes
 from studymirror.runtime import cached
 from studymirror.schema import CHANGE_ID, CHANGED_AT, CORE, DELETE, KEY, UPDATE
@@ -52,7 +53,7 @@ def train_amendment_model(
     # The combinations are bounded, so they can be summed in one fixed order.
     cells = counts.union(prior).repartition(1).sortWithinPartitions(*counts.columns)
     with cached(cells):
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+        return without_summary(log.sparkSession, Pipeline(stages=[hasher, regression]).fit(cells))
 
 
 def score_amendments(

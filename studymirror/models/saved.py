@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from studymirror.sources.scratch import scratch_folder
+from studymirror.sources.scratch import scratch_folder, temporary_folder
 from studymirror.sources.versioned import NO_COMMIT, VersionedFolder
 
 MODEL = "model"
@@ -26,3 +26,14 @@ def load_or_train(
         model.save(folders[MODEL])
         saved.commit(folders)
     return model
+
+
+def without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """The model as it is after saving and loading, which drops its training summary.
+
+    A summary holds the session, and would take it along to every task that scores. That fails once
+    the session has observed a table.
+    """
+    with temporary_folder(spark) as folder:
+        model.save(folder)
+        return PipelineModel.load(folder)

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +32,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return write_table(rows, path or scratch_folder(rows.sparkSession, "table"))
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A ``scratch_folder`` that is removed again after the block."""
+    return Location(spark, _scratch_root(spark)).temporary_child()
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for a large result that is removed again after the block."""
-    spark = rows.sparkSession
-    with Location(spark, _scratch_root(spark)).temporary_child() as folder:
+    with temporary_folder(rows.sparkSession) as folder:
         yield write_table(rows, folder)
 
 

@@ -1,9 +1,11 @@
 """Models are accurate on rows they have not seen, repeatable, and usable after saving."""
 
 import json
+from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from studymirror.models import amendments, branches
@@ -49,6 +51,16 @@ def test_amendments_are_predicted_well_and_from_the_past_alone(spark, data_folde
         assert dict(again.collect()) == {row["nct_id"]: row["probability"] for row in rows}
 
 
+def test_amendments_are_scored_in_a_session_that_has_observed_a_table(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    at = datetime(2025, 1, 1)
+    about = {"operation_type": "INSERT", "changed_at": at, "received_at": at}
+    log = [{"change_id": n, "nct_id": f"NCT{n}", **about} for n in range(3)]
+    rows = predict_core_change(spark, write_folder(tmp_path, {"change_log": log})).collect()
+    assert_same_rows([row[:2] for row in rows], [(f"NCT{n}", False) for n in range(3)])
+    assert all(0 < row["probability"] < 0.5 for row in rows)
+
+
 def test_held_out_and_unindexed_studies_get_a_branch_seen_in_training(spark, data):
     known = known_branches(data.tables)
     training = {key for key, found in known.items() if found and not key.endswith(("0", "1"))}
