@@ -1,6 +1,6 @@
 """The search skips hopeless documents, and still gives what scoring all of them gives."""
 
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pytest
@@ -55,3 +55,25 @@ def test_blocks_in_any_order_give_the_best_unused_documents(spark, depth):
     seeds, used = np.array([*range(0, 3000, 70), 2999]), random.random(3000) < 0.3
     expected = best_of_all(weights, seeds, used, depth)
     assert index.best(seeds, used, depth).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("wanted, task_depths", [(3, [128]), (250, [128, 600])])
+def test_walks_search_deeper_only_on_demand_and_lose_nothing(
+    spark, monkeypatch, wanted, task_depths
+):
+    weights, asked, leading = topical_weights(3000), [], BlockIndex._leading
+
+    def watched(*arguments):
+        asked.append(arguments[-1])
+        return leading(*arguments)
+
+    monkeypatch.setattr(BlockIndex, "_leading", watched)
+    rows = [(0, n, *encoded(own)) for n, own in enumerate(weights)]
+    table = spark.createDataFrame(rows, "block long, row long, terms binary, weights binary")
+    index = BlockIndex(table.coalesce(2), np.array([0, 3000]))
+    seeds, used = np.array([2000, 0, 1, 2, 900, 2999]), np.arange(3000) % 7 == 0
+    for walk, best in zip(index.walks(seeds, used, 600), best_of_all(weights, seeds, used, 600)):
+        taken = list(islice(walk, wanted))
+        assert taken == best[~used[best]][:wanted].tolist()
+        used[taken] = True
+    assert asked == task_depths

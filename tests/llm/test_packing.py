@@ -123,6 +123,25 @@ def test_odd_rows_in_many_chains_can_be_read_back(spark, monkeypatch):
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 128
 
 
+@pytest.mark.parametrize("end_id", [2, 70_000])
+def test_a_corpus_of_many_blocks_is_tokenized_once(spark, monkeypatch, end_id):
+    tokenized, token_ids = spark.sparkContext.accumulator(0), packing._token_ids
+
+    def counted(rows, *arguments):
+        tokenized.add(len(rows))
+        return token_ids(rows, *arguments)
+
+    monkeypatch.setattr(packing, "SHARD_BYTES", 4_000)
+    monkeypatch.setattr(packing, "_token_ids", counted)
+    writer = Writer(8)
+    rows = [(n * 7 % 30, writer.text(5 + n)) for n in range(30)]
+    pieces = pack_sequences(documents(spark, rows), tokenizer_path(WORD_TOKENIZER), end_id, 10_000)
+    found = sorted((piece.doc_id, piece.ids) for piece in pieces.collect())
+    expected = [(n, as_bytes([*library_ids(WORD_TOKENIZER, t), end_id])) for n, t in sorted(rows)]
+    assert found == expected
+    assert tokenized.value == len(rows)
+
+
 def test_copies_with_only_common_terms_are_dealt_into_the_same_shard(spark):
     writer, common = Writer(7), [f"w{n}" for n in range(20)]
     texts = [" ".join(writer.sample(common, 3)) for _ in range(1500)]
