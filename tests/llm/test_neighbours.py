@@ -1,5 +1,6 @@
 """The search skips hopeless documents, and still gives what scoring all of them gives."""
 
+import pickle
 from itertools import batched, islice
 
 import numpy as np
@@ -77,3 +78,32 @@ def test_walks_search_deeper_only_on_demand_and_lose_nothing(
         assert taken == best[~used[best]][:wanted].tolist()
         used[taken] = True
     assert asked == task_depths
+
+
+def test_the_terms_of_long_seeds_are_neither_collected_nor_broadcast(spark, monkeypatch):
+    random, moved = np.random.default_rng(3), []
+    weights = random.uniform(-1, 1, (80, 40_000)).clip(0).astype("<f4")
+    rows = [(0, n, *encoded(own)) for n, own in enumerate(weights)]
+    table = spark.createDataFrame(rows, "block long, row long, terms binary, weights binary")
+    collect, broadcast = type(table).collect, spark.sparkContext.broadcast
+
+    def weighed(value):
+        moved.append(len(pickle.dumps(value)))
+        return value
+
+    monkeypatch.setattr(type(table), "collect", lambda frame: weighed(collect(frame)))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast(weighed(value)))
+    seeds, used = np.arange(80), np.arange(80) % 3 == 0
+    found = BlockIndex(table, np.array([0, 80])).best(seeds, used, 5)
+    assert found.tolist() == best_of_all(weights, seeds, used, 5).tolist()
+    assert sum(moved) < len(rows[0][2])
+
+
+def test_empty_tasks_small_batches_and_a_repeated_seed(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(neighbours, "REQUEST_BYTES_PER_ROW", 50)
+    weights = topical_weights(400)[-3:]
+    rows = [(0, n, *encoded(own)) for n, own in enumerate(weights)]
+    table = spark.createDataFrame(rows, "block long, row long, terms binary, weights binary")
+    seeds, used = np.array([1, 2, 1]), np.array([False, True, False])
+    found = BlockIndex(table.repartition(6, "row"), np.array([0, 3])).best(seeds, used, 5)
+    assert found.tolist() == best_of_all(weights, seeds, used, 5).tolist()
