@@ -8,9 +8,7 @@ their sets. Words are compared by 64-bit hashes.
 All of it is built from DataFrame functions, so no Python runs on the executors.
 """
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +72,12 @@ def _duplicates(docs: DataFrame, min_percent: int, doc_id: str, text: str) -> Da
         raise ValueError("min_percent must lie between 1 and 100")
     spark = docs.sparkSession
     texts = docs.select(*_document(doc_id, text), column(text).alias("text"))
-    # Counting is twice as fast if all cells fit into Spark's first-level hash map.
-    roomy = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(max(CELL_BITS, 16))}
+    # Counting is twice as fast if all cells fit into Spark's first-level hash map, which takes the
+    # least room in the processor's cache if it is kept by column.
+    roomy = {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(max(CELL_BITS, 16)),
+        "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    }
     with session_settings(spark, PLAIN_PARQUET), workspace(spark) as keep:
         with session_settings(spark, roomy):
             lines = keep(_signatures(spread(texts), min_percent)).where("size > 0")
@@ -104,9 +106,8 @@ def _join_by_document(rows: DataFrame, notes: DataFrame, how: str) -> DataFrame:
 
 def _spaced(text: Column) -> Column:
     """Text with only spaces inside its lines: splitting at one character is much the fastest."""
-    has_others = reduce(operator.or_, map(text.contains, WHITE_SPACE_IN_LINE))
-    replaced = F.regexp_replace(text, f"[{WHITE_SPACE_IN_LINE}]", " ")
-    return F.when(has_others, replaced).otherwise(text)
+    others = f"[{WHITE_SPACE_IN_LINE}]"
+    return F.when(text.rlike(others), F.regexp_replace(text, others, " ")).otherwise(text)
 
 
 def _word_set(line: Column) -> Column:
@@ -129,10 +130,11 @@ def _frequency_levels(texts: DataFrame) -> Column:
         texts = texts.coalesce(max(size // COUNTING_BYTES, spark.sparkContext.defaultParallelism))
     # Any order of the words gives the same result, so splitting at spaces alone is near enough.
     words = texts.select(F.explode(F.split("text", " ")).alias("word"))
-    every_cell = spark.range(1 << CELL_BITS, numPartitions=1).select(F.col("id").cast("int"))
-    cells = words.select(_cell(F.xxhash64("word")).cast("int").alias("cell")).union(every_cell)
-    level = F.least(F.log(1.5, F.count("*")).cast("int"), F.lit(63))
-    entries = cells.groupBy("cell").agg((F.col("cell").cast("long") * 64 + level).alias("entry"))
+    counts = words.groupBy(_cell(F.xxhash64("word")).cast("int").alias("cell")).count()
+    # The empty cells are added after counting, as a union would copy a row for every word.
+    cells = counts.union(spark.range(1 << CELL_BITS, numPartitions=1).select("id", F.lit(1)))
+    level = F.least(F.log(1.5, F.sum("count")).cast("int"), F.lit(63))
+    entries = cells.groupBy("cell").agg((F.col("cell") * 64 + level).alias("entry"))
 
     def element(entry: Column) -> Column:
         top_bits = F.shiftright(F.shiftleft(F.shiftright(entry, 6), 64 - CELL_BITS), HASH_BITS)
@@ -153,21 +155,29 @@ def _signatures(texts: DataFrame, min_percent: int) -> DataFrame:
         return word_hash.bitwiseXOR(F.coalesce(F.col("levels")[_cell(word_hash)], F.lit(0)))
 
     def flipped(bit: str) -> Column:
-        flip = f"shiftleft({bit}, int(rank & 63L))"
-        return F.expr(f"aggregate(ranks, 0L, (bits, rank) -> bits ^ {flip})")
+        flip = f"shiftleft({bit}, int(word & 63L))"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})")
 
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    ranked = lines.withColumn("levels", _frequency_levels(texts)).select(
-        *PLACE, F.sort_array(F.transform(_word_set(F.col("content")), rank)).alias("ranks")
+    # Spark compiles the making of a set only if it is not nested in a function with a lambda.
+    sets = lines.select(*PLACE, _word_set(F.col("content")).alias("words"))
+    size, upper_bits = F.size("words"), flipped("shiftrightunsigned(word, 63)")
+    signed = sets.select(
+        "*",
+        size.alias("size"),
+        flipped("1L").alias("bits"),
+        F.when(size >= LONG_LINE, upper_bits).otherwise(0).alias("upper_bits"),
+    )
+    # In a step of its own, the table of levels is looked into and not copied into every row.
+    ranked = signed.withColumn("levels", _frequency_levels(texts)).select(
+        *PLACE, *SIGNATURE[1:], F.sort_array(F.transform("words", rank)).alias("ranks")
     )
-    size, upper_bits = F.size("ranks"), flipped("shiftright(rank, 6) & 1L")
+    length = (F.col("size") * (100.0 - min_percent) / 100).cast("int") + 1
     return ranked.select(
         *PLACE,
         F.xxhash64("ranks").alias("digest"),
-        size.alias("size"),
-        flipped("1L").alias("bits"),
-        F.when(size >= LONG_LINE, upper_bits).otherwise(0).alias("upper_bits"),
-        F.slice("ranks", 1, (size * (100.0 - min_percent) / 100).cast("int") + 1).alias("prefix"),
+        *SIGNATURE[1:],
+        F.slice("ranks", 1, length).alias("prefix"),
     )
 
 

@@ -93,6 +93,23 @@ def test_a_line_is_joined_on_its_rarest_words(spark):
     assert len(set(ranks)) == len(ranks) == 400
 
 
+def signing_plan(spark):
+    docs = documents(spark, [(1, "a b a\nb c")])
+    texts = docs.select(*line_dedup._document("doc_id", "text"), "text")
+    return line_dedup._signatures(texts, 80)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_are_counted_in_the_loop_that_splits_them_off(spark):
+    above_words = signing_plan(spark).partition("Generate explode")[0]
+    assert "Union" not in above_words[above_words.rindex("partial_count") :]
+
+
+def test_a_set_of_words_is_made_once_and_by_compiled_code(spark):
+    plan = signing_plan(spark)
+    assert plan.count("array_except(") == 1
+    assert "(array_except(" not in plan
+
+
 def test_a_document_without_an_id_loses_its_own_repeats(spark):
     rows = [(None, "a b c d e\na b c d e f\ng\ng"), (1, "a b c d e\nh")]
     result = remove_duplicate_lines(documents(spark, rows))
