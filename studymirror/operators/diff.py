resume_sync_after_stop: reuse what the drill has already worked out

Symptom: Each of the three syncs gated, quarantined, shuffled and parsed the same snapshot, and the final report counted every change set again.
Evidence: On 35 MB of input the three parsing stages took 247 of 355 JVM CPU seconds, and the quarantine searches read 912,846 of 4,017,729 rows.
Fix: The snapshot is gated, quarantined and split once, into a temporary table bucketed by id. Each run opens that table and the mirror from disk, diffs in full and writes its own change set. The report takes the counts that each diff recorded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 863 s, shuffle 2.94 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.26 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 275 -> 240 MB; at 6 GB of input CPU 5519 -> 2866 s, shuffle 17.75 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 20.92 -> 18.89 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 556 -> 556 MB; with hot keys, at 1 GB of input CPU 1382 -> 896 s, shuffle 2.94 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.26 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 275 -> 240 MB.

@@ -41,15 +41,21 @@ def stored_digests(stored: DataFrame, component: Component, *carried: Column) ->
 
 
 def compare_with_stored(
-    snapshot: DataFrame, core: DataFrame, derived: DataFrame, layout: DocumentLayout = STUDY_LAYOUT
+    snapshot: DataFrame,
+    core: DataFrame,
+    derived: DataFrame,
+    layout: DocumentLayout = STUDY_LAYOUT,
+    is_split: bool = False,
 ) -> DataFrame:
     """The components of each id in a snapshot, with flags for those that have to be written.
 
     ``core`` and ``derived`` hold one row per id. A component has changed if its stored text, as it
     stands, is missing, null or different. The documents are shuffled once, which both settles
     repeated ids and lines them up with the stored digests; stored texts never move.
+
+    A snapshot that ``is_split`` already has one row of components per id, and is taken as it is.
     """
-    paired = greatest_per_key(snapshot.select(KEY, DOCUMENT))
+    paired = snapshot if is_split else greatest_per_key(snapshot.select(KEY, DOCUMENT))
     for stored, part in zip((core, derived), COMPONENTS):
         paired = paired.join(shuffled(stored_digests(stored, part)), KEY, "left")
     flags = {
@@ -57,7 +63,8 @@ def compare_with_stored(
         for part in COMPONENTS
     }
     flags["is_stored"] = F.coalesce(CORE.held, DERIVED.held, F.lit(False))
-    return with_components(spread(paired), layout).withColumns(flags)
+    components = paired if is_split else with_components(spread(paired), layout)
+    return components.withColumns(flags)
 
 
 def required_text(component: Component) -> Column:
@@ -91,10 +98,14 @@ def as_deletions(gone: DataFrame, *carried: str) -> DataFrame:
 
 
 def detect_upserts(
-    snapshot: DataFrame, core: DataFrame, derived: DataFrame, layout: DocumentLayout = STUDY_LAYOUT
+    snapshot: DataFrame,
+    core: DataFrame,
+    derived: DataFrame,
+    layout: DocumentLayout = STUDY_LAYOUT,
+    is_split: bool = False,
 ) -> DataFrame:
     """New and changed studies. Each row has both components, and names those to write."""
-    return as_upserts(compare_with_stored(snapshot, core, derived, layout))
+    return as_upserts(compare_with_stored(snapshot, core, derived, layout, is_split))
 
 
 def detect_deletions(snapshot: DataFrame, core: DataFrame, derived: DataFrame) -> DataFrame:

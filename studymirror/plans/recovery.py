@@ -3,7 +3,7 @@
 from contextlib import suppress
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymirror.errors import (
@@ -12,13 +12,15 @@ from studymirror.errors import (
     MissingInputError,
     VerificationError,
 )
-from studymirror.functions.changes import names
 from studymirror.operators.merge import component_feed, for_each_component, inverse_feed
+from studymirror.operators.reports import COUNT_LABELS
 from studymirror.plans.mirror import Mirror
-from studymirror.plans.sync import apply_change_set, diff_snapshot
+from studymirror.plans.sync import apply_change_set, diff_snapshot, split_snapshot
 from studymirror.runtime import run_together
 from studymirror.schema import COMPONENT, DERIVED, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
+from studymirror.sources.scratch import temporary_folder
+from studymirror.sources.splits import SplitSnapshot
 from studymirror.sources.tables import fingerprint
 
 INVERSE_SCHEMA = (
@@ -89,30 +91,26 @@ def rehearse_interrupted_sync(mirror: Mirror, snapshot: DataFrame) -> DataFrame:
 
     The second run must repair the gap and the third must find nothing to do. Returns a row per run
     and table, with the changes found, whether the table was committed, and its size afterwards.
+
+    The snapshot is split once, to disk. Every run opens it and the mirror anew, and compares them
+    in full.
     """
 
     def stop_before_derived(part: Component) -> None:
         if part == DERIVED:
             raise PlannedStop
 
-    def run(number: int) -> DataFrame:
+    def run(number: int, split_path: str) -> DataFrame:
         restarted = Mirror(mirror.spark, mirror.path, mirror.layout)
-        changes = diff_snapshot(restarted, snapshot)
+        changes = diff_snapshot(restarted, SplitSnapshot.read(mirror.spark, split_path))
         with suppress(PlannedStop):
             apply_change_set(restarted, changes, stop_before_derived if number == 1 else None)
         found = for_each_component(partial(_evidence_of_run, restarted, changes))
-        return found.withColumn("run_number", F.lit(number))
-
-    def count(kind: str) -> Column:
-        return F.count_if(F.col("kind") == kind)
+        return found.select(F.lit(number).alias("run_number"), "*")
 
-    evidence = reduce(DataFrame.union, map(run, (1, 2, 3)))
-    return evidence.groupBy("run_number", COMPONENT).agg(
-        count("upsert").alias("upserts"),
-        count("deletion").alias("deletions"),
-        (count("commit") > 0).alias("written"),
-        count("stored").alias("total_records"),
-    )
+    with temporary_folder(mirror.spark) as folder:
+        split_snapshot(mirror, snapshot, folder)
+        return reduce(DataFrame.union, (run(number, folder) for number in (1, 2, 3)))
 
 
 def _has_moved_on(mirror: Mirror) -> bool:
@@ -126,13 +124,12 @@ def _has_moved_on(mirror: Mirror) -> bool:
 
 
 def _evidence_of_run(mirror: Mirror, changes: ChangeSet, part: Component) -> DataFrame:
-    """What a run left on disk for one table, as one row of some ``kind`` per thing to count."""
-    table = mirror.tables[part]
-    written = table.last_change_set() == changes.identity
-    kinds = {
-        "upsert": changes.upserts.where(names(part)),
-        "deletion": changes.deletions,
-        "stored": table.rows(),
-        "commit" if written else "skip": mirror.spark.range(1, numPartitions=1),
-    }
-    return reduce(DataFrame.union, (r.select(F.lit(k).alias("kind")) for k, r in kinds.items()))
+    """What a run left on disk for one table. Its diff has counted the change set as written."""
+    table, recorded = mirror.tables[part], mirror.change_sets.latest().properties["change_counts"]
+    counts = {row["type"]: F.lit(row["count"]).cast("long") for row in recorded}
+    return table.rows().agg(
+        counts[COUNT_LABELS[part.name]].alias("upserts"),
+        counts[COUNT_LABELS["deletions"]].alias("deletions"),
+        F.lit(table.last_change_set() == changes.identity).alias("written"),
+        F.count("*").alias("total_records"),
+    )

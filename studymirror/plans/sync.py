@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from studymirror.errors import VersionError
 from studymirror.layout import STUDY_LAYOUT, DocumentLayout
 from studymirror.operators import reports
+from studymirror.operators.components import with_components
 from studymirror.operators.diff import detect_deletions, detect_upserts
+from studymirror.operators.keys import greatest_per_key
 from studymirror.operators.merge import component_feed, routed_upserts
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import PROVENANCE, Mirror
 from studymirror.plans.reporting import LOG, report
-from studymirror.runtime import run_together
+from studymirror.runtime import run_together, shuffle_partitions, stored_bytes
 from studymirror.schema import COMPONENTS, DOCUMENT, ENVELOPE, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
-from studymirror.sources.stored import PendingCommit
+from studymirror.sources.splits import SPLIT_COLUMNS, SplitSnapshot
+from studymirror.sources.stored import PendingCommit, write_by_id
+from studymirror.sources.versioned import ROWS, VersionedFolder
 
 
 def require_single_version(snapshot: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Row:
@@ -34,21 +38,50 @@ def require_single_version(snapshot: DataFrame, layout: DocumentLayout = STUDY_L
     return verdict
 
 
-def diff_snapshot(mirror: Mirror, snapshot: DataFrame, **properties: Any) -> ChangeSet:
+def split_snapshot(mirror: Mirror, snapshot: DataFrame, path: str) -> None:
+    """Gate, quarantine and split ``snapshot``, and publish it in ``path`` as a ``SplitSnapshot``.
+
+    This writes every component, so it pays only if the snapshot is diffed more than once.
+    """
+    version = require_single_version(snapshot, mirror.layout)
+    mirror.create_tables()
+    splits, documents = VersionedFolder(mirror.spark, path), snapshot.select(KEY, DOCUMENT)
+    buckets = max(table.bucket_count(stored_bytes(documents)) for table in mirror.tables.values())
+    studies = greatest_per_key(documents)
+    if buckets != shuffle_partitions(mirror.spark):
+        studies = studies.repartition(buckets, KEY)
+    components = with_components(studies, mirror.layout).select(*SPLIT_COLUMNS)
+
+    folders = splits.new_folders(ROWS)
+    _, file_properties = run_together(
+        mirror.spark,
+        partial(mirror.set_aside, {"snapshot": documents}, version[STAMP]),
+        partial(write_by_id, components, folders[ROWS], buckets),
+    )
+    splits.commit(folders, version=version.asDict(), **file_properties)
+
+
+def diff_snapshot(
+    mirror: Mirror, snapshot: DataFrame | SplitSnapshot, **properties: Any
+) -> ChangeSet:
     """Publish the change set that turns the stored tables into ``snapshot``.
 
     Nothing is written unless the snapshot passes the version gate. Absent stored tables are
     created; existing ones are not changed. The commit records the reports and ``properties``.
+
+    A snapshot that ``split_snapshot`` has written for this mirror only has to be compared.
     """
-    version = require_single_version(snapshot, mirror.layout)
+    is_split = isinstance(snapshot, SplitSnapshot)
+    rows = snapshot.rows if is_split else snapshot
+    version = snapshot.version if is_split else require_single_version(rows, mirror.layout)
     mirror.create_tables()
     properties.update(version_holder=version[STAMP], computed_after=mirror.last_change_sets())
 
-    _, (changes, summary) = run_together(
-        mirror.spark,
-        partial(mirror.set_aside, {"snapshot": snapshot.select(KEY, DOCUMENT)}, version[STAMP]),
-        partial(_stage_change_set, mirror, snapshot, version["envelopes"]),
-    )
+    steps = [partial(_stage_change_set, mirror, rows, version["envelopes"], is_split)]
+    if not is_split:
+        inputs = {"snapshot": rows.select(KEY, DOCUMENT)}
+        steps.insert(0, partial(mirror.set_aside, inputs, version[STAMP]))
+    *_, (changes, summary) = run_together(mirror.spark, *steps)
     mirror.change_sets.commit(changes.folders, **summary, **properties)
     return changes
 
@@ -118,12 +151,12 @@ def append_to_audit(writes: DataFrame, audit_path: str) -> None:
 
 
 def _stage_change_set(
-    mirror: Mirror, snapshot: DataFrame, envelopes: list[str]
+    mirror: Mirror, snapshot: DataFrame, envelopes: list[str], is_split: bool
 ) -> tuple[ChangeSet, dict[str, list[dict]]]:
     """Write the three tables of a change set, and report on them as written."""
     spark, stored_as_is = mirror.spark, (table.raw_rows() for table in mirror.tables.values())
     parts = {
-        "upserts": detect_upserts(snapshot, *mirror.rows(), mirror.layout),
+        "upserts": detect_upserts(snapshot, *mirror.rows(), mirror.layout, is_split),
         "deletions": detect_deletions(snapshot, *stored_as_is),
         "versions": spark.createDataFrame(pa.table({ENVELOPE: envelopes})),
     }

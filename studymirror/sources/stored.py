@@ -158,6 +158,17 @@ def write_by_id(
     return {"settled": True, "buckets": buckets}
 
 
+def read_by_id(spark: SparkSession, schema: str, folder: str, buckets: int) -> DataFrame:
+    """The rows that ``write_by_id`` wrote, read so that a join on the id does not shuffle them."""
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet "
+            f"CLUSTERED BY ({KEY}) INTO {buckets} BUCKETS LOCATION {{folder}}",
+            folder=folder,
+        )
+        return spark.table(name)
+
+
 def declared_order(spark: SparkSession, name: str) -> str:
     """The column by which a registered table's catalog entry says that its files are sorted."""
     query = f"SHOW TBLPROPERTIES IDENTIFIER(:name) ('{SORT_ORDER}')"
