@@ -77,6 +77,15 @@ def trace_backlog(
     return trace.withColumns(flags).withColumns(spans).drop(*digests)
 
 
+def turning_points(trace: DataFrame, last_step: int) -> DataFrame:
+    """The rows of a trace that anything is written from: the start, changes and departures.
+
+    The others only repeat the step before, which the ``until`` of an earlier row already tells.
+    """
+    changes = F.col(CORE.changed) | F.col(DERIVED.changed)
+    return trace.where((F.col(STEP) == 0) | changes | (F.col("leaves") & (F.col(STEP) < last_step)))
+
+
 def changed_texts(
     trace: DataFrame, history: DataFrame, layout: DocumentLayout = STUDY_LAYOUT
 ) -> DataFrame:

@@ -14,15 +14,17 @@ from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from studymirror.functions.columns import record
 from studymirror.operators.backlog import (
     STEP,
     change_sets_of,
     changed_texts,
     table_versions_of,
     trace_backlog,
+    turning_points,
 )
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import Mirror
@@ -161,17 +163,18 @@ def _write_steps(mirror: Mirror, history: DataFrame, accepted: Sequence[Row]) ->
             for step in due:
                 outcomes[step].tables[part.name] = (_partition(spark, tables[part], step), layout)
 
+    # The whole trace is counted as it is computed, so that only its turning points need be kept.
+    seen, whole_trace = Observation(), trace_backlog(wanted, steps, *mirror.rows(), mirror.layout)
+    counted = whole_trace.observe(seen, *map(_step_totals, range(len(accepted) + 1)))
+
     with workspace(spark) as keep:
         trace, _ = run_together(
             spark,
-            partial(keep, trace_backlog(wanted, steps, *mirror.rows(), mirror.layout)),
+            partial(keep, turning_points(counted, len(accepted))),
             partial(mirror.set_aside, {"download": wanted.select(KEY, DOCUMENT, DOWNLOAD)}),
         )
-        changed, outcomes = run_together(
-            spark,
-            partial(keep, changed_texts(trace, wanted, mirror.layout)),
-            partial(_count_steps, trace, len(accepted)),
-        )
+        outcomes = _count_steps(seen.get, len(accepted))
+        changed = keep(changed_texts(trace, wanted, mirror.layout))
         change_set_writes = (
             partial(rows.write.parquet, change_sets[name], partitionBy=STEP)
             for name, rows in change_sets_of(trace, changed, steps, len(accepted)).items()
@@ -189,16 +192,18 @@ def _steps_table(spark: SparkSession, accepted: Sequence[Row]) -> DataFrame:
     return spark.createDataFrame(pa.table({STEP: range(1, len(accepted) + 1), **columns}))
 
 
-def _count_steps(trace: DataFrame, last_step: int) -> list[Outcome]:
-    totals = trace.groupBy(STEP).agg(
-        F.count("*").alias("total_records"),
-        F.count_if(~F.col("is_stored")).alias("inserts"),
-        *(F.count_if(part.changed).alias(f"{part.name}_upserts") for part in COMPONENTS),
-    )
-    outcomes = [Outcome() for _ in range(last_step + 1)]
-    for counts in (row.asDict() for row in totals.collect()):
-        step = counts.pop(STEP)
-        outcomes[step] = Outcome(**counts)
+def _step_totals(step: int) -> Column:
+    """An aggregate of a trace, named after ``step``, with the counts of that step's ``Outcome``."""
+    in_step = F.col(STEP) == step
+    return record(
+        total_records=F.count_if(in_step),
+        inserts=F.count_if(in_step & ~F.col("is_stored")),
+        **{f"{p.name}_upserts": F.count_if(in_step & F.col(p.changed)) for p in COMPONENTS},
+    ).alias(f"{STEP}_{step}")
+
+
+def _count_steps(totals: Mapping[str, Row], last_step: int) -> list[Outcome]:
+    outcomes = [Outcome(**totals[f"{STEP}_{step}"].asDict()) for step in range(last_step + 1)]
     for before, after in pairwise(outcomes):
         after.deletions = before.total_records + after.inserts - after.total_records
     return outcomes

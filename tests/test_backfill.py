@@ -87,3 +87,27 @@ def test_a_late_download_is_reported_once_and_odd_rows_are_set_aside(spark):
     assert_same_rows(mirror.studies().select("nct_id"), [("A",)])
     odd_row = ("download 2026-01-05", None, study(None), "null_id", 1)
     assert_same_rows(mirror.quarantined(), [odd_row])
+
+
+def test_the_trace_keeps_no_row_that_repeats_the_download_before(spark, monkeypatch, as_if_large):
+    studies = [(key, study(key)) for key in "ABC"]
+    amended = ("B", study("B", status="COMPLETED"))
+    keyless = (None, study(None))
+    days = [[keyless], studies, [*studies, studies[0], keyless], [studies[0], amended]]
+    rows = [(date(2026, 1, n), *row) for n, day in enumerate(days, start=1) for row in day]
+    history, mirror = spark.createDataFrame(rows, HISTORY_SCHEMA), empty_mirror(spark)
+    write, traced = scratch.write_table, []
+
+    def noting(rows, path):
+        written = write(rows, path)
+        if "leaves" in written.columns and "core_study_record" not in written.columns:
+            traced.append(sorted(map(tuple, written.select("step", "nct_id").collect())))
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", noting)
+    sync_downloads(mirror, history.where(F.col("download_date") == date(2026, 1, 1)))
+    sync_downloads(mirror, history)
+
+    assert traced == [[], [(1, "A"), (1, "B"), (1, "C"), (2, "C"), (3, "B")]]
+    names = ("download_date", "nct_id", "study_record")
+    assert_fully_synced(mirror, {"snapshot_history": [dict(zip(names, row)) for row in rows]})
