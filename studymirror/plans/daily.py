@@ -30,16 +30,26 @@ def audited_run(mirror: Mirror, archive_folder: str) -> DataFrame:
         outcome = "bad_stamps" if isinstance(error, VersionError) else "malformed"
 
     def account(part: Component) -> DataFrame:
-        old = stored_digests(before[part], part).toDF(KEY, "was_held", "old")
-        new = stored_digests(spark.table(names[part]), part).toDF(KEY, "is_held", "new")
-        stayed = F.col("was_held") & F.col("is_held")
-        return old.join(new, KEY, "full").agg(
-            F.lit(outcome).alias("outcome"),
-            F.count_if(F.col("was_held").isNull()).alias("inserted"),
-            F.count_if(stayed & ~F.col("old").eqNullSafe(F.col("new"))).alias("replaced"),
-            F.count_if(F.col("is_held").isNull()).alias("deleted"),
-            F.count("is_held").alias("total_records"),
-            F.lit(declared_order(spark, names[part])).alias("sort_order"),
-        )
+        counts = _count_differences(before[part], spark.table(names[part]), part)
+        order = F.lit(declared_order(spark, names[part]))
+        return counts.select(F.lit(outcome).alias("outcome"), "*", order.alias("sort_order"))
 
     return for_each_component(account)
+
+
+def _count_differences(before: DataFrame, after: DataFrame, part: Component) -> DataFrame:
+    """One row with the ids that a registered table gained, replaced and lost, and now holds."""
+    # Files are never overwritten, so a table that still has the same ones has the same texts.
+    if set(before.inputFiles()) == set(after.inputFiles()):
+        zeros = (F.lit(0).cast("long").alias(name) for name in ("inserted", "replaced", "deleted"))
+        return after.agg(*zeros, F.count("*").alias("total_records"))
+
+    old = stored_digests(before, part).toDF(KEY, "was_held", "old")
+    new = stored_digests(after, part).toDF(KEY, "is_held", "new")
+    stayed = F.col("was_held") & F.col("is_held")
+    return old.join(new, KEY, "full").agg(
+        F.count_if(F.col("was_held").isNull()).alias("inserted"),
+        F.count_if(stayed & ~F.col("old").eqNullSafe(F.col("new"))).alias("replaced"),
+        F.count_if(F.col("is_held").isNull()).alias("deleted"),
+        F.count("is_held").alias("total_records"),
+    )

@@ -252,3 +252,18 @@ def test_registered_tables_follow_every_commit_and_no_failed_run(spark, tmp_path
     assert_same_rows(spark.table("named_core"), mirror.tables[CORE].rows())
     with pytest.raises(MirrorError, match="is taken"):
         Mirror(spark, f"{tmp_path}/another").register("named_core", "named_derived")
+
+
+def test_an_audit_reads_no_texts_of_a_table_that_the_run_left_alone(spark, tmp_path, capsys):
+    stored = [("A", "{}"), ("A", None), ("B", None), (None, "{}")]
+    tables = {CORE.table: [{"nct_id": key, CORE.column: text} for key, text in stored]}
+    mirror = mirror_copy(spark, write_folder(tmp_path / "data", tables))
+    mirror.register("audited_core", "audited_derived")
+    # The cut-off text is made up for the test.
+    account = audited_run(mirror, write_zip(tmp_path / "in/a.zip", {"s/NCT0001.json": "{"}))
+
+    account.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("ReadSchema: struct<>") == 2
+    totals = {"core": 2, "derived": 0}
+    assert_same_rows(account, [(n, "malformed", 0, 0, 0, c, "nct_id") for n, c in totals.items()])
