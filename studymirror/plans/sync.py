resume_sync_after_stop: write the split snapshot one bucket per task

Symptom: Writing the split snapshot needed more memory in a task than any step of a plain sync.
Evidence: On 35 MB of input Spark merged 12 buckets into 10 tasks, and the largest took 68.2 MB against 51.5 MB for a plain sync.
Fix: Partitions are not merged during that write, and the quarantine runs before it so that it keeps its own plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 863 s, shuffle 2.94 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.26 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 275 -> 240 MB; at 6 GB of input CPU 5519 -> 2866 s, shuffle 17.75 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 20.92 -> 18.89 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 556 -> 556 MB; with hot keys, at 1 GB of input CPU 1382 -> 896 s, shuffle 2.94 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.26 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 275 -> 240 MB.

@@ -21,13 +21,16 @@ from studymirror.operators.merge import component_feed, routed_upserts
 from studymirror.operators.versions import stamp_summary
 from studymirror.plans.mirror import PROVENANCE, Mirror
 from studymirror.plans.reporting import LOG, report
-from studymirror.runtime import run_together, shuffle_partitions, stored_bytes
+from studymirror.runtime import run_together, session_settings, shuffle_partitions, stored_bytes
 from studymirror.schema import COMPONENTS, DOCUMENT, ENVELOPE, KEY, PAYLOAD, STAMP, Component
 from studymirror.sources.change_sets import ChangeSet
 from studymirror.sources.splits import SPLIT_COLUMNS, SplitSnapshot
 from studymirror.sources.stored import PendingCommit, write_by_id
 from studymirror.sources.versioned import ROWS, VersionedFolder
 
+# A task sorts all that it writes, so Spark must not hand it several buckets of documents at once.
+ONE_BUCKET_PER_TASK = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def require_single_version(snapshot: DataFrame, layout: DocumentLayout = STUDY_LAYOUT) -> Row:
     """Log and return the version gate's verdict; raise ``VersionError`` if it is not ok."""
@@ -53,11 +56,9 @@ def split_snapshot(mirror: Mirror, snapshot: DataFrame, path: str) -> None:
     components = with_components(studies, mirror.layout).select(*SPLIT_COLUMNS)
 
     folders = splits.new_folders(ROWS)
-    _, file_properties = run_together(
-        mirror.spark,
-        partial(mirror.set_aside, {"snapshot": documents}, version[STAMP]),
-        partial(write_by_id, components, folders[ROWS], buckets),
-    )
+    mirror.set_aside({"snapshot": documents}, version[STAMP])
+    with session_settings(mirror.spark, ONE_BUCKET_PER_TASK):
+        file_properties = write_by_id(components, folders[ROWS], buckets)
     splits.commit(folders, version=version.asDict(), **file_properties)
 
 

@@ -1,4 +1,4 @@
-"""A snapshot that is split once gives the diffs of the snapshot itself, without parsing it again."""
+"""A snapshot that is split once gives the same diffs as before, without being parsed again."""
 
 from pathlib import Path
 from unittest.mock import patch
